@@ -1,0 +1,84 @@
+"""The wire format: a message's key is its ticker and its value one UTF-8 JSON object."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickertone.functions.json_text import parse_json, parse_time
+from tickertone.schemas import EVENT, NEWS, QUOTE, SIGNAL, TEXT, TIME, record
+
+_WRITE_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
+    "ignoreNullFields": "true",
+}
+
+
+def message_text(schema: StructType) -> Column:
+    """The columns that `schema` names as a JSON object, without the null ones."""
+    return F.to_json(F.struct(*schema.names), _WRITE_OPTIONS)
+
+
+def encode(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """`records` as binary `key` and `value`, beside the columns to `keep`. No value is lost."""
+    return records.select(
+        *keep,
+        F.col("ticker").cast("binary").alias("key"),
+        message_text(schema).cast("binary").alias("value"),
+    )
+
+
+def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
+    """`messages` with the fields of `schema`, and `readable` for a value that is a JSON object.
+
+    A field that is missing or doesn't fit its type is null. Each step goes through a generator,
+    which keeps Spark from repeating the parse in every filter that follows.
+    """
+    as_sent = record(**{f.name: TEXT if f.dataType == TIME else f.dataType for f in schema})
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    body = F.col("_body")
+    fields = [
+        (parse_time(body[f.name]) if f.dataType == TIME else body[f.name]).alias(f.name)
+        for f in schema
+    ]
+    parsed = messages.select("*", F.explode(F.array(parse_json(text, as_sent))).alias("_body"))
+    typed = F.struct(body.isNotNull().alias("readable"), *fields)
+    return parsed.select(*messages.columns, F.inline(F.array(typed)))
+
+
+def decode(messages: DataFrame, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:
+    """One row per message, bad ones included: `seq` and the fields of `schema`.
+
+    Name the `fields` that are needed to save parsing the others.
+    """
+    wanted = StructType([schema[name] for name in fields or schema.names])
+    return parse_messages(messages, wanted).select("seq", *wanted.names)
+
+
+def decode_events(messages: DataFrame) -> DataFrame:
+    """Just the ticker and time of the quotes or news that have both."""
+    return _decode_located(messages, EVENT, "timestamp", ())
+
+
+def decode_quotes(messages: DataFrame, *fields: str) -> DataFrame:
+    """The quotes that have a ticker and a time, with `fields` or else all of their fields."""
+    return _decode_located(messages, QUOTE, "timestamp", fields)
+
+
+def decode_news(messages: DataFrame, *fields: str) -> DataFrame:
+    """The news that has a ticker and a time, with `fields` or else all of its fields."""
+    return _decode_located(messages, NEWS, "timestamp", fields)
+
+
+def decode_signals(messages: DataFrame, *fields: str) -> DataFrame:
+    """The signals that have a ticker and a window, with `fields` or else all of their fields."""
+    return _decode_located(messages, SIGNAL, "window_start", fields)
+
+
+def _decode_located(
+    messages: DataFrame, schema: StructType, time: str, fields: Sequence[str]
+) -> DataFrame:
+    wanted = [name for name in schema.names if not fields or name in ("ticker", time, *fields)]
+    return decode(messages, schema, wanted).dropna(subset=["ticker", time])
