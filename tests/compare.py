@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
@@ -58,7 +58,9 @@ def _layout(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(str(value)) for value in row if value is not None and not isinstance(value, float)]
+    exact = [
+        repr(str(value)) for value in row if value is not None and not isinstance(value, float)
+    ]
     return exact, [repr(round(v, 7) + 0.0) if isinstance(v, float) else str(v is None) for v in row]
 
 

@@ -28,6 +28,11 @@ from tickertone.plans import (
 STATEMENTS = {
     ingest.ingest_quotes: ingest_sql.POLLED_QUOTES,
     ingest.ingest_news: ingest_sql.FIRST_SIGHTINGS,
+    ingest.watched_bars: ingest_sql.WATCHED_BARS,
+    ingest.complete_bars: ingest_sql.COMPLETE_BARS,
+    ingest.latest_bars: ingest_sql.NEWEST_BAR_PER_POLL,
+    ingest.bar_momentum: ingest_sql.BAR_MOMENTUM,
+    ingest.distinct_articles: ingest_sql.DISTINCT_ARTICLES,
     ingest.flatten_articles: ingest_sql.LISTED_ARTICLES,
     ingest.merge_news_sources: ingest_sql.MERGED_NEWS,
     ingest.upsert_bar_history: ingest_sql.SETTLED_BARS,
@@ -53,6 +58,7 @@ STATEMENTS = {
     signals.polls_to_signals: signals_sql.POLLED_SIGNALS,
     signals.window_sentiment: signals_sql.SENTIMENT_WINDOWS,
     signals.window_quotes: signals_sql.QUOTE_WINDOWS,
+    signals.fused_windows: signals_sql.FUSED_WINDOWS,
     signals.fusion_coverage: signals_sql.FUSION_COVERAGE,
     signals.tumbling_signals: signals_sql.TUMBLING_SIGNALS,
     signals.phrase_signal_changes: signals_sql.PHRASE_SIGNAL_CHANGES,
@@ -67,14 +73,20 @@ STATEMENTS = {
     streams.stream_priced_news: streams_sql.PRICED_NEWS,
     streams.stream_latest_signal: streams_sql.NEWEST_MESSAGE_PER_TICKER,
     streams.stream_signal_alerts: streams_sql.LABEL_CHANGES,
+    streams.stream_window_quotes: streams_sql.FINAL_QUOTE_WINDOWS,
+    streams.stream_signal_history: streams_sql.PUBLISHED_HISTORY,
+    streams.capture_topics: streams_sql.CAPTURED_MESSAGES,
     dashboard.recent_signals: dashboard_sql.RECENT_SIGNALS,
     dashboard.dashboard_cards: dashboard_sql.CARDS,
     dashboard.dashboard_trends: dashboard_sql.TREND_POINTS,
     dashboard.dashboard_feed: dashboard_sql.NUMBERED_FEED,
+    dashboard.history_cards: dashboard_sql.HISTORY_CARDS,
+    dashboard.history_trends: dashboard_sql.HISTORY_TREND_POINTS,
     history.compact_signal_history: history_sql.COMPACTED_HISTORY,
     history.upsert_signal_history: history_sql.REVISED_HISTORY,
     history.backfill_signal_history: history_sql.BACKFILLED_HISTORY,
     history.latest_signal: history_sql.NEWEST_SIGNALS,
+    history.relabel_signals: history_sql.RELABELLED_SIGNALS,
     history.signal_label_audit: history_sql.MISLABELLED_SIGNALS,
     history.signal_episodes: history_sql.SIGNAL_EPISODES,
     history.signal_transitions: history_sql.SIGNAL_TRANSITIONS,

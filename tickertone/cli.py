@@ -44,7 +44,7 @@ _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def jobs() -> dict[str, Callable]:
-    """All jobs by name: the functions in `plans` that take a session, a data folder and settings."""
+    """All jobs by name: the functions in `plans` of a session, a data folder and settings."""
     return {
         name: function
         for module in _JOB_MODULES
@@ -78,7 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="folder with the input tables")
-    parser.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
+    parser.add_argument(
+        "--save", metavar="PATH", help="write the result to this new Parquet folder"
+    )
     parser.add_argument(
         "--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting"
     )

@@ -1,12 +1,22 @@
-"""Strict readers for JSON text and the ISO-8601 times in it. Bad input gives null, never an error."""
+"""Strict readers for JSON and its ISO-8601 times. Bad input gives null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructField, StructType
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+
+# Rewrites that turn the other ISO-8601 spellings of a time into the full one, applied in order.
+_TO_FULL_TIME = (
+    (r"\A(\d{4})(\d\d)(\d\d)(?=T)", "$1-$2-$3"),
+    (r"\A([\d-]{10}) ", "$1T"),
+    (r"\A[\d-]{10}\z", "$0T00"),
+    (r"T\d\d(?![:\d])", "$0:00"),
+    (r"T\d\d:?\d\d(?![:\d])", "$0:00"),
+    (r"T(\d\d):?(\d\d):?(\d\d)", "T$1:$2:$3"),
+    (r",", "."),
+    (r"T[\d:.]+\z", "$0Z"),
+)
 
 
 def parse_json(text: Column | str, kind: DataType) -> Column:
@@ -24,13 +34,8 @@ def parse_json(text: Column | str, kind: DataType) -> Column:
 
 def parse_time(text: Column) -> Column:
     """ISO-8601 `text` as an instant, to the microsecond. No offset means UTC."""
-    usual = text.rlike(rf"\A{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}\z")
-    shortened = text.rlike(rf"\A{_DATE}(?:{_CLOCK}{_ZONE}?)?\z")
-    completed = text
-    for gap, filling in (
-        (rf"\A{_DATE}\z", "T00:00"),
-        (r"[T ]\d\d:\d\d(?!:)", ":00"),
-        (r"[T ][\d:.]+\z", "Z"),
-    ):
-        completed = F.regexp_replace(completed, gap, f"$0{filling}")
-    return F.when(usual, text).when(shortened, completed).try_cast("timestamp")
+    rewritten = text
+    for pattern, replacement in _TO_FULL_TIME:
+        rewritten = F.regexp_replace(rewritten, pattern, replacement)
+    unusual = F.regexp_extract(rewritten, _FULL_TIME, 0)
+    return F.when(text.rlike(_FULL_TIME), text).otherwise(unusual).try_cast("timestamp")

@@ -1,4 +1,4 @@
-"""Guards and rounding for doubles. Spark orders NaN above every number, so guard before comparing."""
+"""Guards and rounding for doubles. Spark orders NaN above all numbers, so guard comparisons."""
 
 import math
 

@@ -141,7 +141,9 @@ def polarity_masses(hits: Column, token_count: Column) -> Column:
         return total(F.transform(side, lambda valence: F.abs(valence) + 1))
 
     return F.struct(
-        mass(1).alias("positive"), mass(-1).alias("negative"), (token_count - toned).alias("neutral")
+        mass(1).alias("positive"),
+        mass(-1).alias("negative"),
+        (token_count - toned).alias("neutral"),
     )
 
 

@@ -57,7 +57,8 @@ class ClassifierScorer:
     def __init__(self, model: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS):
         is_prior = F.col("term") == _EVERY_HEADLINE
         smoothed = {label: F.col(label) + 1 for label in LABELS}
-        sizes = model.where(~is_prior).agg(*[F.sum(n).alias(x) for x, n in smoothed.items()]).first()
+        totals = [F.sum(count).alias(label) for label, count in smoothed.items()]
+        sizes = model.where(~is_prior).agg(*totals).first()
 
         def likelihood(label: str) -> Column:
             return smoothed[label] / F.when(is_prior, 1).otherwise(sizes[label] or 1)
@@ -65,7 +66,8 @@ class ClassifierScorer:
         self._look_up_evidence = {}
         for side in (BULLISH, BEARISH):
             log_odds = F.log(likelihood(side) / likelihood(NEUTRAL)).alias("valence")
-            self._look_up_evidence[side], _ = lookups(model.select("term", log_odds), max_inline_terms)
+            evidence = model.select("term", log_odds)
+            self._look_up_evidence[side], _ = lookups(evidence, max_inline_terms)
 
     def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
         """`rows` with the model's score. Null and blank texts score 0."""
@@ -84,7 +86,8 @@ class ClassifierScorer:
         top = F.greatest(up, down, F.lit(0.0))
         up_odds, down_odds = F.exp(up - top), F.exp(down - top)
         score = (up_odds - down_odds) / (up_odds + down_odds + F.exp(-top))
-        label = F.when((top == 0) | (up == down), NEUTRAL).when(up > down, BULLISH).otherwise(BEARISH)
+        undecided = (top == 0) | (up == down)
+        label = F.when(undecided, NEUTRAL).when(up > down, BULLISH).otherwise(BEARISH)
         return (
             found.select(*rows.columns, computed_once(**log_odds))
             .withColumns({label_col: label, score_col: score})

@@ -1,9 +1,13 @@
 """Loaders of Python text models, to pass to `ModelScorer`."""
 
+import json
 import re
 from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import EPSILON
@@ -13,6 +17,16 @@ MAX_WORD_TABLE_BYTES = 64 << 20
 # What one entry of a Python dictionary takes beside the text of its key.
 _ENTRY_BYTES = 120
 
+# What each class name that sentiment models commonly use adds to a score.
+_CLASS_SIGNS = {"positive": 1.0, "bullish": 1.0, "neutral": 0.0, "negative": -1.0, "bearish": -1.0}
+
+# The inputs that a network may ask for, and the part of the tokenizer's output that each takes.
+_NETWORK_INPUTS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
+
 
 def word_table_model(lexicon: DataFrame) -> Callable[[], Callable[[str], float]]:
     """A baseline model: the mean valence, scaled to -1..1, of the known ASCII words of a text.
@@ -36,3 +50,62 @@ def word_table_model(lexicon: DataFrame) -> Callable[[], Callable[[str], float]]
         return model
 
     return load
+
+
+def transformer_model(
+    spark: SparkSession, folder: str, max_tokens: int = 512, batch_size: int = 32
+) -> Callable[[], Callable[[list[str]], np.ndarray]]:
+    """A batched model from a pretrained text classifier: P(positive) less P(negative).
+
+    `folder` holds `model.onnx`, `tokenizer.json`, and a `config.json` that names the classes in
+    `id2label`; Spark copies it to each executor once. A text beyond `max_tokens` is scored in
+    pieces, weighted by their length. Workers need the `onnxruntime` and `tokenizers` packages.
+    """
+    spark.sparkContext.addFile(folder, recursive=True)
+    name = folder.rstrip("/").rpartition("/")[2]
+
+    def load() -> Callable[[list[str]], np.ndarray]:
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        files = Path(SparkFiles.get(name))
+        classes = json.loads((files / "config.json").read_text())["id2label"]
+        signs = np.array([_CLASS_SIGNS[classes[str(n)].lower()] for n in range(len(classes))])
+        tokenizer = Tokenizer.from_file(str(files / "tokenizer.json"))
+        tokenizer.no_padding()
+        tokenizer.enable_truncation(max_tokens)
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        network = onnxruntime.InferenceSession(str(files / "model.onnx"), options)
+        inputs = {port.name: _NETWORK_INPUTS[port.name] for port in network.get_inputs()}
+
+        def score_pieces(pieces: tuple) -> np.ndarray:
+            for piece in pieces:
+                piece.pad(len(pieces[-1]))
+            feed = {
+                port: np.array([getattr(piece, field) for piece in pieces], dtype=np.int64)
+                for port, field in inputs.items()
+            }
+            logits = network.run(None, feed)[0].astype(np.float64)
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            return odds @ signs / odds.sum(axis=1)
+
+        def model(texts: list[str]) -> np.ndarray:
+            pieces = [
+                (len(piece), row, piece)
+                for row, whole in enumerate(map(tokenizer.encode, texts))
+                for piece in (whole, *whole.overflowing)
+                if len(piece) and texts[row].strip()
+            ]
+            # Pieces of similar length share a batch, which keeps padding low.
+            pieces.sort(key=lambda entry: entry[0])
+            weighted, weights = np.zeros(len(texts)), np.zeros(len(texts))
+            for start in range(0, len(pieces), batch_size):
+                lengths, rows, batch = zip(*pieces[start : start + batch_size], strict=True)
+                np.add.at(weighted, list(rows), score_pieces(batch) * lengths)
+                np.add.at(weights, list(rows), lengths)
+            return weighted / np.maximum(weights, 1)
+
+        return model
+
+    return load

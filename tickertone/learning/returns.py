@@ -5,7 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import is_finite
@@ -21,6 +21,10 @@ _COLLINEAR = 1e-12
 # A direction model starts from this many imagined examples that show no effect, with this variance.
 _PRIOR_ROWS, _PRIOR_VARIANCE = 10.0, 0.25
 
+_DAILY_MODEL = pa.schema(
+    {"day": pa.int64(), "training_rows": pa.int64(), "weights": pa.list_(pa.float64())}
+)
+
 
 def fit_weights(returns: DataFrame, formula: SignalFormula = SignalFormula()) -> DataFrame:
     """Per horizon, the least-squares fit of the return on sentiment and scaled momentum.
@@ -82,11 +86,11 @@ def walk_forward(returns: DataFrame, formula: SignalFormula = SignalFormula()) -
     sums = F.array(*[F.sum(left * right) for left, right in product(inputs, inputs)])
     daily_sums = examples.groupBy("day", "usable_from", "went_up").agg(sums.alias("sums")).collect()
 
-    layout = pa.schema({"day": pa.int64(), "training_rows": pa.int64(), "weights": pa.list_(pa.float64())})
-    models = pa.Table.from_pylist(list(_daily_models(daily_sums, len(inputs))), layout)
-    log_odds: Column = sum(F.col("weights")[place] * value for place, value in enumerate(inputs))
+    models = pa.Table.from_pylist(list(_daily_models(daily_sums, len(inputs))), _DAILY_MODEL)
+    log_odds = sum(F.col("weights")[place] * value for place, value in enumerate(inputs))
+    up_probability = (1 / (1 + F.exp(-log_odds))).alias("up_probability")
     return examples.join(returns.sparkSession.createDataFrame(models), "day").select(
-        *SIGNAL_KEY, "training_rows", "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability")
+        *SIGNAL_KEY, "training_rows", "went_up", up_probability
     )
 
 

@@ -109,7 +109,7 @@ def as_news(sightings: DataFrame) -> DataFrame:
 
 
 def trace_articles(sightings: DataFrame) -> DataFrame:
-    """Per article id, its first and last sighting and its number of polls, tickers and headlines."""
+    """Per article id, its first and last sighting and how many polls, tickers and headlines."""
     traced = (
         sightings.dropna(subset="article_id")
         .groupBy("article_id")

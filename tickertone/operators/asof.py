@@ -10,12 +10,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import micros, shift
+from tickertone.functions.times import MINUTE, micros, period_start, shift
 from tickertone.operators.ordered import with_preceding
 from tickertone.operators.quotes import priced
+from tickertone.operators.windows import Windows, close_measures, window_totals
 
 # A quote stands for the ticker's price for this long.
-PRICE_LIFETIME = timedelta(minutes=5)
+PRICE_LIFETIME = 5 * MINUTE
 
 
 def attach_latest(
@@ -60,11 +61,20 @@ def attach_prices(
     questions = events.select("*", F.explode(offsets).alias("_delay")).withColumn(
         "_asked_at", F.timestamp_micros(F.unix_micros(at) + F.col("_delay"))
     )
-    closes = priced(quotes).select("ticker", "timestamp", "seq", "close")
-    answers = attach_latest(questions, closes, "_quote", PRICE_LIFETIME, "_asked_at", False)
-    return answers.groupBy(*events.columns).agg(
-        *[
-            F.max(F.when(F.col("_delay") == micros(delay), F.col("_quote.close"))).alias(name)
-            for name, delay in delays.items()
-        ]
-    )
+    closes = priced(quotes)
+    between_minutes = F.col("_asked_at") != period_start("_asked_at", MINUTE)
+    if questions.where(between_minutes).isEmpty():
+        # On whole minutes a price is a window's last close, so quotes shrink before the shuffle.
+        prices = window_totals(close_measures(closes), Windows(PRICE_LIFETIME, MINUTE)).select(
+            "ticker", F.col("window_end").alias("_asked_at"), F.col("last_close").alias("_price")
+        )
+        answers = questions.join(prices, ["ticker", "_asked_at"], "left")
+    else:
+        facts = closes.select("ticker", "timestamp", "seq", "close")
+        found = attach_latest(questions, facts, "_quote", PRICE_LIFETIME, "_asked_at", False)
+        answers = found.withColumn("_price", F.col("_quote.close"))
+    by_delay = [
+        F.max(F.when(F.col("_delay") == micros(delay), F.col("_price"))).alias(name)
+        for name, delay in delays.items()
+    ]
+    return answers.groupBy(*events.columns).agg(*by_delay)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import EPSILON, is_finite
@@ -11,6 +11,7 @@ from tickertone.functions.times import MINUTE, utc_date
 from tickertone.operators.asof import attach_prices
 from tickertone.operators.history import measurable
 from tickertone.operators.ordered import earlier_rows, middle_values, rows_so_far
+from tickertone.operators.records import constant_rows
 from tickertone.session import materialize
 
 HORIZON_MINUTES = (5, 15)
@@ -36,14 +37,14 @@ def by_horizon(returns: DataFrame) -> DataFrame:
 
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """`rows` and one row of nulls, so that a report has all of its lines even without data."""
-    blank = rows.sparkSession.range(1, numPartitions=1).select()
-    return rows.unionByName(blank, allowMissingColumns=True)
+    return rows.unionByName(constant_rows(rows.sparkSession), allowMissingColumns=True)
 
 
 def hit_rates(returns: DataFrame) -> DataFrame:
-    """Per label and horizon: the mean and exact median return, and how often it had the right sign."""
+    """Per label and horizon: the mean and exact median return, and how often its sign fit."""
     keys, move, count = ["signal", "horizon_minutes"], F.col("return_pct"), F.col("count")
-    histogram = materialize(by_horizon(returns).where(move.isNotNull()).groupBy(*keys, move).count())
+    known = by_horizon(returns).where(move.isNotNull())
+    histogram = materialize(known.groupBy(*keys, move).count())
     hit = (direction(F.col("signal")) * move > 0).cast("int")
     summary = histogram.groupBy(keys).agg(
         F.sum(count).alias("signals"),
@@ -107,7 +108,7 @@ def weight_sweep(
     momentum = formula.scaled_momentum(F.col("avg_momentum_pct"))
     score = weight * F.col("avg_sentiment") + (1 - weight) * momentum
     is_trade = F.abs(score) >= F.col("cutoff_pct") / 100 - EPSILON
-    gain: Column = F.when(is_trade, F.signum(score) * F.col("return_5m_pct"))
+    gain = F.when(is_trade, F.signum(score) * F.col("return_5m_pct"))
     return (
         with_blank_row(usable)
         .withColumn("weight_pct", F.explode(F.lit(list(weights_pct))))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tickertone.functions.numbers import two_decimals
 from tickertone.functions.signal import color
 from tickertone.operators.history import newest_per_ticker
+from tickertone.operators.ordered import with_preceding
 from tickertone.sources.messages import decode_signals
 
 # The tail that is tried first holds this many messages per place in the buffer.
 _TAIL_FACTOR = 4
 
+_POINT = ["ticker", "point_no", "seq", "window_start", "avg_sentiment", "avg_momentum_pct"]
+
 
 def recent_signals(messages: DataFrame, size: int) -> DataFrame:
     """The buffer: the `size` readable signals that arrived last, revisions and copies included.
@@ -43,13 +46,18 @@ def cards(signals: DataFrame) -> DataFrame:
 def trends(buffer: DataFrame) -> DataFrame:
     """The numbered points of each ticker's sentiment and momentum charts, oldest first."""
     series = Window.partitionBy("ticker").orderBy("window_start", "seq")
-    point_no = F.row_number().over(series).alias("point_no")
-    return buffer.select(
-        "ticker", point_no, "seq", "window_start", "avg_sentiment", "avg_momentum_pct"
-    )
+    return buffer.withColumn("point_no", F.row_number().over(series)).select(_POINT)
+
+
+def long_trends(signals: DataFrame) -> DataFrame:
+    """The same as `trends`, for a table in which a series may be too long for one task."""
+    points = signals.withColumn("one", F.lit(1))
+    counted = with_preceding(points, ["ticker"], ["window_start", "seq"], F.sum, "one", "before")
+    point_no = (F.coalesce("before", F.lit(0)) + 1).cast("int")
+    return counted.withColumn("point_no", point_no).select(_POINT)
 
 
 def feed(buffer: DataFrame) -> DataFrame:
-    """The buffered messages numbered from the newest window down. The buffer's size bounds the sort."""
+    """The buffer numbered from the newest window down. Its fixed size bounds the sort."""
     newest_first = Window.orderBy(F.desc("window_start"), "ticker", F.desc("seq"))
     return buffer.select(F.row_number().over(newest_first).alias("position"), "*")

@@ -26,7 +26,7 @@ def newest_per_ticker(history: DataFrame) -> DataFrame:
 
 
 def with_window_date(signals: DataFrame) -> DataFrame:
-    """Add `window_date`, the UTC date on which the window starts and by which signals are stored."""
+    """Add `window_date`, the UTC date of `window_start`, by which signals are stored."""
     return signals.withColumn("window_date", utc_date("window_start"))
 
 
@@ -47,7 +47,8 @@ def staleness(history: DataFrame) -> DataFrame:
     newest = newest_per_ticker(history).withColumn(
         "_behind", micros_between("window_start", newest_of_all)
     )
-    return newest.select(*SIGNAL.names, whole_steps(F.col("_behind"), MINUTE).alias("minutes_behind"))
+    minutes_behind = whole_steps(F.col("_behind"), MINUTE).alias("minutes_behind")
+    return newest.select(*SIGNAL.names, minutes_behind)
 
 
 def mislabelled(history: DataFrame, formula: SignalFormula = SignalFormula()) -> DataFrame:

@@ -7,7 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.numbers import is_finite
 from tickertone.operators.keyed import last_per, look_up
+from tickertone.operators.records import constant_rows
 
 # Finance terms and their valences on the lexicon's scale of -4 to 4, from best to worst news.
 FINANCE_TERMS = {
@@ -60,12 +62,12 @@ Lookup = Callable[[DataFrame, str, str], DataFrame]
 def finance_lexicon(spark: SparkSession) -> DataFrame:
     """The finance terms as a table of `term` and `valence`."""
     entries = F.from_json(F.lit(json.dumps(FINANCE_TERMS)), "map<string,double>")
-    return spark.range(1, numPartitions=1).select(F.explode(entries).alias("term", "valence"))
+    return constant_rows(spark, F.explode(entries).alias("term", "valence"))
 
 
 def merge_lexicons(base: DataFrame) -> DataFrame:
-    """One `valence` and `origin` per `term`: the finance value, else the base's last usable line."""
-    usable = base.where(F.col("term").isNotNull() & (F.abs("valence") < float("inf")))
+    """One `valence` and `origin` per `term`: the finance value, else the last usable line."""
+    usable = base.where(F.col("term").isNotNull() & is_finite("valence"))
     layers = usable.withColumn("overrides", F.lit(False)).unionByName(
         finance_lexicon(base.sparkSession).withColumn("overrides", F.lit(True)),
         allowMissingColumns=True,
@@ -125,4 +127,4 @@ def _look_up_joined(
         .agg(F.sort_array(F.collect_list(F.struct("pos", "valence")))["valence"].alias("_found"))
     )
     valences = F.coalesce("_found", F.array().cast("array<double>"))
-    return look_up(keyed, per_text, ["_text"]).withColumn(valences_col, valences).drop("_text", "_found")
+    return look_up(keyed, per_text, ["_text"]).select(*rows.columns, valences.alias(valences_col))

@@ -9,6 +9,7 @@ from tickertone.functions import sentiment, text
 from tickertone.functions.times import utc_date
 from tickertone.learning.labels import usable_labels
 from tickertone.operators.keyed import look_up
+from tickertone.operators.records import constant_rows
 from tickertone.operators.scoring import LexiconScorer, Scorer
 
 _SCORERS = ("words", "phrases")
@@ -22,7 +23,7 @@ def confusion(labels: DataFrame, scorer: LexiconScorer) -> DataFrame:
         "scorer", "label", sentiment.label(F.col("compound")), F.lit(1)
     )
     cells = [F.struct(*map(F.lit, names)) for names in product(_SCORERS, *[sentiment.LABELS] * 2)]
-    empty = labels.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*cells)), F.lit(0))
+    empty = constant_rows(labels.sparkSession, F.inline(F.array(*cells)), F.lit(0))
     counts = verdicts.union(empty).toDF(*cell, "headlines").groupBy(cell)
     labelled = F.sum("headlines").over(Window.partitionBy("scorer", "label"))
     return counts.agg(F.sum("headlines").alias("headlines")).withColumn(
@@ -31,7 +32,7 @@ def confusion(labels: DataFrame, scorer: LexiconScorer) -> DataFrame:
 
 
 def term_usage(hits: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per lexicon term, used or not: its `hits`, in how many headlines and tickers, and their mean."""
+    """Per lexicon term, used or not: its `hits`, their headlines and tickers, and their mean."""
     counts = {
         "hits": F.count("*"),
         "headlines": F.count_distinct("seq"),

@@ -30,7 +30,9 @@ def unusable(messages: DataFrame, time_field: str) -> DataFrame:
     return faulty.select(*messages.columns, "reason")
 
 
-def late_records(records: DataFrame, lateness: timedelta, windows: Windows = Windows()) -> DataFrame:
+def late_records(
+    records: DataFrame, lateness: timedelta, windows: Windows = Windows()
+) -> DataFrame:
     """The records stamped more than `lateness` before the newest that their `topic` had delivered.
 
     `closed_windows` counts those of a record's windows that had ended by then.

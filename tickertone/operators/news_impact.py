@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from tickertone.functions.numbers import clamp
 from tickertone.functions.sentiment import is_bearish, is_bullish
 from tickertone.functions.signal import percent_change
-from tickertone.functions.times import MINUTE, micros, period_number, period_start, utc_date
+from tickertone.functions.times import (
+    MINUTE,
+    interval,
+    micros,
+    period_number,
+    period_start,
+    utc_date,
+)
 from tickertone.operators.asof import attach_prices
 from tickertone.operators.ordered import rows_so_far
 from tickertone.operators.quotes import priced
-from tickertone.operators.records import located
+from tickertone.operators.records import constant_rows, located
 from tickertone.operators.windows import average_score
+from tickertone.session import materialize
 
 # Decay is traced in eras of this many half-lives, over which weights stay well within a double.
 _ERA_HALF_LIVES = 48
@@ -69,7 +77,7 @@ def lead_lag(scored_news: DataFrame, quotes: DataFrame, max_lag_minutes: int = 1
         .withColumn("minute", F.col("minute") + F.col("lag_minutes"))
         .join(returns, ["ticker", "minute"])
     )
-    every_lag = quotes.sparkSession.range(1, numPartitions=1).select(lags.alias("lag_minutes"))
+    every_lag = constant_rows(quotes.sparkSession, lags.alias("lag_minutes"))
     return (
         pairs.unionByName(every_lag, allowMissingColumns=True)
         .groupBy("lag_minutes")
@@ -116,7 +124,7 @@ def tone_counts() -> list[Column]:
 
 def bursts(scored_news: DataFrame, gap: timedelta = 2 * MINUTE, at_least: int = 3) -> DataFrame:
     """The chains of `at_least` so many records on a ticker, each within `gap` of the last."""
-    session = F.session_window("timestamp", f"{micros(gap)} microseconds")
+    session = F.session_window("timestamp", interval(gap))
     return (
         located(scored_news)
         .groupBy("ticker", session)
@@ -140,7 +148,7 @@ def decayed_sentiment(scored_news: DataFrame, half_life: timedelta = 30 * MINUTE
     era_length = _ERA_HALF_LIVES * half_life
     into_era = F.pmod(F.unix_micros("minute_start"), F.lit(micros(era_length)))
     growth = F.pow(2.0, into_era / micros(half_life))
-    minutes = (
+    minutes = materialize(
         located(scored_news)
         .groupBy("ticker", period_start("timestamp", MINUTE).alias("minute_start"))
         .agg(F.count("compound").alias("weight"), F.sum("compound").alias("tone"))

@@ -27,14 +27,14 @@ SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Slices:
-    """`number` never falls along a key's order; `is_cut` marks the rows of keys with several."""
+    """`rows` has a `_slice` that never falls along a key's order; `is_cut` tells the cut keys."""
 
-    number: Column
+    rows: DataFrame
     is_cut: Column
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
-    """Where to cut the keys that would overfill a shuffle partition, or None if none would.
+    """Cut the keys that would overfill a shuffle partition, or return None if none would.
 
     The cuts come from a sample of bounded size. They affect only the balance, never a result.
     The `order` columns must be numbers or times.
@@ -60,15 +60,14 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not cuts:
         return None
 
-    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema["position"].dataType))
-    halvings = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    cuts_passed = F.aggregate(
-        F.lit(halvings),
-        F.lit(0),
-        lambda n, step: F.when(F.get(bounds, n + step - 1) <= position, n + step).otherwise(n),
-    )
-    is_cut = key.isin(sorted({cut["_hash"] for cut in cuts}))
-    return Slices(F.when(is_cut, cuts_passed).otherwise(0), is_cut)
+    # A binary search among the cuts, with one projection per level so that it is all compiled.
+    sliced, node = rows.withColumns({"_position": position, "_slice": F.lit(0)}), F.col("_slice")
+    level_type = ArrayType(sample.schema["position"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        level = F.from_json(F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])), level_type)
+        passed = F.when(F.get(level, node) <= F.col("_position"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", node * 2 + passed)
+    return Slices(sliced.drop("_position"), key.isin(sorted({cut["_hash"] for cut in cuts})))
 
 
 def earlier_rows(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
@@ -98,14 +97,14 @@ def with_preceding(
     if slices is None:
         return rows.withColumn(name, combine(value).over(earlier_rows(keys, order)))
 
-    sliced = rows.withColumn("_slice", slices.number)
-    totals = sliced.where(slices.is_cut).groupBy(*keys, "_slice").agg(combine(value).alias(value))
+    of_cut_keys = slices.rows.where(slices.is_cut)
+    totals = of_cut_keys.groupBy(*keys, "_slice").agg(combine(value).alias(value))
     openers = totals.withColumns(
         {value: combine(value).over(earlier_rows(keys, ["_slice"])), "_opener": F.lit(True)}
     )
     in_slice = earlier_rows([*keys, "_slice"], [F.desc_nulls_last("_opener"), *order])
     return (
-        sliced.unionByName(openers, allowMissingColumns=True)
+        slices.rows.unionByName(openers, allowMissingColumns=True)
         .withColumn(name, combine(value).over(in_slice))
         .where(F.col("_opener").isNull())
         .drop("_slice", "_opener")
@@ -131,15 +130,19 @@ def find_runs(
         runs = _join_neighbours(rows, keys, order, row, row, F.lit(1), continues)
         return runs.where(keep).drop("at_edge")
 
-    sliced = rows.withColumn("_slice", slices.number)
-    pieces = _join_neighbours(sliced, [*keys, "_slice"], order, row, row, F.lit(1), continues)
+    def continues_across_a_cut(previous: Column, current: Column) -> Column:
+        return (previous["_slice"] != current["_slice"]) & continues(previous, current)
+
+    row = row.withField("_slice", F.col("_slice"))
+    pieces = _join_neighbours(slices.rows, [*keys, "_slice"], order, row, row, F.lit(1), continues)
     # Only a slice's first and last piece can go on beyond it. The others each stay by themselves.
     first, last, at_edge = F.col("first"), F.col("last"), F.col("at_edge")
     pieces = pieces.where(at_edge | keep).withColumn("_alone", F.when(~at_edge, first))
     runs = _join_neighbours(
-        pieces, [*keys, "_alone"], ["first"], first, last, F.col("length"), continues
+        pieces, [*keys, "_alone"], ["first"], first, last, F.col("length"), continues_across_a_cut
     )
-    return runs.where(keep).drop("_alone", "at_edge")
+    ends = {end: F.col(end).dropFields("_slice") for end in ("first", "last")}
+    return runs.where(keep).withColumns(ends).drop("_alone", "at_edge")
 
 
 def _join_neighbours(

@@ -18,7 +18,7 @@ _STEPS_BETWEEN_SAVES = 5
 
 
 def listings(sightings: DataFrame) -> DataFrame:
-    """Each distinct `article_id` and `ticker`, with `article_tickers` and `ticker_articles` counts."""
+    """Each distinct `article_id` and `ticker`, with how many of the other each of them has."""
     listed = sightings.dropna(subset="article_id").select("article_id", "ticker").distinct()
     listed = counted = materialize(listed)
     for key, name in (("article_id", "article_tickers"), ("ticker", "ticker_articles")):

@@ -22,7 +22,9 @@ def story_counts(news: DataFrame, sketch_bits: int = 14) -> DataFrame:
         "day": utc_date("timestamp").cast("string"),
         "all": F.lit("all"),
     }
-    groups = [F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in names.items()]
+    groups = [
+        F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in names.items()
+    ]
     stories = F.theta_sketch_estimate(F.theta_sketch_agg("link_hash", sketch_bits))
     return (
         news.where(F.col("link") != "")

@@ -11,7 +11,6 @@ from tickertone.functions.numbers import is_finite
 from tickertone.functions.signal import momentum
 from tickertone.functions.times import HOUR, MINUTE, micros, micros_between, period_number, shift
 from tickertone.operators.asof import attach_latest
-from tickertone.operators.keyed import look_up
 from tickertone.operators.ordered import find_runs
 from tickertone.operators.quotes import BAR_VALUES, POLL_KEY, is_complete
 from tickertone.operators.records import located
@@ -30,7 +29,7 @@ def repeated_keys(quotes: DataFrame) -> DataFrame:
 
 
 def with_broken_rules(quotes: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Add `rules`, the names of the rules that each quote breaks, given its `repeated_keys`."""
+    """Add `rules`: those that a quote breaks, or null if none. `repeats` is `repeated_keys`."""
     low, high = F.col("low"), F.col("high")
     prices_known = reduce(and_, map(is_finite, PRICES.names))
     broken = {
@@ -42,7 +41,8 @@ def with_broken_rules(quotes: DataFrame, repeats: DataFrame) -> DataFrame:
         & ~(F.col("open").between(low, high) & F.col("close").between(low, high)),
         "repeated_key": F.col("seq") > F.col("first_seq"),
     }
-    rules = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in broken.items()]))
+    names = F.concat_ws(",", *[F.when(breaks, rule) for rule, breaks in broken.items()])
+    rules = F.when(reduce(or_, broken.values()), F.split(names, ","))
     return quotes.join(repeats, EVENT.names, "left").select(*quotes.columns, rules.alias("rules"))
 
 
@@ -68,7 +68,7 @@ def momentum_mismatches(
 
 
 def watchlist_coverage(watchlist: DataFrame, bars: DataFrame, news_polls: DataFrame) -> DataFrame:
-    """Per ticker that is watched or polled: its polls, and whether it only looks like a watched one."""
+    """Per watched or polled ticker: its polls, and whether it only looks like a watched one."""
     bar_polls = bars.groupBy(*POLL_KEY).agg(F.max(is_complete()).alias("usable"))
     evidence = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True),
@@ -109,7 +109,8 @@ def feed_gaps(
         periods.withColumn("stretch", F.explode(F.sequence(own, reached)))
         .withColumn("gap_start", F.lag("last").over(in_stretch))
         .where((F.col("stretch") == own) & (pause > micros(longer_than)) & (pause <= micros(up_to)))
-        .select("ticker", "gap_start", F.col("first").alias("gap_end"), (pause / 1e6).alias("gap_seconds"))
+        .select("ticker", "gap_start", F.col("first").alias("gap_end"))
+        .withColumn("gap_seconds", micros_between("gap_start", "gap_end") / 1e6)
     )
 
 

@@ -1,13 +1,19 @@
-"""Filters that quotes, news and polls share."""
+"""Small helpers that quotes, news, polls and reports share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def located(records: DataFrame) -> DataFrame:
     """The records that have both a ticker and a time, without which they fit in no window."""
-    return records.dropna(subset=["ticker", "timestamp"])
+    return records.where(F.isnotnull("ticker") & F.isnotnull("timestamp"))
 
 
 def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     """The rows whose ticker is on the watchlist, spelt exactly the same."""
     return rows.join(watchlist, "ticker", "left_semi").select(rows.columns)
+
+
+def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
+    """One row of constant `columns`, or as many as a generator among them yields."""
+    return spark.range(1, numPartitions=1).select(*columns)

@@ -117,7 +117,7 @@ class LexiconScorer:
 
 
 def computed_once(**columns: Column) -> Column:
-    """`columns` behind a generator. Spark would otherwise copy all of scoring into later filters."""
+    """`columns` behind a generator, or Spark would copy all of scoring into later filters."""
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
 
 

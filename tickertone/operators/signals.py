@@ -1,23 +1,20 @@
 """Fusing news sentiment with price momentum into signals."""
 
 from collections.abc import Sequence
-from datetime import timedelta
-from functools import reduce
-from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.signal import SignalFormula
-from tickertone.functions.times import MINUTE, utc_date
+from tickertone.functions.times import utc_date
 from tickertone.operators.windows import (
     Windows,
     both_feeds,
     mean_momentum,
     mean_sentiment,
     news_measures,
-    pane_totals,
     quote_measures,
+    tumbling_totals,
     window_totals,
 )
 from tickertone.schemas import SIGNAL
@@ -63,14 +60,9 @@ def fuse_tumbling(
     minutes: Sequence[int],
     formula: SignalFormula = SignalFormula(),
 ) -> DataFrame:
-    """Signals over back-to-back windows of each length in `minutes`, from one pass over the feeds."""
-    panes = pane_totals(feed_measures(quotes, scored_news), gcd(*minutes) * MINUTE)
-
-    def signals_over(length: timedelta) -> DataFrame:
-        signals = signal_rows(window_totals(panes, Windows(length, length)), formula)
-        return signals.select(F.lit(length // MINUTE).alias("window_minutes"), "*")
-
-    return reduce(DataFrame.unionByName, [signals_over(count * MINUTE) for count in minutes])
+    """Signals over back-to-back windows of each length in `minutes`, in one pass."""
+    totals = tumbling_totals(feed_measures(quotes, scored_news), minutes).where(has_both_feeds())
+    return with_signal(totals, formula).select("window_minutes", *SIGNAL.names)
 
 
 def changed_signals(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.text import fold
 from tickertone.functions.times import utc_date
-from tickertone.operators.keyed import first_per
+from tickertone.operators.keyed import first_per, look_up
 from tickertone.operators.records import located
 from tickertone.schemas import NEWS
 
@@ -37,7 +37,8 @@ def earliest_per_story(stories: DataFrame) -> DataFrame:
 
 def rivals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The `stored` records whose story is also among the `incoming` ones."""
-    return _with_story(stored).join(_with_story(incoming), "_story", "left_semi").drop("_story")
+    contested = _with_story(incoming).select("_story").distinct()
+    return look_up(_with_story(stored), contested, ["_story"], "left_semi").drop("_story")
 
 
 def syndicated(news: DataFrame) -> DataFrame:

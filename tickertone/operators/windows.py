@@ -5,19 +5,31 @@ aggregate, which replaces a join between them and lets every task combine rows b
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import MICROSECOND, MINUTE, interval, micros, period_start
+from tickertone.functions.times import (
+    MICROSECOND,
+    MINUTE,
+    interval,
+    micros,
+    period_number,
+    period_start,
+    shift,
+)
 from tickertone.operators.records import located
 
 # Scores are summed as whole numbers of this many units, so the order of adding cannot move a
 # mean across a signal's cut-off.
 _SCORE_UNITS = 1e12
 
+# A ticker's windows are added up in blocks that span this many window lengths.
+_BLOCK_LENGTHS = 12
+
 _NOT_SUMMED = ("ticker", "timestamp", "last_close", "close_order")
 
 
@@ -32,19 +44,15 @@ class Windows:
         if not timedelta(0) < self.slide <= self.length:
             raise ValueError("the slide must be positive and no longer than the window")
 
-    def around(self, time: Column | str) -> Column:
-        """Every window that holds `time`, as a struct of `start` and `end` to group by."""
-        return F.window(time, interval(self.length), interval(self.slide))
-
     @property
     def pane(self) -> timedelta:
         """The longest period that never straddles the edge of a window."""
         return math.gcd(micros(self.length), micros(self.slide)) * MICROSECOND
 
 
-def score_units(score: Column | str) -> Column:
-    """A sentiment score in the units in which it is summed."""
-    return F.rint(F.lit(_SCORE_UNITS) * (F.col(score) if isinstance(score, str) else score))
+def score_units(score: str) -> Column:
+    """A column of sentiment scores in the units in which they are summed."""
+    return F.rint(F.col(score) * _SCORE_UNITS)
 
 
 def mean_score(units: Column, count: Column) -> Column:
@@ -63,49 +71,98 @@ def news_measures(scored_news: DataFrame, *score_cols: str) -> DataFrame:
     return located(scored_news).select("ticker", "timestamp", F.lit(1).alias("news_count"), *scores)
 
 
-def quote_measures(quotes: DataFrame) -> DataFrame:
-    """What each quote adds to the count, the mean momentum and the last close of a window."""
+def close_measures(quotes: DataFrame, *more: Column) -> DataFrame:
+    """What each quote adds to the count and the last close of a window, and `more` to sum."""
     return located(quotes).select(
         "ticker",
         "timestamp",
         F.lit(1).alias("quote_count"),
-        F.col("momentum_pct").alias("momentum_sum"),
-        F.col("momentum_pct").isNotNull().cast("int").alias("momentum_count"),
+        *more,
         F.col("close").alias("last_close"),
         F.struct(F.unix_micros("timestamp").alias("time"), "seq").alias("close_order"),
     )
 
 
+def quote_measures(quotes: DataFrame) -> DataFrame:
+    """The `close_measures` of each quote, and what it adds to a window's mean momentum."""
+    momentum = F.col("momentum_pct")
+    known = momentum.isNotNull().cast("int")
+    return close_measures(quotes, momentum.alias("momentum_sum"), known.alias("momentum_count"))
+
+
 def both_feeds(quote_side: DataFrame, news_side: DataFrame) -> DataFrame:
     """The measures of two feeds together. A total is null in windows where its feed is silent."""
     return quote_side.unionByName(news_side, allowMissingColumns=True)
 
 
-def pane_totals(measures: DataFrame, pane: timedelta) -> DataFrame:
+def window_totals(measures: DataFrame, windows: Windows) -> DataFrame:
+    """`measures` added up per `ticker`, `window_start` and `window_end`."""
+    if not measures.isStreaming:
+        return _sliding_totals(_pane_totals(measures, windows.pane), windows)
+    window = F.window("timestamp", interval(windows.length), interval(windows.slide))
+    totals = measures.groupBy("ticker", window).agg(*_totals_of(measures))
+    bounds = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
+    return totals.select("ticker", *bounds, *totals.columns[2:])
+
+
+def tumbling_totals(measures: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """`measures` added up over back-to-back windows of each `window_minutes`, in one pass."""
+    panes = _pane_totals(measures, math.gcd(*minutes) * MINUTE)
+    instant = F.unix_micros("timestamp")
+    length = F.col("window_minutes").cast("long") * micros(MINUTE)
+    totals = (
+        panes.withColumn("window_minutes", F.explode(F.lit(list(minutes))))
+        .groupBy("window_minutes", "ticker", (instant - F.pmod(instant, length)).alias("start"))
+        .agg(*_totals_of(panes))
+    )
+    bounds = _bounds(F.col("start"), length)
+    return totals.select("window_minutes", "ticker", *bounds, *totals.columns[3:])
+
+
+def _pane_totals(measures: DataFrame, pane: timedelta) -> DataFrame:
     """`measures` added up per ticker and period of length `pane`, as measures again."""
-    panes = _add_up(measures, period_start("timestamp", pane).alias("timestamp"))
+    start = period_start("timestamp", pane).alias("timestamp")
+    panes = measures.groupBy("ticker", start).agg(*_totals_of(measures))
     if "last_close" not in panes.columns:
         return panes
     return panes.withColumn("close_order", F.when(F.col("quote_count") > 0, F.col("timestamp")))
 
 
-def window_totals(measures: DataFrame, windows: Windows) -> DataFrame:
-    """`measures` added up per `ticker`, `window_start` and `window_end`.
+def _sliding_totals(panes: DataFrame, windows: Windows) -> DataFrame:
+    """Panes added up by window.
 
-    A table is first added up by pane, so that overlapping windows copy panes instead of records.
+    A pane is sent to the block of consecutive windows that it belongs to, seldom two, and only
+    there copied into its windows. So the shuffle doesn't grow with the windows' overlap, and a
+    block is small even for the busiest ticker.
     """
-    if not measures.isStreaming and windows.slide < windows.length:
-        measures = pane_totals(measures, windows.pane)
-    totals = _add_up(measures, windows.around("timestamp"))
-    bounds = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
-    return totals.select("ticker", *bounds, *totals.columns[2:])
+    per_block = _BLOCK_LENGTHS * windows.length // windows.slide
+    first = period_number(shift("timestamp", -windows.length), windows.slide) + 1
+    last, block = period_number("timestamp", windows.slide), F.col("block")
+    blocks = F.sequence(first - F.pmod(first, F.lit(per_block)), last, F.lit(per_block))
+    numbers = F.sequence(F.greatest(first, block), F.least(last, block + per_block - 1))
+    totals = (
+        panes.withColumn("block", F.explode(blocks))
+        .repartition("ticker", "block")
+        .withColumn("number", F.explode(numbers))
+        .groupBy("ticker", "block", "number")
+        .agg(*_totals_of(panes))
+    )
+    bounds = _bounds(F.col("number") * micros(windows.slide), F.lit(micros(windows.length)))
+    return totals.select("ticker", *bounds, *totals.columns[3:])
 
 
-def _add_up(measures: DataFrame, period: Column) -> DataFrame:
+def _totals_of(measures: DataFrame) -> list[Column]:
     totals = [F.sum(name).alias(name) for name in measures.columns if name not in _NOT_SUMMED]
     if "last_close" in measures.columns:
         totals.append(F.max_by("last_close", "close_order").alias("last_close"))
-    return measures.groupBy("ticker", period).agg(*totals)
+    return totals
+
+
+def _bounds(start_micros: Column, length_micros: Column) -> list[Column]:
+    return [
+        F.timestamp_micros(start_micros).alias("window_start"),
+        F.timestamp_micros(start_micros + length_micros).alias("window_end"),
+    ]
 
 
 def mean_sentiment(score_col: str = "compound") -> Column:

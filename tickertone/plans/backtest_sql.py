@@ -13,7 +13,8 @@ FORWARD_RETURNS = f"""
 
 HIT_RATES = f"""
     SELECT signal, horizon_minutes, count(*) AS signals, avg(move) AS mean_return_pct,
-           median(move) AS median_return_pct, avg(CAST({DIRECTION} * move > 0 AS INTEGER)) AS hit_rate
+           median(move) AS median_return_pct,
+           avg(CAST({DIRECTION} * move > 0 AS INTEGER)) AS hit_rate
     FROM (SELECT signal, unnest([5, 15]) AS horizon_minutes,
                  unnest([return_5m_pct, return_15m_pct]) AS move
           FROM ({FORWARD_RETURNS}))
@@ -26,7 +27,8 @@ STRATEGY_RESULTS = f"""
         FROM ({FORWARD_RETURNS}) WHERE gain IS NOT NULL)
     SELECT ticker, count(*) AS trades, count(*) FILTER (gain > 0) AS wins,
            sum(gain) AS total_gain_pct, max(greatest(peak, 0) - running) AS max_drawdown_pct
-    FROM (SELECT *, max(running) OVER (PARTITION BY ticker ORDER BY window_start) AS peak FROM trades)
+    FROM (SELECT *, max(running) OVER (PARTITION BY ticker ORDER BY window_start) AS peak
+          FROM trades)
     GROUP BY ticker"""
 
 WEIGHT_SWEEP = f"""
@@ -38,7 +40,8 @@ WEIGHT_SWEEP = f"""
                if(score > 0, return_5m_pct, -return_5m_pct) AS gain
         FROM (SELECT *, unnest(range(0, 101, 10)) AS weight FROM ({FORWARD_RETURNS}))
         WHERE isfinite(avg_sentiment) AND isfinite(avg_momentum_pct) AND isfinite(return_5m_pct))
-    SELECT weight_pct, cutoff_pct, count(gain) AS trades, avg(CAST(gain > 0 AS INTEGER)) AS hit_rate,
+    SELECT weight_pct, cutoff_pct, count(gain) AS trades,
+           avg(CAST(gain > 0 AS INTEGER)) AS hit_rate,
            avg(gain) AS mean_gain_pct
     FROM grid LEFT JOIN scored ON weight = weight_pct AND abs(score) >= cutoff_pct / 100 - 1e-9
     GROUP BY ALL"""

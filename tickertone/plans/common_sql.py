@@ -4,7 +4,8 @@ WHITE_SPACE = r"[\s\x0b\x85\p{Z}]+"
 
 LOCATED = "ticker IS NOT NULL AND timestamp IS NOT NULL"
 
-SIGNAL_FIELDS = "ticker, window_start, window_end, avg_sentiment, last_close, avg_momentum_pct, signal"
+SIGNAL_FIELDS = """
+    ticker, window_start, window_end, avg_sentiment, last_close, avg_momentum_pct, signal"""
 
 SCALED_MOMENTUM = "greatest(least(avg_momentum_pct / 5e0, 1e0), -1e0)"
 

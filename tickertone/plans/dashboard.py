@@ -1,9 +1,10 @@
-"""Jobs that feed a dashboard from the newest messages of the signal topic."""
+"""Jobs that feed a dashboard from the newest messages of the signal topic, or from the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import dashboard
 from tickertone.plans.workspace import Workspace
+from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
 
 
@@ -28,3 +29,15 @@ def dashboard_trends(
 def dashboard_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give the buffered messages as a numbered feed, newest window first."""
     return dashboard.feed(recent_signals(spark, data_dir, settings))
+
+
+def history_cards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give a card for every ticker in the stored history, also those that left the buffer."""
+    return dashboard.cards(Workspace(spark, data_dir, settings).table("signal_history"))
+
+
+def history_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every ticker's whole stored sentiment and momentum series, one point per window."""
+    work = Workspace(spark, data_dir, settings)
+    signals = materialize(work.current_signals("avg_sentiment", "avg_momentum_pct"))
+    return dashboard.long_trends(signals)

@@ -1,28 +1,46 @@
 """The results of the jobs in `dashboard`, in plain DuckDB SQL."""
 
+from tickertone.plans.common_sql import CURRENT_SIGNALS
 from tickertone.plans.messages_sql import DECODED_SIGNALS
 
-RECENT_SIGNALS = f"SELECT * FROM ({DECODED_SIGNALS}) ORDER BY seq DESC LIMIT 500"
 
-CARDS = f"""
+def _cards(signals: str) -> str:
+    return f"""
     SELECT ticker, window_start, signal,
            CASE signal WHEN 'Strong Bullish' THEN '#0f9d58' WHEN 'Bullish' THEN '#66bb6a'
                        WHEN 'Bearish' THEN '#ef5350' WHEN 'Strong Bearish' THEN '#c62828'
                        ELSE '#9e9e9e' END AS color,
-           if(isfinite(last_close), printf('$%.2f', last_close), NULL) AS price_text,
-           if(isfinite(avg_momentum_pct), printf('%+.2f%%', avg_momentum_pct), NULL) AS momentum_text,
-           if(isfinite(avg_sentiment), printf('%+.2f', avg_sentiment), NULL) AS sentiment_text
-    FROM ({RECENT_SIGNALS})
+           {_shown("last_close", "$%.2f")} AS price_text,
+           {_shown("avg_momentum_pct", "%+.2f%%")} AS momentum_text,
+           {_shown("avg_sentiment", "%+.2f")} AS sentiment_text
+    FROM ({signals})
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY window_start DESC, seq DESC) = 1"""
 
-TREND_POINTS = f"""
+
+def _shown(column: str, pattern: str) -> str:
+    return f"if(isfinite({column}), printf('{pattern}', {column}), NULL)"
+
+
+def _points(signals: str) -> str:
+    return f"""
     SELECT ticker,
            CAST(row_number() OVER (PARTITION BY ticker ORDER BY window_start, seq) AS INTEGER)
                AS point_no,
            seq, window_start, avg_sentiment, avg_momentum_pct
-    FROM ({RECENT_SIGNALS})"""
+    FROM ({signals})"""
+
+
+RECENT_SIGNALS = f"SELECT * FROM ({DECODED_SIGNALS}) ORDER BY seq DESC LIMIT 500"
+
+CARDS = _cards(RECENT_SIGNALS)
+
+TREND_POINTS = _points(RECENT_SIGNALS)
 
 NUMBERED_FEED = f"""
     SELECT CAST(row_number() OVER (ORDER BY window_start DESC, ticker, seq DESC) AS INTEGER)
                AS position, *
     FROM ({RECENT_SIGNALS})"""
+
+HISTORY_CARDS = _cards("FROM signal_history")
+
+HISTORY_TREND_POINTS = _points(CURRENT_SIGNALS)

@@ -51,7 +51,8 @@ def upsert_signal_history(
         with_window_date(revisions).withColumn("is_revision", F.lit(True)),
         lambda contenders: last_per(contenders, SIGNAL_KEY, ["is_revision"]),
     )
-    changes = revisions.select(SIGNAL_KEY).join(before, SIGNAL_KEY, "left").fillna("inserted", "action")
+    changes = revisions.select(SIGNAL_KEY).join(before, SIGNAL_KEY, "left")
+    changes = changes.fillna("inserted", "action")
     merged = table.read().join(changes, SIGNAL_KEY, "left").fillna("kept", "action")
     return merged.select(*SIGNAL.names, "action")
 
@@ -59,7 +60,7 @@ def upsert_signal_history(
 def backfill_signal_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recompute signals from the archives and replace their dates in a stored copy of the history."""
+    """Recompute signals from the archives and replace their dates in a copy of the history."""
     work = Workspace(spark, data_dir, settings)
     stored = work.current_signals().select(*SIGNAL.names, F.lit("history").alias("origin"))
     table = _seeded_table(work, "backfilled_signals", stored)
@@ -73,6 +74,13 @@ def latest_signal(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return history.staleness(Workspace(spark, data_dir, settings).table("signal_history"))
 
 
+def relabel_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Score and label the stored signals again, under the weights and cut-offs in the settings."""
+    signals = Workspace(spark, data_dir, settings).current_signals()
+    scored = history.with_score(signals.drop("seq"), settings.formula)
+    return scored.withColumn("signal", settings.formula.classify(F.col("score")))
+
+
 def signal_label_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

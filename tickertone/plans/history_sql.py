@@ -14,7 +14,8 @@ from tickertone.plans.signals_sql import MARKET_SIGNALS
 _WINDOW_DATE = utc_date("window_start")
 
 _MEASURABLE = f"""
-    SELECT * FROM ({CURRENT_SIGNALS}) WHERE isfinite(avg_sentiment) AND isfinite(avg_momentum_pct)"""
+    SELECT * FROM ({CURRENT_SIGNALS}) WHERE isfinite(avg_sentiment)
+               AND isfinite(avg_momentum_pct)"""
 
 COMPACTED_HISTORY = f"SELECT *, {_WINDOW_DATE} AS window_date FROM ({CURRENT_SIGNALS})"
 
@@ -39,10 +40,15 @@ BACKFILLED_HISTORY = f"""
 
 NEWEST_SIGNALS = f"""
     SELECT {SIGNAL_FIELDS},
-           (epoch_us(max(window_start) OVER ()) - epoch_us(window_start)) // 60000000 AS minutes_behind
+           (epoch_us(max(window_start) OVER ()) - epoch_us(window_start)) // 60000000
+               AS minutes_behind
     FROM signal_history
     QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY window_start DESC, seq DESC) = 1"""
 
+RELABELLED_SIGNALS = f"""
+    SELECT * EXCLUDE (seq) REPLACE ({signal_label()} AS signal), {composite_score()} AS score
+    FROM ({CURRENT_SIGNALS})"""
+
 MISLABELLED_SIGNALS = f"""
     SELECT DISTINCT seq, ticker, window_start, signal, {composite_score()} AS score,
            {signal_label()} AS expected_signal
@@ -82,17 +88,20 @@ MARKET_BREADTH = f"""
 TOP_SIGNALS = f"""
     WITH scored AS (
         SELECT window_start, ticker, {composite_score()} AS score,
-               CASE WHEN score >= 0.1e0 THEN 'bullish' WHEN score <= -0.1e0 THEN 'bearish' END AS side
+               CASE WHEN score >= 0.1e0 THEN 'bullish'
+                   WHEN score <= -0.1e0 THEN 'bearish' END AS side
         FROM ({_MEASURABLE}))
     SELECT window_start, side,
            CAST(row_number() OVER (
-               PARTITION BY window_start, side ORDER BY abs(score) DESC, ticker) AS INTEGER) AS place,
+               PARTITION BY window_start, side ORDER BY abs(score) DESC, ticker) AS INTEGER)
+                   AS place,
            ticker, score
     FROM scored WHERE side IS NOT NULL QUALIFY place <= 5"""
 
 SENTIMENT_DIVERGENCE = f"""
     SELECT ticker, {_WINDOW_DATE} AS day, count(*) AS windows,
-           count(*) FILTER (falling) AS good_news_falling, count(*) FILTER (rising) AS bad_news_rising,
+           count(*) FILTER (falling) AS good_news_falling,
+           count(*) FILTER (rising) AS bad_news_rising,
            min(window_start) FILTER (falling OR rising) AS first_divergence
     FROM (SELECT *, avg_sentiment >= 0.15e0 AND avg_momentum_pct < 0 AS falling,
                  avg_sentiment <= -0.15e0 AND avg_momentum_pct > 0 AS rising

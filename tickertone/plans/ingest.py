@@ -52,6 +52,38 @@ def ingest_news(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return publish_news(Workspace(spark, data_dir, settings))
 
 
+def watched_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the polled bars that the watchlist lets through to ingest."""
+    work = Workspace(spark, data_dir, settings)
+    return work.watched(work.table("price_bars"))
+
+
+def complete_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the polled bars that lack no price or volume, and so could become a quote."""
+    return quotes.complete_bars(Workspace(spark, data_dir, settings).table("price_bars"))
+
+
+def latest_bars(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show which bar each poll of a watched ticker is quoted from."""
+    polls = quotes.best_bar_per_poll(watched_bars(spark, data_dir, settings))
+    return polls.where("complete").drop("complete")
+
+
+def bar_momentum(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show the previous close and the momentum behind each quote, without publishing anything."""
+    closes = Workspace(spark, data_dir, settings).table("previous_closes")
+    bars = quotes.with_momentum(latest_bars(spark, data_dir, settings), closes)
+    return bars.select(*quotes.POLL_KEY, "session_date", "close", "prev_close", "momentum_pct")
+
+
+def distinct_articles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List each article once as a news record, over all polled tickers, without publishing."""
+    sightings = Workspace(spark, data_dir, settings).sightings()
+    return articles.as_news(articles.first_sightings(sightings))
+
+
 def flatten_articles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,7 +105,7 @@ def merge_news_sources(
         "topic": materialize(decode_news(work.messages("news"))),
         "polls": materialize(articles.as_news(articles.first_sightings(sightings))),
     }
-    loads = [stories.as_stories(news, origin, rank) for rank, (origin, news) in enumerate(sources.items())]
+    loads = [stories.as_stories(sources[name], name, rank) for rank, name in enumerate(sources)]
     table = DatedTable(spark, work.output("news"), loads[0].schema, "news_date")
     for load in loads:
         contested = distinct_dates(stories.rivals(table.read(), load), "news_date")

@@ -13,10 +13,19 @@ _SESSION_CLOSES = """
     SELECT ticker, session_date, prev_close FROM previous_closes
     QUALIFY row_number() OVER (PARTITION BY ticker, session_date ORDER BY seq DESC) = 1"""
 
+WATCHED_BARS = f"SELECT * FROM price_bars WHERE {IS_WATCHED}"
+
+COMPLETE_BARS = f"SELECT * FROM price_bars WHERE {IS_COMPLETE}"
+
 NEWEST_BAR_PER_POLL = f"""
     SELECT * FROM price_bars WHERE {IS_WATCHED} AND {IS_COMPLETE}
     QUALIFY row_number() OVER (PARTITION BY ticker, polled_at ORDER BY bar_ts DESC, seq DESC) = 1"""
 
+BAR_MOMENTUM = f"""
+    SELECT ticker, polled_at, session_date, close, prev_close,
+           {momentum("close", "prev_close")} AS momentum_pct
+    FROM ({NEWEST_BAR_PER_POLL}) LEFT JOIN ({_SESSION_CLOSES}) USING (ticker, session_date)"""
+
 POLLED_QUOTES = f"""
     SELECT ticker, polled_at AS timestamp, open, high, low, close,
            try_cast(trunc(volume) AS BIGINT) AS volume,
@@ -42,6 +51,11 @@ LISTED_ARTICLES = """
            coalesce(body ->> '$.canonicalUrl.url', '') AS link
     FROM objects"""
 
+DISTINCT_ARTICLES = f"""
+    SELECT seq, pos, ticker, polled_at AS timestamp, headline, summary, publisher, link
+    FROM ({LISTED_ARTICLES})
+    QUALIFY row_number() OVER (PARTITION BY {ARTICLE} ORDER BY polled_at, seq, pos) = 1"""
+
 FIRST_SIGHTINGS = f"""
     SELECT seq, pos, ticker, polled_at AS timestamp, headline, summary, publisher, link
     FROM ({LISTED_ARTICLES}) WHERE {IS_WATCHED}

@@ -41,10 +41,11 @@ def learn_lexicon(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def learned_market_signals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compute signals with a headline model in place of the lexicon, training one if none is set."""
+    """Compute signals with a headline model instead of the lexicon, training one if need be."""
     if not settings.classifier:
         work = Workspace(spark, data_dir, settings)
         model = classifier.train(labels.votes_per_headline(work.table("headline_labels")))
         settings = replace(settings, classifier=work.output(MODEL_NAME))
         store_snapshot(model, settings.classifier)
-    return archive_signals(Workspace(spark, data_dir, replace(settings, model=None)))
+    only_classifier = replace(settings, model=None, transformer=None)
+    return archive_signals(Workspace(spark, data_dir, only_classifier))

@@ -18,9 +18,15 @@ from tickertone.sources.stores import store_snapshot
 TOPIC_LABELS = {"quote": "quotes", "news": "news", "signal": "signals"}
 
 
-def _across_topics(rows_of: Callable[[str], DataFrame], kinds: Iterable[str]) -> DataFrame:
-    labelled = [rows_of(kind).select(F.lit(TOPIC_LABELS[kind]).alias("topic"), "*") for kind in kinds]
-    return reduce(DataFrame.unionByName, labelled)
+def across_topics(rows_of: Callable[[str], DataFrame], kinds: Iterable[str]) -> DataFrame:
+    """The `rows_of` each of the `kinds` of topic together, told apart by a `topic` column."""
+    parts = [rows_of(kind).select(F.lit(TOPIC_LABELS[kind]).alias("topic"), "*") for kind in kinds]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _as_text(messages: DataFrame) -> DataFrame:
+    parts = [F.col(part).cast("string").alias(f"message_{part}") for part in ("key", "value")]
+    return messages.select("seq", *parts)
 
 
 def decode_quote_messages(
@@ -49,9 +55,23 @@ def publish_signal_history(
     work = Workspace(spark, data_dir, settings)
     messages = encode(materialize(work.current_signals()), SIGNAL, keep=["seq", "window_start"])
     work.target_topic("signal").publish(messages, order=["window_start", "key"])
-    return messages.select(
-        "seq", *[F.col(part).cast("string").alias(f"message_{part}") for part in ("key", "value")]
-    )
+    return _as_text(messages)
+
+
+def publish_archives(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Replay the archived quotes and news onto their topics, to run streams over past sessions."""
+    work = Workspace(spark, data_dir, settings)
+    archives = {"quote": ("market_quotes", QUOTE), "news": ("market_news", NEWS)}
+
+    def publish(kind: str) -> DataFrame:
+        table, schema = archives[kind]
+        messages = encode(work.table(table), schema, keep=["seq"])
+        work.target_topic(kind).publish(messages, order=["seq"])
+        return _as_text(messages)
+
+    return across_topics(publish, archives)
 
 
 def quarantine_messages(
@@ -64,7 +84,8 @@ def quarantine_messages(
         time_field = "window_start" if kind == "signal" else "timestamp"
         return message_checks.unusable(work.messages(kind), time_field)
 
-    stored = store_snapshot(_across_topics(unusable, TOPIC_LABELS), work.output("message_quarantine"))
+    set_aside = across_topics(unusable, TOPIC_LABELS)
+    stored = store_snapshot(set_aside, work.output("message_quarantine"))
     value_bytes = F.coalesce(F.octet_length("value"), F.lit(0)).alias("value_bytes")
     return stored.select("topic", "seq", "reason", value_bytes)
 
@@ -72,9 +93,9 @@ def quarantine_messages(
 def late_message_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the quotes and news that arrived beyond the lateness limit, and the windows they miss."""
+    """List the quotes and news that came after the lateness limit, and the windows they miss."""
     work = Workspace(spark, data_dir, settings)
-    events = _across_topics(lambda kind: decode_events(work.messages(kind)), ["quote", "news"])
+    events = across_topics(lambda kind: decode_events(work.messages(kind)), ["quote", "news"])
     return message_checks.late_records(materialize(events), settings.lateness, settings.windows)
 
 
@@ -83,5 +104,5 @@ def lost_message_ranges(
 ) -> DataFrame:
     """List the gaps in each partition's offsets, which streams pass over without a word."""
     work = Workspace(spark, data_dir, settings)
-    messages = _across_topics(lambda kind: work.source_topic(kind).read(), TOPIC_LABELS)
+    messages = across_topics(lambda kind: work.source_topic(kind).read(), TOPIC_LABELS)
     return message_checks.offset_gaps(messages)

@@ -5,7 +5,8 @@ from tickertone.plans.common_sql import LOCATED
 
 def _bodies(table: str) -> str:
     return f"""
-        SELECT *, CASE WHEN json_valid(text) THEN if(json_type(text) = 'OBJECT', text, NULL) END AS body
+        SELECT *, CASE WHEN json_valid(text)
+                       THEN if(json_type(text) = 'OBJECT', text, NULL) END AS body
         FROM (SELECT *, try(decode(value)) AS text FROM {table})"""
 
 
@@ -80,7 +81,8 @@ LATE_MESSAGES = f"""
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
         FROM records),
     ends AS (
-        SELECT *, time_bucket(INTERVAL 1 MINUTE, timestamp) + to_minutes(unnest(range(1, 6))) AS ending
+        SELECT *, time_bucket(INTERVAL 1 MINUTE, timestamp) + to_minutes(unnest(range(1, 6)))
+                   AS ending
         FROM seen WHERE timestamp < newest_seen - INTERVAL 2 MINUTE)
     SELECT topic, seq, ticker, timestamp, newest_seen,
            CAST(count_if(ending <= newest_seen - INTERVAL 2 MINUTE) AS INTEGER) AS closed_windows

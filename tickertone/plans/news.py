@@ -40,7 +40,7 @@ def sentiment_lead_lag(
 def daily_ticker_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Summarize each ticker's day of prices and news tone, replacing those days in a stored table."""
+    """Summarize each ticker's day of prices and news tone, replacing those days in a table."""
     work = Workspace(spark, data_dir, settings)
     days = news_impact.daily_summary(work.table("market_quotes"), work.scored_news())
     return store_by_date(days, work.output("daily_summary"), "day")
@@ -70,5 +70,5 @@ def article_sightings(
 def approx_story_counts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate how many distinct articles stand behind each ticker's, publisher's and day's news."""
+    """Estimate the distinct articles behind the news of each ticker, publisher and day."""
     return profiles.story_counts(Workspace(spark, data_dir, settings).table("market_news"))

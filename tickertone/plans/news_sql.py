@@ -22,7 +22,8 @@ PUBLISHER_SCORECARD = f"""
            count(*) AS headlines, count(DISTINCT r.ticker) AS tickers,
            {mean_compound()} AS avg_sentiment,
            count(return_pct) FILTER (abs(compound) >= 0.15e0) AS calls,
-           avg(CAST(return_pct * compound > 0 AS INTEGER)) FILTER (abs(compound) >= 0.15e0) AS hit_rate
+           avg(CAST(return_pct * compound > 0 AS INTEGER))
+               FILTER (abs(compound) >= 0.15e0) AS hit_rate
     FROM ({PRICE_REACTIONS}) r JOIN market_news USING (seq) GROUP BY 1"""
 
 LEAD_LAG_CORRELATIONS = f"""
@@ -38,7 +39,8 @@ LEAD_LAG_CORRELATIONS = f"""
         JOIN tones t ON t.ticker = b.ticker
             AND t.slot BETWEEN b.slot - INTERVAL 10 MINUTE AND b.slot + INTERVAL 10 MINUTE)
     SELECT CAST(range AS INTEGER) AS lag_minutes, count(move) AS pairs,
-           if(min(tone) < max(tone) AND min(move) < max(move), corr(tone, move), NULL) AS correlation
+           if(min(tone) < max(tone) AND min(move) < max(move), corr(tone, move), NULL)
+               AS correlation
     FROM range(-10, 11) LEFT JOIN pairs ON distance = range GROUP BY ALL"""
 
 DAILY_SUMMARY = f"""
@@ -65,7 +67,8 @@ DECAYED_SENTIMENT = f"""
                pow(0.5e0, (epoch(m.slot) - epoch(r.slot)) / 1800) AS share
         FROM (SELECT DISTINCT ticker, slot FROM records) m
         JOIN records r ON r.ticker = m.ticker AND r.slot <= m.slot)
-    SELECT ticker, minute_start, sum(share) AS weight, sum(share * compound) / sum(share) AS sentiment
+    SELECT ticker, minute_start, sum(share) AS weight,
+           sum(share * compound) / sum(share) AS sentiment
     FROM weighted GROUP BY ALL"""
 
 SYNDICATED_STORIES = f"""
@@ -79,6 +82,7 @@ SYNDICATED_STORIES = f"""
 ARTICLE_TRACES = f"""
     SELECT article_id, min(polled_at) AS first_seen,
            first(ticker ORDER BY polled_at, seq, pos) AS first_ticker, max(polled_at) AS last_seen,
-           last(headline ORDER BY polled_at, seq, pos) AS last_headline, count(DISTINCT seq) AS polls,
+           last(headline ORDER BY polled_at, seq, pos) AS last_headline,
+           count(DISTINCT seq) AS polls,
            count(DISTINCT ticker) AS tickers, count(DISTINCT headline) AS headlines
     FROM ({LISTED_ARTICLES}) WHERE article_id IS NOT NULL GROUP BY ALL"""

@@ -19,7 +19,7 @@ def ticker_comentions(
 def ticker_news_groups(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Group the tickers that two or more shared articles tie together, directly or through others."""
+    """Group the tickers tied by two or more shared articles, directly or through others."""
     work = Workspace(spark, data_dir, settings)
     links = peers.close_ties(peers.listings(work.sightings()))
     return peers.connected_groups(work.table("news_polls").select("ticker").distinct(), links)

@@ -27,7 +27,8 @@ TICKER_GROUPS = f"""
     SELECT ticker, min(other) AS group_ticker, count(*) AS group_size FROM reach GROUP BY ticker"""
 
 _LISTED_HEADLINES = f"""
-    SELECT row_number() OVER () AS seq, * FROM (SELECT DISTINCT ticker, headline FROM ({LISTED_ARTICLES}))"""
+    SELECT row_number() OVER () AS seq, *
+    FROM (SELECT DISTINCT ticker, headline FROM ({LISTED_ARTICLES}))"""
 
 SPREAD_SENTIMENT = f"""
     WITH RECURSIVE own AS MATERIALIZED (

@@ -15,7 +15,7 @@ def validate_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEF
     work = Workspace(spark, data_dir, settings)
     quotes = work.table("market_quotes")
     judged = quote_checks.with_broken_rules(quotes, materialize(quote_checks.repeated_keys(quotes)))
-    sound = F.size("rules") == 0
+    sound = F.col("rules").isNull()
     store_snapshot(judged.where(sound).drop("rules"), work.output("clean_quotes"))
     faulty = store_snapshot(judged.where(~sound), work.output("faulty_quotes"))
     return faulty.select("seq", F.explode("rules").alias("rule"), "ticker")
@@ -24,7 +24,9 @@ def validate_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def momentum_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the quotes whose momentum doesn't match the previous close known at their time."""
     work = Workspace(spark, data_dir, settings)
-    return quote_checks.momentum_mismatches(work.table("market_quotes"), work.table("previous_closes"))
+    return quote_checks.momentum_mismatches(
+        work.table("market_quotes"), work.table("previous_closes")
+    )
 
 
 def watchlist_coverage(

@@ -6,7 +6,8 @@ from tickertone.plans.ingest_sql import IS_COMPLETE
 BROKEN_QUOTE_RULES = f"""
     SELECT seq, 'missing_key' AS rule, ticker FROM market_quotes WHERE NOT ({LOCATED})
     UNION ALL SELECT seq, 'missing_value', ticker FROM market_quotes
-        WHERE len(list_filter([open, high, low, close, volume, momentum_pct], lambda x: isfinite(x))) < 6
+        WHERE len(list_filter([open, high, low, close, volume, momentum_pct],
+        lambda x: isfinite(x))) < 6
     UNION ALL SELECT seq, 'non_positive_price', ticker FROM market_quotes
         WHERE len(list_filter([open, high, low, close], lambda x: isfinite(x) AND x <= 0)) > 0
     UNION ALL SELECT seq, 'negative_volume', ticker FROM market_quotes WHERE volume < 0
@@ -53,7 +54,8 @@ STALE_RUNS = f"""
     WITH bars AS (
         SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY timestamp, seq)
                   - row_number() OVER (
-                      PARTITION BY ticker, open, high, low, close, volume ORDER BY timestamp, seq) AS run
+                      PARTITION BY ticker, open, high, low, close, volume ORDER BY timestamp, seq)
+                          AS run
         FROM market_quotes WHERE {LOCATED})
     SELECT first(seq ORDER BY timestamp, seq) AS first_seq, ticker, min(timestamp) AS run_start,
            max(timestamp) AS run_end, count(*) AS quote_count, close

@@ -60,12 +60,21 @@ def score_with_model(
 ) -> DataFrame:
     """Score the archived headlines with the model in the settings, or a plain word table."""
     work = Workspace(spark, data_dir, settings)
-    supplied = settings.model or settings.classifier
+    supplied = settings.model or settings.transformer or settings.classifier
     scorer = work.scorer if supplied else ModelScorer(word_table_model(work.lexicon()))
     scored = scorer.score(work.table("market_news"), "headline", "model_score")
     return scored.select("seq", "model_score")
 
 
+def transformer_sentiment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Score and label the archived headlines with the pretrained language model in the settings."""
+    if not settings.transformer:
+        raise ValueError("transformer_sentiment needs the transformer setting")
+    return score_headlines(spark, data_dir, replace(settings, model=None))
+
+
 def headline_summary_conflicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -35,7 +35,8 @@ def valences_of(texts: str, phrases: bool = False) -> str:
         WITH lexicon AS ({MERGED_LEXICON}),
         words AS (
             SELECT *, term || ' ' || lead(term) OVER (PARTITION BY id ORDER BY pos) AS pair,
-                   regexp_matches(token, '\p{{Lu}}') AND NOT regexp_matches(token, '\p{{Ll}}') AS loud,
+                   regexp_matches(token, '\p{{Lu}}')
+                       AND NOT regexp_matches(token, '\p{{Ll}}') AS loud,
                    CASE WHEN term IN ('very', 'really', 'extremely', 'highly', 'hugely', 'sharply',
                                       'substantially') THEN 0.293e0
                         WHEN term IN ('slightly', 'somewhat', 'marginally', 'barely', 'hardly',
@@ -51,7 +52,8 @@ def valences_of(texts: str, phrases: bool = False) -> str:
                        LEFT JOIN lexicon phrase ON phrase.term = words.pair),
         context AS (
             SELECT id, pos, term, opens_phrase,
-                   CASE WHEN opens_phrase THEN phrase_valence WHEN lag(opens_phrase) OVER line THEN 0
+                   CASE WHEN opens_phrase THEN phrase_valence
+                       WHEN lag(opens_phrase) OVER line THEN 0
                         ELSE coalesce(word_valence, 0) END AS listed,
                    if(loud AND NOT bool_and(loud) OVER whole, 0.733e0, 0e0)
                        + lag(degree, 1, 0) OVER line + 0.95e0 * lag(degree, 2, 0) OVER line
@@ -62,7 +64,8 @@ def valences_of(texts: str, phrases: bool = False) -> str:
             FROM matched WINDOW line AS (PARTITION BY id ORDER BY pos), whole AS (PARTITION BY id))
         SELECT id, pos, term, opens_phrase, listed,
                (abs(listed) + gain) * sign(listed) * flips
-                   * CASE WHEN pos < but THEN 0.5e0 WHEN pos > but THEN 1.5e0 ELSE 1e0 END AS valence
+                   * CASE WHEN pos < but THEN 0.5e0 WHEN pos > but THEN 1.5e0
+                       ELSE 1e0 END AS valence
         FROM context"""
 
 
@@ -76,12 +79,15 @@ def scores_of(texts: str, phrases: bool = False) -> str:
                    count_if(abs(valence) <= 1e-9) AS flat
             FROM ({valences_of(texts, phrases)}) GROUP BY id),
         marks AS (
-            SELECT id, len(string_split(text, '!')) - 1 AS cries, len(string_split(text, '?')) - 1 AS asks,
+            SELECT id, len(string_split(text, '!')) - 1 AS cries,
+                   len(string_split(text, '?')) - 1 AS asks,
                    least(cries, 4) * 0.292e0
-                       + CASE WHEN asks > 3 THEN 0.96e0 WHEN asks > 1 THEN asks * 0.18e0 ELSE 0 END AS gain
+                       + CASE WHEN asks > 3 THEN 0.96e0 WHEN asks > 1 THEN asks * 0.18e0
+                           ELSE 0 END AS gain
             FROM ({texts})),
         stressed AS (
-            SELECT id, phrase_count, flat, if(abs(total) > 1e-9, total + sign(total) * gain, 0e0) AS s,
+            SELECT id, phrase_count, flat,
+                   if(abs(total) > 1e-9, total + sign(total) * gain, 0e0) AS s,
                    up + if(up - down > 1e-9, gain, 0) AS plus,
                    down + if(down - up > 1e-9, gain, 0) AS minus
             FROM marks LEFT JOIN sums USING (id))
@@ -121,9 +127,11 @@ PHRASE_SCORES = f"""
 
 WORD_TABLE_SCORES = f"""
     WITH words AS (
-        SELECT seq, lower(unnest(regexp_extract_all(headline, '[A-Za-z]+'))) AS term FROM market_news),
+        SELECT seq, lower(unnest(regexp_extract_all(headline, '[A-Za-z]+'))) AS term
+        FROM market_news),
     means AS (
-        SELECT seq, avg(valence / 4) AS mean FROM words JOIN ({MERGED_LEXICON}) USING (term) GROUP BY seq)
+        SELECT seq, avg(valence / 4) AS mean
+        FROM words JOIN ({MERGED_LEXICON}) USING (term) GROUP BY seq)
     SELECT seq, if(abs(mean) > 1e-9, mean, 0e0) AS model_score
     FROM market_news LEFT JOIN means USING (seq)"""
 

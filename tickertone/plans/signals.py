@@ -68,6 +68,15 @@ def window_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return windows.window_quotes(work.table("market_quotes"), settings.windows)
 
 
+def fused_windows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show what each signal rests on: both feeds' counts and figures, before any label."""
+    work = Workspace(spark, data_dir, settings)
+    measures = signals.feed_measures(work.table("market_quotes"), work.scored_news())
+    totals = windows.window_totals(measures, settings.windows).where(signals.has_both_feeds())
+    figures = signals.with_signal(totals, settings.formula)
+    return figures.select(*SIGNAL.names, "news_count", "quote_count").drop("signal")
+
+
 def fusion_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count per ticker and day the windows that give no signal for want of news or quotes."""
     work = Workspace(spark, data_dir, settings)

@@ -53,18 +53,25 @@ SENTIMENT_WINDOWS = sentiment_windows(SCORED_NEWS)
 
 QUOTE_WINDOWS = quote_windows(_QUOTES)
 
+FUSED_WINDOWS = f"""
+    SELECT ticker, window_start, window_end, avg_sentiment, last_close, avg_momentum_pct,
+           news_count, quote_count
+    FROM ({SENTIMENT_WINDOWS}) JOIN ({QUOTE_WINDOWS}) USING (ticker, window_start, window_end)"""
+
 FUSION_COVERAGE = f"""
     SELECT ticker, {utc_date("window_start")} AS day,
            count(*) FILTER (has_news AND has_quotes) AS fused,
            count(*) FILTER (has_quotes IS NULL) AS news_only,
            count(*) FILTER (has_news IS NULL) AS quotes_only
-    FROM (SELECT DISTINCT ticker, window_start, true AS has_news FROM ({windowed("FROM market_news")}))
+    FROM (SELECT DISTINCT ticker, window_start, true AS has_news
+          FROM ({windowed("FROM market_news")}))
     FULL JOIN (SELECT DISTINCT ticker, window_start, true AS has_quotes FROM ({windowed(_QUOTES)}))
         USING (ticker, window_start)
     GROUP BY ALL"""
 
 TUMBLING_SIGNALS = f"WITH scored AS MATERIALIZED ({SCORED_NEWS}) " + " UNION ALL ".join(
-    f"SELECT {length} AS window_minutes, * FROM ({signals_of(_QUOTES, 'FROM scored', length, length)})"
+    f"SELECT {length} AS window_minutes, * "
+    f"FROM ({signals_of(_QUOTES, 'FROM scored', length, length)})"
     for length in (15, 60, 1440)
 )
 

@@ -8,14 +8,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tickertone.operators import news_impact, quotes, windows
 from tickertone.operators.history import current_signals
 from tickertone.operators.keyed import last_per
 from tickertone.operators.signals import signal_rows
+from tickertone.plans.messages import TOPIC_LABELS, across_topics
 from tickertone.plans.workspace import Workspace
-from tickertone.schemas import ARRIVAL, EVENT, MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, record
+from tickertone.schemas import ARRIVAL, EVENT, INT, MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, record
 from tickertone.settings import DEFAULTS, Settings
 from tickertone.sources.messages import decode_events, decode_quotes, decode_signals
 from tickertone.sources.stores import AppendTable, SnapshotTable
@@ -34,17 +34,24 @@ def _signal_sinks(work: Workspace) -> list[Sink]:
     return [publish] if work.settings.quiet else [publish, console_sink]
 
 
-def _final_totals(work: Workspace, quote_messages: DataFrame, news_messages: DataFrame) -> DataFrame:
-    feeds = work.quote_feed(quote_messages), work.news_feed(news_messages)
-    return signals.final_totals(*feeds, work.settings.windows, work.settings.lateness)
+def _decode_feeds(work: Workspace, messages: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    quote_messages, news_messages = messages
+    return work.quote_feed(quote_messages), work.news_feed(news_messages)
 
 
-def _run_signal_job(work: Workspace, messages: list[DataFrame]) -> AppendTable:
-    history = signals.history_table(work.spark, work.history_path("signal_history"))
-    final = signal_rows(_final_totals(work, *messages), work.settings.formula)
-    sinks = [signals.history_sink(history), *_signal_sinks(work)]
-    finish(start_fan_out(final, sinks, work.stream_run("market_signals")))
-    return history
+def _run_signal_job(work: Workspace, messages: list[DataFrame], store: Sink) -> None:
+    signals.run_final_signals(
+        *_decode_feeds(work, messages),
+        sinks=[store, *_signal_sinks(work)],
+        run=work.stream_run("market_signals"),
+        windows=work.settings.windows,
+        lateness=work.settings.lateness,
+        formula=work.settings.formula,
+    )
+
+
+def _stamping(sink: Sink, run_no: int) -> Sink:
+    return lambda rows, delivery: sink(rows.withColumn("run_no", F.lit(run_no)), delivery)
 
 
 def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
@@ -66,7 +73,9 @@ def stream_market_signals(
     A window is final once both feeds have passed its end by the lateness limit.
     """
     work = Workspace(spark, data_dir, settings)
-    return _run_signal_job(work, _subscribe(work)).read().select(SIGNAL.names)
+    history = signals.history_table(spark, work.history_path("signal_history"))
+    _run_signal_job(work, _subscribe(work), signals.history_sink(history))
+    return history.read().select(SIGNAL.names)
 
 
 def live_broker_signals(
@@ -86,8 +95,7 @@ def stream_live_signals(
     The result is each window's last published revision.
     """
     work = Workspace(spark, data_dir, settings)
-    quote_messages, news_messages = _subscribe(work)
-    feeds = work.quote_feed(quote_messages), work.news_feed(news_messages)
+    feeds = _decode_feeds(work, _subscribe(work))
     totals = signals.provisional_totals(*feeds, settings.windows, settings.lateness)
     revisions = signal_rows(totals, settings.formula)
     finish(start_fan_out(revisions, _signal_sinks(work), work.stream_run("live_signals"), "update"))
@@ -106,16 +114,14 @@ def resume_market_signals(
     halfway = replay.median_time(decode_events(stored[0]))
     halves = zip(*[replay.split_at(messages, halfway) for messages in stored], strict=True)
     inboxes = [AppendTable(spark, work.output(f"{kind}_inbox"), MESSAGE) for kind in _FEEDS]
-
-    runs, written = [], []
+    fields = record(SIGNAL, run_no=INT)
+    history = signals.history_table(spark, work.history_path("signal_history"), fields)
     for run_no, half in enumerate(halves, start=1):
         for inbox, messages in zip(inboxes, half, strict=True):
             inbox.append(messages, f"half-{run_no}")
-        history = _run_signal_job(work, [inbox.subscribe() for inbox in inboxes])
-        added = [delivery for delivery in history.deliveries() if delivery not in written]
-        runs.append(history.read(added).select(*SIGNAL.names, F.lit(run_no).alias("run_no")))
-        written += added
-    return DataFrame.unionByName(*runs)
+        store = _stamping(signals.history_sink(history), run_no)
+        _run_signal_job(work, [inbox.subscribe() for inbox in inboxes], store)
+    return history.read().select(fields.names)
 
 
 def stream_late_drops(
@@ -127,16 +133,18 @@ def stream_late_drops(
     records that came in time, and how many of each feed it counted and dropped.
     """
     work = Workspace(spark, data_dir, settings)
-    feeds = [work.source_topic(kind).read().withColumn("feed", F.lit(kind)) for kind in _FEEDS]
-    arrivals = DataFrame.unionByName(*feeds)
+    topics = [work.source_topic(kind).read().withColumn("feed", F.lit(kind)) for kind in _FEEDS]
+    stored, arrival = DataFrame.unionByName(*topics), F.unix_micros("appended_at")
+    deliveries = replay.split_by_arrival(stored, arrival, settings.deliveries)
+
     # One inbox for both feeds lets each delivery reach the stream in one piece.
     inbox = AppendTable(spark, work.output("replay_inbox"), record(MESSAGE, feed=TEXT))
     arriving = inbox.subscribe()
-    totals = _final_totals(work, *[arriving.where(F.col("feed") == kind) for kind in _FEEDS])
+    feeds = _decode_feeds(work, [arriving.where(F.col("feed") == kind) for kind in _FEEDS])
+    totals = signals.final_totals(*feeds, settings.windows, settings.lateness)
     closed = AppendTable(spark, work.output("replayed_totals"), totals.schema)
+    replay.deliver_in_turn(deliveries, inbox, totals, [closed.append], work.stream_run("replay"))
 
-    deliveries = replay.split_by_arrival(arrivals, F.unix_micros("appended_at"), settings.deliveries)
-    replay.deliver_in_turn(deliveries, inbox, totals, [closed.append], work.stream_run("late_drops"))
     sent = [decode_events(work.messages(kind)) for kind in _FEEDS]
     return replay.drop_report(
         closed.read(), *sent, settings.windows, settings.lateness, settings.formula
@@ -170,7 +178,7 @@ def stream_dedup_news(
     An article is published again only after it went unlisted for longer than `article_memory`.
     """
     work = Workspace(spark, data_dir, settings)
-    schema = record(record(ARRIVAL, pos=IntegerType()), NEWS)
+    schema = record(record(ARRIVAL, pos=INT), NEWS)
     published = AppendTable(spark, work.output("published_news"), schema)
     sinks = [topic_sink(work.target_topic("news"), NEWS), published.append]
     polls, run = work.watched(work.table_stream("news_polls")), work.stream_run("dedup_news")
@@ -198,6 +206,16 @@ def stream_window_sentiment(
     return _append_all(work, "window_sentiment", closed)
 
 
+def stream_window_quotes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store each window's last close and mean momentum once the quote topic has closed it."""
+    work = Workspace(spark, data_dir, settings)
+    feed = work.quote_feed(work.source_topic("quote").subscribe())
+    timely = signals.allow_lateness(feed, settings.lateness)
+    return _append_all(work, "window_quotes", windows.window_quotes(timely, settings.windows))
+
+
 def stream_news_bursts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -212,8 +230,7 @@ def stream_priced_news(
     """Store each scored headline with the price and momentum in force when it appeared."""
     work = Workspace(spark, data_dir, settings)
     table = priced_news.priced_news_table(spark, work.output("priced_news"))
-    quote_messages, news_messages = _subscribe(work)
-    feeds = work.news_feed(news_messages), work.quote_feed(quote_messages)
+    feeds = _decode_feeds(work, _subscribe(work))
     finish(priced_news.start_priced_news(*feeds, table, work.stream_run("priced_news")))
     return priced_news.last_written(table)
 
@@ -238,3 +255,23 @@ def stream_signal_alerts(
     arriving = decode_signals(work.source_topic("signal").subscribe(), "signal")
     finish(serving.start_alerts(arriving, [alerts.append], work.stream_run("signal_alerts")))
     return alerts.read()
+
+
+def stream_signal_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Append every readable message of the signal topic to a history table by window date."""
+    work = Workspace(spark, data_dir, settings)
+    path = work.history_path("published_signals")
+    history = signals.history_table(spark, path, record(ARRIVAL, SIGNAL))
+    arriving = decode_signals(work.source_topic("signal").subscribe())
+    run = work.stream_run("signal_history")
+    finish(start_fan_out(arriving, [signals.history_sink(history)], run))
+    return history.read()
+
+
+def capture_topics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep a byte-for-byte copy of all three topics, for audits and replays after they expire."""
+    work = Workspace(spark, data_dir, settings)
+    arriving = across_topics(lambda kind: work.source_topic(kind).subscribe(), TOPIC_LABELS)
+    return _append_all(work, "captured_messages", arriving)

@@ -1,10 +1,10 @@
-"""What the jobs in `streams` have written once all stored input is consumed, in plain DuckDB SQL."""
+"""What the jobs in `streams` write from all stored input, in plain DuckDB SQL."""
 
 from tickertone.plans.common_sql import utc_date
 from tickertone.plans.ingest_sql import ARTICLE, IS_WATCHED, LISTED_ARTICLES
 from tickertone.plans.messages_sql import DECODED_SIGNALS, STREAMED_NEWS, STREAMED_QUOTES
 from tickertone.plans.scoring_sql import with_compound
-from tickertone.plans.signals_sql import sentiment_windows, signals_of
+from tickertone.plans.signals_sql import quote_windows, sentiment_windows, signals_of
 
 _FEEDS = f"""
     WITH quotes AS MATERIALIZED ({STREAMED_QUOTES}),
@@ -19,15 +19,17 @@ def _has_passed(records: str) -> str:
 
 LAST_REVISIONS = f"{_FEEDS} {_SIGNALS}"
 
-FINAL_SIGNALS = f"{_FEEDS} FROM ({_SIGNALS}) WHERE {_has_passed('quotes')} AND {_has_passed('news')}"
+_IS_FINAL = f"{_has_passed('quotes')} AND {_has_passed('news')}"
+
+FINAL_SIGNALS = f"{_FEEDS} FROM ({_SIGNALS}) WHERE {_IS_FINAL}"
 
 _FIRST_HALF = "WHERE timestamp < (SELECT quantile_disc(timestamp, 0.5) FROM quotes)"
 
 FINAL_SIGNALS_BY_RUN = f"""
     {_FEEDS}
-    SELECT *, if({_has_passed(f"quotes {_FIRST_HALF}")} AND {_has_passed(f"news {_FIRST_HALF}")}, 1, 2)
-                  AS run_no
-    FROM ({_SIGNALS}) WHERE {_has_passed("quotes")} AND {_has_passed("news")}"""
+    SELECT *, if({_has_passed(f"quotes {_FIRST_HALF}")}
+                 AND {_has_passed(f"news {_FIRST_HALF}")}, 1, 2) AS run_no
+    FROM ({_SIGNALS}) WHERE {_IS_FINAL}"""
 
 FRESH_SIGHTINGS = f"""
     SELECT seq, pos, ticker, polled_at AS timestamp, headline, summary, publisher, link
@@ -36,7 +38,8 @@ FRESH_SIGHTINGS = f"""
         PARTITION BY {ARTICLE} ORDER BY polled_at, seq, pos), true)"""
 
 ARCHIVED_QUOTES = f"""
-    SELECT DISTINCT * EXCLUDE (seq), {utc_date("timestamp")} AS quote_date FROM ({STREAMED_QUOTES})"""
+    SELECT DISTINCT * EXCLUDE (seq), {utc_date("timestamp")} AS quote_date
+    FROM ({STREAMED_QUOTES})"""
 
 FINAL_SENTIMENT_WINDOWS = f"""
     {_FEEDS} FROM ({sentiment_windows("FROM news")}) WHERE {_has_passed("news")}"""
@@ -59,7 +62,8 @@ FINAL_BURSTS = f"""
         SELECT *, timestamp > INTERVAL 2 MINUTE + lag(timestamp) OVER (
             PARTITION BY ticker ORDER BY timestamp) AS opens
         FROM news)
-    SELECT ticker, min(timestamp) AS burst_start, max(timestamp) AS burst_end, count(*) AS news_count,
+    SELECT ticker, min(timestamp) AS burst_start, max(timestamp) AS burst_end,
+           count(*) AS news_count,
            count(*) FILTER (compound >= 0.15e0) AS bullish,
            count(*) FILTER (compound <= -0.15e0) AS bearish
     FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY ticker ORDER BY timestamp) AS burst
@@ -71,5 +75,17 @@ PRICED_NEWS = f"""
     {_FEEDS}
     SELECT n.seq, n.ticker, n.timestamp, compound, q.timestamp AS quoted_at, close, momentum_pct
     FROM news n LEFT JOIN quotes q
-        ON q.ticker = n.ticker AND q.timestamp BETWEEN n.timestamp - INTERVAL 5 MINUTE AND n.timestamp
+        ON q.ticker = n.ticker
+        AND q.timestamp BETWEEN n.timestamp - INTERVAL 5 MINUTE AND n.timestamp
     QUALIFY row_number() OVER (PARTITION BY n.seq ORDER BY q.timestamp DESC, q.seq DESC) = 1"""
+
+FINAL_QUOTE_WINDOWS = f"""
+    {_FEEDS} FROM ({quote_windows("FROM quotes")}) WHERE {_has_passed("quotes")}"""
+
+PUBLISHED_HISTORY = f"""
+    SELECT *, {utc_date("window_start")} AS window_date FROM ({DECODED_SIGNALS})"""
+
+CAPTURED_MESSAGES = """
+    SELECT 'quotes' AS topic, * FROM quote_messages
+    UNION ALL SELECT 'news', * FROM news_messages
+    UNION ALL SELECT 'signals', * FROM signal_messages"""

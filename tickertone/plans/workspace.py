@@ -7,6 +7,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.learning.classifier import MODEL, ClassifierScorer
+from tickertone.learning.python_models import transformer_model
 from tickertone.operators.articles import flatten_articles
 from tickertone.operators.history import current_signals
 from tickertone.operators.lexicon import extend_lexicon, merge_lexicons
@@ -91,7 +92,9 @@ class Workspace:
         lexicon = merge_lexicons(self.table("base_lexicon"))
         if not self.settings.extra_lexicon:
             return lexicon
-        return extend_lexicon(lexicon, read_stored(self.spark, self.settings.extra_lexicon, LEXICON))
+        return extend_lexicon(
+            lexicon, read_stored(self.spark, self.settings.extra_lexicon, LEXICON)
+        )
 
     def lexicon_scorer(self) -> LexiconScorer:
         """The rule-based scorer."""
@@ -102,6 +105,8 @@ class Workspace:
         """The model that the settings name, or else the rule-based scorer."""
         if self.settings.model:
             return ModelScorer(resolve_name(self.settings.model))
+        if self.settings.transformer:
+            return ModelScorer(transformer_model(self.spark, self.settings.transformer), True)
         if self.settings.classifier:
             return ClassifierScorer(read_stored(self.spark, self.settings.classifier, MODEL))
         return self.lexicon_scorer()

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -13,7 +14,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, TIME, DATE = StringType(), TimestampType(), DateType()
-LONG, DOUBLE, BYTES = LongType(), DoubleType(), BinaryType()
+INT, LONG, DOUBLE, BYTES = IntegerType(), LongType(), DoubleType(), BinaryType()
 
 
 def record(*parts: StructType, **fields: DataType) -> StructType:

@@ -40,6 +40,7 @@ class Settings:
     phrases: bool = _setting(False, "also match the lexicon's two-word terms")
     extra_lexicon: str | None = _setting(None, "table of further terms, as from learn_lexicon")
     classifier: str | None = _setting(None, "score with this train_headline_classifier model")
+    transformer: str | None = _setting(None, "score with the ONNX text classifier in this folder")
     model: str | None = _setting(None, "score with the model that this module:function loads")
 
     live: bool = _setting(False, "keep a stream running instead of stopping after stored input")

@@ -26,9 +26,10 @@ def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """Parquet files as they land under `path`.
 
     A micro-batch takes all files that are there, so the order of stored files never makes a
-    record late.
+    record late. Files that expire before they are read are passed over.
     """
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    return reader.schema(schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

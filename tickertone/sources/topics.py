@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.operators.keyed import look_up
 from tickertone.schemas import MESSAGE
 from tickertone.sources.folders import Folder
 from tickertone.sources.tables import stream_files
@@ -70,13 +71,14 @@ class FolderTopic:
         """Append `messages`, with `seq` above all before them. Each file is one partition.
 
         A named `delivery` is skipped if it is there already. Without a name, the messages that
-        the topic holds already are skipped, so a rerun over grown input sends just the news.
+        the topic holds already are skipped, so a rerun over grown input sends only what is new.
         """
         if delivery and self.folder.find_last(f"[0-9]*-{delivery}"):
             return
         newest = self.folder.find_last("[0-9]*")
         if newest and not delivery:
-            messages = messages.join(self.read().select("value"), "value", "left_anti")
+            held = self.read().select("value").distinct()
+            messages = look_up(messages, held, ["value"], "left_anti")
         if order:
             messages = messages.orderBy(*order)
         first_partition = self._last_partition(newest) + 1 if newest else 0
@@ -100,7 +102,7 @@ class FolderTopic:
 
 
 class BrokerTopic:
-    """A Kafka topic, delivered at least once. It needs Spark's Kafka connector on the class path."""
+    """A Kafka topic, delivered at least once. It needs Spark's Kafka connector."""
 
     def __init__(self, spark: SparkSession, servers: str, name: str):
         self.spark = spark

@@ -1 +1 @@
-"""Structured Streaming queries. Each `start_*` function returns the running query."""
+"""Structured Streaming queries, their sinks and their saved state."""

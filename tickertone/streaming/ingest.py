@@ -29,7 +29,7 @@ def improved_bars(bars: DataFrame, horizon: timedelta = DAY) -> DataFrame:
     """
     # Among equal bars the one from the earliest micro-batch wins, which tells news from repeats.
     seniority = -F.unix_micros(F.current_timestamp())
-    contender = F.struct("bar_ts", "seq", "seniority", "session_date", *BAR_VALUES)
+    contender = F.struct("bar_ts", "seq", "seniority", *POLL_KEY, "session_date", *BAR_VALUES)
     return (
         complete_bars(bars)
         .withColumn("seniority", seniority)
@@ -37,7 +37,7 @@ def improved_bars(bars: DataFrame, horizon: timedelta = DAY) -> DataFrame:
         .groupBy(*POLL_KEY)
         .agg(F.max(contender).alias("best"))
         .where(F.col("best.seniority") == seniority)
-        .select(*POLL_KEY, "best.*")
+        .select("best.*")
         .drop("seniority")
     )
 
@@ -45,7 +45,7 @@ def improved_bars(bars: DataFrame, horizon: timedelta = DAY) -> DataFrame:
 def start_fresh_news(
     polls: DataFrame, sinks: list[Sink], run: StreamRun, horizon: timedelta = DAY
 ) -> StreamingQuery:
-    """Send on each article when it is first listed, and again after `horizon` of not being listed."""
+    """Send on each article when it is first listed, and again after `horizon` unlisted."""
     step = partial(_fresh_news, horizon)
     return start_with_memory(articles.flatten_articles(polls), step, articles.SEEN, sinks, run)
 

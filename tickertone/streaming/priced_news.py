@@ -26,7 +26,9 @@ _RECENT = record(_HEADLINE, _PRICE, feed=TEXT)
 
 def priced_news_table(spark: SparkSession, path: str) -> AppendTable:
     """The table of priced headlines, in which a headline has a row per `revision`."""
-    return AppendTable(spark, path, record(_HEADLINE, record(quoted_at=TIME), _PRICE, revision=TEXT))
+    return AppendTable(
+        spark, path, record(_HEADLINE, record(quoted_at=TIME), _PRICE, revision=TEXT)
+    )
 
 
 def last_written(table: AppendTable) -> DataFrame:
@@ -35,8 +37,8 @@ def last_written(table: AppendTable) -> DataFrame:
 
 
 def start_priced_news(
-    scored_news: DataFrame,
     quotes: DataFrame,
+    scored_news: DataFrame,
     table: AppendTable,
     run: StreamRun,
     lateness: timedelta = HOUR,
@@ -52,8 +54,11 @@ def start_priced_news(
     return start_with_memory(records, partial(_price, lateness), _RECENT, [write], run)
 
 
-def _price(lateness: timedelta, arrived: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-    records = arrived.withColumn("is_new", F.lit(True)).unionByName(recent, allowMissingColumns=True)
+def _price(
+    lateness: timedelta, arrived: DataFrame, recent: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    arrived = arrived.withColumn("is_new", F.lit(True))
+    records = arrived.unionByName(recent, allowMissingColumns=True)
     headlines = records.where(F.col("feed") == "news").select(*_HEADLINE.names, "is_new")
     quotes = records.where(F.col("feed") == "quotes").select(*_QUOTE.names, "is_new")
     changed = (

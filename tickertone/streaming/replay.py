@@ -23,12 +23,12 @@ _COUNTS = {"news_count": "dropped_news", "quote_count": "dropped_quotes"}
 
 
 def split_by_arrival(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:
-    """All of `rows` in up to `parts` consecutive ranges of the number `arrival`, of similar size."""
+    """All of `rows` in up to `parts` even, consecutive ranges of the number `arrival`."""
     shares = [part / parts for part in range(1, parts)]
     position = arrival.cast("double")
     cuts = rows.select(position.alias("at")).approxQuantile("at", shares, 0.01) if shares else []
     bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position >= low) & (position < high)) for low, high in pairwise(bounds)]
+    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
 
 
 def deliver_in_turn(

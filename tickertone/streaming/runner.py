@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickertone.functions.times import interval
@@ -17,6 +17,8 @@ from tickertone.sources.topics import Topic
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Takes the rows of one micro-batch and the name of that delivery, which is the same on a retry.
 Sink = Callable[[DataFrame, str], None]
 
@@ -50,9 +52,7 @@ def start_fan_out(
     stream: DataFrame, sinks: Sequence[Sink], run: StreamRun, mode: str = "append"
 ) -> StreamingQuery:
     """Send `stream` to all `sinks`, reading its input and keeping its state only once."""
-    writer = stream.writeStream.outputMode(mode)
-    writer = writer.foreachBatch(lambda batch, batch_id: _deliver(batch, sinks, batch_id))
-    return _start(stream.sparkSession, writer, run)
+    return _start(stream, lambda batch, batch_id: _deliver(batch, sinks, batch_id), run, mode)
 
 
 def start_with_memory(
@@ -67,12 +67,12 @@ def start_with_memory(
     memory = SnapshotTable(stream.sparkSession, f"{run.checkpoint}/memory", memory_schema)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        with _cached(batch) as arrived:
-            output, remembered = step(arrived, memory.read(batch_id - 1))
+        with _cached(batch):
+            output, remembered = step(batch, memory.read(batch_id - 1))
             _deliver(output, sinks, batch_id)
             memory.replace(remembered, batch_id)
 
-    return _start(stream.sparkSession, stream.writeStream.foreachBatch(advance), run)
+    return _start(stream, advance, run, "append")
 
 
 def finish(query: StreamingQuery) -> None:
@@ -83,44 +83,65 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _deliver(batch: DataFrame, sinks: Sequence[Sink], batch_id: int) -> None:
+def _deliver(rows: DataFrame, sinks: Sequence[Sink], batch_id: int) -> None:
     # Batch numbers restart with a new checkpoint, so the name also holds the checkpoint's query id.
-    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    with _cached(batch) as rows:
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    with _cached(rows):
         # Counting runs every partition, which commits the state even if all sinks then skip.
         if rows.count():
             for sink in sinks:
                 sink(rows, f"{query_id}-{batch_id:010d}")
 
 
-@contextmanager
-def _cached(batch: DataFrame) -> Iterator[DataFrame]:
-    # Renaming sheds the sort order that a micro-batch inherits, which Spark can fail to cache.
-    rows = batch.toDF(*batch.columns).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def _start(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], run: StreamRun, mode: str
+) -> StreamingQuery:
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for stateful queries, but the work on a micro-batch is
+    # batch work, and needs it to split skewed joins and size output files.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+    def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+        with _configured(batch.sparkSession, adaptive):
+            handle(batch, batch_id)
+
+    live = run.trigger is not None
+    pace = {"processingTime": interval(run.trigger)} if live else {"availableNow": True}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively).trigger(**pace)
+    # A query copies the session's settings as it starts, so they can be put back at once.
+    with _configured(spark, _state_defaults(spark)):
+        return writer.option("checkpointLocation", run.checkpoint).start()
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, run: StreamRun) -> StreamingQuery:
-    """Start the query, with streaming defaults for whatever the session leaves unset."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for streaming state, as far as the session leaves them unset."""
     defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     else:
         defaults["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
-    if run.trigger is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=interval(run.trigger))
-    # A query copies the session's settings as it starts, so they can be put back at once.
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+
+@contextmanager
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        return writer.option("checkpointLocation", run.checkpoint).start()
+        yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

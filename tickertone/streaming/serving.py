@@ -15,7 +15,9 @@ ALERT = record(ARRIVAL, ticker=TEXT, window_start=TIME, previous_signal=TEXT, si
 _CARD = record(ARRIVAL, ticker=TEXT, window_start=TIME, signal=TEXT)
 
 
-def start_latest_signals(signals: DataFrame, table: SnapshotTable, run: StreamRun) -> StreamingQuery:
+def start_latest_signals(
+    signals: DataFrame, table: SnapshotTable, run: StreamRun
+) -> StreamingQuery:
     """Keep each ticker's newest signal in `table`, in whatever order and how often they arrive."""
 
     def upsert(batch: DataFrame, delivery: str) -> None:

@@ -4,17 +4,29 @@ Both feeds go through one windowed aggregate, so there is one state store and no
 That is also what allows revisions, which Spark cannot emit after joining two streams.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from tickertone.functions.signal import SignalFormula
 from tickertone.functions.times import MINUTE, interval
 from tickertone.operators.history import with_window_date
-from tickertone.operators.signals import feed_measures
-from tickertone.operators.windows import Windows, window_totals
-from tickertone.schemas import DATE, SIGNAL, record
+from tickertone.operators.records import constant_rows
+from tickertone.operators.signals import feed_measures, signal_rows
+from tickertone.operators.windows import (
+    Windows,
+    both_feeds,
+    news_measures,
+    quote_measures,
+    window_totals,
+)
+from tickertone.schemas import DATE, SIGNAL, TEXT, TIME, record
 from tickertone.sources.stores import AppendTable
-from tickertone.streaming.runner import Sink
+from tickertone.streaming.runner import Sink, StreamRun, finish, start_fan_out
 
 LATENESS = 2 * MINUTE
 
@@ -24,15 +36,72 @@ def allow_lateness(records: DataFrame, lateness: timedelta = LATENESS) -> DataFr
     return records.withWatermark("timestamp", interval(lateness))
 
 
+class FeedClocks:
+    """How far each feed has got, kept from one run of a query to the next.
+
+    Spark saves only the least of a query's watermarks. After a restart, a feed that was ahead
+    would hold windows open until it sent another record. So each run begins with a tick per feed,
+    a record without measures at the newest time that the feed had reached.
+    """
+
+    def __init__(self, spark: SparkSession, run: StreamRun):
+        schema = record(feed=TEXT, timestamp=TIME)
+        self._table = AppendTable(spark, f"{run.checkpoint}/feed_clocks", schema)
+        self._ticks = self._table.subscribe()
+
+    def follow(self, feed: str, measures: DataFrame) -> DataFrame:
+        """The `measures` of `feed` with its saved tick, observed for their newest time."""
+        ticks = self._ticks.where(F.col("feed") == feed).drop("feed")
+        newest = F.unix_micros(F.max("timestamp")).alias("newest")
+        return measures.unionByName(ticks, allowMissingColumns=True).observe(feed, newest)
+
+    def save(self, query: StreamingQuery) -> None:
+        """Store the times that the stopped `query` reached, as the ticks of its next run."""
+        reached = {}
+        for progress in query.recentProgress:
+            for feed, (newest,) in progress.observedMetrics.items():
+                if newest is not None:
+                    reached[feed] = max(newest, reached.get(feed, newest))
+        ticks = [
+            F.struct(F.lit(feed), F.timestamp_micros(F.lit(at))) for feed, at in reached.items()
+        ]
+        if ticks:
+            rows = constant_rows(self._table.spark, F.inline(F.array(*ticks)))
+            self._table.append(rows.toDF("feed", "timestamp"), query.runId)
+
+
 def final_totals(
     quotes: DataFrame,
     scored_news: DataFrame,
     windows: Windows = Windows(),
     lateness: timedelta = LATENESS,
+    clocks: FeedClocks | None = None,
 ) -> DataFrame:
     """Window totals for append mode: each once, when both feeds are `lateness` past its end."""
-    feeds = [allow_lateness(feed, lateness) for feed in (quotes, scored_news)]
-    return window_totals(feed_measures(*feeds), windows)
+    feeds = {"quotes": quote_measures(quotes), "news": news_measures(scored_news, "compound")}
+    if clocks:
+        feeds = {feed: clocks.follow(feed, measures) for feed, measures in feeds.items()}
+    timely = [allow_lateness(measures, lateness) for measures in feeds.values()]
+    return window_totals(both_feeds(*timely), windows)
+
+
+def run_final_signals(
+    quotes: DataFrame,
+    scored_news: DataFrame,
+    sinks: Sequence[Sink],
+    run: StreamRun,
+    windows: Windows = Windows(),
+    lateness: timedelta = LATENESS,
+    formula: SignalFormula = SignalFormula(),
+) -> None:
+    """Send each window's signal to `sinks` once it is final, until the query ends or is stopped."""
+    clocks = FeedClocks(quotes.sparkSession, run)
+    totals = final_totals(quotes, scored_news, windows, lateness, clocks)
+    query = start_fan_out(signal_rows(totals, formula), sinks, run)
+    try:
+        finish(query)
+    finally:
+        clocks.save(query)
 
 
 def provisional_totals(
@@ -48,9 +117,9 @@ def provisional_totals(
     return window_totals(allow_lateness(feed_measures(quotes, scored_news), lateness), windows)
 
 
-def history_table(spark: SparkSession, path: str) -> AppendTable:
-    """The append-only history of final signals, by window date."""
-    return AppendTable(spark, path, record(SIGNAL, window_date=DATE), "window_date")
+def history_table(spark: SparkSession, path: str, fields: StructType = SIGNAL) -> AppendTable:
+    """An append-only history of signals with the given `fields`, by window date."""
+    return AppendTable(spark, path, record(fields, window_date=DATE), "window_date")
 
 
 def history_sink(history: AppendTable) -> Sink:
