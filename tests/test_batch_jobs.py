@@ -5,6 +5,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import at, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.job_statements import STATEMENTS
 from tickertone.plans import history, ingest, ingest_sql, messages, news, quality, signals
@@ -38,6 +39,17 @@ def test_a_rerun_gives_the_same_table(spark, awkward_dir, tmp_path, job):
     assert_matches_sql(again, STATEMENTS[job], awkward_dir)
 
 
+def test_signals_of_the_next_day_keep_those_of_the_evening_before(spark, tmp_path):
+    settings = Settings(history_dir=str(tmp_path / "history"))
+    for time in (at("20:00", 11), at("00:01", 12)):
+        day_dir, event = tmp_path / str(time.day), {"seq": 1, "ticker": "A", "timestamp": time}
+        write_table(day_dir, "market_quotes", [event])
+        write_table(day_dir, "market_news", [event])
+        write_table(day_dir, "base_lexicon", [])
+        stored = signals.market_signals(spark, day_dir, settings)
+    assert stored.count() == 10
+
+
 def test_merging_the_same_revisions_again_changes_no_signal(spark, awkward_dir, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     first = history.upsert_signal_history(spark, awkward_dir, settings)

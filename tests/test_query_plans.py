@@ -21,10 +21,10 @@ def untruncated_plans(configure):
     configure("spark.sql.maxMetadataStringLength", 1000)
 
 
-def test_signals_need_two_shuffles_no_join_no_python_and_few_columns(spark, awkward_dir):
+def test_signals_need_two_shuffles_few_columns_and_no_join_sort_or_python(spark, awkward_dir):
     plan = plan_of(archive_signals(Workspace(spark, awkward_dir, DEFAULTS)))
     assert plan.count("Exchange") == 2
-    assert not re.search("Join|Python", plan)
+    assert not re.search("Join|Python|Sort", plan)
     assert plan.count("PushedFilters: [IsNotNull(ticker), IsNotNull(timestamp)]") == 2
     assert not re.search("ReadSchema: .*(summary|volume|link)", plan)
 

@@ -38,6 +38,7 @@ def test_replacing_dates_leaves_the_other_dates_and_earlier_readers(spark, dated
     assert rows_of(keys) == [("a",), ("b",), ("d",)]
     assert dated.date_folders()[MONDAY] == monday
     assert rows_of(before) == FIRST_LOAD
+    assert dated.superseded_folders() == [monday.replace(str(MONDAY), str(TUESDAY))]
 
 
 def test_a_merge_can_move_a_row_and_empty_a_date(spark, dated):

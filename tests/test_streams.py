@@ -1,6 +1,8 @@
 """Streams across restarts, crashes, late records and quiet feeds."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 
@@ -18,6 +20,7 @@ from tickertone.settings import Settings
 from tickertone.sources.messages import decode
 from tickertone.sources.stores import SnapshotTable, read_stored
 from tickertone.sources.topics import FolderTopic
+from tickertone.streaming.runner import ROCKSDB_STATE
 
 
 @pytest.fixture
@@ -149,9 +152,9 @@ def test_a_poll_is_published_again_only_for_a_better_bar(spark, empty_dir, setti
 def test_articles_are_remembered_across_restarts_until_they_expire(
     spark, empty_dir, settings, monkeypatch
 ):
-    def poll(seq, time, ids):
+    def poll(seq, polled_at, ids):
         listed = json.dumps([{"id": name, "title": name} for name in ids])
-        write_table(empty_dir, "news_polls", [(seq, "A", time, listed)])
+        write_table(empty_dir, "news_polls", [(seq, "A", polled_at, listed)])
 
     write_table(empty_dir, "watchlist", [("A",)])
     poll(1, at("10:00", 10), ["kept", "back", "gone"])
@@ -233,6 +236,32 @@ def test_a_headline_is_written_at_once_and_repriced_by_a_later_delivery(
     assert prices() == [("A", 5), ("B", 7)]
 
 
+def test_open_windows_resume_from_rocksdb(spark, empty_dir, settings, send, configure):
+    configure("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+    send("news", news("A", "10:00"))
+    assert streams.stream_window_sentiment(spark, empty_dir, settings).isEmpty()
+    send("news", news("A", "10:00:30", None), news("Z", "10:03"))
+    closed = streams.stream_window_sentiment(spark, empty_dir, settings)
+    assert_same_rows(closed, [("A", at("09:56"), at("10:01"), 2, 0.2294)])
+
+
+def test_a_live_job_takes_new_messages_until_it_is_stopped(spark, empty_dir, settings, send):
+    live = replace(settings, live=True, trigger=timedelta(seconds=0.2))
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(streams.stream_market_signals, spark, empty_dir, live)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            send("quote", quote("A", "10:04"), quote("Y", "10:30"))
+            send("news", news("A", "10:00"), news("Z", "10:30"))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        history = running.result()
+    assert rows_of(history.select("window_start", "signal")) == [(at("10:00"), "Bullish")]
+
+
 def test_streams_leave_the_session_settings_as_they_were(spark, empty_dir, settings):
     before = spark.conf.getAll
     streams.stream_window_quotes(spark, empty_dir, settings)

@@ -1,6 +1,7 @@
 """Time arithmetic on epoch microseconds, so that the session time zone never matters."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,3 +53,11 @@ def period_start(time: Column | str, step: timedelta) -> Column:
 def utc_date(time: Column | str) -> Column:
     """The date of `time` in UTC."""
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
+
+
+def event_order(time: str = "timestamp", seq: str = "seq") -> Column:
+    """One number that orders records by `time`, then by any 64-bit `seq`.
+
+    Spark picks the first or last row by a number with a hash table, but by a struct with a sort.
+    """
+    return F.unix_micros(time).try_cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col(seq)

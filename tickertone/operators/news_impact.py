@@ -10,6 +10,7 @@ from tickertone.functions.sentiment import is_bearish, is_bullish
 from tickertone.functions.signal import percent_change
 from tickertone.functions.times import (
     MINUTE,
+    event_order,
     interval,
     micros,
     period_number,
@@ -59,8 +60,9 @@ def lead_lag(scored_news: DataFrame, quotes: DataFrame, max_lag_minutes: int = 1
     minute = period_number("timestamp", MINUTE).alias("minute")
     closes = (
         priced(quotes)
+        .withColumn("turn", event_order())
         .groupBy("ticker", minute)
-        .agg(F.max_by("close", F.struct("timestamp", "seq")).alias("close"))
+        .agg(F.max_by("close", "turn").alias("close"))
     )
     previous = closes.select(
         "ticker", (F.col("minute") + 1).alias("minute"), F.col("close").alias("previous")
@@ -93,9 +95,7 @@ def _correlation(left: str, right: str) -> Column:
 
 def daily_summary(quotes: DataFrame, scored_news: DataFrame) -> DataFrame:
     """Per ticker and UTC day, the range of its usable closes and the tone of its news."""
-    closes = priced(quotes).select(
-        "ticker", "timestamp", "close", F.struct("timestamp", "seq").alias("turn")
-    )
+    closes = priced(quotes).select("ticker", "timestamp", "close", event_order().alias("turn"))
     tones = located(scored_news).select("ticker", "timestamp", "compound")
     return (
         closes.unionByName(tones, allowMissingColumns=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import (
     MICROSECOND,
     MINUTE,
+    event_order,
     interval,
     micros,
     period_number,
@@ -79,7 +80,7 @@ def close_measures(quotes: DataFrame, *more: Column) -> DataFrame:
         F.lit(1).alias("quote_count"),
         *more,
         F.col("close").alias("last_close"),
-        F.struct(F.unix_micros("timestamp").alias("time"), "seq").alias("close_order"),
+        event_order().alias("close_order"),
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import history
 from tickertone.operators.history import SIGNAL_KEY, with_window_date
-from tickertone.operators.keyed import last_per
 from tickertone.plans.signals import archive_signals
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import SIGNAL
@@ -47,10 +46,7 @@ def upsert_signal_history(
     table = _seeded_table(work, "revised_signals", work.current_signals())
     before = table.read().select(*SIGNAL_KEY, F.lit("replaced").alias("action"))
     revisions = materialize(history.current_signals(decode_signals(work.messages("signal"))))
-    table.merge(
-        with_window_date(revisions).withColumn("is_revision", F.lit(True)),
-        lambda contenders: last_per(contenders, SIGNAL_KEY, ["is_revision"]),
-    )
+    table.upsert(with_window_date(revisions), SIGNAL_KEY)
     changes = revisions.select(SIGNAL_KEY).join(before, SIGNAL_KEY, "left")
     changes = changes.fillna("inserted", "action")
     merged = table.read().join(changes, SIGNAL_KEY, "left").fillna("kept", "action")

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import signals, windows
-from tickertone.operators.history import with_window_date
+from tickertone.operators.history import SIGNAL_KEY, with_window_date
 from tickertone.operators.records import located
 from tickertone.plans.ingest import publish_news, publish_quotes
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import SIGNAL
 from tickertone.settings import DEFAULTS, Settings
 from tickertone.sources.messages import encode
-from tickertone.sources.stores import store_by_date
+from tickertone.sources.stores import DatedTable
 
 TUMBLING_MINUTES = (15, 60, 1440)
 
@@ -22,15 +22,17 @@ def archive_signals(work: Workspace) -> DataFrame:
 
 
 def _store_history(work: Workspace, fresh: DataFrame) -> DataFrame:
-    stored = store_by_date(with_window_date(fresh), work.history_path("signals"), "window_date")
-    return stored.select(SIGNAL.names)
+    dated = with_window_date(fresh)
+    table = DatedTable(work.spark, work.history_path("signals"), dated.schema, "window_date")
+    table.upsert(dated, SIGNAL_KEY)
+    return table.read().select(SIGNAL.names)
 
 
 def market_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fuse archived news sentiment and price momentum into a signal per ticker and window.
 
-    A window needs both news and quotes to give a signal. The signals replace their dates in a
-    stored history, which is returned.
+    A window needs both news and quotes to give a signal. The signals are merged into a stored
+    history, in place of earlier ones for the same windows, and that history is returned.
     """
     work = Workspace(spark, data_dir, settings)
     return _store_history(work, archive_signals(work))

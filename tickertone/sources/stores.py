@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tickertone.session import materialize
 from tickertone.sources.folders import Folder
 from tickertone.sources.tables import empty_table, read_files, stream_files
 
@@ -61,15 +62,9 @@ class AppendTable(_Table):
         self.folder.create()
         return stream_files(self.spark, self.folder.path, self.schema)
 
-    def deliveries(self) -> list[str]:
-        """The paths of the deliveries stored so far."""
-        return self.folder.find("delivery=*")
-
-    def read(self, deliveries: list[str] | None = None) -> DataFrame:
-        """All rows, or those of some of the `deliveries`."""
-        if deliveries is None:
-            deliveries = [self.folder.path] if self.folder.exists() else []
-        return self._read(deliveries)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read([self.folder.path] if self.folder.exists() else [])
 
 
 class _VersionedTable(_Table):
@@ -111,9 +106,15 @@ class DatedTable(_VersionedTable):
         self.date_col = date_col
 
     def date_folders(self) -> dict[date, str]:
-        """The plain Parquet folder that now holds each date. Any others are superseded."""
-        oldest_first = self.folder.find(f"version=*/{self.date_col}=*")
-        return {date.fromisoformat(path.rpartition("=")[2]): path for path in oldest_first}
+        """The plain Parquet folder that now holds each date."""
+        return {date.fromisoformat(path.rpartition("=")[2]): path for path in self._oldest_first()}
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that later changes replaced, for a retention policy to expire."""
+        return sorted(set(self._oldest_first()) - set(self.date_folders().values()))
+
+    def _oldest_first(self) -> list[str]:
+        return self.folder.find(f"version=*/{self.date_col}=*")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of `dates`. Later changes don't affect the result."""
@@ -131,6 +132,14 @@ class DatedTable(_VersionedTable):
 
         self.folder.add(self._name(self.version() + 1), write)
 
+    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
+        """Insert `rows` in place of the stored rows with their `keys`, which fix a row's date."""
+        if self.exists():
+            rows = materialize(rows)
+            stored = self.read(distinct_dates(rows, self.date_col))
+            rows = stored.join(rows, keys, "left_anti").unionByName(rows)
+        self.replace_dates(rows)
+
     def merge(
         self,
         rows: DataFrame,
