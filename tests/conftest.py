@@ -13,8 +13,6 @@ from tickertone.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tickertone.schemas import TABLES
 from tickertone.session import build_session
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tests.builders import at, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.job_statements import STATEMENTS
+from tickertone.operators.messages import decode
 from tickertone.plans import history, ingest, ingest_sql, messages, news, quality, signals
 from tickertone.plans.quality_sql import BROKEN_QUOTE_RULES
 from tickertone.schemas import ARRIVAL, MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, TIME, record
 from tickertone.settings import Settings
-from tickertone.sources.messages import decode
 from tickertone.sources.stores import read_stored
 from tickertone.sources.topics import FolderTopic
 

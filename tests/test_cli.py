@@ -48,9 +48,24 @@ def test_a_broker_setting_names_all_three_topics(spark):
     assert work.target_topic("signal").write_options["topic"] == "sentiment-insights"
 
 
-def test_wrong_settings_are_refused(spark):
-    with pytest.raises(ValueError, match="no such input tables: quotes"):
-        Workspace(spark, "unused", Settings(tables=("quotes=somewhere",)))
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        ("--tables quotes=somewhere", "no such input tables: quotes"),
+        ("--tables somewhere", "NAME=PATH"),
+        ("--window 1m --slide 5m", "slide"),
+        ("--classifier here --model there:load", "choose one"),
+        ("--buffer-size 0", "at least 1"),
+        ("--live", "needs an output_dir"),
+    ],
+)
+def test_wrong_options_are_refused_before_any_work(capsys, options, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(["market_signals", "unused", *options.split()])
+    assert complaint in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_the_broker_job_needs_a_broker(spark):
     with pytest.raises(ValueError, match="needs the broker"):
         streams.live_broker_signals(spark, "unused")
 

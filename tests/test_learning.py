@@ -17,7 +17,7 @@ from tickertone.learning.python_models import transformer_model
 from tickertone.operators.scoring import ModelScorer
 from tickertone.plans import backtest, learning, scoring, signals_sql
 from tickertone.plans.backtest_sql import FORWARD_RETURNS
-from tickertone.plans.common_sql import USABLE_LABELS
+from tickertone.plans.common_sql import USABLE_LABELS, signal_label
 from tickertone.plans.scoring_sql import LABELLED_HEADLINES, tokens_of
 from tickertone.schemas import DOUBLE, record
 from tickertone.settings import Settings
@@ -73,6 +73,24 @@ def test_learned_signals_cover_the_same_windows_with_a_similar_tone(spark, data_
     assert both["avg_sentiment_x"].corr(both["avg_sentiment_y"]) > 0.5
 
 
+def test_learned_signals_on_awkward_rows_follow_from_the_headline_scores(
+    spark, awkward_dir, tmp_path
+):
+    signals = learning.learned_market_signals(spark, awkward_dir, Settings(str(tmp_path)))
+    saved = Settings(classifier=f"{tmp_path}/{learning.MODEL_NAME}", max_inline_terms=0)
+    scoring.score_with_model(spark, awkward_dir, saved).write.parquet(f"{tmp_path}/scores")
+    scored = f"FROM market_news JOIN '{tmp_path}/scores/*.parquet' USING (seq)"
+    expected = f"""
+        SELECT ticker, window_start, window_end, avg_sentiment, last_close, avg_momentum_pct,
+               {signal_label()} AS signal
+        FROM (SELECT ticker, window_start, avg(model_score) AS avg_sentiment
+              FROM ({signals_sql.windowed(scored)}) GROUP BY ALL)
+        JOIN ({signals_sql.QUOTE_WINDOWS}) USING (ticker, window_start)"""
+    assert_matches_sql(signals, expected, awkward_dir)
+    blank = f"SELECT DISTINCT model_score {scored} WHERE coalesce(trim(headline, ' \n'), '') = ''"
+    assert rows_of(run_sql(blank, awkward_dir)) == [(0,)]
+
+
 def test_a_learned_lexicon_has_the_right_signs_and_extends_scoring(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.1"
     learned = learning.learn_lexicon(spark, data_dir, Settings(output_dir=str(tmp_path)))

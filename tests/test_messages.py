@@ -11,11 +11,12 @@ from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 from tickertone.functions.json_text import parse_time
 from tickertone.operators.articles import first_sightings, flatten_articles
 from tickertone.operators.message_checks import unusable
-from tickertone.plans import messages as jobs
+from tickertone.operators.messages import decode, decode_signals
+from tickertone.plans import messages
 from tickertone.plans.common_sql import CURRENT_SIGNALS
+from tickertone.plans.messages import publish_archives, publish_signal_history, read_signals
 from tickertone.schemas import MESSAGE, NEWS, QUOTE, SIGNAL
 from tickertone.settings import Settings
-from tickertone.sources.messages import decode, decode_signals
 from tickertone.sources.topics import FolderTopic
 
 TIMES = {
@@ -84,8 +85,8 @@ def test_reasons_for_quarantine(spark):
 def test_published_history_reads_back_unchanged(spark, awkward_dir, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     settings = Settings(signal_topic=str(tmp_path / "topic"))
-    jobs.publish_signal_history(spark, awkward_dir, settings)
-    listed = jobs.publish_signal_history(spark, awkward_dir, settings)
+    publish_signal_history(spark, awkward_dir, settings)
+    listed = publish_signal_history(spark, awkward_dir, settings)
     stored = run_sql(CURRENT_SIGNALS, awkward_dir)
 
     as_messages = listed.select("seq", F.col("message_value").cast("binary").alias("value"))
@@ -96,14 +97,14 @@ def test_published_history_reads_back_unchanged(spark, awkward_dir, tmp_path, co
         assert fields["ticker"] == row["message_key"]
         assert fields["window_start"].endswith("Z")
 
-    published = jobs.read_signals(spark, awkward_dir, settings)
+    published = read_signals(spark, awkward_dir, settings)
     assert_same_rows(published.drop("seq"), stored.drop_columns("seq"))
     starts = [row["window_start"] for row in records_of(published.orderBy("seq"))]
     assert starts == sorted(starts)
 
 
 def test_published_archives_read_back_unchanged(spark, awkward_dir, tmp_path):
-    listed = jobs.publish_archives(spark, awkward_dir, Settings(output_dir=str(tmp_path)))
+    listed = publish_archives(spark, awkward_dir, Settings(output_dir=str(tmp_path)))
     for kind, label, schema in (("quote", "quotes", QUOTE), ("news", "news", NEWS)):
         stored = run_sql(f"SELECT * EXCLUDE (seq) FROM market_{label}", awkward_dir)
         topic = FolderTopic(spark, str(tmp_path / f"{kind}_topic")).read()

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import SPACES, WORDS
 from tests.builders import frame
-from tests.compare import assert_same_rows, records_of, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
 from tickertone.functions import text
 from tickertone.functions.sentiment import ContextRules
+from tickertone.learning.python_models import word_table_scorer
 from tickertone.operators.lexicon import FINANCE_TERMS, finance_lexicon, merge_lexicons
 from tickertone.operators.scoring import LexiconScorer, ModelScorer
+from tickertone.plans import scoring, scoring_sql, signals, signals_sql
 from tickertone.plans.workspace import Workspace
-from tickertone.settings import DEFAULTS
+from tickertone.session import materialize
+from tickertone.settings import DEFAULTS, Settings
 
 # Each text with the sum of its adjusted valences, emphasis included, under the finance terms.
 VALENCE_SUMS = {
@@ -124,7 +127,7 @@ def test_any_text_gets_a_bounded_score_and_whole_shares(spark, phrase_scorer, va
 
 
 def test_a_very_long_text_is_scored_to_its_end_in_linear_time(spark, phrase_scorer):
-    balanced = texts(spark, ["RALLY RECALL SHORT SQUEEZE RECALL " * 40_000 + "FRAUD"])
+    balanced = materialize(texts(spark, ["RALLY RECALL SHORT SQUEEZE RECALL " * 40_000 + "FRAUD"]))
     started = time.monotonic()
     analyzed = phrase_scorer.analyze(balanced, "text").where(F.col("compound") < 0)
     assert rows_of(analyzed.select("phrase_count", "compound")) == [(40_000, compound(-3.4))]
@@ -163,3 +166,25 @@ def test_a_model_is_loaded_once_for_many_batches(spark, configure):
     scored = ModelScorer(load).score(texts(spark, values).coalesce(1), "text")
     assert_same_rows(scored, [(value, float(len(value or ""))) for value in values])
     assert loads.value == 1
+
+
+def test_signals_are_the_same_with_a_joined_lexicon(spark, awkward_dir):
+    result = signals.market_signals(spark, awkward_dir, Settings(max_inline_terms=0))
+    assert_matches_sql(result, signals_sql.MARKET_SIGNALS, awkward_dir)
+
+
+def test_a_word_table_too_large_to_ship_is_joined(spark, awkward_dir):
+    work = Workspace(spark, awkward_dir, DEFAULTS)
+    scorer = word_table_scorer(work.lexicon(), max_bytes=100)
+    scored = scorer.score(work.table("market_news"), "headline", "model_score")
+    expected = scoring_sql.WORD_TABLE_SCORES
+    assert not isinstance(scorer, ModelScorer)
+    assert_matches_sql(scored.select("seq", "model_score"), expected, awkward_dir)
+
+
+def test_a_word_list_file_keeps_its_line_order_when_it_is_split(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    lines = [f"good\t{number / 100}\t0.9\t[2, 1]" for number in range(100)] + ["bad\t?", "", "odd"]
+    (tmp_path / "words.txt").write_text("\r\n".join(lines))
+    merged = scoring.merge_lexicons(spark, "unused", Settings(lexicon_file=f"{tmp_path}/words.txt"))
+    assert rows_of(merged.where(F.col("origin") == "base")) == [("good", 0.99, "base")]

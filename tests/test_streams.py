@@ -14,10 +14,10 @@ from tests.builders import at, message, news, quote, read_rows, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
 from tests.job_statements import STATEMENTS
 from tickertone.operators.articles import SEEN
+from tickertone.operators.messages import decode
 from tickertone.plans import streams
 from tickertone.schemas import NEWS, QUOTE, SIGNAL
 from tickertone.settings import Settings
-from tickertone.sources.messages import decode
 from tickertone.sources.stores import SnapshotTable, read_stored
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.runner import ROCKSDB_STATE

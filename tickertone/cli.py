@@ -4,10 +4,14 @@ import argparse
 import inspect
 import logging
 import re
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 from tickertone.plans import (
     backtest,
     dashboard,
@@ -67,6 +71,12 @@ def comma_list(text: str) -> tuple[str, ...]:
     return tuple(text.split(","))
 
 
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of "key=value"."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser, with one option per field of `Settings`."""
     listing = [f"  {name:28}{job.__doc__.splitlines()[0]}" for name, job in jobs().items()]
@@ -82,7 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--save", metavar="PATH", help="write the result to this new Parquet folder"
     )
     parser.add_argument(
-        "--conf", metavar="KEY=VALUE", action="append", default=[], help="a Spark setting"
+        "--conf", metavar="KEY=VALUE", type=assignment, action="append", help="a Spark setting"
     )
     readers = {timedelta: duration, tuple: comma_list, int: int, float: float}
     for setting in fields(Settings):
@@ -93,15 +103,36 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def stop_streams_on_request(spark: SparkSession) -> None:
+    """Let an interrupt or a termination request end the streams in order, so the job returns."""
+
+    def stop_all() -> None:
+        for running in spark.streams.active or [spark]:
+            running.stop()
+
+    # The main thread is waiting inside a call to Spark, and cannot make another from a handler.
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: threading.Thread(target=stop_all).start())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save its result or show its first rows."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickertone").setLevel(logging.INFO)
-    settings = Settings(**{field.name: getattr(args, field.name) for field in fields(Settings)})
-    spark = build_session(f"tickertone {args.job}", dict(pair.split("=", 1) for pair in args.conf))
-    result = jobs()[args.job](spark, args.data_dir, settings)
+
+    spark = build_session(f"tickertone {args.job}", dict(args.conf or []))
+    job = jobs()[args.job]
+    endless = settings.live or job is streams.live_broker_signals
+    if endless:
+        stop_streams_on_request(spark)
+    result = job(spark, args.data_dir, settings)
     if args.save:
         result.write.parquet(args.save)
-    else:
+    elif not endless:
         result.show(truncate=False)

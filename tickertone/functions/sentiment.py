@@ -1,7 +1,7 @@
 """Rule-based sentiment: word valences adjusted for their context and summed into a score.
 
 The five rules (capitals, degree words, negation, contrast and punctuation) follow Hutto and
-Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text", 2014.
+Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text", 2014.
 A text's valences are an array with one entry per token, null where the token carries no tone.
 """
 

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import text
+from tickertone.functions.columns import computed_once
 from tickertone.functions.sentiment import BEARISH, BULLISH, LABELS, NEUTRAL, ContextRules, total
-from tickertone.learning.labels import usable_labels, votes_per_term
+from tickertone.learning.labels import votes_per_term
 from tickertone.operators.keyed import look_up
 from tickertone.operators.lexicon import MAX_INLINE_TERMS, lookups
-from tickertone.operators.scoring import computed_once
+from tickertone.operators.records import usable_labels
 from tickertone.schemas import LONG, TEXT, record
 
 MODEL = record(term=TEXT, **dict.fromkeys(LABELS, LONG))

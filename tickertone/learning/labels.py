@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import text
 from tickertone.functions.sentiment import BEARISH, BULLISH, LABELS
-
-
-def usable_labels(labels: DataFrame) -> DataFrame:
-    """The hand labels that have a headline and one of the three known labels."""
-    return labels.where(F.col("headline").isNotNull() & F.col("label").isin(*LABELS))
+from tickertone.operators.records import usable_labels
 
 
 def votes_per_headline(labels: DataFrame) -> DataFrame:

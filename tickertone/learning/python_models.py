@@ -1,4 +1,4 @@
-"""Loaders of Python text models, to pass to `ModelScorer`."""
+"""Ready-made Python text models for `ModelScorer`: a word table and a pretrained network."""
 
 import json
 import re
@@ -10,10 +10,15 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions import sentiment, text
 from tickertone.functions.numbers import EPSILON
+from tickertone.operators.lexicon import lookups
+from tickertone.operators.scoring import ModelScorer, Scorer
 
 MAX_WORD_TABLE_BYTES = 64 << 20
 
+_WORD = "[A-Za-z]+"
+
 # What one entry of a Python dictionary takes beside the text of its key.
 _ENTRY_BYTES = 120
 
@@ -28,28 +33,41 @@ _NETWORK_INPUTS = {
 }
 
 
-def word_table_model(lexicon: DataFrame) -> Callable[[], Callable[[str], float]]:
-    """A baseline model: the mean valence, scaled to -1..1, of the known ASCII words of a text.
+def word_table_scorer(lexicon: DataFrame, max_bytes: int = MAX_WORD_TABLE_BYTES) -> Scorer:
+    """A baseline: the mean valence, scaled to -1..1, of the known ASCII words of a text.
 
-    The model has to fit in each Python worker, so a lexicon beyond a fixed size is refused.
+    A table of up to `max_bytes` is sent to every Python worker as a model. A larger one is joined.
     """
     words = lexicon.where(F.col("term").rlike(r"\A[a-z]+\z")).select("term", "valence")
     size = words.agg(F.sum(F.octet_length("term") + _ENTRY_BYTES)).first()[0] or 0
-    if size > MAX_WORD_TABLE_BYTES:
-        raise ValueError(f"a word table of {size} bytes is too large; use LexiconScorer instead")
+    if size > max_bytes:
+        return _JoinedWordTable(words)
     shipped = lexicon.sparkSession.sparkContext.broadcast(dict(words.collect()))
 
     def load() -> Callable[[str], float]:
-        valences, find_words = shipped.value, re.compile("[A-Za-z]+").findall
+        valences, find_words = shipped.value, re.compile(_WORD).findall
 
-        def model(text: str) -> float:
-            found = [valences[w] / 4 for w in map(str.lower, find_words(text)) if w in valences]
+        def model(line: str) -> float:
+            found = [valences[w] / 4 for w in map(str.lower, find_words(line)) if w in valences]
             mean = sum(found) / len(found) if found else 0.0
             return mean if abs(mean) > EPSILON else 0.0
 
         return model
 
-    return load
+    return ModelScorer(load)
+
+
+class _JoinedWordTable:
+    def __init__(self, words: DataFrame):
+        self._look_up, _ = lookups(words, max_inline_terms=0)
+
+    def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
+        words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_WORD), 0)
+        valued = self._look_up(rows.withColumn("_words", text.lower_each(words)), "_words", "_all")
+        found = F.array_compact("_all")
+        mean = F.try_divide(sentiment.total(found), F.size(found) * 4)
+        score = F.when(F.abs(mean) > EPSILON, mean).otherwise(0.0)
+        return valued.select(*rows.columns, score.alias(score_col))
 
 
 def transformer_model(

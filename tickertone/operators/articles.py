@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickertone.functions.columns import computed_once
 from tickertone.functions.json_text import parse_json
 from tickertone.functions.times import period_number, shift
 from tickertone.operators.keyed import first_per
@@ -31,7 +32,7 @@ def flatten_articles(polls: DataFrame, keep_unreadable: bool = False) -> DataFra
     """
     listed, poll = F.col("_listed"), ("seq", "ticker", "polled_at")
     elements = (
-        polls.select(*poll, F.explode(F.array(_parse_list("articles"))).alias("_listed"))
+        polls.select(*poll, computed_once(_listed=_parse_list("articles")))
         .select(*poll, listed.isNull().alias("_unreadable"), F.posexplode_outer(listed))
         .where(F.col("col").isNotNull() | (F.col("_unreadable") & F.lit(keep_unreadable)))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickertone.functions.numbers import two_decimals
 from tickertone.functions.signal import color
 from tickertone.operators.history import newest_per_ticker
+from tickertone.operators.messages import decode_signals
 from tickertone.operators.ordered import with_preceding
-from tickertone.sources.messages import decode_signals
 
 # The tail that is tried first holds this many messages per place in the buffer.
 _TAIL_FACTOR = 4

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import sentiment, text
 from tickertone.functions.times import utc_date
-from tickertone.learning.labels import usable_labels
 from tickertone.operators.keyed import look_up
-from tickertone.operators.records import constant_rows
+from tickertone.operators.records import constant_rows, usable_labels
 from tickertone.operators.scoring import LexiconScorer, Scorer
 
 _SCORERS = ("words", "phrases")

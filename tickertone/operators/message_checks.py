@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import period_number, shift
+from tickertone.operators.messages import parse_messages
 from tickertone.operators.ordered import with_preceding
 from tickertone.operators.windows import Windows
 from tickertone.schemas import TEXT, TIME, record
-from tickertone.sources.messages import parse_messages
 
 
 def with_fault(parsed: DataFrame, time_field: str) -> DataFrame:

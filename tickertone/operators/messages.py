@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.functions.columns import computed_once
 from tickertone.functions.json_text import parse_json, parse_time
 from tickertone.schemas import EVENT, NEWS, QUOTE, SIGNAL, TEXT, TIME, record
 
@@ -33,19 +34,16 @@ def encode(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) ->
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """`messages` with the fields of `schema`, and `readable` for a value that is a JSON object.
 
-    A field that is missing or doesn't fit its type is null. Each step goes through a generator,
-    which keeps Spark from repeating the parse in every filter that follows.
+    A field that is missing or doesn't fit its type is null.
     """
     as_sent = record(**{f.name: TEXT if f.dataType == TIME else f.dataType for f in schema})
     text = F.try_validate_utf8(F.col("value").cast("string"))
     body = F.col("_body")
-    fields = [
-        (parse_time(body[f.name]) if f.dataType == TIME else body[f.name]).alias(f.name)
-        for f in schema
-    ]
-    parsed = messages.select("*", F.explode(F.array(parse_json(text, as_sent))).alias("_body"))
-    typed = F.struct(body.isNotNull().alias("readable"), *fields)
-    return parsed.select(*messages.columns, F.inline(F.array(typed)))
+    fields = {
+        f.name: parse_time(body[f.name]) if f.dataType == TIME else body[f.name] for f in schema
+    }
+    parsed = messages.select("*", computed_once(_body=parse_json(text, as_sent)))
+    return parsed.select(*messages.columns, computed_once(readable=body.isNotNull(), **fields))
 
 
 def decode(messages: DataFrame, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:

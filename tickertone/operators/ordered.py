@@ -194,3 +194,21 @@ def middle_values(histogram: DataFrame, keys: Sequence[str], value: str) -> Data
         .groupBy(*keys)
         .agg(F.min(value).alias("lower"), F.max(value).alias("upper"))
     )
+
+
+def split_in_order(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """All of `rows` in up to `parts` even ranges of `order`, a non-null whole number or time.
+
+    Each part is a plain range filter, so a scan can skip the files outside it.
+    """
+    is_time = rows.schema[order].dataType == TIME
+    numbers = rows.select((F.unix_micros(order) if is_time else F.col(order)).alias(order))
+    shares = [part / parts for part in range(1, parts)]
+    cuts = numbers.approxQuantile(order, shares, 0.01) if shares else []
+    ranges, rest = [], rows
+    for cut in sorted(set(cuts)):
+        bound = F.lit(cut).cast("long")
+        within = F.col(order) <= (F.timestamp_micros(bound) if is_time else bound)
+        ranges.append(rest.where(within))
+        rest = rows.where(~within)
+    return [*ranges, rest]

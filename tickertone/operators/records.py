@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.sentiment import LABELS
+
 
 def located(records: DataFrame) -> DataFrame:
     """The records that have both a ticker and a time, without which they fit in no window."""
@@ -14,6 +16,11 @@ def watched(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
     return rows.join(watchlist, "ticker", "left_semi").select(rows.columns)
 
 
+def usable_labels(labels: DataFrame) -> DataFrame:
+    """The hand labels that have a headline and one of the three known labels."""
+    return labels.where(F.col("headline").isNotNull() & F.col("label").isin(*LABELS))
+
+
 def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
     """One row of constant `columns`, or as many as a generator among them yields."""
     return spark.range(1, numPartitions=1).select(*columns)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions import sentiment, text
+from tickertone.functions.columns import computed_once
 from tickertone.functions.sentiment import ContextRules
 from tickertone.operators.lexicon import MAX_INLINE_TERMS, lookups
 
@@ -116,11 +117,6 @@ class LexiconScorer:
         return F.array_compact(self._valences(phrases))
 
 
-def computed_once(**columns: Column) -> Column:
-    """`columns` behind a generator, or Spark would copy all of scoring into later filters."""
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
-
-
 class ModelScorer:
     """Scores with any Python model, which each task loads once and feeds in Arrow batches.
 

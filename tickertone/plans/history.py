@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tickertone.operators import history
 from tickertone.operators.history import SIGNAL_KEY, with_window_date
+from tickertone.operators.messages import decode_signals
 from tickertone.plans.signals import archive_signals
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import SIGNAL
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.messages import decode_signals
 from tickertone.sources.stores import DatedTable, store_by_date
 
 _MEASURES = ("avg_sentiment", "avg_momentum_pct")

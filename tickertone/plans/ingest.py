@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_date
 from tickertone.operators import articles, quotes, stories
+from tickertone.operators.messages import decode_news, encode
+from tickertone.operators.ordered import split_in_order
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import NEWS, QUOTE
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.messages import decode_news, encode
 from tickertone.sources.stores import DatedTable, distinct_dates
-from tickertone.streaming.replay import split_by_arrival
 
 
 def publish_quotes(work: Workspace) -> DataFrame:
@@ -123,7 +123,7 @@ def upsert_bar_history(
     work = Workspace(spark, data_dir, settings)
     bars = work.table("price_bars").withColumn("bar_date", utc_date("bar_ts"))
     table = DatedTable(spark, work.output("bars"), bars.schema, "bar_date")
-    for load in split_by_arrival(bars, F.col("seq"), settings.loads):
+    for load in split_in_order(bars, "seq", settings.loads):
         table.merge(load, quotes.settled_bars)
     return table.read().select("ticker", "bar_ts", "session_date", "polled_at", *quotes.BAR_VALUES)
 

@@ -47,5 +47,4 @@ def learned_market_signals(
         model = classifier.train(labels.votes_per_headline(work.table("headline_labels")))
         settings = replace(settings, classifier=work.output(MODEL_NAME))
         store_snapshot(model, settings.classifier)
-    only_classifier = replace(settings, model=None, transformer=None)
-    return archive_signals(Workspace(spark, data_dir, only_classifier))
+    return archive_signals(Workspace(spark, data_dir, settings))

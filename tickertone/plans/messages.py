@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import message_checks
+from tickertone.operators.messages import decode, decode_events, decode_signals, encode
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import NEWS, QUOTE, SIGNAL
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.messages import decode, decode_events, decode_signals, encode
 from tickertone.sources.stores import store_snapshot
 
 # How reports call each kind of topic.

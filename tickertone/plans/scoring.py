@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions import sentiment
-from tickertone.learning.python_models import word_table_model
+from tickertone.learning.python_models import word_table_scorer
 from tickertone.operators import lexicon_checks
-from tickertone.operators.scoring import ModelScorer
 from tickertone.plans.workspace import Workspace
 from tickertone.settings import DEFAULTS, Settings
 
@@ -61,7 +60,7 @@ def score_with_model(
     """Score the archived headlines with the model in the settings, or a plain word table."""
     work = Workspace(spark, data_dir, settings)
     supplied = settings.model or settings.transformer or settings.classifier
-    scorer = work.scorer if supplied else ModelScorer(word_table_model(work.lexicon()))
+    scorer = work.scorer if supplied else word_table_scorer(work.lexicon())
     scored = scorer.score(work.table("market_news"), "headline", "model_score")
     return scored.select("seq", "model_score")
 
@@ -72,7 +71,7 @@ def transformer_sentiment(
     """Score and label the archived headlines with the pretrained language model in the settings."""
     if not settings.transformer:
         raise ValueError("transformer_sentiment needs the transformer setting")
-    return score_headlines(spark, data_dir, replace(settings, model=None))
+    return score_headlines(spark, data_dir, settings)
 
 
 def headline_summary_conflicts(

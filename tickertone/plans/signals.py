@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import signals, windows
 from tickertone.operators.history import SIGNAL_KEY, with_window_date
+from tickertone.operators.messages import encode
 from tickertone.operators.records import located
 from tickertone.plans.ingest import publish_news, publish_quotes
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import SIGNAL
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.messages import encode
 from tickertone.sources.stores import DatedTable
 
 TUMBLING_MINUTES = (15, 60, 1440)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tickertone.operators import news_impact, quotes, windows
 from tickertone.operators.history import current_signals
 from tickertone.operators.keyed import last_per
+from tickertone.operators.messages import decode_events, decode_quotes, decode_signals
+from tickertone.operators.ordered import split_in_order
 from tickertone.operators.signals import signal_rows
 from tickertone.plans.messages import TOPIC_LABELS, across_topics
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import ARRIVAL, EVENT, INT, MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, record
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.messages import decode_events, decode_quotes, decode_signals
 from tickertone.sources.stores import AppendTable, SnapshotTable
 from tickertone.streaming import ingest, priced_news, replay, serving, signals
 from tickertone.streaming.runner import Sink, console_sink, finish, start_fan_out, topic_sink
@@ -134,8 +135,7 @@ def stream_late_drops(
     """
     work = Workspace(spark, data_dir, settings)
     topics = [work.source_topic(kind).read().withColumn("feed", F.lit(kind)) for kind in _FEEDS]
-    stored, arrival = DataFrame.unionByName(*topics), F.unix_micros("appended_at")
-    deliveries = replay.split_by_arrival(stored, arrival, settings.deliveries)
+    deliveries = split_in_order(DataFrame.unionByName(*topics), "appended_at", settings.deliveries)
 
     # One inbox for both feeds lets each delivery reach the stream in one piece.
     inbox = AppendTable(spark, work.output("replay_inbox"), record(MESSAGE, feed=TEXT))

@@ -11,14 +11,20 @@ from tickertone.learning.python_models import transformer_model
 from tickertone.operators.articles import flatten_articles
 from tickertone.operators.history import current_signals
 from tickertone.operators.lexicon import extend_lexicon, merge_lexicons
+from tickertone.operators.messages import decode_news, decode_quotes
 from tickertone.operators.records import located, watched
 from tickertone.operators.scoring import LexiconScorer, ModelScorer, Scorer
 from tickertone.schemas import LEXICON, TABLES
 from tickertone.session import new_folder
 from tickertone.settings import Settings
-from tickertone.sources.messages import decode_news, decode_quotes
 from tickertone.sources.stores import read_stored, store_snapshot
-from tickertone.sources.tables import read_files, spread, stream_files, table_path
+from tickertone.sources.tables import (
+    read_files,
+    read_lexicon_file,
+    spread,
+    stream_files,
+    table_path,
+)
 from tickertone.sources.topics import BROKER_SCHEME, Topic, open_topic
 from tickertone.streaming.runner import StreamRun
 
@@ -33,13 +39,10 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, str(data_dir), settings
-        self._elsewhere = dict(entry.split("=", 1) for entry in settings.tables)
-        if unknown := set(self._elsewhere) - set(TABLES):
-            raise ValueError(f"no such input tables: {', '.join(sorted(unknown))}")
 
     def table(self, name: str) -> DataFrame:
         """The input table `name`. One that lies elsewhere may be another job's output."""
-        read = read_stored if name in self._elsewhere else read_files
+        read = read_stored if name in self.settings.table_paths else read_files
         return read(self.spark, self._input(name), TABLES[name])
 
     def text_table(self, name: str) -> DataFrame:
@@ -75,8 +78,10 @@ class Workspace:
         return current_signals(history)
 
     def source_topic(self, kind: str) -> Topic:
-        """The "quote", "news" or "signal" topic to read."""
-        return open_topic(self.spark, self._topic(kind) or self._input(f"{kind}_messages"))
+        """The "quote", "news" or "signal" topic to read. A live job may precede its producer."""
+        if address := self._topic(kind):
+            return open_topic(self.spark, address, create=self.settings.live)
+        return open_topic(self.spark, self._input(f"{kind}_messages"))
 
     def target_topic(self, kind: str) -> Topic:
         """The "quote", "news" or "signal" topic to publish to."""
@@ -89,26 +94,28 @@ class Workspace:
 
     def lexicon(self) -> DataFrame:
         """The base lexicon under the finance terms, and any extra terms."""
-        lexicon = merge_lexicons(self.table("base_lexicon"))
-        if not self.settings.extra_lexicon:
-            return lexicon
-        return extend_lexicon(
-            lexicon, read_stored(self.spark, self.settings.extra_lexicon, LEXICON)
-        )
+        file, extra = self.settings.lexicon_file, self.settings.extra_lexicon
+        base = read_lexicon_file(self.spark, file) if file else self.table("base_lexicon")
+        if extra:
+            return extend_lexicon(merge_lexicons(base), read_stored(self.spark, extra, LEXICON))
+        return merge_lexicons(base)
 
     def lexicon_scorer(self) -> LexiconScorer:
         """The rule-based scorer."""
-        return LexiconScorer(self.lexicon(), self.settings.phrases)
+        limit = self.settings.max_inline_terms
+        return LexiconScorer(self.lexicon(), self.settings.phrases, max_inline_terms=limit)
 
     @cached_property
     def scorer(self) -> Scorer:
         """The model that the settings name, or else the rule-based scorer."""
-        if self.settings.model:
-            return ModelScorer(resolve_name(self.settings.model))
-        if self.settings.transformer:
-            return ModelScorer(transformer_model(self.spark, self.settings.transformer), True)
-        if self.settings.classifier:
-            return ClassifierScorer(read_stored(self.spark, self.settings.classifier, MODEL))
+        settings = self.settings
+        if settings.model:
+            return ModelScorer(resolve_name(settings.model))
+        if settings.transformer:
+            return ModelScorer(transformer_model(self.spark, settings.transformer), batched=True)
+        if settings.classifier:
+            model = read_stored(self.spark, settings.classifier, MODEL)
+            return ClassifierScorer(model, settings.max_inline_terms)
         return self.lexicon_scorer()
 
     def scored_news(self) -> DataFrame:
@@ -143,10 +150,12 @@ class Workspace:
 
     @cached_property
     def _output_dir(self) -> str:
-        return self.settings.output_dir or new_folder(self.spark, "run")
+        folder = self.settings.output_dir or new_folder(self.spark, "run")
+        log.info("writing to %s", folder)
+        return folder
 
     def _input(self, name: str) -> str:
-        return self._elsewhere.get(name) or table_path(self.data_dir, name)
+        return self.settings.table_paths.get(name) or table_path(self.data_dir, name)
 
     def _topic(self, kind: str) -> str | None:
         broker = self.settings.broker

@@ -5,7 +5,9 @@ from datetime import timedelta
 
 from tickertone.functions.signal import SignalFormula
 from tickertone.functions.times import DAY, MINUTE
+from tickertone.operators.lexicon import MAX_INLINE_TERMS
 from tickertone.operators.windows import Windows
+from tickertone.schemas import TABLES
 
 
 def _setting(default, meaning: str):
@@ -38,7 +40,9 @@ class Settings:
     strong_cutoff: float = _setting(SignalFormula.strong_cutoff, "least score of a strong signal")
 
     phrases: bool = _setting(False, "also match the lexicon's two-word terms")
+    lexicon_file: str | None = _setting(None, "tab-separated word list, in place of base_lexicon")
     extra_lexicon: str | None = _setting(None, "table of further terms, as from learn_lexicon")
+    max_inline_terms: int = _setting(MAX_INLINE_TERMS, "largest lexicon that is not joined")
     classifier: str | None = _setting(None, "score with this train_headline_classifier model")
     transformer: str | None = _setting(None, "score with the ONNX text classifier in this folder")
     model: str | None = _setting(None, "score with the model that this module:function loads")
@@ -53,6 +57,24 @@ class Settings:
     loads: int = _setting(3, "loads in which stored polls are merged")
     deliveries: int = _setting(6, "deliveries in which stored messages are replayed")
 
+    def __post_init__(self):
+        Windows(self.window, self.slide)
+        if malformed := [entry for entry in self.tables if "=" not in entry]:
+            raise ValueError(f"tables must be given as NAME=PATH, not {malformed[0]}")
+        if unknown := set(self.table_paths) - set(TABLES):
+            raise ValueError(f"no such input tables: {', '.join(sorted(unknown))}")
+        if sum(map(bool, (self.classifier, self.transformer, self.model))) > 1:
+            raise ValueError("choose one of classifier, transformer and model")
+        if min(self.buffer_size, self.places, self.loads, self.deliveries) < 1:
+            raise ValueError("buffer_size, places, loads and deliveries must be at least 1")
+        if self.live and not self.output_dir:
+            raise ValueError("a live job needs an output_dir, or it could never be resumed")
+
+    @property
+    def table_paths(self) -> dict[str, str]:
+        """The path of each input table that lies outside the data folder."""
+        return dict(entry.split("=", 1) for entry in self.tables)
+
     @property
     def windows(self) -> Windows:
         """The signal windows."""

@@ -22,6 +22,18 @@ def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table if table.columns == schema.names else table.select(schema.names)
 
 
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A word list as a base lexicon. Each line is a term, a tab, a valence and perhaps more."""
+    fields = F.split("value", "\t")
+    # A split of the file has fewer lines than bytes, so this rises along the whole file.
+    line_no = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % (1 << 33)
+    return spark.read.text(path).select(
+        line_no.alias("line_no"),
+        fields[0].alias("term"),
+        F.get(fields, 1).try_cast("double").alias("valence"),
+    )
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet files as they land under `path`.
 

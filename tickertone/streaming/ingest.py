@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.times import DAY, HOUR, interval, shift, utc_date
 from tickertone.operators import articles
 from tickertone.operators.message_checks import with_fault
+from tickertone.operators.messages import parse_messages
 from tickertone.operators.quotes import BAR_VALUES, POLL_KEY, complete_bars
 from tickertone.schemas import DATE, MESSAGE, QUOTE, TEXT, record
 from tickertone.sources.folders import Folder
-from tickertone.sources.messages import parse_messages
 from tickertone.sources.stores import AppendTable, by_date
 from tickertone.sources.tables import empty_table
 from tickertone.streaming.runner import Sink, StreamRun, start_fan_out, start_with_memory

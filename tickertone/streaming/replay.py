@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +9,18 @@ from pyspark.sql import functions as F
 from tickertone.functions.signal import SignalFormula
 from tickertone.functions.times import shift
 from tickertone.operators.history import SIGNAL_KEY
+from tickertone.operators.messages import parse_messages
 from tickertone.operators.ordered import middle_values
 from tickertone.operators.signals import with_signal
 from tickertone.operators.windows import Windows, both_feeds, window_totals
 from tickertone.schemas import SIGNAL, TIME, record
 from tickertone.session import materialize
-from tickertone.sources.messages import parse_messages
 from tickertone.sources.stores import AppendTable
 from tickertone.streaming.runner import Sink, StreamRun, start_fan_out
 
 _COUNTS = {"news_count": "dropped_news", "quote_count": "dropped_quotes"}
 
 
-def split_by_arrival(rows: DataFrame, arrival: Column, parts: int) -> list[DataFrame]:
-    """All of `rows` in up to `parts` even, consecutive ranges of the number `arrival`."""
-    shares = [part / parts for part in range(1, parts)]
-    position = arrival.cast("double")
-    cuts = rows.select(position.alias("at")).approxQuantile("at", shares, 0.01) if shares else []
-    bounds = [-float("inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
-
-
 def deliver_in_turn(
     deliveries: list[DataFrame],
     inbox: AppendTable,

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickertone.functions.times import interval
+from tickertone.operators.messages import encode
 from tickertone.session import is_local
-from tickertone.sources.messages import encode
 from tickertone.sources.stores import SnapshotTable
 from tickertone.sources.topics import Topic
 
