@@ -65,6 +65,15 @@ def test_a_delivery_is_stored_once_even_after_a_failed_attempt(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path)).count() == 6
 
 
+def test_a_retry_completes_a_delivery_that_reached_only_some_dates(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, "day")
+    table.append(frame(spark, SCHEMA, FIRST_LOAD[:1]), "one")
+    table.append(frame(spark, SCHEMA, FIRST_LOAD), "one")
+    assert rows_of(table.read()) == FIRST_LOAD
+    assert rows_of(table.read([TUESDAY, FRIDAY])) == FIRST_LOAD[1:]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [f"day={MONDAY}", f"day={TUESDAY}"]
+
+
 def test_snapshots_discard_only_what_the_same_writer_made(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("tickertone.sources.stores.KEPT_SNAPSHOTS", 2)
     SnapshotTable(spark, str(tmp_path), SCHEMA).replace(frame(spark, SCHEMA, FIRST_LOAD))

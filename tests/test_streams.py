@@ -1,6 +1,7 @@
 """Streams across restarts, crashes, late records and quiet feeds."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -98,6 +99,7 @@ def test_a_further_restart_of_the_rehearsal_adds_nothing(spark, awkward_dir, set
     streams.resume_market_signals(spark, awkward_dir, settings)
     again = streams.resume_market_signals(spark, awkward_dir, settings)
     assert_matches_sql(again, STATEMENTS[streams.resume_market_signals], awkward_dir)
+    assert os.listdir(settings.output_dir) == ["restart_rehearsal"]
 
 
 def test_a_replay_drops_a_late_record_only_from_its_closed_windows(spark, empty_dir, settings):
@@ -149,6 +151,14 @@ def test_a_poll_is_published_again_only_for_a_better_bar(spark, empty_dir, setti
     assert rows_of(last.select("close", "volume", "momentum_pct")) == [(3, 7, 50)]
 
 
+def test_bars_may_be_stored_by_session(spark, awkward_dir, tmp_path, settings):
+    bars = spark.read.parquet(f"{awkward_dir}/price_bars.parquet")
+    bars.write.partitionBy("session_date").parquet(f"{tmp_path}/bars")
+    by_session = replace(settings, tables=(f"price_bars={tmp_path}/bars",))
+    quotes = streams.stream_ingest_quotes(spark, awkward_dir, by_session)
+    assert_matches_sql(quotes, STATEMENTS[streams.stream_ingest_quotes], awkward_dir)
+
+
 def test_articles_are_remembered_across_restarts_until_they_expire(
     spark, empty_dir, settings, monkeypatch
 ):

@@ -20,7 +20,7 @@ from tickertone.schemas import TIME
 MIN_SLICE_ROWS_SETTING = "spark.tickertone.minSliceRows"
 MIN_SLICE_ROWS = 250_000
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
 

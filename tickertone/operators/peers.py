@@ -14,7 +14,8 @@ from tickertone.session import materialize
 # An article's tickers are paired in blocks of about this many, so that no task takes them all.
 BLOCK_TICKERS = 128
 
-_STEPS_BETWEEN_SAVES = 5
+# Deeper plans take Spark longer to adapt than a save takes.
+_STEPS_BETWEEN_SAVES = 2
 
 
 def listings(sightings: DataFrame) -> DataFrame:

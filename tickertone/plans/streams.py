@@ -110,8 +110,8 @@ def resume_market_signals(
 
     The history must come out as from one unbroken run. `run_no` tells which run wrote a row.
     """
-    work = Workspace(spark, data_dir, replace(settings, live=False))
-    stored = [work.messages(kind) for kind in _FEEDS]
+    real = Workspace(spark, data_dir, settings)
+    work, stored = real.rehearsal("restart_rehearsal"), [real.messages(kind) for kind in _FEEDS]
     halfway = replay.median_time(decode_events(stored[0]))
     halves = zip(*[replay.split_at(messages, halfway) for messages in stored], strict=True)
     inboxes = [AppendTable(spark, work.output(f"{kind}_inbox"), MESSAGE) for kind in _FEEDS]
@@ -191,7 +191,7 @@ def stream_archive_quotes(
 ) -> DataFrame:
     """Land the quote topic in a table by date, without the copies that retries create."""
     work = Workspace(spark, data_dir, settings)
-    archive = ingest.QuoteArchive(spark, work.output("quote_archive"))
+    archive = ingest.quote_archive(spark, work.output("quote_archive"))
     messages, run = work.source_topic("quote").subscribe(), work.stream_run("archive_quotes")
     finish(ingest.start_quote_archive(messages, archive, work.output("quote_quarantine"), run))
     return archive.read()

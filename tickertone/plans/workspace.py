@@ -1,6 +1,7 @@
 """What the settings mean for one run of a job: its inputs, its outputs and its scorer."""
 
 import logging
+from dataclasses import replace
 from functools import cached_property
 from pkgutil import resolve_name
 
@@ -148,6 +149,12 @@ class Workspace:
         folder = self.settings.checkpoint_dir or self.output("checkpoints")
         return StreamRun(f"{folder}/{name}", self.settings.trigger if self.settings.live else None)
 
+    def rehearsal(self, name: str) -> "Workspace":
+        """A workspace that writes only under the output `name`, never to a real topic or table."""
+        elsewhere = dict.fromkeys(["history_dir", "checkpoint_dir", "signal_topic", "broker"])
+        apart = replace(self.settings, output_dir=self.output(name), live=False, **elsewhere)
+        return Workspace(self.spark, self.data_dir, apart)
+
     @cached_property
     def _output_dir(self) -> str:
         folder = self.settings.output_dir or new_folder(self.spark, "run")

@@ -1,7 +1,8 @@
 """Folders on any file system that Spark can reach and that renames a folder in one step."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,10 @@ class Folder:
         """Whether the child `name` exists, or without a name the folder itself."""
         return self._files.exists(self._at(name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._at())
+
     def create(self, name: str = "") -> None:
         """Make the empty child folder `name`, or without a name the folder itself."""
         if not self.exists(name):
@@ -42,18 +47,44 @@ class Folder:
 
         After a stop at any point, readers see either all of the child or nothing.
         """
-        hidden = f"_writing-{uuid.uuid4().hex}"
-        write(self.child(hidden))
-        revealed = not self.exists(name) and self._files.rename(self._at(hidden), self._at(name))
-        if not revealed or self.exists(f"{name}/{hidden}"):
-            raise FileExistsError(f"could not add {self.child(name)}: is another job writing it?")
+        with self._hidden_folder() as hidden:
+            write(self.child(hidden))
+            self._reveal(hidden, name)
         self._added.append(name)
 
+    def add_to_partitions(self, name: str, write: Callable[[str], None]) -> None:
+        """Have `write` fill a hidden folder by partition, then reveal each as `partition/name`.
+
+        A retry after a stop reveals just the partitions that are still missing.
+        """
+        with self._hidden_folder() as hidden:
+            write(self.child(hidden))
+            for path in self.find(f"{hidden}/*=*"):
+                partition = path.rpartition("/")[2]
+                if not self.exists(f"{partition}/{name}"):
+                    self.create(partition)
+                    self._reveal(f"{hidden}/{partition}", f"{partition}/{name}")
+
     def discard_own(self, keep: int) -> None:
         """Remove the children that this very object added, except for the last `keep`."""
         while len(self._added) > keep:
             self._files.delete(self._at(self._added.pop(0)), True)
 
+    @contextmanager
+    def _hidden_folder(self) -> Iterator[str]:
+        """A new name that readers skip. Whatever is left under it afterwards is removed."""
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        try:
+            yield hidden
+        finally:
+            self._files.delete(self._at(hidden), True)
+
+    def _reveal(self, hidden: str, name: str) -> None:
+        moved = not self.exists(name) and self._files.rename(self._at(hidden), self._at(name))
+        # If `name` appeared at the last moment, the rename has put the folder inside it.
+        if not moved or self.exists(f"{name}/{hidden.rpartition('/')[2]}"):
+            raise FileExistsError(f"could not add {self.child(name)}: is another job writing it?")
+
     def _at(self, name: str = ""):
         return self._hadoop_path(self.child(name))
 

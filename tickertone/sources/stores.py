@@ -23,7 +23,7 @@ def distinct_dates(rows: DataFrame, date_col: str) -> set[date]:
     return {row[0] for row in rows.select(date_col).distinct().collect()}
 
 
-def by_date(rows: DataFrame, date_col: str) -> DataFrameWriter:
+def _by_date(rows: DataFrame, date_col: str) -> DataFrameWriter:
     """A writer of one folder per date. Rebalancing splits busy dates and merges small files."""
     return rows.hint("rebalance", date_col).write.partitionBy(date_col)
 
@@ -51,20 +51,21 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, delivery: str) -> None:
         """Store `rows`, unless `delivery` is there already."""
-        name = f"delivery={delivery}"
-        if not self.folder.exists(name):
-            rows = rows.select(self.schema.names)
-            writer = by_date(rows, self.date_col) if self.date_col else rows.write
-            self.folder.add(name, writer.parquet)
+        name, rows = f"delivery={delivery}", rows.select(self.schema.names)
+        if self.date_col:
+            self.folder.add_to_partitions(name, _by_date(rows, self.date_col).parquet)
+        elif not self.folder.exists(name):
+            self.folder.add(name, rows.write.parquet)
 
     def subscribe(self) -> DataFrame:
         """The rows as a stream, delivery by delivery. The table must not be by date."""
         self.folder.create()
-        return stream_files(self.spark, self.folder.path, self.schema)
+        return stream_files(self.spark, self.folder.path, self.schema, partitioned=False)
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read([self.folder.path] if self.folder.exists() else [])
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of `dates`, without listing the folders of the others."""
+        names = [""] if dates is None else [f"{self.date_col}={day.isoformat()}" for day in dates]
+        return self._read([self.folder.child(name) for name in names if self.folder.exists(name)])
 
 
 class _VersionedTable(_Table):
@@ -125,7 +126,7 @@ class DatedTable(_VersionedTable):
         """Replace every date that occurs in `rows`, and `also` some that may not, in one step."""
 
         def write(path: str) -> None:
-            by_date(rows.select(self.schema.names), self.date_col).parquet(path)
+            _by_date(rows.select(self.schema.names), self.date_col).parquet(path)
             version = Folder(self.spark, path)
             for day in also:
                 version.create(f"{self.date_col}={day.isoformat()}")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.sources.folders import Folder
+
 # Spark cannot split a Parquet row group, which is commonly up to this large.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -34,14 +36,17 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Parquet files as they land under `path`.
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, partitioned: bool = True
+) -> DataFrame:
+    """Parquet files as they land under `path`. Unless `partitioned`, folder names mean nothing.
 
     A micro-batch takes all files that are there, so the order of stored files never makes a
     record late. Files that expire before they are read are passed over.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
-    return reader.schema(schema).parquet(path)
+    files_only = not partitioned or Folder(spark, path).is_file()
+    reader = spark.readStream.options(recursiveFileLookup=files_only, ignoreMissingFiles=True)
+    return reader.schema(schema).parquet(path).select(schema.names)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -63,7 +63,7 @@ class FolderTopic:
 
     def subscribe(self) -> DataFrame:
         """The stored messages, then those that arrive."""
-        return stream_files(self.spark, self.folder.path, MESSAGE)
+        return stream_files(self.spark, self.folder.path, MESSAGE, partitioned=False)
 
     def publish(
         self, messages: DataFrame, delivery: str | None = None, order: Sequence[str] = ()

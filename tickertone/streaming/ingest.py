@@ -13,9 +13,7 @@ from tickertone.operators.message_checks import with_fault
 from tickertone.operators.messages import parse_messages
 from tickertone.operators.quotes import BAR_VALUES, POLL_KEY, complete_bars
 from tickertone.schemas import DATE, MESSAGE, QUOTE, TEXT, record
-from tickertone.sources.folders import Folder
-from tickertone.sources.stores import AppendTable, by_date
-from tickertone.sources.tables import empty_table
+from tickertone.sources.stores import AppendTable
 from tickertone.streaming.runner import Sink, StreamRun, start_fan_out, start_with_memory
 
 # A poll may land this long after newer ones and still be treated as if it had come in order.
@@ -63,57 +61,40 @@ def _fresh_news(
     return fresh, remembered
 
 
-class QuoteArchive:
-    """A plain Parquet table by `quote_date` that holds each distinct quote once.
-
-    New quotes are compared with the archive itself, over just the time that they span. So a copy
-    is recognized however late it comes, and a write that was cut short is completed by its retry.
-    """
-
-    SCHEMA = record(QUOTE, quote_date=DATE)
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.folder = spark, Folder(spark, path)
-
-    def read(self) -> DataFrame:
-        """All archived quotes."""
-        if not self.folder.exists():
-            return empty_table(self.spark, self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(self.folder.path)
-
-    def add(self, quotes: DataFrame) -> None:
-        """Append those of `quotes`, all with a ticker and a time, that the archive lacks."""
-        dated = quotes.select(*QUOTE.names, utc_date("timestamp").alias("quote_date"))
-        missing = dated.distinct()
-        if self.folder.exists():
-            quote = F.struct(*QUOTE.names)
-            stored = self._around(dated).select(quote.alias("stored"))
-            missing = missing.join(stored, quote == F.col("stored"), "left_anti")
-        by_date(missing, "quote_date").mode("append").parquet(self.folder.path)
-
-    def _around(self, dated: DataFrame) -> DataFrame:
-        instant = F.unix_micros("timestamp")
-        spans = dated.groupBy("quote_date").agg(F.min(instant), F.max(instant)).collect()
-        names = [f"quote_date={day.isoformat()}" for day, _, _ in spans]
-        paths = [self.folder.child(name) for name in names if self.folder.exists(name)]
-        if not paths:
-            return empty_table(self.spark, QUOTE)
-        bounds = min(span[1] for span in spans), max(span[2] for span in spans)
-        spanned = F.col("timestamp").between(*[F.timestamp_micros(F.lit(b)) for b in bounds])
-        return self.spark.read.schema(QUOTE).parquet(*paths).where(spanned)
+def quote_archive(spark: SparkSession, path: str) -> AppendTable:
+    """The long-term table of distinct quotes, by `quote_date`."""
+    return AppendTable(spark, path, record(QUOTE, quote_date=DATE), "quote_date")
 
 
 def start_quote_archive(
-    messages: DataFrame, archive: QuoteArchive, quarantine_path: str, run: StreamRun
+    messages: DataFrame, archive: AppendTable, quarantine_path: str, run: StreamRun
 ) -> StreamingQuery:
-    """Archive the usable quote messages, and keep the others with the reason in a quarantine."""
+    """Archive each usable quote once, and keep the other messages in a quarantine."""
     quarantine = AppendTable(messages.sparkSession, quarantine_path, record(MESSAGE, reason=TEXT))
     usable = F.col("reason").isNull()
     judged = with_fault(parse_messages(messages, QUOTE), "timestamp").withColumns(
         {name: F.when(~usable, F.col(name)) for name in ("key", "value")}
     )
-    sinks = [
-        lambda batch, delivery: archive.add(batch.where(usable)),
-        lambda batch, delivery: quarantine.append(batch.where(~usable), delivery),
-    ]
-    return start_fan_out(judged, sinks, run)
+
+    def store(batch: DataFrame, delivery: str) -> None:
+        archive.append(_not_archived(batch.where(usable), archive), delivery)
+        if not batch.where(~usable).isEmpty():
+            quarantine.append(batch.where(~usable), delivery)
+
+    return start_fan_out(judged, [store], run)
+
+
+def _not_archived(quotes: DataFrame, archive: AppendTable) -> DataFrame:
+    """The distinct `quotes` that `archive` lacks.
+
+    They are compared with the archive itself, over just the time that they span. Unlike with a
+    watermark, a copy is recognized however late it comes, and no late quote is dropped.
+    """
+    dated = quotes.select(*QUOTE.names, utc_date("timestamp").alias("quote_date"))
+    instant, quote = F.unix_micros("timestamp"), F.struct(*QUOTE.names)
+    days, *bounds = dated.agg(F.collect_set("quote_date"), F.min(instant), F.max(instant)).first()
+    if not days:
+        return dated
+    spanned = F.col("timestamp").between(*[F.timestamp_micros(F.lit(at)) for at in bounds])
+    stored = archive.read(days).where(spanned).select(quote.alias("stored"))
+    return dated.distinct().join(stored, quote == F.col("stored"), "left_anti")
