@@ -1,7 +1,9 @@
 """The command line, the settings and the shared folder."""
 
 from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,7 @@ from tickertone.plans import history, streams
 from tickertone.plans.scoring_sql import with_compound
 from tickertone.plans.signals_sql import signals_of
 from tickertone.plans.workspace import Workspace
-from tickertone.session import shared_folder
+from tickertone.session import materialize, shared_folder, temporary_stages
 from tickertone.settings import Settings
 
 
@@ -76,3 +78,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_the_stages_made_inside_a_block_are_removed(spark):
+    outside = materialize(spark.range(3))
+    with temporary_stages(spark):
+        file = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.parent.exists()
+    assert outside.count() == 3

@@ -16,7 +16,7 @@ from tickertone.functions.sentiment import ContextRules
 from tickertone.learning.python_models import word_table_scorer
 from tickertone.operators.lexicon import FINANCE_TERMS, finance_lexicon, merge_lexicons
 from tickertone.operators.scoring import LexiconScorer, ModelScorer
-from tickertone.plans import scoring, scoring_sql, signals, signals_sql
+from tickertone.plans import scoring, scoring_sql, signals, signals_sql, streams, streams_sql
 from tickertone.plans.workspace import Workspace
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
@@ -141,8 +141,15 @@ def test_a_joined_lexicon_scores_like_an_inline_one(spark, awkward_dir):
     joined = LexiconScorer(work.lexicon(), phrases=True, max_inline_terms=5)
     documents = work.table("documents")
     assert_same_rows(joined.analyze(documents, "text"), inline.analyze(documents, "text"))
+
+
+def test_a_stream_inlines_a_larger_lexicon_up_to_a_limit(spark, awkward_dir):
+    work = Workspace(spark, awkward_dir, DEFAULTS)
+    closed = streams.stream_window_sentiment(spark, awkward_dir, Settings(max_inline_terms=5))
+    assert_matches_sql(closed, streams_sql.FINAL_SENTIMENT_WINDOWS, awkward_dir)
+    far_too_large = LexiconScorer(work.lexicon(), max_inline_terms=1)
     with pytest.raises(ValueError, match="too large for a stream"):
-        joined.score(work.table_stream("documents"), "text")
+        far_too_large.score(work.table_stream("documents"), "text")
 
 
 def test_finance_terms_and_later_lines_win(spark):

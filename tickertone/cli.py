@@ -26,7 +26,7 @@ from tickertone.plans import (
     signals,
     streams,
 )
-from tickertone.session import build_session
+from tickertone.session import build_session, temporary_stages
 from tickertone.settings import Settings
 
 _JOB_MODULES = (
@@ -131,8 +131,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     endless = settings.live or job is streams.live_broker_signals
     if endless:
         stop_streams_on_request(spark)
-    result = job(spark, args.data_dir, settings)
-    if args.save:
-        result.write.parquet(args.save)
-    elif not endless:
-        result.show(truncate=False)
+    with temporary_stages(spark):
+        result = job(spark, args.data_dir, settings)
+        if args.save:
+            result.write.parquet(args.save)
+        elif not endless:
+            result.show(truncate=False)

@@ -15,7 +15,7 @@ from tickertone.functions.columns import computed_once
 from tickertone.functions.sentiment import BEARISH, BULLISH, LABELS, NEUTRAL, ContextRules, total
 from tickertone.learning.labels import votes_per_term
 from tickertone.operators.keyed import look_up
-from tickertone.operators.lexicon import MAX_INLINE_TERMS, lookups
+from tickertone.operators.lexicon import MAX_INLINE_TERMS, term_lookup
 from tickertone.operators.records import usable_labels
 from tickertone.schemas import LONG, TEXT, record
 
@@ -64,11 +64,9 @@ class ClassifierScorer:
         def likelihood(label: str) -> Column:
             return smoothed[label] / F.when(is_prior, 1).otherwise(sizes[label] or 1)
 
-        self._look_up_evidence = {}
-        for side in (BULLISH, BEARISH):
-            log_odds = F.log(likelihood(side) / likelihood(NEUTRAL)).alias("valence")
-            evidence = model.select("term", log_odds)
-            self._look_up_evidence[side], _ = lookups(evidence, max_inline_terms)
+        log_odds = [F.log(likelihood(side) / likelihood(NEUTRAL)) for side in (BULLISH, BEARISH)]
+        evidence = model.select("term", F.array(*log_odds).alias("valence"))
+        self._look_up_evidence = term_lookup(evidence, max_inline_terms)
 
     def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
         """`rows` with the model's score. Null and blank texts score 0."""
@@ -76,23 +74,22 @@ class ClassifierScorer:
 
     def classify(self, rows: DataFrame, text_col: str, score_col: str, label_col: str) -> DataFrame:
         """`rows` with the model's score and the likeliest label, which is neutral in a tie."""
-        found = _with_features(rows, text_col)
-        for side, look_up_evidence in self._look_up_evidence.items():
-            found = look_up_evidence(found, "_features", f"_{side}")
-        names = [f"_{side}" for side in self._look_up_evidence]
-        blank = text.is_blank(text_col)
-        log_odds = {n: F.when(blank, 0.0).otherwise(total(F.array_compact(n))) for n in names}
-
-        up, down = map(F.col, names)
+        found = self._look_up_evidence(_with_features(rows, text_col), "_features", "_evidence")
+
+        def log_odds(side: int) -> Column:
+            terms = F.transform(F.array_compact("_evidence"), lambda both: both[side])
+            return F.when(text.is_blank(text_col), 0.0).otherwise(total(terms))
+
+        up, down = F.col("_up"), F.col("_down")
         top = F.greatest(up, down, F.lit(0.0))
         up_odds, down_odds = F.exp(up - top), F.exp(down - top)
         score = (up_odds - down_odds) / (up_odds + down_odds + F.exp(-top))
         undecided = (top == 0) | (up == down)
         label = F.when(undecided, NEUTRAL).when(up > down, BULLISH).otherwise(BEARISH)
         return (
-            found.select(*rows.columns, computed_once(**log_odds))
+            found.select(*rows.columns, computed_once(_up=log_odds(0), _down=log_odds(1)))
             .withColumns({label_col: label, score_col: score})
-            .drop(*names)
+            .drop("_up", "_down")
         )
 
 

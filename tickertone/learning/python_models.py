@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions import sentiment, text
 from tickertone.functions.numbers import EPSILON
-from tickertone.operators.lexicon import lookups
+from tickertone.operators.lexicon import term_lookup
 from tickertone.operators.scoring import ModelScorer, Scorer
 
 MAX_WORD_TABLE_BYTES = 64 << 20
@@ -59,7 +59,7 @@ def word_table_scorer(lexicon: DataFrame, max_bytes: int = MAX_WORD_TABLE_BYTES)
 
 class _JoinedWordTable:
     def __init__(self, words: DataFrame):
-        self._look_up, _ = lookups(words, max_inline_terms=0)
+        self._look_up = term_lookup(words, max_inline_terms=0)
 
     def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
         words = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_WORD), 0)

@@ -4,12 +4,14 @@ import json
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType
 
 from tickertone.functions.numbers import is_finite
 from tickertone.operators.keyed import last_per, look_up
 from tickertone.operators.records import constant_rows
+from tickertone.schemas import TEXT
 
 # Finance terms and their valences on the lexicon's scale of -4 to 4, from best to worst news.
 FINANCE_TERMS = {
@@ -53,6 +55,9 @@ FINANCE_TERMS = {
 MAX_INLINE_TERMS = 50_000
 MAX_INLINE_TERM_BYTES = 200
 
+# A stream cannot regroup joined terms without state, so it inlines up to this many times more.
+_STREAM_ALLOWANCE = 10
+
 _TERMS_PER_BUCKET = 8
 
 # Adds to rows a column of valences for a column of terms: (rows, terms_col, valences_col).
@@ -83,18 +88,32 @@ def extend_lexicon(lexicon: DataFrame, extra: DataFrame) -> DataFrame:
     return lexicon.unionByName(added.withColumn("origin", F.lit("learned")))
 
 
-def lookups(lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> tuple[Lookup, Lookup]:
-    """The lookups of single words and of two-word phrases in `lexicon`, chosen by its size."""
+def term_lookup(lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> Lookup:
+    """The lookup that suits the size of `lexicon`, whose `valence` is a number or a few of them."""
+    large = partial(_look_up_large, lexicon, _STREAM_ALLOWANCE * max_inline_terms)
+    return _inline_lookup(lexicon, max_inline_terms) or large
+
+
+def _inline_lookup(lexicon: DataFrame, max_terms: int) -> Lookup | None:
     short_term = F.when(F.octet_length("term") <= MAX_INLINE_TERM_BYTES, F.col("term"))
-    entries = lexicon.select(F.hash("term"), short_term, "valence").take(max_inline_terms + 1)
-    if len(entries) > max_inline_terms or any(term is None for _, term, _ in entries):
-        return (partial(_look_up_joined, lexicon),) * 2
-    words, phrases = ([e for e in entries if e[1].count(" ") == spaces] for spaces in (0, 1))
-    return partial(_look_up_inline, words), partial(_look_up_inline, phrases)
+    entries = lexicon.select(F.hash("term"), short_term, "valence").take(max_terms + 1)
+    if len(entries) > max_terms or any(term is None for _, term, _ in entries):
+        return None
+    return partial(_look_up_inline, entries, lexicon.schema["valence"].dataType)
+
+
+def _look_up_large(
+    lexicon: DataFrame, max_stream_terms: int, rows: DataFrame, terms_col: str, valences_col: str
+) -> DataFrame:
+    if not rows.isStreaming:
+        return _look_up_joined(lexicon, rows, terms_col, valences_col)
+    if look_up_inline := _inline_lookup(lexicon, max_stream_terms):
+        return look_up_inline(rows, terms_col, valences_col)
+    raise ValueError("this lexicon is too large for a stream; raise max_inline_terms")
 
 
 def _look_up_inline(
-    entries: list[tuple[int, str, float]], rows: DataFrame, terms_col: str, valences_col: str
+    entries: list[Row], kind: DataType, rows: DataFrame, terms_col: str, valences_col: str
 ) -> DataFrame:
     """Look terms up within each row, with no shuffle and no state.
 
@@ -104,7 +123,7 @@ def _look_up_inline(
     buckets = [{} for _ in range(mask + 1)]
     for code, term, valence in entries:
         buckets[code & mask][term] = valence
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
+    table = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(TEXT, kind)))
     valences = F.transform(terms_col, lambda term: table[F.hash(term).bitwiseAND(mask)][term])
     return rows.withColumn(valences_col, valences)
 
@@ -113,8 +132,6 @@ def _look_up_joined(
     lexicon: DataFrame, rows: DataFrame, terms_col: str, valences_col: str
 ) -> DataFrame:
     """Look terms up by a join, once per distinct text. It takes a lexicon of any size."""
-    if rows.isStreaming:
-        raise ValueError("this lexicon is too large for a stream; raise max_inline_terms")
     keyed = rows.withColumn("_text", F.sha2(F.to_json(terms_col), 256))
     found = (
         keyed.select("_text", terms_col)
@@ -126,5 +143,5 @@ def _look_up_joined(
         .groupBy("_text")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "valence")))["valence"].alias("_found"))
     )
-    valences = F.coalesce("_found", F.array().cast("array<double>"))
+    valences = F.coalesce("_found", F.array())
     return look_up(keyed, per_text, ["_text"]).select(*rows.columns, valences.alias(valences_col))

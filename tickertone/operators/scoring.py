@@ -1,6 +1,7 @@
 """Scorers, which give each row's text a sentiment from -1 to 1. Any of them fits any job."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from typing import Protocol
 
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions import sentiment, text
 from tickertone.functions.columns import computed_once
 from tickertone.functions.sentiment import ContextRules
-from tickertone.operators.lexicon import MAX_INLINE_TERMS, lookups
+from tickertone.operators.lexicon import MAX_INLINE_TERMS, Lookup, term_lookup
 
 
 class Scorer(Protocol):
@@ -34,7 +35,7 @@ class LexiconScorer:
         max_inline_terms: int = MAX_INLINE_TERMS,
     ):
         self.phrases, self.rules = phrases, rules
-        self._look_up_words, self._look_up_phrases = lookups(lexicon, max_inline_terms)
+        self._lexicon, self._max_inline_terms = lexicon, max_inline_terms
 
     def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
         """`rows` with the compound score of their text. Null and blank texts score 0."""
@@ -80,6 +81,16 @@ class LexiconScorer:
             *kept, "pos", "term", "valence"
         )
 
+    @cached_property
+    def _look_up_words(self) -> Lookup:
+        words = self._lexicon.where(~F.col("term").contains(" "))
+        return term_lookup(words, self._max_inline_terms)
+
+    @cached_property
+    def _look_up_phrases(self) -> Lookup:
+        phrases = self._lexicon.where(F.col("term").contains(" "))
+        return term_lookup(phrases, self._max_inline_terms)
+
     def _score(self, rows: DataFrame, text_col: str, phrases_by_col: dict[str, bool]) -> DataFrame:
         sums = {name: sentiment.total(self._hits(on)) for name, on in phrases_by_col.items()}
         measured = self._prepare(rows, text_col, any(phrases_by_col.values())).select(

@@ -16,7 +16,7 @@ from tickertone.operators.messages import decode_news, decode_quotes
 from tickertone.operators.records import located, watched
 from tickertone.operators.scoring import LexiconScorer, ModelScorer, Scorer
 from tickertone.schemas import LEXICON, TABLES
-from tickertone.session import new_folder
+from tickertone.session import working_folder
 from tickertone.settings import Settings
 from tickertone.sources.stores import read_stored, store_snapshot
 from tickertone.sources.tables import (
@@ -157,7 +157,7 @@ class Workspace:
 
     @cached_property
     def _output_dir(self) -> str:
-        folder = self.settings.output_dir or new_folder(self.spark, "run")
+        folder = self.settings.output_dir or working_folder(self.spark).claim("run")
         log.info("writing to %s", folder)
         return folder
 

@@ -1,11 +1,15 @@
 """The Spark session, and working space that outlives any one executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 SESSION_SETTINGS = {
@@ -16,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+_stages: ContextVar[Folder | None] = ContextVar("stages", default=None)
+
 
 def build_session(app_name: str, overrides: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They give the same results in any other session."""
@@ -40,9 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/tickertone/{purpose}-{uuid.uuid4().hex}"
+def working_folder(spark: SparkSession) -> Folder:
+    """This library's part of the shared folder."""
+    return Folder(spark, f"{shared_folder(spark).rstrip('/')}/tickertone")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -51,6 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy survives lost executors. It is Parquet, so later steps read only the columns they
     need, and Spark chooses joins by its true size instead of an estimate.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    path = (_stages.get() or working_folder(rows.sparkSession)).claim("stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the copies that `materialize` made inside. Use results before that."""
+    folder = working_folder(spark)
+    outer = _stages.set(folder)
+    try:
+        yield
+    finally:
+        _stages.reset(outer)
+        folder.discard_own(keep=0)

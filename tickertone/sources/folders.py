@@ -42,6 +42,11 @@ class Folder:
         matches = self._glob(pattern)
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
+    def claim(self, purpose: str) -> str:
+        """The path of a child that nothing has used yet, which counts as added by this object."""
+        self._added.append(name := f"{purpose}-{uuid.uuid4().hex}")
+        return self.child(name)
+
     def add(self, name: str, write: Callable[[str], None]) -> None:
         """Have `write` fill a hidden folder, then reveal that as the child `name`.
 
