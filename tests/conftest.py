@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_table
-from tickertone.operators.ordered import MIN_SLICE_ROWS_SETTING
 from tickertone.schemas import TABLES
 from tickertone.session import build_session
 
@@ -45,12 +44,6 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
             spark.conf.set(key, value)
 
 
-@pytest.fixture
-def tiny_slices(configure) -> None:
-    """Makes small tables take the path that cuts up hot keys."""
-    configure(MIN_SLICE_ROWS_SETTING, 4)
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

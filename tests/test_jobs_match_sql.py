@@ -1,42 +1,47 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, on three kinds of tables.
+
+The awkward tables are also run in a far-off time zone and with every busy key cut into slices.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import write_table
 from tests.compare import assert_matches_sql
 from tests.job_statements import STATEMENTS
-from tickertone.plans import backtest, dashboard, history, news, peers, scoring, signals, streams
-
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
-
-@every_job
-def test_on_the_sample_tables(spark, data_root, job):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(job(spark, str(data_dir)), STATEMENTS[job], data_dir)
-
-
-@every_job
-def test_on_awkward_rows_with_cut_keys_in_another_zone(
-    spark, awkward_dir, tiny_slices, configure, job
-):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(job(spark, str(awkward_dir)), STATEMENTS[job], awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        signals.polls_to_signals,
-        streams.resume_market_signals,
-        streams.stream_live_signals,
-        dashboard.dashboard_cards,
-        history.upsert_signal_history,
-        scoring.evaluate_scorer,
-        backtest.signal_weight_sweep,
-        news.sentiment_lead_lag,
-        peers.ticker_news_groups,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_without_any_rows(spark, empty_dir, job):
-    assert_matches_sql(job(spark, str(empty_dir)), STATEMENTS[job], empty_dir)
+from tickertone.operators.ordered import MIN_SLICE_ROWS_SETTING
+from tickertone.schemas import TABLES
+
+SESSION_SETTINGS = {
+    "sample": {},
+    "awkward": {MIN_SLICE_ROWS_SETTING: "4", "spark.sql.session.timeZone": "Asia/Kathmandu"},
+    "empty": {},
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
+    """Starts the selected comparisons a few at a time, since one small job leaves cores idle."""
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir}
+    folders["empty"] = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        write_table(folders["empty"], name, [])
+
+    def compare(job, tables):
+        session = spark.newSession()
+        for key, value in SESSION_SETTINGS[tables].items():
+            session.conf.set(key, value)
+        assert_matches_sql(job(session, str(folders[tables])), STATEMENTS[job], folders[tables])
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SESSION_SETTINGS)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_a_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
