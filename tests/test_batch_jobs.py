@@ -95,10 +95,15 @@ def test_every_quote_ends_up_either_clean_or_quarantined(spark, awkward_dir, tmp
     quality.validate_quotes(spark, awkward_dir, Settings(output_dir=str(tmp_path)))
     faulty = f"SELECT DISTINCT seq FROM ({BROKEN_QUOTE_RULES})"
     sound = f"SELECT seq FROM market_quotes EXCEPT {faulty}"
-    for name, statement in (("faulty_quotes", faulty), ("clean_quotes", sound)):
-        assert_matches_sql(
-            read_stored(spark, f"{tmp_path}/{name}", ARRIVAL), statement, awkward_dir
-        )
+    for name, statement in (("quarantine", faulty), ("clean", sound)):
+        stored = read_stored(spark, f"{tmp_path}/checked_quotes/table={name}", ARRIVAL)
+        assert_matches_sql(stored, statement, awkward_dir)
+
+
+def test_a_rerun_without_faults_empties_the_quarantine(spark, awkward_dir, empty_dir, tmp_path):
+    settings = Settings(output_dir=str(tmp_path / "out"))
+    assert not quality.validate_quotes(spark, awkward_dir, settings).isEmpty()
+    assert quality.validate_quotes(spark, empty_dir, settings).isEmpty()
 
 
 def test_quarantined_messages_keep_their_bytes_and_place(spark, awkward_dir, tmp_path):

@@ -101,6 +101,7 @@ def test_figures_round_like_printf(spark):
 
 @pytest.mark.parametrize("junk", [0, 10, 50])
 def test_the_buffer_fills_up_however_much_junk_came_last(spark, junk):
+    # The unreadable messages are made up for the test.
     values = [{"ticker": "A", "window_start": at("10:00")}] * 40 + ["junk"] * junk
     messages = frame(spark, MESSAGE, [message(seq, value) for seq, value in enumerate(values)])
     assert rows_of(recent_signals(messages, 3).select("seq")) == [(37,), (38,), (39,)]

@@ -1,4 +1,7 @@
-"""Streams across restarts, crashes, late records and quiet feeds."""
+"""Streams across restarts, crashes, late records and quiet feeds.
+
+All messages, the corrupted ones too, and all crashes are made up for the tests.
+"""
 
 import json
 import os

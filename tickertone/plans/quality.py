@@ -7,7 +7,7 @@ from tickertone.operators import profiles, quote_checks
 from tickertone.plans.workspace import Workspace
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.stores import store_snapshot
+from tickertone.sources.stores import store_split
 
 
 def validate_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -15,9 +15,8 @@ def validate_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEF
     work = Workspace(spark, data_dir, settings)
     quotes = work.table("market_quotes")
     judged = quote_checks.with_broken_rules(quotes, materialize(quote_checks.repeated_keys(quotes)))
-    sound = F.col("rules").isNull()
-    store_snapshot(judged.where(sound).drop("rules"), work.output("clean_quotes"))
-    faulty = store_snapshot(judged.where(~sound), work.output("faulty_quotes"))
+    judged = judged.withColumn("table", F.when(F.isnull("rules"), "clean").otherwise("quarantine"))
+    _, faulty = store_split(judged, work.output("checked_quotes"), "table", ["clean", "quarantine"])
     return faulty.select("seq", F.explode("rules").alias("rule"), "ticker")
 
 

@@ -61,7 +61,7 @@ def score_with_model(
     work = Workspace(spark, data_dir, settings)
     supplied = settings.model or settings.transformer or settings.classifier
     scorer = work.scorer if supplied else word_table_scorer(work.lexicon())
-    scored = scorer.score(work.table("market_news"), "headline", "model_score")
+    scored = scorer.score(work.text_table("market_news"), "headline", "model_score")
     return scored.select("seq", "model_score")
 
 
@@ -102,4 +102,4 @@ def approx_unscored_terms(
 ) -> DataFrame:
     """Find each day's frequent headline words that the lexicon lacks, as candidates for it."""
     work = Workspace(spark, data_dir, settings)
-    return lexicon_checks.unscored_terms(work.table("market_news"), work.lexicon())
+    return lexicon_checks.unscored_terms(work.text_table("market_news"), work.lexicon())

@@ -48,8 +48,8 @@ def polls_to_signals(
     work = Workspace(spark, data_dir, settings)
     publish_quotes(work)
     publish_news(work)
-    quotes = work.quote_feed(work.target_topic("quote").read())
-    news = work.news_feed(work.target_topic("news").read())
+    quotes = work.quote_feed(work.published("quote"))
+    news = work.news_feed(work.published("news"))
     history = _store_history(work, signals.fuse(quotes, news, settings.windows, settings.formula))
     order = ["window_start", "ticker"]
     work.target_topic("signal").publish(encode(history, SIGNAL, order), order=order)

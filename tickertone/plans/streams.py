@@ -27,7 +27,7 @@ _FEEDS = ("quote", "news")
 
 
 def _subscribe(work: Workspace) -> list[DataFrame]:
-    return [work.source_topic(kind).subscribe() for kind in _FEEDS]
+    return [work.message_stream(kind) for kind in _FEEDS]
 
 
 def _signal_sinks(work: Workspace) -> list[Sink]:
@@ -62,7 +62,7 @@ def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
 
 
 def _timely_news(work: Workspace) -> DataFrame:
-    news = work.news_feed(work.source_topic("news").subscribe())
+    news = work.news_feed(work.message_stream("news"))
     return signals.allow_lateness(news, work.settings.lateness)
 
 
@@ -100,7 +100,7 @@ def stream_live_signals(
     totals = signals.provisional_totals(*feeds, settings.windows, settings.lateness)
     revisions = signal_rows(totals, settings.formula)
     finish(start_fan_out(revisions, _signal_sinks(work), work.stream_run("live_signals"), "update"))
-    return current_signals(decode_signals(work.target_topic("signal").read())).drop("seq")
+    return current_signals(decode_signals(work.published("signal"))).drop("seq")
 
 
 def resume_market_signals(
@@ -134,7 +134,7 @@ def stream_late_drops(
     records that came in time, and how many of each feed it counted and dropped.
     """
     work = Workspace(spark, data_dir, settings)
-    topics = [work.source_topic(kind).read().withColumn("feed", F.lit(kind)) for kind in _FEEDS]
+    topics = [work.messages(kind).withColumn("feed", F.lit(kind)) for kind in _FEEDS]
     deliveries = split_in_order(DataFrame.unionByName(*topics), "appended_at", settings.deliveries)
 
     # One inbox for both feeds lets each delivery reach the stream in one piece.
@@ -167,7 +167,7 @@ def stream_ingest_quotes(
 
     best = ingest.improved_bars(work.watched(work.table_stream("price_bars")))
     finish(start_fan_out(best, [publish], work.stream_run("ingest_quotes"), "update"))
-    return last_per(decode_quotes(topic.read()), EVENT.names, ["seq"]).drop("seq")
+    return last_per(decode_quotes(work.published("quote")), EVENT.names, ["seq"]).drop("seq")
 
 
 def stream_dedup_news(
@@ -181,7 +181,7 @@ def stream_dedup_news(
     schema = record(record(ARRIVAL, pos=INT), NEWS)
     published = AppendTable(spark, work.output("published_news"), schema)
     sinks = [topic_sink(work.target_topic("news"), NEWS), published.append]
-    polls, run = work.watched(work.table_stream("news_polls")), work.stream_run("dedup_news")
+    polls, run = work.watched(work.text_stream("news_polls")), work.stream_run("dedup_news")
     finish(ingest.start_fresh_news(polls, sinks, run, settings.article_memory))
     return published.read()
 
@@ -192,7 +192,7 @@ def stream_archive_quotes(
     """Land the quote topic in a table by date, without the copies that retries create."""
     work = Workspace(spark, data_dir, settings)
     archive = ingest.quote_archive(spark, work.output("quote_archive"))
-    messages, run = work.source_topic("quote").subscribe(), work.stream_run("archive_quotes")
+    messages, run = work.message_stream("quote"), work.stream_run("archive_quotes")
     finish(ingest.start_quote_archive(messages, archive, work.output("quote_quarantine"), run))
     return archive.read()
 
@@ -211,7 +211,7 @@ def stream_window_quotes(
 ) -> DataFrame:
     """Store each window's last close and mean momentum once the quote topic has closed it."""
     work = Workspace(spark, data_dir, settings)
-    feed = work.quote_feed(work.source_topic("quote").subscribe())
+    feed = work.quote_feed(work.message_stream("quote"))
     timely = signals.allow_lateness(feed, settings.lateness)
     return _append_all(work, "window_quotes", windows.window_quotes(timely, settings.windows))
 
@@ -241,7 +241,7 @@ def stream_latest_signal(
     """Keep a serving table of every ticker's newest signal up to date from the signal topic."""
     work = Workspace(spark, data_dir, settings)
     table = SnapshotTable(spark, work.output("latest_signals"), record(ARRIVAL, SIGNAL))
-    arriving = decode_signals(work.source_topic("signal").subscribe())
+    arriving = decode_signals(work.message_stream("signal"))
     finish(serving.start_latest_signals(arriving, table, work.stream_run("latest_signal")))
     return table.read()
 
@@ -252,7 +252,7 @@ def stream_signal_alerts(
     """Store an alert whenever the label on a ticker's live card changes."""
     work = Workspace(spark, data_dir, settings)
     alerts = AppendTable(spark, work.output("signal_alerts"), serving.ALERT)
-    arriving = decode_signals(work.source_topic("signal").subscribe(), "signal")
+    arriving = decode_signals(work.message_stream("signal"), "signal")
     finish(serving.start_alerts(arriving, [alerts.append], work.stream_run("signal_alerts")))
     return alerts.read()
 
@@ -264,7 +264,7 @@ def stream_signal_history(
     work = Workspace(spark, data_dir, settings)
     path = work.history_path("published_signals")
     history = signals.history_table(spark, path, record(ARRIVAL, SIGNAL))
-    arriving = decode_signals(work.source_topic("signal").subscribe())
+    arriving = decode_signals(work.message_stream("signal"))
     run = work.stream_run("signal_history")
     finish(start_fan_out(arriving, [signals.history_sink(history)], run))
     return history.read()

@@ -54,6 +54,11 @@ class Workspace:
         """The input table `name` as a stream of its files."""
         return stream_files(self.spark, self._input(name), TABLES[name])
 
+    def text_stream(self, name: str) -> DataFrame:
+        """The input table `name` as a stream, with a backlog ready for parsing on all cores."""
+        stream = self.table_stream(name)
+        return stream if self.settings.live else spread(stream, self.table(name))
+
     def watchlist(self) -> DataFrame:
         """The tickers in the settings, or else the watchlist table."""
         if not self.settings.watchlist:
@@ -93,6 +98,15 @@ class Workspace:
         """The stored messages of a topic, ready for parsing on all cores."""
         return spread(self.source_topic(kind).read())
 
+    def message_stream(self, kind: str) -> DataFrame:
+        """The messages of a topic as a stream, with a backlog ready for parsing on all cores."""
+        topic = self.source_topic(kind)
+        return topic.subscribe() if self.settings.live else spread(topic.subscribe(), topic.read())
+
+    def published(self, kind: str) -> DataFrame:
+        """The messages of a topic that this run publishes to, ready for parsing on all cores."""
+        return spread(self.target_topic(kind).read())
+
     def lexicon(self) -> DataFrame:
         """The base lexicon under the finance terms, and any extra terms."""
         file, extra = self.settings.lexicon_file, self.settings.extra_lexicon

@@ -78,9 +78,9 @@ class _VersionedTable(_Table):
         """Whether the table was ever written."""
         return self.version() >= 0
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"version={version:012d}"
+
+def _version_name(version: int) -> str:
+    return f"version={version:012d}"
 
 
 class SnapshotTable(_VersionedTable):
@@ -88,7 +88,7 @@ class SnapshotTable(_VersionedTable):
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the table, as the next version or the given one. No version is redone."""
-        name = self._name(self.version() + 1 if version is None else version)
+        name = _version_name(self.version() + 1 if version is None else version)
         if not self.folder.exists(name):
             self.folder.add(name, rows.select(self.schema.names).write.parquet)
             self.folder.discard_own(KEPT_SNAPSHOTS)
@@ -96,7 +96,7 @@ class SnapshotTable(_VersionedTable):
     def read(self, version: int | None = None) -> DataFrame:
         """The newest rows, or those of `version`."""
         version = self.version() if version is None else version
-        return self._read([self.folder.child(self._name(version))] if version >= 0 else [])
+        return self._read([self.folder.child(_version_name(version))] if version >= 0 else [])
 
 
 class DatedTable(_VersionedTable):
@@ -131,7 +131,7 @@ class DatedTable(_VersionedTable):
             for day in also:
                 version.create(f"{self.date_col}={day.isoformat()}")
 
-        self.folder.add(self._name(self.version() + 1), write)
+        self.folder.add(_version_name(self.version() + 1), write)
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Insert `rows` in place of the stored rows with their `keys`, which fix a row's date."""
@@ -166,6 +166,22 @@ def store_snapshot(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def store_split(rows: DataFrame, path: str, part_col: str, parts: list[str]) -> list[DataFrame]:
+    """Deal `rows` into a snapshot table `path/part_col=part` for each of `parts`, in one pass."""
+    spark, schema = rows.sparkSession, rows.drop(part_col).schema
+    names = [f"{part_col}={part}" for part in parts]
+    tables = [SnapshotTable(spark, f"{path}/{name}", schema) for name in names]
+
+    def write(hidden: str) -> None:
+        rows.write.partitionBy(part_col).parquet(hidden)
+        for name in names:
+            Folder(spark, hidden).create(name)
+
+    version = max(table.version() for table in tables) + 1
+    Folder(spark, path).add_to_partitions(_version_name(version), write)
+    return [table.read() for table in tables]
+
+
 def store_by_date(rows: DataFrame, path: str, date_col: str) -> DataFrame:
     """Replace the dates of `rows` in the dated table at `path`, and read all of it back."""
     table = DatedTable(rows.sparkSession, path, rows.schema, date_col)

@@ -55,15 +55,16 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(columns).limit(0)
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """A freshly read `table`, dealt out if it has too few files to keep the cores busy.
+def spread(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Freshly read `rows`, dealt out if they come from too few files to keep the cores busy.
 
     This pays before parsing or scoring text. A table with enough files or row groups for every
-    core is left alone, so large inputs are never shuffled.
+    core is left alone, so large inputs are never shuffled. For a stream, pass what is `stored`.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    files = rows if stored is None else stored
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(files._jdf.queryExecution().analyzed().stats().sizeInBytes())
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if size >= cores * ROW_GROUP_BYTES or tasks < 2 * max(len(table.inputFiles()), 1):
-        return table
-    return table.repartition(tasks)
+    if size >= cores * ROW_GROUP_BYTES or tasks < 2 * max(len(files.inputFiles()), 1):
+        return rows
+    return rows.repartition(tasks)
