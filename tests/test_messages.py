@@ -106,9 +106,11 @@ def test_published_history_reads_back_unchanged(spark, awkward_dir, tmp_path, co
 def test_published_archives_read_back_unchanged(spark, awkward_dir, tmp_path):
     listed = publish_archives(spark, awkward_dir, Settings(output_dir=str(tmp_path)))
     for kind, label, schema in (("quote", "quotes", QUOTE), ("news", "news", NEWS)):
-        stored = run_sql(f"SELECT * EXCLUDE (seq) FROM market_{label}", awkward_dir)
+        stored = run_sql(f"SELECT * EXCLUDE (seq) FROM market_{label} ORDER BY seq", awkward_dir)
         topic = FolderTopic(spark, str(tmp_path / f"{kind}_topic")).read()
-        assert_same_rows(decode(topic, schema).drop("seq"), stored)
+        decoded = decode(topic, schema).orderBy("seq").drop("seq").toArrow()
+        assert_same_rows(decoded, stored)
+        assert decoded["timestamp"].to_pylist() == stored["timestamp"].to_pylist()
         as_text = topic.select(F.col("key").cast("string"), F.col("value").cast("string"))
         assert_same_rows(listed.where(F.col("topic") == label).drop("topic", "seq"), as_text)
 

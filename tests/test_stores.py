@@ -84,6 +84,13 @@ def test_snapshots_discard_only_what_the_same_writer_made(spark, tmp_path, monke
     assert rows_of(read_stored(spark, str(tmp_path), SCHEMA)) == [("z", 3, FRIDAY)]
 
 
+def test_a_folder_with_another_kind_of_table_is_refused(spark, dated, awkward_dir):
+    with pytest.raises(ValueError, match="another kind of table"):
+        AppendTable(spark, dated.folder.path, SCHEMA, "day")
+    with pytest.raises(ValueError, match="another kind of table"):
+        DatedTable(spark, f"{awkward_dir}/signal_history.parquet", SCHEMA, "day")
+
+
 def test_a_second_writer_is_noticed(spark, tmp_path):
     def write_while_another_finishes(path):
         Folder(spark, path).create()
@@ -95,8 +102,8 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 def test_a_folder_topic_orders_deliveries_and_skips_repeats(spark, tmp_path):
     def publish(values, delivery=None):
-        messages = frame(spark, "key binary, value binary", [(b"k", v.encode()) for v in values])
-        FolderTopic(spark, str(tmp_path)).publish(messages, delivery, order=["value"])
+        records = frame(spark, "watchlist", zip(values))
+        FolderTopic(spark, str(tmp_path)).publish(records, records.schema, delivery, ["ticker"])
 
     publish("cab", "z")
     publish("", "empty")
@@ -104,7 +111,7 @@ def test_a_folder_topic_orders_deliveries_and_skips_repeats(spark, tmp_path):
     publish("cab", "z")
     publish("abdd")
     stored = FolderTopic(spark, str(tmp_path)).read().orderBy("seq").collect()
-    assert b"".join(row["value"] for row in stored) == b"abcadd"
+    assert b"".join(row["key"] for row in stored) == b"abcadd"
     assert len({row["seq"] for row in stored}) == 6
 
 

@@ -8,6 +8,6 @@ def computed_once(**columns: Column) -> Column:
     """`columns` for a `select`, each computed once per row whatever is done with it later.
 
     Spark pushes a filter on a computed column down by copying that column's whole expression into
-    it, which would parse or score the same text again. It does not copy out of a generator.
+    it, which repeats costly work such as parsing or scoring. It never copies from a generator.
     """
     return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))

@@ -14,6 +14,9 @@ from tickertone.schemas import SIGNAL
 
 SIGNAL_KEY = ["ticker", "window_start"]
 
+# The order in which signals are published, so that consumers take none for a stale revision.
+OLDEST_FIRST = ["window_start", "ticker"]
+
 
 def current_signals(history: DataFrame) -> DataFrame:
     """The last written version of each ticker's window."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,18 +17,11 @@ _WRITE_OPTIONS = {
 }
 
 
-def message_text(schema: StructType) -> Column:
-    """The columns that `schema` names as a JSON object, without the null ones."""
-    return F.to_json(F.struct(*schema.names), _WRITE_OPTIONS)
-
-
-def encode(records: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """`records` as binary `key` and `value`, beside the columns to `keep`. No value is lost."""
-    return records.select(
-        *keep,
-        F.col("ticker").cast("binary").alias("key"),
-        message_text(schema).cast("binary").alias("value"),
-    )
+def encode(records: DataFrame, schema: StructType) -> DataFrame:
+    """Add the binary `key` and `value` that carry the fields of `schema`, except null ones."""
+    text = F.to_json(F.struct(*schema.names), _WRITE_OPTIONS)
+    parts = {"key": F.col("ticker"), "value": text}
+    return records.withColumns({name: part.cast("binary") for name, part in parts.items()})
 
 
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:

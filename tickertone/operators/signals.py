@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import computed_once
 from tickertone.functions.signal import SignalFormula
 from tickertone.functions.times import utc_date
 from tickertone.operators.windows import (
@@ -42,11 +43,9 @@ def has_both_feeds() -> Column:
 
 def with_signal(totals: DataFrame, formula: SignalFormula) -> DataFrame:
     """Window totals with their two means, and a `signal` where both feeds are present."""
-    sentiment, momentum = mean_sentiment(), mean_momentum()
-    signal = F.when(has_both_feeds(), formula.signal(sentiment, momentum))
-    return totals.withColumns(
-        {"avg_sentiment": sentiment, "avg_momentum_pct": momentum, "signal": signal}
-    )
+    means = {"avg_sentiment": mean_sentiment(), "avg_momentum_pct": mean_momentum()}
+    signal = F.when(has_both_feeds(), formula.signal(*map(F.col, means)))
+    return totals.withColumns(means).withColumn("signal", signal)
 
 
 def signal_rows(totals: DataFrame, formula: SignalFormula) -> DataFrame:
@@ -74,18 +73,13 @@ def changed_signals(
     """The windows whose signal differs between the news scores in the columns `old` and `new`."""
     sides = ("old", "new")
     measures = both_feeds(quote_measures(quotes), news_measures(twice_scored_news, *sides))
+    means = {f"{side}_sentiment": mean_sentiment(side) for side in sides}
+    old, new = [formula.signal(F.col(mean), F.col("momentum")) for mean in means]
     return (
         window_totals(measures, windows)
         .where(has_both_feeds())
-        .select(
-            "ticker",
-            "window_start",
-            *[mean_sentiment(side).alias(f"{side}_sentiment") for side in sides],
-            *[
-                formula.signal(mean_sentiment(side), mean_momentum()).alias(f"{side}_signal")
-                for side in sides
-            ],
-        )
+        .select("ticker", "window_start", computed_once(**means, momentum=mean_momentum()))
+        .select("ticker", "window_start", *means, computed_once(old_signal=old, new_signal=new))
         .where(F.col("old_signal") != F.col("new_signal"))
     )
 

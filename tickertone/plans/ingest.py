@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_date
 from tickertone.operators import articles, quotes, stories
-from tickertone.operators.messages import decode_news, encode
+from tickertone.operators.messages import decode_news
 from tickertone.operators.ordered import split_in_order
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import NEWS, QUOTE
@@ -19,7 +19,7 @@ def publish_quotes(work: Workspace) -> DataFrame:
     polls = materialize(quotes.best_bar_per_poll(work.watched(work.table("price_bars"))))
     work.report("polls_without_quote", polls.where(~F.col("complete")).select(*quotes.POLL_KEY))
     published = quotes.as_quotes(polls.where("complete"), work.table("previous_closes"))
-    work.target_topic("quote").publish(encode(published, QUOTE))
+    work.target_topic("quote").publish(published, QUOTE)
     return published
 
 
@@ -30,7 +30,7 @@ def publish_news(work: Workspace) -> DataFrame:
     firsts, unreadable = materialize(articles.first_sightings(sightings)), F.col("pos").isNull()
     work.report("unreadable_polls", firsts.where(unreadable).select("seq", "ticker", "polled_at"))
     published = articles.as_news(firsts.where(~unreadable))
-    work.target_topic("news").publish(encode(published, NEWS))
+    work.target_topic("news").publish(published, NEWS)
     return published
 
 

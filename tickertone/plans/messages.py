@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import message_checks
+from tickertone.operators.history import OLDEST_FIRST
 from tickertone.operators.messages import decode, decode_events, decode_signals, encode
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import NEWS, QUOTE, SIGNAL
@@ -53,9 +54,9 @@ def publish_signal_history(
 ) -> DataFrame:
     """Replay the stored signals onto a topic, oldest window first, to fill a new consumer."""
     work = Workspace(spark, data_dir, settings)
-    messages = encode(materialize(work.current_signals()), SIGNAL, keep=["seq", "window_start"])
-    work.target_topic("signal").publish(messages, order=["window_start", "key"])
-    return _as_text(messages)
+    signals = materialize(work.current_signals())
+    work.target_topic("signal").publish(signals, SIGNAL, order=OLDEST_FIRST)
+    return _as_text(encode(signals, SIGNAL))
 
 
 def publish_archives(
@@ -67,9 +68,9 @@ def publish_archives(
 
     def publish(kind: str) -> DataFrame:
         table, schema = archives[kind]
-        messages = encode(work.table(table), schema, keep=["seq"])
-        work.target_topic(kind).publish(messages, order=["seq"])
-        return _as_text(messages)
+        topic = work.target_topic(kind)
+        topic.publish(work.table(table), schema, order=["seq"])
+        return _as_text(topic.read())
 
     return across_topics(publish, archives)
 

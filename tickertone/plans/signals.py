@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import signals, windows
-from tickertone.operators.history import SIGNAL_KEY, with_window_date
-from tickertone.operators.messages import encode
+from tickertone.operators.history import OLDEST_FIRST, SIGNAL_KEY, with_window_date
 from tickertone.operators.records import located
 from tickertone.plans.ingest import publish_news, publish_quotes
 from tickertone.plans.workspace import Workspace
@@ -51,8 +50,7 @@ def polls_to_signals(
     quotes = work.quote_feed(work.published("quote"))
     news = work.news_feed(work.published("news"))
     history = _store_history(work, signals.fuse(quotes, news, settings.windows, settings.formula))
-    order = ["window_start", "ticker"]
-    work.target_topic("signal").publish(encode(history, SIGNAL, order), order=order)
+    work.target_topic("signal").publish(history, SIGNAL, order=OLDEST_FIRST)
     return history
 
 

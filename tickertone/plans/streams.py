@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import news_impact, quotes, windows
-from tickertone.operators.history import current_signals
+from tickertone.operators.history import OLDEST_FIRST, current_signals
 from tickertone.operators.keyed import last_per
 from tickertone.operators.messages import decode_events, decode_quotes, decode_signals
 from tickertone.operators.ordered import split_in_order
@@ -31,7 +31,7 @@ def _subscribe(work: Workspace) -> list[DataFrame]:
 
 
 def _signal_sinks(work: Workspace) -> list[Sink]:
-    publish = topic_sink(work.target_topic("signal"), SIGNAL, ["window_start", "ticker"])
+    publish = topic_sink(work.target_topic("signal"), SIGNAL, OLDEST_FIRST)
     return [publish] if work.settings.quiet else [publish, console_sink]
 
 

@@ -29,9 +29,12 @@ def _by_date(rows: DataFrame, date_col: str) -> DataFrameWriter:
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, top_level: str):
         self.spark, self.schema = spark, schema
         self.folder = Folder(spark, path)
+        found = self.folder.find_last("[^_.]*")
+        if found and not found.startswith(f"{top_level}="):
+            raise ValueError(f"{path} holds another kind of table: it has {found}")
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -46,7 +49,7 @@ class AppendTable(_Table):
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, date_col: str | None = None
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, date_col or "delivery")
         self.date_col = date_col
 
     def append(self, rows: DataFrame, delivery: str) -> None:
@@ -69,6 +72,9 @@ class AppendTable(_Table):
 
 
 class _VersionedTable(_Table):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema, "version")
+
     def version(self) -> int:
         """The number of the newest version, or -1 before the first."""
         newest = self.folder.find_last("version=*")
@@ -191,10 +197,9 @@ def store_by_date(rows: DataFrame, path: str, date_col: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The current rows of any table above, or of plain Parquet, in the columns of `schema`."""
-    snapshots = SnapshotTable(spark, path, schema)
-    if not snapshots.exists():
+    folder = Folder(spark, path)
+    if not folder.find_last("version=*"):
         return read_files(spark, path, schema)
-    dated = snapshots.folder.find_last("version=*/*=*")
-    if dated is None:
-        return snapshots.read()
-    return DatedTable(spark, path, schema, dated.partition("=")[0]).read()
+    if dated := folder.find_last("version=*/*=*"):
+        return DatedTable(spark, path, schema, dated.partition("=")[0]).read()
+    return SnapshotTable(spark, path, schema).read()

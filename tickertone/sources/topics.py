@@ -5,8 +5,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickertone.operators.keyed import look_up
+from tickertone.operators.messages import encode
 from tickertone.schemas import MESSAGE
 from tickertone.sources.folders import Folder
 from tickertone.sources.tables import stream_files
@@ -24,9 +26,13 @@ class Topic(Protocol):
         """Messages as they arrive, in the `MESSAGE` schema."""
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, order: Sequence[str] = ()
+        self,
+        records: DataFrame,
+        schema: StructType,
+        delivery: str | None = None,
+        order: Sequence[str] = (),
     ) -> None:
-        """Send the `key` and `value` of `messages`, sorted by the columns in `order`.
+        """Send each of `records` as a message of the fields of `schema`, sorted by `order`.
 
         `delivery` names this set of messages, so that a retry can be recognized.
         """
@@ -66,9 +72,13 @@ class FolderTopic:
         return stream_files(self.spark, self.folder.path, MESSAGE, partitioned=False)
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, order: Sequence[str] = ()
+        self,
+        records: DataFrame,
+        schema: StructType,
+        delivery: str | None = None,
+        order: Sequence[str] = (),
     ) -> None:
-        """Append `messages`, with `seq` above all before them. Each file is one partition.
+        """Append `records`, with `seq` above all before them. Each file is one partition.
 
         A named `delivery` is skipped if it is there already. Without a name, the messages that
         the topic holds already are skipped, so a rerun over grown input sends only what is new.
@@ -78,9 +88,8 @@ class FolderTopic:
         newest = self.folder.find_last("[0-9]*")
         if newest and not delivery:
             held = self.read().select("value").distinct()
-            messages = look_up(messages, held, ["value"], "left_anti")
-        if order:
-            messages = messages.orderBy(*order)
+            records = look_up(encode(records, schema), held, ["value"], "left_anti")
+        messages = encode(records.orderBy(*order) if order else records, schema)
         first_partition = self._last_partition(newest) + 1 if newest else 0
         seq = F.monotonically_increasing_id() + (first_partition << self._OFFSET_BITS)
         numbered = messages.select(seq.alias("seq"), "key", "value").select(
@@ -128,11 +137,14 @@ class BrokerTopic:
         return as_messages(reader.option("startingOffsets", "latest").load())
 
     def publish(
-        self, messages: DataFrame, delivery: str | None = None, order: Sequence[str] = ()
+        self,
+        records: DataFrame,
+        schema: StructType,
+        delivery: str | None = None,
+        order: Sequence[str] = (),
     ) -> None:
-        """Send `messages`, each task its own in `order`. A retried `delivery` is sent again."""
-        if order:
-            messages = messages.sortWithinPartitions(*order)
+        """Send `records`, each task its own in `order`. A retried `delivery` is sent again."""
+        messages = encode(records.sortWithinPartitions(*order) if order else records, schema)
         messages.select("key", "value").write.format("kafka").options(**self.write_options).save()
 
 

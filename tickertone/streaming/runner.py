@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickertone.functions.times import interval
-from tickertone.operators.messages import encode
 from tickertone.session import is_local
 from tickertone.sources.stores import SnapshotTable
 from tickertone.sources.topics import Topic
@@ -39,7 +38,7 @@ class StreamRun:
 
 def topic_sink(topic: Topic, schema: StructType, order: Sequence[str] = ()) -> Sink:
     """A sink that publishes the fields of `schema` as messages, sorted by `order`."""
-    return lambda rows, delivery: topic.publish(encode(rows, schema, order), delivery, order)
+    return lambda rows, delivery: topic.publish(rows, schema, delivery, order)
 
 
 def console_sink(rows: DataFrame, delivery: str) -> None:
