@@ -2,6 +2,7 @@
 
 import json
 import math
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tests.builders import at, frame, message
 from tests.compare import assert_same_rows, records_of, rows_of, run_sql
 from tickertone.functions.json_text import parse_time
 from tickertone.operators.articles import first_sightings, flatten_articles
-from tickertone.operators.message_checks import unusable
+from tickertone.operators.message_checks import offset_gaps, unusable
 from tickertone.operators.messages import decode, decode_signals
 from tickertone.plans import messages
 from tickertone.plans.common_sql import CURRENT_SIGNALS
@@ -82,6 +83,15 @@ def test_reasons_for_quarantine(spark):
     assert_same_rows(found, enumerate(reasons.values()))
 
 
+def test_offset_gaps_inside_and_across_packed_words(spark):
+    offsets = [-2, *range(63), 64, 127, 128, 130, *range(192, 400), 2**40]
+    rows = [message(offset, None) for offset in offsets]
+    rows.append(message(500, None) | {"partition_no": 1})
+    gaps = offset_gaps(frame(spark, MESSAGE, rows).withColumn("topic", F.lit("news")))
+    expected = [(low + 1, high - 1) for low, high in pairwise(offsets) if high - low > 1]
+    assert_same_rows(gaps.select("first_missing", "last_missing"), expected)
+
+
 def test_published_history_reads_back_unchanged(spark, awkward_dir, tmp_path, configure):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     settings = Settings(signal_topic=str(tmp_path / "topic"))

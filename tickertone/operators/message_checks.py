@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import period_number, shift
@@ -10,6 +10,9 @@ from tickertone.operators.messages import parse_messages
 from tickertone.operators.ordered import with_preceding
 from tickertone.operators.windows import Windows
 from tickertone.schemas import TEXT, TIME, record
+from tickertone.session import materialize
+
+_LOG = ["topic", "partition_no"]
 
 
 def with_fault(parsed: DataFrame, time_field: str) -> DataFrame:
@@ -50,25 +53,41 @@ def late_records(
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing between the messages of each `topic` and partition."""
-    marks = messages.select(
-        "topic",
-        "partition_no",
-        "record_offset",
-        "seq",
-        "appended_at",
-        F.struct("record_offset", "seq", "appended_at").alias("mark"),
-    )
-    paired = with_preceding(
-        marks, ["topic", "partition_no"], ["record_offset", "seq"], F.max, "mark", "previous"
-    )
-    lower, upper = F.col("previous.record_offset"), F.col("record_offset")
-    return paired.where(upper - lower > 1).select(
-        "topic",
-        "partition_no",
+    """The ranges of offsets missing between the messages of each `topic` and partition.
+
+    Gaps are found between spans of offsets. Only the messages at their edges are then looked up.
+    """
+    offset, lower, upper = F.col("record_offset"), F.col("previous"), F.col("first")
+    spans = materialize(_offset_spans(messages))
+    paired = with_preceding(spans, _LOG, ["first"], F.max, "last", "previous")
+    gap = [
         (lower + 1).alias("first_missing"),
         (upper - 1).alias("last_missing"),
         (upper - lower - 1).alias("missing"),
-        F.col("previous.appended_at").alias("stopped_at"),
-        F.col("appended_at").alias("resumed_at"),
+    ]
+    return (
+        materialize(paired.where(upper - lower > 1))
+        .withColumn("record_offset", F.explode(F.array(lower, upper)))
+        .join(messages, [*_LOG, "record_offset"])
+        .groupBy(*_LOG, *gap)
+        .agg(
+            F.max_by("appended_at", F.when(offset == lower, F.col("seq"))).alias("stopped_at"),
+            F.min_by("appended_at", F.when(offset == upper, F.col("seq"))).alias("resumed_at"),
+        )
     )
+
+
+def _offset_spans(messages: DataFrame) -> DataFrame:
+    """Unbroken spans of offsets, `first` to `last`. Tasks pack 64 offsets into a row of bits."""
+    offset, base, bits = F.col("record_offset"), F.col("base"), F.col("bits")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
+    words = messages.groupBy(*_LOG, offset.bitwiseAND(~63).alias("base"))
+
+    def offsets_without(neighbours: Column) -> Column:
+        edges = bits.bitwiseAND(F.bitwise_not(neighbours))
+        return F.filter(F.sequence(base, base + 63), lambda _, place: F.bit_get(edges, place) == 1)
+
+    firsts = offsets_without(F.shiftleft(bits, 1)).alias("first")
+    lasts = offsets_without(F.shiftrightunsigned(bits, 1)).alias("last")
+    packed = words.agg(F.bit_or(bit).alias("bits"))
+    return packed.select(*_LOG, F.inline(F.arrays_zip(firsts, lasts)))
