@@ -14,7 +14,12 @@ from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows
 from tickertone.functions import text
 from tickertone.functions.sentiment import ContextRules
 from tickertone.learning.python_models import word_table_scorer
-from tickertone.operators.lexicon import FINANCE_TERMS, finance_lexicon, merge_lexicons
+from tickertone.operators.lexicon import (
+    FINANCE_TERMS,
+    extend_lexicon,
+    finance_lexicon,
+    merge_lexicons,
+)
 from tickertone.operators.scoring import LexiconScorer, ModelScorer
 from tickertone.plans import scoring, scoring_sql, signals, signals_sql, streams, streams_sql
 from tickertone.plans.workspace import Workspace
@@ -195,3 +200,19 @@ def test_a_word_list_file_keeps_its_line_order_when_it_is_split(spark, tmp_path,
     (tmp_path / "words.txt").write_text("\r\n".join(lines))
     merged = scoring.merge_lexicons(spark, "unused", Settings(lexicon_file=f"{tmp_path}/words.txt"))
     assert rows_of(merged.where(F.col("origin") == "base")) == [("good", 0.99, "base")]
+
+
+def test_a_model_named_in_the_settings_serves_tables_and_streams(spark, awkward_dir, tmp_path):
+    (tmp_path / "always_upbeat.py").write_text("def load():\n    return lambda text: 0.5\n")
+    spark.sparkContext.addPyFile(str(tmp_path / "always_upbeat.py"))
+    upbeat = Settings(model="always_upbeat:load")
+    scores = scoring.score_with_model(spark, awkward_dir, upbeat).select("model_score")
+    means = streams.stream_window_sentiment(spark, awkward_dir, upbeat).select("avg_sentiment")
+    assert rows_of(scores.distinct()) == rows_of(means.distinct()) == [(0.5,)]
+
+
+def test_an_extra_lexicon_adds_usable_terms_and_overrides_none(spark):
+    offered = [("rally", -1.0), ("zing", 1.0), ("zing", 2.0), ("blah", math.nan), (None, 1.0)]
+    merged = merge_lexicons(frame(spark, "base_lexicon", []))
+    extended = extend_lexicon(merged, frame(spark, "term string, valence double", offered))
+    assert_same_rows(extended, [*rows_of(merged), ("zing", 1.5, "learned")])

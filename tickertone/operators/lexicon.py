@@ -72,11 +72,9 @@ def finance_lexicon(spark: SparkSession) -> DataFrame:
 
 def merge_lexicons(base: DataFrame) -> DataFrame:
     """One `valence` and `origin` per `term`: the finance value, else the last usable line."""
-    usable = base.where(F.col("term").isNotNull() & is_finite("valence"))
-    layers = usable.withColumn("overrides", F.lit(False)).unionByName(
-        finance_lexicon(base.sparkSession).withColumn("overrides", F.lit(True)),
-        allowMissingColumns=True,
-    )
+    general = _usable(base).withColumn("overrides", F.lit(False))
+    finance = finance_lexicon(base.sparkSession).withColumn("overrides", F.lit(True))
+    layers = general.unionByName(finance, allowMissingColumns=True)
     origin = F.when(F.col("overrides"), "finance").otherwise("base")
     winners = last_per(layers, ["term"], ["overrides", "line_no"])
     return winners.select("term", "valence", origin.alias("origin"))
@@ -84,10 +82,15 @@ def merge_lexicons(base: DataFrame) -> DataFrame:
 
 def extend_lexicon(lexicon: DataFrame, extra: DataFrame) -> DataFrame:
     """A merged `lexicon` plus the terms that only `extra` has, whose origin is "learned"."""
-    added = extra.select("term", "valence").join(lexicon, "term", "left_anti")
+    offered = _usable(extra).groupBy("term").agg(F.avg("valence").alias("valence"))
+    added = offered.join(lexicon, "term", "left_anti")
     return lexicon.unionByName(added.withColumn("origin", F.lit("learned")))
 
 
+def _usable(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("term").isNotNull() & is_finite("valence"))
+
+
 def term_lookup(lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> Lookup:
     """The lookup that suits the size of `lexicon`, whose `valence` is a number or a few of them."""
     large = partial(_look_up_large, lexicon, _STREAM_ALLOWANCE * max_inline_terms)

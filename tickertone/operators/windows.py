@@ -24,6 +24,9 @@ from tickertone.functions.times import (
 )
 from tickertone.operators.records import located
 
+# How long past its end a window of a stream still takes records.
+LATENESS = 2 * MINUTE
+
 # Scores are summed as whole numbers of this many units, so the order of adding cannot move a
 # mean across a signal's cut-off.
 _SCORE_UNITS = 1e12

@@ -6,7 +6,7 @@ from datetime import timedelta
 from tickertone.functions.signal import SignalFormula
 from tickertone.functions.times import DAY, MINUTE
 from tickertone.operators.lexicon import MAX_INLINE_TERMS
-from tickertone.operators.windows import Windows
+from tickertone.operators.windows import LATENESS, Windows
 from tickertone.schemas import TABLES
 
 
@@ -33,7 +33,7 @@ class Settings:
 
     window: timedelta = _setting(Windows.length, "length of a signal window")
     slide: timedelta = _setting(Windows.slide, "time between the starts of two windows")
-    lateness: timedelta = _setting(2 * MINUTE, "how long past its end a window takes records")
+    lateness: timedelta = _setting(LATENESS, "how long past its end a window takes records")
     sentiment_weight: float = _setting(SignalFormula.sentiment_weight, "weight of sentiment")
     momentum_weight: float = _setting(SignalFormula.momentum_weight, "weight of momentum")
     cutoff: float = _setting(SignalFormula.cutoff, "least score of a signal that takes a side")

@@ -25,15 +25,14 @@ _RECENT = record(_HEADLINE, _PRICE, feed=TEXT)
 
 
 def priced_news_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table of priced headlines, in which a headline has a row per `revision`."""
-    return AppendTable(
-        spark, path, record(_HEADLINE, record(quoted_at=TIME), _PRICE, revision=TEXT)
-    )
+    """The table of priced headlines, which has a row for each time that one was written."""
+    schema = record(_HEADLINE, record(quoted_at=TIME), _PRICE, written_at=TIME)
+    return AppendTable(spark, path, schema)
 
 
 def last_written(table: AppendTable) -> DataFrame:
-    """Each headline's last revision."""
-    return last_per(table.read(), ["seq"], ["revision"]).drop("revision")
+    """Each headline as it was last written."""
+    return last_per(table.read(), ["seq"], ["written_at"]).drop("written_at")
 
 
 def start_priced_news(
@@ -48,7 +47,7 @@ def start_priced_news(
     prices = quotes.select(*_QUOTE.names, F.lit("quotes").alias("feed"))
 
     def write(rows: DataFrame, delivery: str) -> None:
-        table.append(rows.withColumn("revision", F.lit(delivery)), delivery)
+        table.append(rows.withColumn("written_at", F.current_timestamp()), delivery)
 
     records = headlines.unionByName(prices, allowMissingColumns=True)
     return start_with_memory(records, partial(_price, lateness), _RECENT, [write], run)

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickertone.functions.signal import SignalFormula
-from tickertone.functions.times import MINUTE, interval
+from tickertone.functions.times import interval
 from tickertone.operators.history import with_window_date
 from tickertone.operators.records import constant_rows
 from tickertone.operators.signals import feed_measures, signal_rows
 from tickertone.operators.windows import (
+    LATENESS,
     Windows,
     both_feeds,
     news_measures,
@@ -28,8 +29,6 @@ from tickertone.schemas import DATE, SIGNAL, TEXT, TIME, record
 from tickertone.sources.stores import AppendTable
 from tickertone.streaming.runner import Sink, StreamRun, finish, start_fan_out
 
-LATENESS = 2 * MINUTE
-
 
 def allow_lateness(records: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """`records` with a watermark that trails their newest `timestamp` by `lateness`."""
