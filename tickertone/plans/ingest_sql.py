@@ -3,7 +3,7 @@
 from tickertone.plans.common_sql import LOCATED, momentum
 from tickertone.plans.messages_sql import DECODED_NEWS
 
-IS_COMPLETE = "NOT (isnan(open) OR isnan(high) OR isnan(low) OR isnan(close) OR isnan(volume))"
+IS_COMPLETE = "len(list_filter([open, high, low, close, volume], lambda x: NOT isnan(x))) = 5"
 
 IS_WATCHED = "ticker IN (SELECT ticker FROM watchlist)"
 
