@@ -16,25 +16,31 @@ CANDIDATE_PATTERNS = {
 
 CONTEXT_CHARS = 48
 
+_SHORTEST = 6
+
+# So many candidates and stretches between them always fill a context.
+_CONTEXT_PARTS = 2 * CONTEXT_CHARS // _SHORTEST
+
 # No candidate starts inside a token or is short, which rules out most positions at little cost.
-_CANDIDATE = rf"(?<![\w+/-])(?=\S{{6}})(?:{'|'.join(CANDIDATE_PATTERNS.values())})"
+_CANDIDATE = rf"(?<![\w+/-])(?=\S{{{_SHORTEST}}})(?:{'|'.join(CANDIDATE_PATTERNS.values())})"
 
 _MARK = "\0"
 
 
-def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
+def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """Each `candidate` in the whole `text` of `docs`, with `doc_id`, `path` and its surroundings.
 
-    `start` counts characters from 0, and `before` and `after` are the text on either side. Null and
-    empty texts have no candidates. Rows that are equal in id, path and text are reported once.
-    Only the candidates are shuffled, to add up their offsets.
+    `path` names the column that says where a text comes from. `start` counts characters from 0, and
+    `before` and `after` are the text on either side, with a space for any NUL. Null and empty texts
+    have no candidates. Rows that are equal in id, path and text are reported once. Only the
+    candidates are shuffled, to add up their offsets.
     """
     unmarked = F.replace("text", F.lit(_MARK), F.lit(" "))
     marked = F.regexp_replace(unmarked, _CANDIDATE, f"{_MARK}$0{_MARK}")
     keys = ["doc_id", "path", "text_hash"]
     split = docs.select(
         "doc_id",
-        path.alias("path"),
+        F.col(path).alias("path"),
         F.xxhash64("text").alias("text_hash"),
         computed_once(parts=F.split(marked, _MARK)),
     )
@@ -47,13 +53,14 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
 
 
 def _candidate(place: Column) -> Column:
-    def joined(*offsets: int) -> Column:
-        return F.concat_ws("", *[F.get("parts", place + offset) for offset in offsets])
+    def joined(first: Column, last: Column) -> Column:
+        return F.array_join(F.slice("parts", first + 1, last - first + 1), "")
 
+    earliest, context = F.greatest(place - _CONTEXT_PARTS, F.lit(0)), F.lit(CONTEXT_CHARS)
     return F.struct(
         place.alias("place"),
-        F.length(joined(-1, 0)).alias("stride"),
-        joined(0).alias("candidate"),
-        F.right(joined(-3, -2, -1), F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left(joined(1, 2, 3), F.lit(CONTEXT_CHARS)).alias("after"),
+        F.length(joined(place - 1, place)).alias("stride"),
+        F.get("parts", place).alias("candidate"),
+        F.right(joined(earliest, place - 1), context).alias("before"),
+        F.left(joined(place + 1, place + _CONTEXT_PARTS), context).alias("after"),
     )

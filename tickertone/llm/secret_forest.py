@@ -75,7 +75,7 @@ class SecretForest:
         scored = rows.select("row", computed_once(votes=votes))
         return unpacked(scored, probability=F.col("votes") / len(self.trees))
 
-    def scan(self, docs: DataFrame, path: Column, threshold: float = 0.5) -> DataFrame:
+    def scan(self, docs: DataFrame, path: str = "source", threshold: float = 0.5) -> DataFrame:
         """The candidates in `docs` from a probability of `threshold`; see `find_candidates`.
 
         A finding has `doc_id`, `path`, `start`, `length` and `probability`. To keep the report from
