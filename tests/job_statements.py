@@ -40,6 +40,7 @@ STATEMENTS = {
     messages.decode_quote_messages: messages_sql.DECODED_QUOTES,
     messages.decode_news_messages: messages_sql.DECODED_NEWS,
     messages.read_signals: messages_sql.DECODED_SIGNALS,
+    messages.signal_revisions: messages_sql.LABEL_REVISIONS,
     messages.quarantine_messages: messages_sql.UNUSABLE_MESSAGES,
     messages.late_message_audit: messages_sql.LATE_MESSAGES,
     messages.lost_message_ranges: messages_sql.LOST_OFFSETS,
@@ -64,6 +65,8 @@ STATEMENTS = {
     signals.phrase_signal_changes: signals_sql.PHRASE_SIGNAL_CHANGES,
     streams.stream_market_signals: streams_sql.FINAL_SIGNALS,
     streams.stream_live_signals: streams_sql.LAST_REVISIONS,
+    streams.stream_signal_service: streams_sql.REVISED_AND_FINAL_SIGNALS,
+    streams.stream_dashboard_buffer: dashboard_sql.RECENT_SIGNALS,
     streams.resume_market_signals: streams_sql.FINAL_SIGNALS_BY_RUN,
     streams.stream_ingest_quotes: ingest_sql.POLLED_QUOTES,
     streams.stream_dedup_news: streams_sql.FRESH_SIGHTINGS,

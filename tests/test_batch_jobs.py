@@ -1,6 +1,8 @@
 """What batch jobs write beside their result, and that running them again changes nothing."""
 
 import logging
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,52 @@ def test_signals_of_the_next_day_keep_those_of_the_evening_before(spark, tmp_pat
     assert stored.count() == 10
 
 
+def test_a_history_of_other_windows_is_refused(spark, awkward_dir, tmp_path):
+    settings = Settings(output_dir=str(tmp_path))
+    signals.market_signals(spark, awkward_dir, settings)
+    with pytest.raises(ValueError, match="was written with windows"):
+        signals.market_signals(spark, awkward_dir, replace(settings, slide=timedelta(minutes=5)))
+
+
+def test_a_signal_that_is_revised_back_is_published_again(spark, empty_dir, tmp_path):
+    settings = Settings(signal_topic=str(tmp_path / "topic"))
+    for seq, label in enumerate(["Bullish", "Bearish", "Bullish", "Bullish"]):
+        revision = {"seq": seq, "ticker": "A", "window_start": at("10:00"), "signal": label}
+        write_table(empty_dir, "signal_history", [revision])
+        messages.publish_signal_history(spark, empty_dir, settings)
+    sent = messages.read_signals(spark, empty_dir, settings).orderBy("seq").collect()
+    assert [row["signal"] for row in sent] == ["Bullish", "Bearish", "Bullish"]
+
+
+def test_a_resent_archive_row_is_published_and_a_rerun_adds_nothing(spark, empty_dir, tmp_path):
+    counts = []
+    for seqs in ([1], [2], []):
+        rows = [(seq, "A", at("10:00")) for seq in seqs] + [(10 + seq, None, None) for seq in seqs]
+        write_table(empty_dir, "market_quotes", rows)
+        sent = messages.publish_archives(spark, empty_dir, Settings(output_dir=str(tmp_path)))
+        counts.append(sent.count())
+    assert counts == [2, 4, 4]
+
+
+def test_a_new_day_reads_only_the_messages_that_its_windows_reach(spark, tmp_path):
+    def load(time):
+        folder = tmp_path / time.strftime("%d%H%M")
+        write_table(folder, "price_bars", [(1, "A", time, time, time.date(), *[1.0] * 5)])
+        write_table(folder, "news_polls", [(1, "A", time, '[{"title": "rally"}]')])
+        for name in ("previous_closes", "base_lexicon"):
+            write_table(folder, name, [])
+        settings = Settings(output_dir=str(tmp_path / "out"), watchlist=("A",))
+        return signals.polls_to_signals(spark, folder, settings)
+
+    load(at("12:00", 10))
+    # The first day's messages are corrupted for the test, so that reading any of them fails.
+    for file in (spoiled := list(tmp_path.glob("out/*_topic/**/*.parquet"))):
+        file.write_bytes(b"corrupted")
+    assert len(spoiled) >= 3
+    load(at("23:59", 11))
+    assert load(at("00:01", 12)).count() == 5 + 7
+
+
 def test_merging_the_same_revisions_again_changes_no_signal(spark, awkward_dir, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
     first = history.upsert_signal_history(spark, awkward_dir, settings)

@@ -82,7 +82,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_the_stages_made_inside_a_block_are_removed(spark):
     outside = materialize(spark.range(3))
-    with temporary_stages(spark):
+    with temporary_stages():
         file = Path(urlparse(materialize(outside).inputFiles()[0]).path)
         assert file.exists()
     assert not file.parent.exists()

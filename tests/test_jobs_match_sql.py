@@ -4,6 +4,7 @@ The awkward tables are also run in a far-off time zone and with every busy key c
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -21,10 +22,11 @@ SESSION_SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
+def comparisons(request, spark, awkward_dir, tmp_path_factory):
     """Starts the selected comparisons a few at a time, since one small job leaves cores idle."""
-    folders = {"sample": data_root / "sf0.01", "awkward": awkward_dir}
-    folders["empty"] = tmp_path_factory.mktemp("empty")
+    folders = {"awkward": awkward_dir, "empty": tmp_path_factory.mktemp("empty")}
+    with suppress(pytest.skip.Exception):
+        folders["sample"] = request.getfixturevalue("data_root") / "sf0.01"
     for name in TABLES:
         write_table(folders["empty"], name, [])
 
@@ -37,11 +39,13 @@ def comparisons(request, spark, data_root, awkward_dir, tmp_path_factory):
     items = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in items]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in cases if case[1] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", SESSION_SETTINGS)
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_a_job_matches_its_sql(comparisons, job, tables):
+def test_a_job_matches_its_sql(request, comparisons, job, tables):
+    if tables == "sample":
+        request.getfixturevalue("data_root")
     comparisons[job, tables].result()

@@ -13,7 +13,6 @@ from tickertone.functions.json_text import parse_time
 from tickertone.operators.articles import first_sightings, flatten_articles
 from tickertone.operators.message_checks import offset_gaps, unusable
 from tickertone.operators.messages import decode, decode_signals
-from tickertone.plans import messages
 from tickertone.plans.common_sql import CURRENT_SIGNALS
 from tickertone.plans.messages import publish_archives, publish_signal_history, read_signals
 from tickertone.schemas import MESSAGE, NEWS, QUOTE, SIGNAL
@@ -64,10 +63,29 @@ def test_a_bad_field_leaves_the_others(spark):
     assert_same_rows(decoded, [(seq, *case[1:]) for seq, case in enumerate(cases)])
 
 
+def test_quoted_infinity_is_a_number_only_in_signals_and_only_spelt_out(spark):
+    spellings = ['"+INF"', '"-INF"', '"+Infinity"', '"\\u002bINF"']
+    spellings += ['"Infinity"', '"-Infinity"', "1e999"]
+    texts = [f'{{"ticker": "+INF", "close": {text}, "last_close" : {text}}}' for text in spellings]
+    messages = frame(spark, MESSAGE, [message(*each) for each in enumerate(texts)])
+    closes = [None] * 6 + [math.inf]
+    assert_same_rows(decode(messages, QUOTE).select("seq", "close"), enumerate(closes))
+    closes[4:6] = math.inf, -math.inf
+    signals = decode(messages, SIGNAL).where("ticker = '+INF'")
+    assert_same_rows(signals.select("seq", "last_close"), enumerate(closes))
+
+
+def test_an_article_list_with_anything_after_it_gives_no_rows(spark):
+    tails = ["", ',"x":1', ',"x":[]', "}", ",[]"]
+    rows = [(seq, "A", at("10:00"), '[{"id": "a"}]' + tail) for seq, tail in enumerate(tails)]
+    assert rows_of(flatten_articles(frame(spark, "news_polls", rows)).select("seq")) == [(0,)]
+
+
 def test_reasons_for_quarantine(spark):
     sound = '{"ticker": "A", "timestamp": "2025-02-12T10:00:00Z"}'
     single_quoted = sound.replace('"', "'")
     malformed = [" ", "null", f"[{sound}]", sound[:-1], sound * 2, f"{sound}}}", single_quoted]
+    malformed += [sound + tail for tail in (',"x":1', ',"x":null', f',"body":{sound}', ',"x":{}}')]
     reasons = {
         None: "empty",
         b"": "empty",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tickertone.operators import peers
+from tickertone.session import materialize
 
 
 def listings_of(spark, articles):
@@ -62,4 +63,23 @@ def test_market_wide_articles_and_a_busy_ticker_are_never_expanded_into_pairs(sp
     articles = [everyone, everyone] + [["BUSY", ticker] for ticker in everyone]
     links = peers.close_ties(listings_of(spark, articles))
     assert links.count() <= len(everyone)
-    assert rows_of(links.agg(F.count_distinct("a"), F.count_distinct("b"))) == [(3000, 1)]
+    assert rows_of(links.agg(F.count_distinct("a"), F.count_distinct("b"))) == [(2999, 1)]
+
+
+def test_tickers_that_share_many_articles_take_rows_in_proportion_to_the_listings(
+    spark, monkeypatch
+):
+    sizes = []
+
+    def measured(rows):
+        copy = materialize(rows)
+        sizes.append(copy.count())
+        return copy
+
+    sector = [f"T{number}" for number in range(100)]
+    articles = [[*sector[: n % 100], *sector[n % 100 + 1 :], f"GUEST{n}"] for n in range(200)]
+    articles += [[f"GUEST{n}", "HOST"] for n in range(200)]
+    listed = listings_of(spark, articles)
+    monkeypatch.setattr(peers, "materialize", measured)
+    assert peers.close_ties(listed).count() < 200
+    assert max(sizes) <= 2 * sum(map(len, articles))

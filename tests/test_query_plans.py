@@ -1,14 +1,19 @@
 """The physical plans have the shape that the jobs rely on at scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import at, frame
+from tests.compare import rows_of
+from tickertone.operators.asof import PRICE_LIFETIME, asked_about, attach_prices
 from tickertone.operators.keyed import look_up
 from tickertone.plans import backtest, dashboard, history, ingest, messages, news, quality, scoring
 from tickertone.plans.signals import archive_signals, tumbling_signals
 from tickertone.plans.workspace import Workspace
+from tickertone.schemas import EVENT
 from tickertone.settings import DEFAULTS, Settings
 
 
@@ -69,6 +74,17 @@ def test_a_watchlist_and_the_buffer_reach_the_scan(spark, awkward_dir):
     )
 
 
+def test_quotes_that_nothing_asks_about_go_before_any_shuffle(spark):
+    times = [at("09:55:30"), at("10:05:10"), at("15:00"), at("10:00", 11)]
+    rows = [(1, ticker, time, 1.0, 1.0, 1.0, 1.0) for ticker in "AB" for time in times]
+    quotes = frame(spark, "market_quotes", rows)
+    asked = frame(spark, EVENT, [("A", at("10:00:30"))])
+    kept = asked_about(quotes, asked, "timestamp", PRICE_LIFETIME)
+    assert rows_of(kept.select(EVENT.names)) == [("A", times[0])]
+    plan = plan_of(attach_prices(asked, quotes, "timestamp", {"price": timedelta(0)}))
+    assert re.search(r"(?s)Sort.*Exchange.*BroadcastHashJoin[^\n]*LeftSemi", plan)
+
+
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")

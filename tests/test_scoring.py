@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import SPACES, WORDS
-from tests.builders import frame
+from tests.builders import frame, message, news, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
+from tests.job_statements import STATEMENTS
 from tickertone.functions import text
 from tickertone.functions.sentiment import ContextRules
 from tickertone.learning.python_models import word_table_scorer
@@ -21,7 +22,7 @@ from tickertone.operators.lexicon import (
     merge_lexicons,
 )
 from tickertone.operators.scoring import LexiconScorer, ModelScorer
-from tickertone.plans import scoring, scoring_sql, signals, signals_sql, streams, streams_sql
+from tickertone.plans import scoring, scoring_sql, signals, signals_sql, streams
 from tickertone.plans.workspace import Workspace
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
@@ -148,13 +149,23 @@ def test_a_joined_lexicon_scores_like_an_inline_one(spark, awkward_dir):
     assert_same_rows(joined.analyze(documents, "text"), inline.analyze(documents, "text"))
 
 
-def test_a_stream_inlines_a_larger_lexicon_up_to_a_limit(spark, awkward_dir):
-    work = Workspace(spark, awkward_dir, DEFAULTS)
-    closed = streams.stream_window_sentiment(spark, awkward_dir, Settings(max_inline_terms=5))
-    assert_matches_sql(closed, streams_sql.FINAL_SENTIMENT_WINDOWS, awkward_dir)
-    far_too_large = LexiconScorer(work.lexicon(), max_inline_terms=1)
-    with pytest.raises(ValueError, match="too large for a stream"):
-        far_too_large.score(work.table_stream("documents"), "text")
+@pytest.mark.parametrize(
+    "job", [streams.stream_market_signals, streams.stream_news_bursts, streams.stream_priced_news]
+)
+def test_a_stream_takes_a_lexicon_that_has_to_be_joined(spark, awkward_dir, job):
+    result = job(spark, awkward_dir, Settings(max_inline_terms=1, quiet=True))
+    assert_matches_sql(result, STATEMENTS[job], awkward_dir)
+
+
+def test_a_stream_takes_a_very_long_term(spark, empty_dir, tmp_path):
+    write_table(empty_dir, "base_lexicon", [(1, "x" * 1000, 2.0)])
+    headlines = [news("A", "10:00", "x" * 1000), news("Z", "10:03")]
+    write_table(empty_dir, "news_messages", [message(*each) for each in enumerate(headlines)])
+    closed = streams.stream_window_sentiment(spark, empty_dir, Settings(output_dir=str(tmp_path)))
+    assert_same_rows(closed.select("avg_sentiment"), [(compound(2.0),)])
+    with pytest.raises(ValueError, match="lexicon inline, not joined"):
+        grown = Settings(output_dir=str(tmp_path), max_inline_terms=1)
+        streams.stream_window_sentiment(spark, empty_dir, grown)
 
 
 def test_finance_terms_and_later_lines_win(spark):

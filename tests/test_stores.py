@@ -1,5 +1,6 @@
 """Stored tables and topics survive failed writes and repeated ones."""
 
+import json
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from tickertone.operators.keyed import last_per
 from tickertone.schemas import DATE, LONG, MESSAGE, TEXT, record
 from tickertone.sources.folders import Folder
 from tickertone.sources.stores import AppendTable, DatedTable, SnapshotTable, read_stored
-from tickertone.sources.topics import BrokerTopic, FolderTopic, as_messages, open_topic
+from tickertone.sources.topics import BrokerTopic, FolderTopic, as_messages, open_topic, outgoing
 
 SCHEMA = record(key=TEXT, value=LONG, day=DATE)
 MONDAY, TUESDAY, FRIDAY = date(2025, 2, 10), date(2025, 2, 11), date(2025, 2, 14)
@@ -126,9 +127,22 @@ def test_broker_addresses_and_options(spark):
         open_topic(spark, "kafka://one.example:9092")
 
 
-def test_broker_records_get_an_arrival_order(spark):
+def test_broker_records_keep_their_order_within_and_across_partitions(spark):
     schema = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
-    arrivals = [(3, 900, at("10:00")), (3, 901, at("10:00")), (0, 5, at("10:00:00.001"))]
+    offsets = [0, 4095, 4096, 2**40]
+    arrivals = [(3, offset, at("10:00")) for offset in offsets] + [(515, 0, at("10:00:00.001"))]
     messages = as_messages(frame(spark, schema, arrivals))
     assert messages.dtypes == frame(spark, MESSAGE, []).dtypes
-    assert [row["record_offset"] for row in messages.orderBy("seq").collect()] == [900, 901, 5]
+    assert messages.select("seq").distinct().count() == 5
+    in_partition = messages.where("partition_no = 3").orderBy("seq")
+    assert [row["record_offset"] for row in in_partition.collect()] == offsets
+    in_topic = messages.orderBy(BrokerTopic(spark, "one.example:9092", "quotes").arrival(), "seq")
+    assert [row["record_offset"] for row in in_topic.collect()] == [*offsets, 0]
+
+
+def test_one_task_sends_all_messages_of_a_ticker_in_order(spark):
+    rows = spark.range(0, 300, 1, 4).select((F.col("id") % 3).cast("string").alias("ticker"), "id")
+    sent = outgoing(rows, rows.schema, [F.desc("id")]).select("*", F.spark_partition_id()).collect()
+    assert len({(key, task) for key, _, task in sent}) == 3
+    ids = [json.loads(value)["id"] for key, value, _ in sent if key == b"0"]
+    assert ids == list(range(297, -1, -3))

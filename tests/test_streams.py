@@ -5,8 +5,10 @@ All messages, the corrupted ones too, and all crashes are made up for the tests.
 
 import json
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
@@ -14,17 +16,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.builders import at, message, news, quote, read_rows, write_table
+from tests.builders import at, frame, message, news, quote, read_rows, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, records_of, rows_of
 from tests.job_statements import STATEMENTS
-from tickertone.operators.articles import SEEN
 from tickertone.operators.messages import decode
-from tickertone.plans import streams
-from tickertone.schemas import NEWS, QUOTE, SIGNAL
+from tickertone.operators.signals import signal_rows
+from tickertone.plans import dashboard, streams
+from tickertone.plans.workspace import Workspace
+from tickertone.schemas import MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, record
 from tickertone.settings import Settings
-from tickertone.sources.stores import SnapshotTable, read_stored
+from tickertone.sources.stores import AppendTable, SnapshotTable, read_stored
 from tickertone.sources.topics import FolderTopic
-from tickertone.streaming.runner import ROCKSDB_STATE
+from tickertone.streaming.runner import ROCKSDB_STATE, StreamRun, console_sink, start_fan_out
+from tickertone.streaming.signals import final_totals
 
 
 @pytest.fixture
@@ -56,6 +60,26 @@ def signal(ticker, clock, label):
     return {"ticker": ticker, "window_start": at(clock), "signal": label}
 
 
+@contextmanager
+def running_live(spark, job, data_dir, settings, queries=1):
+    """Runs `job` live. Yields a function that waits until it has all input, and its result."""
+    live = replace(settings, live=True, trigger=timedelta(seconds=0.2))
+
+    def catch_up():
+        for query in spark.streams.active * queries:
+            query.processAllAvailable()
+
+    with ThreadPoolExecutor(1) as pool:
+        result = pool.submit(job, spark, data_dir, live)
+        while len(spark.streams.active) < queries and not result.done():
+            time.sleep(0.1)
+        try:
+            yield catch_up, result
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+
+
 def test_windows_close_when_both_feeds_pass_and_then_stay_as_they_are(
     spark, empty_dir, settings, send
 ):
@@ -122,7 +146,7 @@ def test_a_replay_drops_a_late_record_only_from_its_closed_windows(spark, empty_
             rows = [message(10 * number + n, value) | arrival for n, value in enumerate(values)]
             write_table(empty_dir, f"{kind}_messages", rows)
 
-    report = streams.stream_late_drops(spark, empty_dir, replace(settings, deliveries=2))
+    report = streams.stream_late_drops(spark, empty_dir, settings)
     columns = "ticker window_end last_close quote_count dropped_quotes dropped_news".split()
     assert_same_rows(
         report.select(*columns),
@@ -133,12 +157,42 @@ def test_a_replay_drops_a_late_record_only_from_its_closed_windows(spark, empty_
 
 
 def test_a_replay_in_one_delivery_drops_nothing(spark, awkward_dir, settings):
-    report = streams.stream_late_drops(spark, awkward_dir, replace(settings, deliveries=1))
+    at_once = replace(settings, trigger=timedelta(days=100_000))
+    report = streams.stream_late_drops(spark, awkward_dir, at_once)
     assert report.where("dropped_news + dropped_quotes <> 0").isEmpty()
     final = STATEMENTS[streams.stream_market_signals]
     assert_matches_sql(report.select(SIGNAL.names), final, awkward_dir)
 
 
+def test_the_drop_report_agrees_with_a_real_stream(spark, empty_dir, settings):
+    dice, work = random.Random(0), Workspace(spark, empty_dir, settings)
+    inbox = AppendTable(spark, work.output("inbox"), record(MESSAGE, feed=TEXT))
+    arriving = inbox.subscribe()
+    of_quotes, of_news = (arriving.where(F.col("feed") == kind) for kind in ("quote", "news"))
+    totals = final_totals(work.quote_feed(of_quotes), work.news_feed(of_news))
+    final = AppendTable(spark, work.output("final"), SIGNAL)
+    run = StreamRun(work.output("checkpoint"), timedelta(0))
+    query = start_fan_out(signal_rows(totals, settings.formula), [final.append], run)
+    try:
+        for minute in range(10, 22, 3):
+            delivery = []
+            for seq in range(100 * minute, 100 * minute + 30):
+                kind, clock = dice.choice(["quote", "news"]), f"10:{minute - dice.randrange(9):02d}"
+                fields = quote("A", clock, seq, seq % 7) | news(dice.choice("ABC"), clock)
+                arrival = {"feed": kind, "appended_at": at(f"10:{minute}:{seq % 60:02d}")}
+                delivery.append(message(seq, fields) | arrival)
+            for kind in ("quote", "news"):
+                of_kind = [row for row in delivery if row["feed"] == kind]
+                write_table(empty_dir, f"{kind}_messages", of_kind)
+            inbox.append(frame(spark, inbox.schema, delivery).coalesce(1), str(minute))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    report = streams.stream_late_drops(spark, empty_dir, settings)
+    assert not report.where("dropped_news > 0 and signal is not null").isEmpty()
+    assert_same_rows(report.dropna(subset="signal").select(SIGNAL.names), final.read())
+
+
 def test_a_poll_is_published_again_only_for_a_better_bar(spark, empty_dir, settings):
     def bar(seq, clock, close):
         return seq, "A", at("10:05"), at(clock), at("10:05").date(), 1.0, 9.0, 1.0, close, 7.9
@@ -154,6 +208,32 @@ def test_a_poll_is_published_again_only_for_a_better_bar(spark, empty_dir, setti
     assert rows_of(last.select("close", "volume", "momentum_pct")) == [(3, 7, 50)]
 
 
+def test_sessions_may_arrive_newest_first(spark, awkward_dir, empty_dir, settings):
+    for name in ("watchlist", "previous_closes"):
+        write_table(empty_dir, name, read_rows(awkward_dir, name))
+    newest = read_rows(awkward_dir, "price_bars")
+    week_old = [bar | {"polled_at": bar["polled_at"] - timedelta(days=7)} for bar in newest]
+    for delivery in (newest, week_old[::2], week_old[1::2]):
+        write_table(empty_dir, "price_bars", delivery)
+        quotes = streams.stream_ingest_quotes(spark, empty_dir, settings)
+    assert_matches_sql(quotes, STATEMENTS[streams.stream_ingest_quotes], empty_dir)
+
+
+def test_a_file_with_an_old_modification_time_is_read(spark, empty_dir, settings, send):
+    send("quote", quote("A", "10:00"))
+    streams.stream_archive_quotes(spark, empty_dir, settings)
+    send("quote", quote("A", "10:01"))
+    os.utime(max((empty_dir / "quote_messages.parquet").iterdir()), (1e9, 1e9))
+    assert streams.stream_archive_quotes(spark, empty_dir, settings).count() == 2
+
+
+def test_a_batch_limit_defers_files_and_drops_none(spark, empty_dir, settings, send):
+    for minute in range(3):
+        send("signal", signal("A", f"10:0{minute}", "Bullish"))
+    history = streams.stream_signal_history(spark, empty_dir, replace(settings, batch_limit=1))
+    assert history.count() == len(history.inputFiles()) == 3
+
+
 def test_bars_may_be_stored_by_session(spark, awkward_dir, tmp_path, settings):
     bars = spark.read.parquet(f"{awkward_dir}/price_bars.parquet")
     bars.write.partitionBy("session_date").parquet(f"{tmp_path}/bars")
@@ -162,20 +242,27 @@ def test_bars_may_be_stored_by_session(spark, awkward_dir, tmp_path, settings):
     assert_matches_sql(quotes, STATEMENTS[streams.stream_ingest_quotes], awkward_dir)
 
 
-def test_articles_are_remembered_across_restarts_until_they_expire(
-    spark, empty_dir, settings, monkeypatch
-):
-    def poll(seq, polled_at, ids):
+@pytest.fixture
+def poll(empty_dir):
+    """Stores a poll of a watched ticker that lists the articles `ids`."""
+    write_table(empty_dir, "watchlist", [("A",)])
+
+    def store(seq, polled_at, ids):
         listed = json.dumps([{"id": name, "title": name} for name in ids])
         write_table(empty_dir, "news_polls", [(seq, "A", polled_at, listed)])
 
-    write_table(empty_dir, "watchlist", [("A",)])
+    return store
+
+
+def test_articles_are_remembered_across_restarts_until_they_expire(
+    spark, empty_dir, settings, poll, monkeypatch
+):
     poll(1, at("10:00", 10), ["kept", "back", "gone"])
     streams.stream_dedup_news(spark, empty_dir, settings)
     poll(2, at("10:00", 11), ["kept"])
     poll(3, at("10:00:01", 11), ["back"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
-        patch.setattr(SnapshotTable, "replace", crash)
+        patch.setattr(AppendTable, "append", crash)
         streams.stream_dedup_news(spark, empty_dir, settings)
     poll(4, at("09:00", 12), ["kept"])
     result = streams.stream_dedup_news(spark, empty_dir, settings)
@@ -185,8 +272,29 @@ def test_articles_are_remembered_across_restarts_until_they_expire(
     assert_same_rows(
         published(spark, settings, "news", NEWS).drop("seq"), result.select(NEWS.names)
     )
-    memory = read_stored(spark, f"{settings.output_dir}/checkpoints/dedup_news/memory", SEEN)
-    assert rows_of(memory.select("article.id")) == [("back",), ("kept",)]
+
+
+def test_a_poll_stamped_far_ahead_causes_no_repeats_and_only_its_articles_are_written(
+    spark, empty_dir, settings, poll
+):
+    polls = [(at("10:00"), "abcdefgh"), (at("10:01", 22), "x"), (at("10:02"), "aby")]
+    for seq, (polled_at, ids) in enumerate(polls):
+        poll(seq, polled_at, ids)
+        result = streams.stream_dedup_news(spark, empty_dir, settings)
+    assert rows_of(result.select("headline")) == list(zip("abcdefghxy"))
+    state = spark.read.format("statestore").options(readChangeFeed=True, changeStartBatchId=0)
+    changes = state.load(f"{settings.output_dir}/checkpoints/dedup_news")
+    written = changes.groupBy("batch_id").agg(F.count("key"))
+    assert rows_of(written) == [(0, 8), (1, 1), (2, 3)]
+
+
+def test_unlisted_articles_leave_the_state(spark, empty_dir, settings, poll):
+    brief = replace(settings, article_memory=timedelta(milliseconds=1), poll_delay=timedelta(0))
+    for seq, ids in enumerate(["abc", "d"]):
+        poll(seq, at("10:00"), ids)
+        streams.stream_dedup_news(spark, empty_dir, brief)
+    state = spark.read.format("statestore").load(f"{settings.output_dir}/checkpoints/dedup_news")
+    assert state.count() == 1
 
 
 @pytest.mark.parametrize(
@@ -194,8 +302,9 @@ def test_articles_are_remembered_across_restarts_until_they_expire(
     [
         (streams.stream_archive_quotes, "quote_messages"),
         (streams.stream_latest_signal, "signal_messages"),
+        (streams.stream_dashboard_buffer, "signal_messages"),
     ],
-    ids=["archive", "latest signal"],
+    ids=["archive", "latest signal", "dashboard buffer"],
 )
 def test_split_and_replayed_messages_give_the_same_table(
     spark, awkward_dir, empty_dir, settings, job, table
@@ -234,6 +343,13 @@ def test_a_burst_goes_on_across_a_restart(spark, empty_dir, settings, send):
     assert rows_of(bursts) == [("A", at("10:00"), at("10:04"), 3, 1, 1)]
 
 
+def test_a_burst_ends_to_the_microsecond(spark, empty_dir, settings, send):
+    send("news", *[news("A", "10:02:00.000500")] * 3, *[news("B", "10:02:00.000501")] * 3)
+    send("news", news("Z", "10:06:00.000500"))
+    bursts = streams.stream_news_bursts(spark, empty_dir, settings)
+    assert rows_of(bursts.select("ticker")) == [("A",)]
+
+
 def test_a_headline_is_written_at_once_and_repriced_by_a_later_delivery(
     spark, empty_dir, settings, send
 ):
@@ -249,6 +365,16 @@ def test_a_headline_is_written_at_once_and_repriced_by_a_later_delivery(
     assert prices() == [("A", 5), ("B", 7)]
 
 
+def test_headlines_and_quotes_that_are_hours_late_still_meet(spark, empty_dir, settings, send):
+    send("quote", quote("A", "09:58", close=5), quote("Y", "13:30"))
+    send("news", news("B", "10:01"), news("Z", "13:30"))
+    streams.stream_priced_news(spark, empty_dir, settings)
+    send("quote", quote("B", "09:59", close=7))
+    send("news", news("A", "10:02"))
+    priced = streams.stream_priced_news(spark, empty_dir, settings)
+    assert rows_of(priced.select("ticker", "close")) == [("A", 5), ("B", 7), ("Z", None)]
+
+
 def test_open_windows_resume_from_rocksdb(spark, empty_dir, settings, send, configure):
     configure("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     send("news", news("A", "10:00"))
@@ -258,21 +384,81 @@ def test_open_windows_resume_from_rocksdb(spark, empty_dir, settings, send, conf
     assert_same_rows(closed, [("A", at("09:56"), at("10:01"), 2, 0.2294)])
 
 
-def test_a_live_job_takes_new_messages_until_it_is_stopped(spark, empty_dir, settings, send):
-    live = replace(settings, live=True, trigger=timedelta(seconds=0.2))
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(streams.stream_market_signals, spark, empty_dir, live)
-        while not spark.streams.active and not running.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            send("quote", quote("A", "10:04"), quote("Y", "10:30"))
-            send("news", news("A", "10:00"), news("Z", "10:30"))
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        history = running.result()
-    assert rows_of(history.select("window_start", "signal")) == [(at("10:00"), "Bullish")]
+@pytest.mark.parametrize(("terms", "queries"), [(1000, 1), (1, 2)], ids=["inline", "joined"])
+def test_a_live_job_takes_new_messages_until_it_is_stopped(
+    spark, empty_dir, settings, send, terms, queries
+):
+    job, chosen = streams.stream_market_signals, replace(settings, max_inline_terms=terms)
+    with running_live(spark, job, empty_dir, chosen, queries) as (catch_up, history):
+        send("quote", quote("A", "10:04"), quote("Y", "10:30"))
+        send("news", news("A", "10:00"), news("Z", "10:30"))
+        catch_up()
+    assert rows_of(history.result().select("window_start", "signal")) == [(at("10:00"), "Bullish")]
+    assert not spark.streams.active
+
+
+def test_a_closed_window_refuses_a_record_in_the_very_next_micro_batch(
+    spark, empty_dir, settings, send, configure
+):
+    configure("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    send("quote", quote("A", "10:02:30", close=1), quote("Y", "10:30"))
+    send("news", news("A", "10:00:30"), news("Z", "10:30"))
+    job = streams.stream_market_signals
+    with running_live(spark, job, empty_dir, settings) as (catch_up, history):
+        catch_up()
+        send("quote", quote("A", "10:02:40", close=2))
+        catch_up()
+    assert rows_of(history.result().select("last_close")) == [(1,)] * 3
+
+
+def test_the_service_revises_open_windows_and_stores_each_final_one_once(
+    spark, empty_dir, settings, send, monkeypatch
+):
+    def closes():
+        result = streams.stream_signal_service(spark, empty_dir, settings)
+        return rows_of(result.select("sink", "last_close"))
+
+    send("news", news("A", "10:00:30"))
+    send("quote", quote("A", "10:04:10", close=1), quote("Y", "10:30"))
+    assert closes() == [("topic", 1)]
+    send("quote", quote("A", "10:04:20", close=2))
+    assert closes() == [("topic", 2)]
+
+    send("quote", quote("A", "10:04:30", close=1))
+    send("news", news("Z", "10:07"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
+        patch.setattr(SnapshotTable, "replace", crash)
+        closes()
+    assert closes() == [("history", 1), ("topic", 1)]
+    send("quote", quote("A", "10:04:40", close=9))
+    assert closes() == [("history", 1), ("topic", 1)]
+    revisions = records_of(published(spark, settings, "signal", SIGNAL).orderBy("seq"))
+    assert [row["last_close"] for row in revisions] == [1, 2, 1]
+
+
+def test_the_dashboard_is_served_from_the_kept_buffer_alone(
+    spark, awkward_dir, empty_dir, settings, tmp_path
+):
+    small = replace(settings, buffer_size=20)
+    kept = replace(small, dashboard_dir=f"{tmp_path}/dashboard")
+    rows = read_rows(awkward_dir, "signal_messages")
+    for delivery in (rows[::2] * 5, rows):
+        write_table(empty_dir, "signal_messages", delivery)
+        buffer = streams.stream_dashboard_buffer(spark, empty_dir, kept)
+    assert_same_rows(buffer, dashboard.recent_signals(spark, awkward_dir, small))
+    for name in ("cards", "trends", "feed"):
+        job = getattr(dashboard, f"dashboard_{name}")
+        from_topic = job(spark, awkward_dir, small)
+        assert_same_rows(job(spark, "no such folder", kept), from_topic)
+        stored = read_stored(spark, f"{kept.dashboard_dir}/{name}", from_topic.schema)
+        assert_same_rows(stored, from_topic)
+
+
+def test_the_console_shows_every_row_in_full(spark, capsys):
+    rows = spark.range(50).select("id", F.lit("x" * 100).alias("long"), F.lit(None).alias("none"))
+    console_sink(rows, "first")
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[1:] == ["id | long | none", *[f"{n} | {'x' * 100} | NULL" for n in range(50)]]
 
 
 def test_streams_leave_the_session_settings_as_they_were(spark, empty_dir, settings):

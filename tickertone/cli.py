@@ -131,7 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     endless = settings.live or job is streams.live_broker_signals
     if endless:
         stop_streams_on_request(spark)
-    with temporary_stages(spark):
+    with temporary_stages():
         result = job(spark, args.data_dir, settings)
         if args.save:
             result.write.parquet(args.save)

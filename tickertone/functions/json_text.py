@@ -1,8 +1,14 @@
 """Strict readers for JSON and its ISO-8601 times. Bad input gives null, never an error."""
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructField, StructType
+from pyspark.sql.types import DataType, MapType, StringType
+
+# The last key of an envelope, which no text can know in advance.
+_SEAL = secrets.token_hex(8)
 
 _FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
@@ -22,14 +28,34 @@ _TO_FULL_TIME = (
 def parse_json(text: Column | str, kind: DataType) -> Column:
     """`text` as a value of `kind`, or null unless it is exactly one JSON value of that shape.
 
-    Fields that don't fit their type are null. On its own, `from_json` ignores whatever follows
-    the first value and takes an object for an array of one; nesting the text in an envelope that
-    has to be read to its end rules out both.
+    Fields that don't fit their type are null. On its own, `from_json` ignores whatever follows the
+    first value and takes an object for an array of one. So the text is nested in an envelope, which
+    must come back with exactly its own two keys: then the text neither extended nor closed it.
+    """
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(f',"{_SEAL}":null}}'))
+    parsed = F.from_json(wrapped, MapType(StringType(), kind), {"allowSingleQuotes": "false"})
+
+    def body(envelope: Column) -> Column:
+        return F.when(F.map_keys(envelope) == F.lit(["body", _SEAL]), envelope["body"])
+
+    return F.transform(F.array(parsed), body)[0]
+
+
+def refuse_quoted_infinity(text: Column, fields: Sequence[str], but: Sequence[str] = ()) -> Column:
+    """JSON `text` in which `fields` can't be read as infinite from a quoted spelling `but` those.
+
+    Spark takes several spellings, such as "+INF", for numbers. A mark in front spoils them.
     """
-    envelope = StructType([StructField("_body", kind), StructField("_closed", BooleanType())])
-    wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_closed":true}'))
-    parsed = F.from_json(wrapped, envelope, {"allowSingleQuotes": "false"})
-    return F.transform(F.array(parsed), lambda whole: F.when(whole["_closed"], whole["_body"]))[0]
+    allowed = "|".join(["NaN", *but])
+    opening = rf'"(?:{"|".join(fields)})"\s*:\s*"(?=[-+I\\])(?!(?:{allowed})")'
+    suspect = text.contains("INF") | text.contains("Infinity") | text.contains("\\u00")
+    return F.when(suspect, F.regexp_replace(text, opening, "$0_")).otherwise(text)
+
+
+def unquote_infinity(text: Column, fields: Sequence[str]) -> Column:
+    """Spark's JSON `text` with infinite `fields` as numbers that overflow, instead of quoted."""
+    quoted = rf':"(?<="(?:{"|".join(fields)})":")(?<sign>-?)Infinity"'
+    return F.regexp_replace(text, quoted, ":${sign}1e999")
 
 
 def parse_time(text: Column) -> Column:

@@ -3,24 +3,17 @@
 A poll returns a ticker's newest articles as JSON, so most articles are sighted again and again.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tickertone.functions.columns import computed_once
 from tickertone.functions.json_text import parse_json
-from tickertone.functions.times import period_number, shift
 from tickertone.operators.keyed import first_per
-from tickertone.operators.ordered import earlier_rows
-from tickertone.schemas import ARTICLE, NEWS, TEXT, TIME, record
+from tickertone.schemas import ARTICLE, NEWS, TEXT, record
 
 SIGHTING_ORDER = ("polled_at", "seq", "pos")
 
-# What has to be remembered about an article to recognize it in later polls.
-SEEN = record(article=record(id=TEXT, ticker=TEXT, headline=TEXT), last_seen=TIME)
-
 _LISTED = record(ARTICLE, content=ARTICLE)
 
 
@@ -83,27 +76,6 @@ def first_sightings(sightings: DataFrame) -> DataFrame:
     return first_per(sightings.withColumns(keys), list(keys), SIGHTING_ORDER).drop(*keys)
 
 
-def sighting_spells(sightings: DataFrame, seen: DataFrame, horizon: timedelta) -> DataFrame:
-    """Each article's sightings condensed to one row per period of length `horizon`.
-
-    A row has `article`, `last_seen` and `fresh`: the period's first sighting if the article had
-    not been seen for more than `horizon`, else null. No other sighting in a period can be fresh.
-    `seen` holds what earlier polls showed, and comes back as rows that are never fresh.
-    """
-    rest = [name for name in sightings.columns if name not in SIGHTING_ORDER]
-    periods = sightings.groupBy(
-        article_key().alias("article"), period_number("polled_at", horizon).alias("period")
-    ).agg(
-        F.min(F.struct(*SIGHTING_ORDER, *rest)).alias("first"),
-        F.max("polled_at").alias("last_seen"),
-    )
-    before = F.max("last_seen").over(earlier_rows(["article"], [F.asc_nulls_first("period")]))
-    is_fresh = before.isNull() | (F.col("first.polled_at") > shift(before, horizon))
-    return periods.unionByName(seen, allowMissingColumns=True).select(
-        "article", "last_seen", F.when(is_fresh, F.col("first")).alias("fresh")
-    )
-
-
 def as_news(sightings: DataFrame) -> DataFrame:
     """Sightings as news records, stamped with the time of the poll, beside `seq` and `pos`."""
     return sightings.withColumnRenamed("polled_at", "timestamp").select("seq", "pos", *NEWS.names)

@@ -7,10 +7,10 @@ work is linear even for a ticker with very many of both.
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.times import MINUTE, micros, period_start, shift
+from tickertone.functions.times import MINUTE, micros, period_number, period_start, shift
 from tickertone.operators.ordered import with_preceding
 from tickertone.operators.quotes import priced
 from tickertone.operators.windows import Windows, close_measures, window_totals
@@ -18,6 +18,8 @@ from tickertone.operators.windows import Windows, close_measures, window_totals
 # A quote stands for the ticker's price for this long.
 PRICE_LIFETIME = 5 * MINUTE
 
+_QUESTION_SLOTS = 1 << 22
+
 
 def attach_latest(
     rows: DataFrame,
@@ -50,6 +52,21 @@ def attach_latest(
     )
 
 
+def asked_about(facts: DataFrame, questions: DataFrame, at: str, within: timedelta) -> DataFrame:
+    """The `facts` that lie at most `within` before a question on their ticker, and a few more.
+
+    Tickers and periods are hashed into a fixed number of slots. That bounds what is broadcast, so
+    the other facts go right at the scan without ever being shuffled.
+    """
+
+    def slot(time: Column | str) -> Column:
+        code = F.xxhash64("ticker", period_number(time, within))
+        return F.pmod(code, F.lit(_QUESTION_SLOTS))
+
+    wanted = questions.select(F.explode(F.array(slot(at), slot(shift(at, -within)))).alias("_slot"))
+    return facts.join(F.broadcast(wanted.distinct()), slot("timestamp") == F.col("_slot"), "semi")
+
+
 def attach_prices(
     events: DataFrame, quotes: DataFrame, at: str, delays: Mapping[str, timedelta]
 ) -> DataFrame:
@@ -61,7 +78,7 @@ def attach_prices(
     questions = events.select("*", F.explode(offsets).alias("_delay")).withColumn(
         "_asked_at", F.timestamp_micros(F.unix_micros(at) + F.col("_delay"))
     )
-    closes = priced(quotes)
+    closes = asked_about(priced(quotes), questions, "_asked_at", PRICE_LIFETIME)
     between_minutes = F.col("_asked_at") != period_start("_asked_at", MINUTE)
     if questions.where(between_minutes).isEmpty():
         # On whole minutes a price is a window's last close, so quotes shrink before the shuffle.

@@ -1,6 +1,6 @@
 """The tables behind a live dashboard, made from a buffer of the newest signal messages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import two_decimals
@@ -15,19 +15,24 @@ _TAIL_FACTOR = 4
 _POINT = ["ticker", "point_no", "seq", "window_start", "avg_sentiment", "avg_momentum_pct"]
 
 
-def recent_signals(messages: DataFrame, size: int) -> DataFrame:
-    """The buffer: the `size` readable signals that arrived last, revisions and copies included.
+def recent_signals(messages: DataFrame, size: int, arrival: Column) -> DataFrame:
+    """The buffer: the `size` readable signals of the greatest `arrival`, with `appended_at`.
 
-    Parsing is the costly part, so the whole topic is decoded only if its tail cannot fill the
-    buffer.
+    Revisions and resent copies are included. Parsing is the costly part, so all messages are
+    decoded only if their tail cannot fill the buffer.
     """
-    arrivals = messages.select("seq").orderBy(F.desc("seq")).limit(size * _TAIL_FACTOR).collect()
-    signals = decode_signals(messages)
-    if len(arrivals) == size * _TAIL_FACTOR:
-        tail = signals.where(F.col("seq") >= arrivals[-1]["seq"])
-        if tail.count() >= size:
+    last = messages.orderBy(arrival.desc()).select(arrival).limit(size * _TAIL_FACTOR).collect()
+    signals = decode_signals(messages, keep=["appended_at"])
+    if len(last) == size * _TAIL_FACTOR:
+        tail = signals.where(arrival >= last[-1][0])
+        if tail.select("seq").distinct().count() >= size:
             signals = tail
-    return signals.orderBy(F.desc("seq")).limit(size)
+    return last_arrived(signals, size, arrival)
+
+
+def last_arrived(signals: DataFrame, size: int, arrival: Column) -> DataFrame:
+    """The `size` signals of the greatest `arrival`. A message that was read twice counts once."""
+    return signals.dropDuplicates(["seq"]).orderBy(arrival.desc(), F.desc("seq")).limit(size)
 
 
 def cards(signals: DataFrame) -> DataFrame:

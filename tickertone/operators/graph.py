@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.keyed import look_up
-from tickertone.session import materialize
+from tickertone.session import materialize, release
 
 # A task needs about 100 bytes for each edge that it holds.
 EDGES_PER_TASK = 1_000_000
@@ -28,12 +28,18 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in count():
         tasks = max(math.ceil(edges.count() / edges_per_task), 1)
         merged = materialize(_merge_within_tasks(edges.repartition(tasks), seed))
+        spent = [edges] if labels is None else [edges, labels, merged]
         labels = merged if labels is None else materialize(_rename(labels, "component", merged))
+        if tasks > 1:
+            edges = materialize(_edges_between(edges, merged))
+        release(*spent)
         if tasks == 1:
             return labels
-        between = _rename(_rename(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        edges = materialize(between.select(*ends).distinct())
+
+
+def _edges_between(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    between = _rename(_rename(edges, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _rename(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:

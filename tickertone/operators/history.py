@@ -44,6 +44,27 @@ def with_score(signals: DataFrame, formula: SignalFormula) -> DataFrame:
     return signals.withColumn("score", score)
 
 
+def revisions(published: DataFrame) -> DataFrame:
+    """Per window, how often its label changed from one message to the next, and when it settled."""
+    labelled = published.select(*SIGNAL_KEY, "seq", "signal", "appended_at")
+    runs = find_runs(labelled, SIGNAL_KEY, ["seq"], lambda a, b: a["signal"] == b["signal"])
+    summed = runs.groupBy(SIGNAL_KEY).agg(
+        F.sum("length").alias("messages"),
+        F.min("first").alias("opening"),
+        F.max("first").alias("settling"),
+        (F.count("*") - 1).alias("label_changes"),
+    )
+    return summed.select(
+        *SIGNAL_KEY,
+        "messages",
+        F.col("opening.signal").alias("first_signal"),
+        F.col("settling.signal").alias("last_signal"),
+        "label_changes",
+        F.col("opening.appended_at").alias("first_published_at"),
+        F.col("settling.appended_at").alias("settled_at"),
+    )
+
+
 def staleness(history: DataFrame) -> DataFrame:
     """Each ticker's newest signal, and the whole minutes it lies behind the newest of all."""
     newest_of_all = history.agg(F.max("window_start")).scalar()

@@ -53,10 +53,7 @@ FINANCE_TERMS = {
 
 # A lexicon within both limits travels inside the plan. A larger one is joined.
 MAX_INLINE_TERMS = 50_000
-MAX_INLINE_TERM_BYTES = 200
-
-# A stream cannot regroup joined terms without state, so it inlines up to this many times more.
-_STREAM_ALLOWANCE = 10
+MAX_INLINE_BYTES = 16 << 20
 
 _TERMS_PER_BUCKET = 8
 
@@ -64,6 +61,10 @@ _TERMS_PER_BUCKET = 8
 Lookup = Callable[[DataFrame, str, str], DataFrame]
 
 
+class NeedsMicroBatches(ValueError):
+    """The work regroups rows, which a stream can do only on one micro-batch at a time."""
+
+
 def finance_lexicon(spark: SparkSession) -> DataFrame:
     """The finance terms as a table of `term` and `valence`."""
     entries = F.from_json(F.lit(json.dumps(FINANCE_TERMS)), "map<string,double>")
@@ -93,28 +94,21 @@ def _usable(entries: DataFrame) -> DataFrame:
 
 def term_lookup(lexicon: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS) -> Lookup:
     """The lookup that suits the size of `lexicon`, whose `valence` is a number or a few of them."""
-    large = partial(_look_up_large, lexicon, _STREAM_ALLOWANCE * max_inline_terms)
-    return _inline_lookup(lexicon, max_inline_terms) or large
-
 
-def _inline_lookup(lexicon: DataFrame, max_terms: int) -> Lookup | None:
-    short_term = F.when(F.octet_length("term") <= MAX_INLINE_TERM_BYTES, F.col("term"))
-    entries = lexicon.select(F.hash("term"), short_term, "valence").take(max_terms + 1)
-    if len(entries) > max_terms or any(term is None for _, term, _ in entries):
-        return None
+    def fetch(term_bytes: int) -> list[Row]:
+        size = F.octet_length("term")
+        term = F.when(size <= term_bytes, F.col("term")).alias("term")
+        return lexicon.select(F.hash("term"), term, "valence", size).take(max_inline_terms + 1)
+
+    # At first only terms are fetched of which any number would fit. That is nearly always all.
+    entries = fetch(MAX_INLINE_BYTES // (max_inline_terms + 1))
+    if len(entries) > max_inline_terms or sum(entry[-1] for entry in entries) > MAX_INLINE_BYTES:
+        return partial(_look_up_joined, lexicon)
+    if any(entry["term"] is None for entry in entries):
+        entries = fetch(MAX_INLINE_BYTES)
     return partial(_look_up_inline, entries, lexicon.schema["valence"].dataType)
 
 
-def _look_up_large(
-    lexicon: DataFrame, max_stream_terms: int, rows: DataFrame, terms_col: str, valences_col: str
-) -> DataFrame:
-    if not rows.isStreaming:
-        return _look_up_joined(lexicon, rows, terms_col, valences_col)
-    if look_up_inline := _inline_lookup(lexicon, max_stream_terms):
-        return look_up_inline(rows, terms_col, valences_col)
-    raise ValueError("this lexicon is too large for a stream; raise max_inline_terms")
-
-
 def _look_up_inline(
     entries: list[Row], kind: DataType, rows: DataFrame, terms_col: str, valences_col: str
 ) -> DataFrame:
@@ -124,7 +118,7 @@ def _look_up_inline(
     """
     mask = (1 << (len(entries) // _TERMS_PER_BUCKET).bit_length()) - 1
     buckets = [{} for _ in range(mask + 1)]
-    for code, term, valence in entries:
+    for code, term, valence, _ in entries:
         buckets[code & mask][term] = valence
     table = F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(TEXT, kind)))
     valences = F.transform(terms_col, lambda term: table[F.hash(term).bitwiseAND(mask)][term])
@@ -135,6 +129,8 @@ def _look_up_joined(
     lexicon: DataFrame, rows: DataFrame, terms_col: str, valences_col: str
 ) -> DataFrame:
     """Look terms up by a join, once per distinct text. It takes a lexicon of any size."""
+    if rows.isStreaming:
+        raise NeedsMicroBatches("a joined lexicon scores a stream only batch by batch")
     keyed = rows.withColumn("_text", F.sha2(F.to_json(terms_col), 256))
     found = (
         keyed.select("_text", terms_col)

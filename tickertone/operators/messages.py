@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.functions.columns import computed_once
-from tickertone.functions.json_text import parse_json, parse_time
-from tickertone.schemas import EVENT, NEWS, QUOTE, SIGNAL, TEXT, TIME, record
+from tickertone.functions.json_text import (
+    parse_json,
+    parse_time,
+    refuse_quoted_infinity,
+    unquote_infinity,
+)
+from tickertone.schemas import DOUBLE, EVENT, NEWS, QUOTE, SIGNAL, TEXT, TIME, record
 
 _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -16,10 +21,15 @@ _WRITE_OPTIONS = {
     "ignoreNullFields": "true",
 }
 
+# In other messages than signals, no quoted number but "NaN" is readable.
+_SIGNAL_INFINITIES = ("Infinity", "-Infinity")
+
 
 def encode(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the binary `key` and `value` that carry the fields of `schema`, except null ones."""
     text = F.to_json(F.struct(*schema.names), _WRITE_OPTIONS)
+    if unquoted := [name for name in _doubles(schema) if name not in SIGNAL.names]:
+        text = unquote_infinity(text, unquoted)
     parts = {"key": F.col("ticker"), "value": text}
     return records.withColumns({name: part.cast("binary") for name, part in parts.items()})
 
@@ -30,7 +40,11 @@ def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     A field that is missing or doesn't fit its type is null.
     """
     as_sent = record(**{f.name: TEXT if f.dataType == TIME else f.dataType for f in schema})
-    text = F.try_validate_utf8(F.col("value").cast("string"))
+    text = raw = F.col("value").cast("string")
+    if doubles := _doubles(schema):
+        is_signal = set(doubles) <= set(SIGNAL.names)
+        text = refuse_quoted_infinity(raw, doubles, _SIGNAL_INFINITIES if is_signal else ())
+    text = F.when(F.is_valid_utf8(raw), text)
     body = F.col("_body")
     fields = {
         f.name: parse_time(body[f.name]) if f.dataType == TIME else body[f.name] for f in schema
@@ -39,37 +53,43 @@ def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     return parsed.select(*messages.columns, computed_once(readable=body.isNotNull(), **fields))
 
 
-def decode(messages: DataFrame, schema: StructType, fields: Sequence[str] = ()) -> DataFrame:
-    """One row per message, bad ones included: `seq` and the fields of `schema`.
+def decode(
+    messages: DataFrame, schema: StructType, fields: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per message, bad ones included: `seq`, the fields of `schema` and columns to `keep`.
 
     Name the `fields` that are needed to save parsing the others.
     """
     wanted = StructType([schema[name] for name in fields or schema.names])
-    return parse_messages(messages, wanted).select("seq", *wanted.names)
+    return parse_messages(messages, wanted).select("seq", *wanted.names, *keep)
 
 
 def decode_events(messages: DataFrame) -> DataFrame:
     """Just the ticker and time of the quotes or news that have both."""
-    return _decode_located(messages, EVENT, "timestamp", ())
+    return _decode_located(messages, EVENT, "timestamp", (), ())
 
 
-def decode_quotes(messages: DataFrame, *fields: str) -> DataFrame:
+def decode_quotes(messages: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """The quotes that have a ticker and a time, with `fields` or else all of their fields."""
-    return _decode_located(messages, QUOTE, "timestamp", fields)
+    return _decode_located(messages, QUOTE, "timestamp", fields, keep)
 
 
-def decode_news(messages: DataFrame, *fields: str) -> DataFrame:
+def decode_news(messages: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """The news that has a ticker and a time, with `fields` or else all of its fields."""
-    return _decode_located(messages, NEWS, "timestamp", fields)
+    return _decode_located(messages, NEWS, "timestamp", fields, keep)
 
 
-def decode_signals(messages: DataFrame, *fields: str) -> DataFrame:
+def decode_signals(messages: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
     """The signals that have a ticker and a window, with `fields` or else all of their fields."""
-    return _decode_located(messages, SIGNAL, "window_start", fields)
+    return _decode_located(messages, SIGNAL, "window_start", fields, keep)
+
+
+def _doubles(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.dataType == DOUBLE]
 
 
 def _decode_located(
-    messages: DataFrame, schema: StructType, time: str, fields: Sequence[str]
+    messages: DataFrame, schema: StructType, time: str, fields: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
     wanted = [name for name in schema.names if not fields or name in ("ticker", time, *fields)]
-    return decode(messages, schema, wanted).dropna(subset=["ticker", time])
+    return decode(messages, schema, wanted, keep).dropna(subset=["ticker", time])

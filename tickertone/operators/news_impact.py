@@ -21,7 +21,7 @@ from tickertone.operators.asof import attach_prices
 from tickertone.operators.ordered import rows_so_far
 from tickertone.operators.quotes import priced
 from tickertone.operators.records import constant_rows, located
-from tickertone.operators.windows import average_score
+from tickertone.operators.windows import LATENESS, average_score
 from tickertone.session import materialize
 
 # Decay is traced in eras of this many half-lives, over which weights stay well within a double.
@@ -30,6 +30,9 @@ _ERA_HALF_LIVES = 48
 # After this many whole eras a weight is under 1e-43, and no longer changes any sum of doubles.
 _ERAS_REMEMBERED = 3
 
+# The fast clock of bursts runs from 1970 to this instant in the year 2255, and so fits a timestamp.
+_SPEED_UP, _LAST_MICROSECOND = 1000, 9 * 10**15
+
 
 def price_reaction(
     scored_news: DataFrame, quotes: DataFrame, after: timedelta = 5 * MINUTE
@@ -122,12 +125,24 @@ def tone_counts() -> list[Column]:
     ]
 
 
-def bursts(scored_news: DataFrame, gap: timedelta = 2 * MINUTE, at_least: int = 3) -> DataFrame:
-    """The chains of `at_least` so many records on a ticker, each within `gap` of the last."""
-    session = F.session_window("timestamp", interval(gap))
+def bursts(
+    scored_news: DataFrame,
+    gap: timedelta = 2 * MINUTE,
+    at_least: int = 3,
+    lateness: timedelta = LATENESS,
+) -> DataFrame:
+    """The chains of `at_least` so many records on a ticker, each within `gap` of the last.
+
+    On a stream a chain is final once any record is `gap` and `lateness` past its last. Watermarks
+    count whole milliseconds, so that is judged on a clock that runs a thousand times as fast.
+    """
+    instant = F.greatest(F.least(F.unix_micros("timestamp"), F.lit(_LAST_MICROSECOND)), F.lit(1))
+    clock = F.timestamp_micros(instant * _SPEED_UP)
     return (
         located(scored_news)
-        .groupBy("ticker", session)
+        .withColumn("clock", clock)
+        .withWatermark("clock", interval(lateness * _SPEED_UP))
+        .groupBy("ticker", F.session_window("clock", interval(gap * _SPEED_UP)))
         .agg(
             F.min("timestamp").alias("burst_start"),
             F.max("timestamp").alias("burst_end"),

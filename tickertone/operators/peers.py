@@ -1,13 +1,15 @@
 """The network of tickers that are listed under the same articles.
 
 A market-wide article can be listed under most tickers. Only `comentions`, whose result is the
-pairs themselves, expands articles into pairs; grouping and spillover work without them.
+pairs themselves, expands every article into pairs. Spillover makes none, and grouping pairs only
+what a linear first pass leaves open.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import clamp
+from tickertone.operators.graph import connected_components
 from tickertone.operators.keyed import look_up
 from tickertone.session import materialize
 
@@ -73,9 +75,34 @@ def comentions(listed: DataFrame, block_tickers: int = BLOCK_TICKERS) -> DataFra
 def close_ties(listed: DataFrame) -> DataFrame:
     """Links `a`, `b` that connect exactly the tickers that chains of two shared articles do.
 
+    First each ticker is set against the busiest one of each of its articles, which takes a row per
+    listing and ties up tickers that are usually listed together. An article within one of those
+    groups can add nothing. Only the others are searched for further ties.
+    """
+    able = materialize(_shared(listed).where(F.col("ticker_articles") > 1))
+    busiest = F.max(F.struct("ticker_articles", "ticker"))["ticker"].alias("b")
+    stars = materialize(
+        look_up(able, able.groupBy("article_id").agg(busiest), ["article_id"])
+        .groupBy(F.col("ticker").alias("a"), "b")
+        .count()
+        .where((F.col("count") > 1) & (F.col("a") != F.col("b")))
+        .drop("count")
+    )
+    groups = connected_groups(able.select("ticker").distinct(), stars)
+    group = F.struct("group_size", "group_ticker")
+    grouped = look_up(able, groups, ["ticker"])
+    extremes = F.min(group).alias("least"), F.max(group).alias("main")
+    spans = grouped.groupBy("article_id").agg(*extremes)
+    spanning = look_up(grouped, spans, ["article_id"]).where(F.col("least") != F.col("main"))
+    return stars.union(_squares(spanning.withColumn("in_main", group == F.col("main"))))
+
+
+def _squares(listed: DataFrame) -> DataFrame:
+    """Links for the tickers that share two articles, unless both are `in_main` group of those.
+
     Two tickers with two articles in common form a square. As in Chiba and Nishizeki, "Arboricity
-    and Subgraph Listing Algorithms", 1985, each square is found from its busiest corner, so
-    the neighbours of a busy article or ticker are never paired with each other.
+    and Subgraph Listing Algorithms", 1985, each square is found from its busiest corner. For n
+    listings that takes on the order of n ** 1.5 rows at worst.
     """
 
     def corner(degree: str, is_ticker: bool, name: str):
@@ -87,64 +114,43 @@ def close_ties(listed: DataFrame) -> DataFrame:
 
     ends = corner("ticker_articles", True, "ticker"), corner("article_tickers", False, "article_id")
     sides = materialize(
-        _shared(listed).select(F.greatest(*ends).alias("start"), F.least(*ends).alias("via"))
+        listed.select(F.greatest(*ends).alias("start"), F.least(*ends).alias("via"), "in_main")
+    )
+    onward = sides.toDF("via", "end", "tied").union(sides.select("via", "start", "in_main"))
+    across = F.col("start.is_ticker")
+    from_main = across & F.col("in_main")
+    paths = materialize(
+        sides.where(~from_main)
+        .join(onward, "via")
+        .union(sides.where(from_main).join(onward.where(~F.col("tied")), "via"))
+        .where(F.col("end") < F.col("start"))
+        .select("start", "via", "end")
     )
-    onward = sides.toDF("via", "end").union(sides.select("via", "start"))
-    paths = sides.join(onward, "via").where(F.col("end") < F.col("start"))
     squares = (
         paths.groupBy("start", "end")
         .agg(F.min("via.name").alias("anchor"), F.count("*").alias("paths"))
         .where(F.col("paths") > 1)
     )
-    across = F.col("start.is_ticker")
-    return look_up(paths, squares, ["start", "end"], "inner").select(
+    links = look_up(paths, squares, ["start", "end"], "inner").select(
         F.when(across, F.col("start.name")).otherwise(F.col("via.name")).alias("a"),
         F.when(across, F.col("end.name")).otherwise(F.col("anchor")).alias("b"),
     )
+    return links.distinct()
 
 
 def connected_groups(tickers: DataFrame, links: DataFrame) -> DataFrame:
-    """For each distinct ticker, the least ticker and the size of its group under `links`.
-
-    The links are rewired into stars in a logarithmic number of passes, as in Kiveris et al.,
-    "Connected Components in MapReduce and Beyond", 2014.
-    """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges = materialize(edges.where(F.col("node") != F.col("parent")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_hook_smaller(_hook_larger(edges)))
-    roots = edges.toDF("ticker", "root")
-    members = materialize(
-        tickers.join(roots, "ticker", "left").select(
-            "ticker", F.coalesce("root", "ticker").alias("group_ticker")
-        )
+    """For each distinct ticker, the least ticker and the size of its group under `links`."""
+    nodes = materialize(tickers.select("ticker", F.monotonically_increasing_id().alias("node")))
+    for end in ("a", "b"):
+        links = look_up(links, nodes.toDF(end, f"{end}_node"), [end], "inner")
+    components = connected_components(links.select("a_node", "b_node"))
+    members = nodes.join(components, "node", "left").select(
+        "ticker", F.coalesce("component", "node").alias("group")
     )
-    sizes = members.groupBy("group_ticker").agg(F.count("*").alias("group_size"))
-    return look_up(members, sizes, ["group_ticker"])
-
-
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
-
-
-def _hook_larger(edges: DataFrame) -> DataFrame:
-    """Hand each node's larger neighbours over to its least one."""
-    handed = look_up(edges, _least_parents(edges).toDF("parent", "least"), ["parent"])
-    return handed.select("node", F.coalesce("least", "parent").alias("parent"))
-
-
-def _hook_smaller(edges: DataFrame) -> DataFrame:
-    """Tie each node and its smaller neighbours to the least of them."""
-    node = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    tied = look_up(edges, _least_parents(edges), ["node"])
-    return tied.select(node.alias("node"), F.col("least").alias("parent")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node is either a root or a leaf with one parent."""
-    roles = edges.select("node", F.lit(1).alias("leaf")).union(edges.select("parent", F.lit(0)))
-    per_node = roles.groupBy("node").agg(F.max("leaf").alias("leaf"), F.count("*").alias("edges"))
-    return per_node.where((F.col("leaf") == 1) & (F.col("edges") > 1)).isEmpty()
+    groups = members.groupBy("group").agg(
+        F.min("ticker").alias("group_ticker"), F.count("*").alias("group_size")
+    )
+    return look_up(members, groups, ["group"]).drop("group")
 
 
 def spillover(own: DataFrame, listed: DataFrame, steps: int = 10, pull: float = 0.5) -> DataFrame:

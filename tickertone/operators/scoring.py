@@ -18,7 +18,7 @@ class Scorer(Protocol):
     """The interface between the jobs and a sentiment model."""
 
     def score(self, rows: DataFrame, text_col: str, score_col: str = "compound") -> DataFrame:
-        """`rows` with `score_col` added. Streaming jobs need this to work without state."""
+        """`rows` with `score_col` added. On a stream it may raise `NeedsMicroBatches`."""
 
 
 class LexiconScorer:

@@ -34,7 +34,10 @@ _SCORE_UNITS = 1e12
 # A ticker's windows are added up in blocks that span this many window lengths.
 _BLOCK_LENGTHS = 12
 
-_NOT_SUMMED = ("ticker", "timestamp", "last_close", "close_order")
+# Measures that carry a record's time along, to tell how far its feed has got.
+FEED_CLOCKS = ("newest_quote", "newest_news")
+
+_NOT_SUMMED = ("ticker", "timestamp", "window", "last_close", "close_order", *FEED_CLOCKS)
 
 
 @dataclass(frozen=True)
@@ -69,10 +72,12 @@ def average_score(score: str) -> Column:
     return mean_score(F.sum(score_units(score)), F.count(score))
 
 
-def news_measures(scored_news: DataFrame, *score_cols: str) -> DataFrame:
-    """`news_count` for each news record, and its `score_cols` in summable units."""
-    scores = [score_units(name).alias(name) for name in score_cols]
-    return located(scored_news).select("ticker", "timestamp", F.lit(1).alias("news_count"), *scores)
+def news_measures(
+    scored_news: DataFrame, *score_cols: str, more: Sequence[Column] = ()
+) -> DataFrame:
+    """`news_count` for each news record, its `score_cols` in summable units, and `more`."""
+    count, scores = F.lit(1).alias("news_count"), [score_units(c).alias(c) for c in score_cols]
+    return located(scored_news).select("ticker", "timestamp", count, *scores, *more)
 
 
 def close_measures(quotes: DataFrame, *more: Column) -> DataFrame:
@@ -87,11 +92,11 @@ def close_measures(quotes: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def quote_measures(quotes: DataFrame) -> DataFrame:
+def quote_measures(quotes: DataFrame, *more: Column) -> DataFrame:
     """The `close_measures` of each quote, and what it adds to a window's mean momentum."""
     momentum = F.col("momentum_pct")
-    known = momentum.isNotNull().cast("int")
-    return close_measures(quotes, momentum.alias("momentum_sum"), known.alias("momentum_count"))
+    known = momentum.isNotNull().cast("int").alias("momentum_count")
+    return close_measures(quotes, momentum.alias("momentum_sum"), known, *more)
 
 
 def both_feeds(quote_side: DataFrame, news_side: DataFrame) -> DataFrame:
@@ -103,8 +108,18 @@ def window_totals(measures: DataFrame, windows: Windows) -> DataFrame:
     """`measures` added up per `ticker`, `window_start` and `window_end`."""
     if not measures.isStreaming:
         return _sliding_totals(_pane_totals(measures, windows.pane), windows)
+    return totals_by_window(with_window(measures, windows))
+
+
+def with_window(measures: DataFrame, windows: Windows) -> DataFrame:
+    """Each row of `measures` once for each `window` that holds it."""
     window = F.window("timestamp", interval(windows.length), interval(windows.slide))
-    totals = measures.groupBy("ticker", window).agg(*_totals_of(measures))
+    return measures.select("*", window)
+
+
+def totals_by_window(windowed: DataFrame) -> DataFrame:
+    """Measures that have a `window` added up per `ticker`, `window_start` and `window_end`."""
+    totals = windowed.groupBy("ticker", "window").agg(*_totals_of(windowed))
     bounds = [F.col("window")[edge].alias(f"window_{edge}") for edge in ("start", "end")]
     return totals.select("ticker", *bounds, *totals.columns[2:])
 
@@ -157,6 +172,7 @@ def _sliding_totals(panes: DataFrame, windows: Windows) -> DataFrame:
 
 def _totals_of(measures: DataFrame) -> list[Column]:
     totals = [F.sum(name).alias(name) for name in measures.columns if name not in _NOT_SUMMED]
+    totals += [F.max(name).alias(name) for name in FEED_CLOCKS if name in measures.columns]
     if "last_close" in measures.columns:
         totals.append(F.max_by("last_close", "close_order").alias("last_close"))
     return totals

@@ -6,12 +6,20 @@ from tickertone.operators import dashboard
 from tickertone.plans.workspace import Workspace
 from tickertone.session import materialize
 from tickertone.settings import DEFAULTS, Settings
+from tickertone.streaming.serving import StoredDashboard
 
 
 def recent_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the dashboard's buffer: the readable signal messages that arrived last."""
-    topic = Workspace(spark, data_dir, settings).source_topic("signal")
-    return dashboard.recent_signals(topic.read(), settings.buffer_size)
+    """Give the dashboard's buffer: the readable signal messages that arrived last.
+
+    With `dashboard_dir` it is the one that `stream_dashboard_buffer` keeps, and no topic is read.
+    """
+    if settings.dashboard_dir:
+        buffer = StoredDashboard(spark, settings.dashboard_dir).buffer.read()
+    else:
+        topic = Workspace(spark, data_dir, settings).source_topic("signal")
+        buffer = dashboard.recent_signals(topic.read(), settings.buffer_size, topic.arrival())
+    return buffer.drop("appended_at")
 
 
 def dashboard_cards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

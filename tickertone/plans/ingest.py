@@ -30,7 +30,7 @@ def publish_news(work: Workspace) -> DataFrame:
     firsts, unreadable = materialize(articles.first_sightings(sightings)), F.col("pos").isNull()
     work.report("unreadable_polls", firsts.where(unreadable).select("seq", "ticker", "polled_at"))
     published = articles.as_news(firsts.where(~unreadable))
-    work.target_topic("news").publish(published, NEWS)
+    work.target_topic("news").publish(published, NEWS, identity=["seq", "pos"])
     return published
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import message_checks
-from tickertone.operators.history import OLDEST_FIRST
+from tickertone.operators.history import OLDEST_FIRST, revisions
 from tickertone.operators.messages import decode, decode_events, decode_signals, encode
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import NEWS, QUOTE, SIGNAL
@@ -49,10 +49,27 @@ def read_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return decode_signals(Workspace(spark, data_dir, settings).messages("signal"))
 
 
+def signal_revisions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how far provisional signals can be trusted: each window's label changes on the topic.
+
+    Messages go by `seq`, and those without a label are left out. `settled_at` is when the broker
+    took the last message that changed the label, or else the first.
+    """
+    messages = Workspace(spark, data_dir, settings).messages("signal")
+    published = decode_signals(messages, "signal", keep=["appended_at"])
+    return revisions(materialize(published.dropna(subset="signal")))
+
+
 def publish_signal_history(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay the stored signals onto a topic, oldest window first, to fill a new consumer."""
+    """Replay the stored signals onto a topic, oldest window first, to fill a new consumer.
+
+    A window is sent unless its last message on the topic says the same. The result lists each
+    window's message, sent now or earlier, under the `seq` of its row in the history.
+    """
     work = Workspace(spark, data_dir, settings)
     signals = materialize(work.current_signals())
     work.target_topic("signal").publish(signals, SIGNAL, order=OLDEST_FIRST)
@@ -69,7 +86,7 @@ def publish_archives(
     def publish(kind: str) -> DataFrame:
         table, schema = archives[kind]
         topic = work.target_topic(kind)
-        topic.publish(work.table(table), schema, order=["seq"])
+        topic.publish(work.table(table), schema, order=["seq"], identity=["seq"])
         return _as_text(topic.read())
 
     return across_topics(publish, archives)

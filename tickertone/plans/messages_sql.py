@@ -23,11 +23,11 @@ def _time(name: str) -> str:
              THEN timezone('UTC', try_cast({text} AS TIMESTAMP)) END"""
 
 
-def _doubles(*names: str) -> str:
+def _doubles(*names: str, quoted: str = "'NaN'") -> str:
     return ", ".join(
         f"""
         CASE WHEN json_type(body, '$.{name}') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-               OR json_extract_string(body, '$.{name}') IN ('NaN', 'Infinity', '-Infinity')
+               OR json_extract_string(body, '$.{name}') IN ({quoted})
              THEN try_cast(json_extract_string(body, '$.{name}') AS DOUBLE) END AS "{name}" """
         for name in names
     )
@@ -46,11 +46,15 @@ DECODED_NEWS = f"""
            {_texts("headline", "summary", "publisher", "link")}
     FROM ({_bodies("news_messages")})"""
 
+_SIGNAL_FIGURES = _doubles(
+    "avg_sentiment", "last_close", "avg_momentum_pct", quoted="'NaN', 'Infinity', '-Infinity'"
+)
+
 DECODED_SIGNALS = f"""
     SELECT * FROM (
         SELECT seq, {_texts("ticker")}, {_time("window_start")} AS window_start,
                {_time("window_end")} AS window_end,
-               {_doubles("avg_sentiment", "last_close", "avg_momentum_pct")}, {_texts("signal")}
+               {_SIGNAL_FIGURES}, {_texts("signal")}
         FROM ({_bodies("signal_messages")}))
     WHERE ticker IS NOT NULL AND window_start IS NOT NULL"""
 
@@ -100,3 +104,15 @@ LOST_OFFSETS = """
     FROM messages
     WINDOW log AS (PARTITION BY topic, partition_no ORDER BY record_offset, seq)
     QUALIFY missing > 0"""
+
+LABEL_REVISIONS = f"""
+    WITH labelled AS (
+        SELECT *, signal <> lag(signal) OVER (
+            PARTITION BY ticker, window_start ORDER BY seq) AS changes
+        FROM ({DECODED_SIGNALS}) JOIN signal_messages USING (seq) WHERE signal IS NOT NULL)
+    SELECT ticker, window_start, count(*) AS messages,
+           arg_min(signal, seq) AS first_signal, arg_max(signal, seq) AS last_signal,
+           count(*) FILTER (changes) AS label_changes,
+           arg_min(appended_at, seq) AS first_published_at,
+           arg_max(appended_at, seq) FILTER (changes IS NOT FALSE) AS settled_at
+    FROM labelled GROUP BY ticker, window_start"""

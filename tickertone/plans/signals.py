@@ -1,7 +1,9 @@
 """Jobs that compute signals, and what goes into them, from stored quotes and news."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickertone.functions.times import MICROSECOND, shift, utc_date
 from tickertone.operators import signals, windows
 from tickertone.operators.history import OLDEST_FIRST, SIGNAL_KEY, with_window_date
 from tickertone.operators.records import located
@@ -9,7 +11,7 @@ from tickertone.plans.ingest import publish_news, publish_quotes
 from tickertone.plans.workspace import Workspace
 from tickertone.schemas import SIGNAL
 from tickertone.settings import DEFAULTS, Settings
-from tickertone.sources.stores import DatedTable
+from tickertone.sources.stores import DatedTable, distinct_dates
 
 TUMBLING_MINUTES = (15, 60, 1440)
 
@@ -20,21 +22,26 @@ def archive_signals(work: Workspace) -> DataFrame:
     return signals.fuse(quotes, work.scored_news(), settings.windows, settings.formula)
 
 
-def _store_history(work: Workspace, fresh: DataFrame) -> DataFrame:
+def _store_history(work: Workspace, fresh: DataFrame) -> DatedTable:
     dated = with_window_date(fresh)
-    table = DatedTable(work.spark, work.history_path("signals"), dated.schema, "window_date")
+    table = DatedTable(work.spark, work.computed_history("signals"), dated.schema, "window_date")
     table.upsert(dated, SIGNAL_KEY)
-    return table.read().select(SIGNAL.names)
+    return table
+
+
+def _days_of(first: Column | str, last: Column | str) -> Column:
+    return F.sequence(utc_date(first), utc_date(last))
 
 
 def market_signals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fuse archived news sentiment and price momentum into a signal per ticker and window.
 
     A window needs both news and quotes to give a signal. The signals are merged into a stored
-    history, in place of earlier ones for the same windows, and that history is returned.
+    history, in place of earlier ones for the same windows, and that history is returned. A history
+    that was made with other windows is refused.
     """
     work = Workspace(spark, data_dir, settings)
-    return _store_history(work, archive_signals(work))
+    return _store_history(work, archive_signals(work)).read().select(SIGNAL.names)
 
 
 def polls_to_signals(
@@ -42,16 +49,22 @@ def polls_to_signals(
 ) -> DataFrame:
     """Run the whole stack: raw polls to messages, and those to stored and published signals.
 
-    Every stage can be repeated, so after a stop the job is simply run again.
+    Every stage can be repeated, so after a stop the job is simply run again. Only the days that
+    these polls touch are read from the topics and recomputed. The whole history is returned.
     """
     work = Workspace(spark, data_dir, settings)
-    publish_quotes(work)
-    publish_news(work)
-    quotes = work.quote_feed(work.published("quote"))
-    news = work.news_feed(work.published("news"))
-    history = _store_history(work, signals.fuse(quotes, news, settings.windows, settings.formula))
-    work.target_topic("signal").publish(history, SIGNAL, order=OLDEST_FIRST)
-    return history
+    times = publish_quotes(work).select("timestamp").union(publish_news(work).select("timestamp"))
+    reached = _days_of(shift("timestamp", -settings.window), shift("timestamp", settings.window))
+    days = sorted(distinct_dates(times.select(F.explode(reached).alias("day")), "day"))
+
+    quotes = work.quote_feed(work.published("quote", days))
+    news = work.news_feed(work.published("news", days))
+    needed = _days_of("window_start", shift("window_end", -MICROSECOND))
+    is_whole = F.size(F.array_except(needed, F.lit(days).cast("array<date>"))) == 0
+    fresh = signals.fuse(quotes, news, settings.windows, settings.formula).where(is_whole)
+    history = _store_history(work, fresh)
+    work.target_topic("signal").publish(history.read(days), SIGNAL, order=OLDEST_FIRST)
+    return history.read().select(SIGNAL.names)
 
 
 def window_sentiment(

@@ -9,19 +9,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators import news_impact, quotes, windows
+from tickertone.operators import lateness, news_impact, quotes, windows
 from tickertone.operators.history import OLDEST_FIRST, current_signals
 from tickertone.operators.keyed import last_per
 from tickertone.operators.messages import decode_events, decode_quotes, decode_signals
-from tickertone.operators.ordered import split_in_order
 from tickertone.operators.signals import signal_rows
 from tickertone.plans.messages import TOPIC_LABELS, across_topics
 from tickertone.plans.workspace import Workspace
-from tickertone.schemas import ARRIVAL, EVENT, INT, MESSAGE, NEWS, QUOTE, SIGNAL, TEXT, record
+from tickertone.schemas import ARRIVAL, EVENT, INT, MESSAGE, NEWS, QUOTE, SIGNAL, record
 from tickertone.settings import DEFAULTS, Settings
 from tickertone.sources.stores import AppendTable, SnapshotTable
-from tickertone.streaming import ingest, priced_news, replay, serving, signals
-from tickertone.streaming.runner import Sink, console_sink, finish, start_fan_out, topic_sink
+from tickertone.streaming import fresh_news, ingest, priced_news, replay, service, serving, signals
+from tickertone.streaming.runner import Sink, StreamRun, console_sink, start_fan_out, topic_sink
 
 _FEEDS = ("quote", "news")
 
@@ -35,19 +34,27 @@ def _signal_sinks(work: Workspace) -> list[Sink]:
     return [publish] if work.settings.quiet else [publish, console_sink]
 
 
-def _decode_feeds(work: Workspace, messages: list[DataFrame]) -> tuple[DataFrame, DataFrame]:
+def _last_revisions(work: Workspace) -> DataFrame:
+    return current_signals(decode_signals(work.published("signal"))).drop("seq")
+
+
+def _decode_feeds(
+    work: Workspace, messages: list[DataFrame], run: StreamRun
+) -> tuple[DataFrame, DataFrame]:
     quote_messages, news_messages = messages
-    return work.quote_feed(quote_messages), work.news_feed(news_messages)
+    return work.quote_feed(quote_messages), work.news_stream(news_messages, run)
 
 
 def _run_signal_job(work: Workspace, messages: list[DataFrame], store: Sink) -> None:
+    run = work.stream_run("market_signals")
     signals.run_final_signals(
-        *_decode_feeds(work, messages),
+        *_decode_feeds(work, messages, run),
         sinks=[store, *_signal_sinks(work)],
-        run=work.stream_run("market_signals"),
+        run=run,
         windows=work.settings.windows,
         lateness=work.settings.lateness,
         formula=work.settings.formula,
+        wait=work.finish,
     )
 
 
@@ -57,13 +64,12 @@ def _stamping(sink: Sink, run_no: int) -> Sink:
 
 def _append_all(work: Workspace, name: str, stream: DataFrame) -> DataFrame:
     table = AppendTable(work.spark, work.output(name), stream.schema)
-    finish(start_fan_out(stream, [table.append], work.stream_run(name)))
+    work.finish(start_fan_out(stream, [table.append], work.stream_run(name)))
     return table.read()
 
 
-def _timely_news(work: Workspace) -> DataFrame:
-    news = work.news_feed(work.message_stream("news"))
-    return signals.allow_lateness(news, work.settings.lateness)
+def _scored_news(work: Workspace, name: str) -> DataFrame:
+    return work.news_stream(work.message_stream("news"), work.stream_run(name))
 
 
 def stream_market_signals(
@@ -74,7 +80,7 @@ def stream_market_signals(
     A window is final once both feeds have passed its end by the lateness limit.
     """
     work = Workspace(spark, data_dir, settings)
-    history = signals.history_table(spark, work.history_path("signal_history"))
+    history = signals.history_table(spark, work.computed_history("signal_history"))
     _run_signal_job(work, _subscribe(work), signals.history_sink(history))
     return history.read().select(SIGNAL.names)
 
@@ -82,10 +88,10 @@ def stream_market_signals(
 def live_broker_signals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the main job without end against a Kafka broker, from the latest offsets."""
+    """Run the signal service without end against a Kafka broker, from the latest offsets."""
     if not settings.broker:
         raise ValueError("live_broker_signals needs the broker setting")
-    return stream_market_signals(spark, data_dir, replace(settings, live=True))
+    return stream_signal_service(spark, data_dir, replace(settings, live=True))
 
 
 def stream_live_signals(
@@ -96,11 +102,37 @@ def stream_live_signals(
     The result is each window's last published revision.
     """
     work = Workspace(spark, data_dir, settings)
-    feeds = _decode_feeds(work, _subscribe(work))
+    run = work.stream_run("live_signals")
+    feeds = _decode_feeds(work, _subscribe(work), run)
     totals = signals.provisional_totals(*feeds, settings.windows, settings.lateness)
     revisions = signal_rows(totals, settings.formula)
-    finish(start_fan_out(revisions, _signal_sinks(work), work.stream_run("live_signals"), "update"))
-    return current_signals(decode_signals(work.published("signal"))).drop("seq")
+    work.finish(start_fan_out(revisions, _signal_sinks(work), run, "update"))
+    return _last_revisions(work)
+
+
+def stream_signal_service(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish every revision of the open windows and append the final signals, in one job.
+
+    The result has both outputs: under the `sink` "topic" each window's last revision, and under
+    "history" the final signals, each of which equals its last revision.
+    """
+    work = Workspace(spark, data_dir, settings)
+    history = signals.history_table(spark, work.computed_history("signal_history"))
+    run = work.stream_run("signal_service")
+    query = service.start_signal_service(
+        *_decode_feeds(work, _subscribe(work), run),
+        revision_sinks=_signal_sinks(work),
+        final_sinks=[signals.history_sink(history)],
+        run=run,
+        windows=settings.windows,
+        lateness=settings.lateness,
+        formula=settings.formula,
+    )
+    work.finish(query)
+    revised = _last_revisions(work).select(F.lit("topic").alias("sink"), *SIGNAL.names)
+    return revised.union(history.read().select(F.lit("history"), *SIGNAL.names))
 
 
 def resume_market_signals(
@@ -116,7 +148,7 @@ def resume_market_signals(
     halves = zip(*[replay.split_at(messages, halfway) for messages in stored], strict=True)
     inboxes = [AppendTable(spark, work.output(f"{kind}_inbox"), MESSAGE) for kind in _FEEDS]
     fields = record(SIGNAL, run_no=INT)
-    history = signals.history_table(spark, work.history_path("signal_history"), fields)
+    history = signals.history_table(spark, work.computed_history("signal_history"), fields)
     for run_no, half in enumerate(halves, start=1):
         for inbox, messages in zip(inboxes, half, strict=True):
             inbox.append(messages, f"half-{run_no}")
@@ -128,26 +160,19 @@ def resume_market_signals(
 def stream_late_drops(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Replay the topics through the main job in order of arrival, to see what lateness costs.
+    """Show what the main job drops as late if it gets the stored topics one `trigger` at a time.
 
     The result has each closed window that gave a signal or lost a record: its signal from the
     records that came in time, and how many of each feed it counted and dropped.
     """
     work = Workspace(spark, data_dir, settings)
-    topics = [work.messages(kind).withColumn("feed", F.lit(kind)) for kind in _FEEDS]
-    deliveries = split_in_order(DataFrame.unionByName(*topics), "appended_at", settings.deliveries)
-
-    # One inbox for both feeds lets each delivery reach the stream in one piece.
-    inbox = AppendTable(spark, work.output("replay_inbox"), record(MESSAGE, feed=TEXT))
-    arriving = inbox.subscribe()
-    feeds = _decode_feeds(work, [arriving.where(F.col("feed") == kind) for kind in _FEEDS])
-    totals = signals.final_totals(*feeds, settings.windows, settings.lateness)
-    closed = AppendTable(spark, work.output("replayed_totals"), totals.schema)
-    replay.deliver_in_turn(deliveries, inbox, totals, [closed.append], work.stream_run("replay"))
-
-    sent = [decode_events(work.messages(kind)) for kind in _FEEDS]
-    return replay.drop_report(
-        closed.read(), *sent, settings.windows, settings.lateness, settings.formula
+    return lateness.drop_report(
+        work.quote_feed(work.messages("quote"), "appended_at"),
+        work.news_feed(work.messages("news"), "appended_at"),
+        settings.trigger,
+        settings.windows,
+        settings.lateness,
+        settings.formula,
     )
 
 
@@ -156,7 +181,7 @@ def stream_ingest_quotes(
 ) -> DataFrame:
     """Publish a quote for each bar poll as it lands, and again if a better bar of it follows.
 
-    The result is each poll's last published quote.
+    Polls may land in any order and however late. The result is each poll's last published quote.
     """
     work = Workspace(spark, data_dir, settings)
     topic = work.target_topic("quote")
@@ -165,8 +190,8 @@ def stream_ingest_quotes(
         # Previous closes are read anew each time, since every session adds its own.
         topic_sink(topic, QUOTE)(quotes.as_quotes(bars, work.table("previous_closes")), delivery)
 
-    best = ingest.improved_bars(work.watched(work.table_stream("price_bars")))
-    finish(start_fan_out(best, [publish], work.stream_run("ingest_quotes"), "update"))
+    bars = work.watched(work.table_stream("price_bars"))
+    work.finish(ingest.start_improved_bars(bars, [publish], work.stream_run("ingest_quotes")))
     return last_per(decode_quotes(work.published("quote")), EVENT.names, ["seq"]).drop("seq")
 
 
@@ -180,9 +205,10 @@ def stream_dedup_news(
     work = Workspace(spark, data_dir, settings)
     schema = record(record(ARRIVAL, pos=INT), NEWS)
     published = AppendTable(spark, work.output("published_news"), schema)
-    sinks = [topic_sink(work.target_topic("news"), NEWS), published.append]
+    sinks = [topic_sink(work.target_topic("news"), NEWS, identity=["seq", "pos"]), published.append]
     polls, run = work.watched(work.text_stream("news_polls")), work.stream_run("dedup_news")
-    finish(ingest.start_fresh_news(polls, sinks, run, settings.article_memory))
+    memory = settings.article_memory, settings.poll_delay
+    work.finish(fresh_news.start_fresh_news(polls, sinks, run, *memory))
     return published.read()
 
 
@@ -193,7 +219,7 @@ def stream_archive_quotes(
     work = Workspace(spark, data_dir, settings)
     archive = ingest.quote_archive(spark, work.output("quote_archive"))
     messages, run = work.message_stream("quote"), work.stream_run("archive_quotes")
-    finish(ingest.start_quote_archive(messages, archive, work.output("quote_quarantine"), run))
+    work.finish(ingest.start_quote_archive(messages, archive, work.output("quote_quarantine"), run))
     return archive.read()
 
 
@@ -202,8 +228,8 @@ def stream_window_sentiment(
 ) -> DataFrame:
     """Store each window's mean sentiment once the news topic has closed it."""
     work = Workspace(spark, data_dir, settings)
-    closed = windows.window_sentiment(_timely_news(work), settings.windows)
-    return _append_all(work, "window_sentiment", closed)
+    timely = signals.allow_lateness(_scored_news(work, "window_sentiment"), settings.lateness)
+    return _append_all(work, "window_sentiment", windows.window_sentiment(timely, settings.windows))
 
 
 def stream_window_quotes(
@@ -221,7 +247,8 @@ def stream_news_bursts(
 ) -> DataFrame:
     """Store each burst of news on a ticker once it has ended, with its tone."""
     work = Workspace(spark, data_dir, settings)
-    return _append_all(work, "news_bursts", news_impact.bursts(_timely_news(work)))
+    ended = news_impact.bursts(_scored_news(work, "news_bursts"), lateness=settings.lateness)
+    return _append_all(work, "news_bursts", ended)
 
 
 def stream_priced_news(
@@ -230,11 +257,27 @@ def stream_priced_news(
     """Store each scored headline with the price and momentum in force when it appeared."""
     work = Workspace(spark, data_dir, settings)
     table = priced_news.priced_news_table(spark, work.output("priced_news"))
-    feeds = _decode_feeds(work, _subscribe(work))
-    finish(priced_news.start_priced_news(*feeds, table, work.stream_run("priced_news")))
+    run = work.stream_run("priced_news")
+    feeds = _decode_feeds(work, _subscribe(work), run)
+    work.finish(priced_news.start_priced_news(*feeds, table, run))
     return priced_news.last_written(table)
 
 
+def stream_dashboard_buffer(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Keep the dashboard's buffer, cards, trends and feed up to date from new messages alone.
+
+    When live they are refreshed every `refresh`. The result is the buffer.
+    """
+    work = Workspace(spark, data_dir, replace(settings, trigger=settings.refresh))
+    stored = serving.StoredDashboard(spark, settings.dashboard_dir or work.output("dashboard"))
+    topic, run = work.source_topic("signal"), work.stream_run("dashboard")
+    messages = topic.subscribe(settings.batch_limit)
+    work.finish(stored.follow(messages, settings.buffer_size, topic.arrival(), run))
+    return stored.buffer.read().drop("appended_at")
+
+
 def stream_latest_signal(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -242,7 +285,7 @@ def stream_latest_signal(
     work = Workspace(spark, data_dir, settings)
     table = SnapshotTable(spark, work.output("latest_signals"), record(ARRIVAL, SIGNAL))
     arriving = decode_signals(work.message_stream("signal"))
-    finish(serving.start_latest_signals(arriving, table, work.stream_run("latest_signal")))
+    work.finish(serving.start_latest_signals(arriving, table, work.stream_run("latest_signal")))
     return table.read()
 
 
@@ -253,7 +296,7 @@ def stream_signal_alerts(
     work = Workspace(spark, data_dir, settings)
     alerts = AppendTable(spark, work.output("signal_alerts"), serving.ALERT)
     arriving = decode_signals(work.message_stream("signal"), "signal")
-    finish(serving.start_alerts(arriving, [alerts.append], work.stream_run("signal_alerts")))
+    work.finish(serving.start_alerts(arriving, [alerts.append], work.stream_run("signal_alerts")))
     return alerts.read()
 
 
@@ -266,12 +309,13 @@ def stream_signal_history(
     history = signals.history_table(spark, path, record(ARRIVAL, SIGNAL))
     arriving = decode_signals(work.message_stream("signal"))
     run = work.stream_run("signal_history")
-    finish(start_fan_out(arriving, [signals.history_sink(history)], run))
+    work.finish(start_fan_out(arriving, [signals.history_sink(history)], run))
     return history.read()
 
 
 def capture_topics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a byte-for-byte copy of all three topics, for audits and replays after they expire."""
     work = Workspace(spark, data_dir, settings)
-    arriving = across_topics(lambda kind: work.source_topic(kind).subscribe(), TOPIC_LABELS)
+    limit = settings.batch_limit
+    arriving = across_topics(lambda kind: work.source_topic(kind).subscribe(limit), TOPIC_LABELS)
     return _append_all(work, "captured_messages", arriving)

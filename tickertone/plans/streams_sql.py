@@ -23,6 +23,11 @@ _IS_FINAL = f"{_has_passed('quotes')} AND {_has_passed('news')}"
 
 FINAL_SIGNALS = f"{_FEEDS} FROM ({_SIGNALS}) WHERE {_IS_FINAL}"
 
+REVISED_AND_FINAL_SIGNALS = f"""
+    {_FEEDS}, signals AS MATERIALIZED ({_SIGNALS})
+    SELECT 'topic' AS sink, * FROM signals
+    UNION ALL SELECT 'history', * FROM signals WHERE {_IS_FINAL}"""
+
 _FIRST_HALF = "WHERE timestamp < (SELECT quantile_disc(timestamp, 0.5) FROM quotes)"
 
 FINAL_SIGNALS_BY_RUN = f"""

@@ -1,24 +1,30 @@
 """What the settings mean for one run of a job: its inputs, its outputs and its scorer."""
 
 import logging
+from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import replace
-from functools import cached_property
+from datetime import date
+from functools import cached_property, partial
 from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.learning.classifier import MODEL, ClassifierScorer
 from tickertone.learning.python_models import transformer_model
 from tickertone.operators.articles import flatten_articles
 from tickertone.operators.history import current_signals
-from tickertone.operators.lexicon import extend_lexicon, merge_lexicons
+from tickertone.operators.lexicon import NeedsMicroBatches, extend_lexicon, merge_lexicons
 from tickertone.operators.messages import decode_news, decode_quotes
 from tickertone.operators.records import located, watched
 from tickertone.operators.scoring import LexiconScorer, ModelScorer, Scorer
-from tickertone.schemas import LEXICON, TABLES
+from tickertone.schemas import ARRIVAL, DOUBLE, EVENT, LEXICON, TABLES, record
 from tickertone.session import working_folder
 from tickertone.settings import Settings
-from tickertone.sources.stores import read_stored, store_snapshot
+from tickertone.sources.folders import Folder
+from tickertone.sources.stores import AppendTable, read_stored, store_snapshot
 from tickertone.sources.tables import (
     read_files,
     read_lexicon_file,
@@ -27,19 +33,22 @@ from tickertone.sources.tables import (
     table_path,
 )
 from tickertone.sources.topics import BROKER_SCHEME, Topic, open_topic
-from tickertone.streaming.runner import StreamRun
+from tickertone.streaming.runner import StreamRun, finish, start_fan_out
 
 log = logging.getLogger("tickertone")
 
 # The name of each topic on a broker.
 BROKER_TOPICS = {"quote": "market-quotes", "news": "market-news", "signal": "sentiment-insights"}
 
+_SCORED_NEWS = record(ARRIVAL, EVENT, compound=DOUBLE)
+
 
 class Workspace:
     """Resolves names to locations, so that jobs name only tables and topics."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings):
         self.spark, self.data_dir, self.settings = spark, str(data_dir), settings
+        self._feeders: list[StreamingQuery] = []
 
     def table(self, name: str) -> DataFrame:
         """The input table `name`. One that lies elsewhere may be another job's output."""
@@ -101,11 +110,12 @@ class Workspace:
     def message_stream(self, kind: str) -> DataFrame:
         """The messages of a topic as a stream, with a backlog ready for parsing on all cores."""
         topic = self.source_topic(kind)
-        return topic.subscribe() if self.settings.live else spread(topic.subscribe(), topic.read())
+        stream = topic.subscribe(self.settings.batch_limit)
+        return stream if self.settings.live else spread(stream, topic.read())
 
-    def published(self, kind: str) -> DataFrame:
+    def published(self, kind: str, days: Collection[date] | None = None) -> DataFrame:
         """The messages of a topic that this run publishes to, ready for parsing on all cores."""
-        return spread(self.target_topic(kind).read())
+        return spread(self.target_topic(kind).read(days))
 
     def lexicon(self) -> DataFrame:
         """The base lexicon under the finance terms, and any extra terms."""
@@ -137,13 +147,39 @@ class Workspace:
         """The archived news that has a ticker and a time, with its headline's `compound`."""
         return self.scorer.score(located(self.text_table("market_news")), "headline")
 
-    def quote_feed(self, messages: DataFrame) -> DataFrame:
+    def quote_feed(self, messages: DataFrame, *keep: str) -> DataFrame:
         """What signals need of the quotes in `messages`."""
-        return decode_quotes(messages, "close", "momentum_pct")
+        return decode_quotes(messages, "close", "momentum_pct", keep=keep)
 
-    def news_feed(self, messages: DataFrame) -> DataFrame:
+    def news_feed(self, messages: DataFrame, *keep: str) -> DataFrame:
         """What signals need of the news in `messages`, scored."""
-        return self.scorer.score(decode_news(messages, "headline"), "headline")
+        return self.scorer.score(decode_news(messages, "headline", keep=keep), "headline")
+
+    def news_stream(self, messages: DataFrame, run: StreamRun) -> DataFrame:
+        """The `news_feed` of streaming `messages`, for the query of `run`.
+
+        A lexicon that has to be joined gets a query of its own, which scores each micro-batch into
+        a table that the first one reads. It has scored all stored messages by the time this
+        returns.
+        """
+        checkpoint = Folder(self.spark, run.checkpoint)
+        if not checkpoint.exists("scoring"):
+            with suppress(NeedsMicroBatches):
+                scored = self.news_feed(messages)
+                checkpoint.pin("lexicon", "inline")
+                return scored
+        checkpoint.pin("lexicon", "joined")
+        table = AppendTable(self.spark, checkpoint.child("scored"), _SCORED_NEWS)
+        scoring = replace(run, checkpoint=checkpoint.child("scoring"))
+        start = partial(start_fan_out, messages, [table.append], prepare=self.news_feed)
+        finish(start(replace(scoring, trigger=None)))
+        if run.trigger is not None:
+            self._feeders.append(start(scoring))
+        return table.subscribe()
+
+    def finish(self, query: StreamingQuery) -> None:
+        """Wait for `query` to end, and stop any query that `news_stream` started to feed it."""
+        finish(query, self._feeders)
 
     def output(self, name: str) -> str:
         """Where this run writes `name`."""
@@ -153,9 +189,17 @@ class Workspace:
         """Where this run writes its signal history, which is `name` unless the settings say."""
         return self.settings.history_dir or self.output(name)
 
+    def computed_history(self, name: str) -> str:
+        """The `history_path` for signals of this run's windows, which never mix with others."""
+        length, slide = self.settings.window.total_seconds(), self.settings.slide.total_seconds()
+        Folder(self.spark, self.history_path(name)).pin("windows", f"{length}s-every-{slide}s")
+        return self.history_path(name)
+
     def report(self, name: str, skipped: DataFrame) -> None:
         """Store the input that a job had to skip as the table `name`, and warn if there is any."""
-        if count := store_snapshot(skipped, self.output(name)).count():
+        stored = Observation()
+        store_snapshot(skipped.observe(stored, F.count("*").alias("rows")), self.output(name))
+        if count := stored.get["rows"]:
             log.warning("%s: %d, listed in %s", name.replace("_", " "), count, self.output(name))
 
     def stream_run(self, name: str) -> StreamRun:

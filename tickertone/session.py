@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-_stages: ContextVar[Folder | None] = ContextVar("stages", default=None)
+_stages: ContextVar[list[Folder] | None] = ContextVar("stages", default=None)
+_copies: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def build_session(app_name: str, overrides: dict[str, str] | None = None) -> SparkSession:
@@ -55,20 +57,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage.
 
     The copy survives lost executors. It is Parquet, so later steps read only the columns they
-    need, and Spark chooses joins by its true size instead of an estimate.
+    need, and Spark chooses joins by its true size instead of an estimate. It is removed when the
+    application ends, or sooner by `release` or `temporary_stages`.
     """
-    path = (_stages.get() or working_folder(rows.sparkSession)).claim("stage")
+    folder = working_folder(rows.sparkSession)
+    path = folder.claim("stage")
+    if (stages := _stages.get()) is not None:
+        stages.append(folder)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder.discard_own_on_exit()
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove results of `materialize` that nothing is going to read again."""
+    for copy in copies:
+        _copies.pop(copy).discard_own(keep=0)
 
 
 @contextmanager
-def temporary_stages(spark: SparkSession) -> Iterator[None]:
+def temporary_stages() -> Iterator[None]:
     """On leaving, remove the copies that `materialize` made inside. Use results before that."""
-    folder = working_folder(spark)
-    outer = _stages.set(folder)
+    stages = []
+    outer = _stages.set(stages)
     try:
         yield
     finally:
         _stages.reset(outer)
-        folder.discard_own(keep=0)
+        for folder in stages:
+            folder.discard_own(keep=0)

@@ -4,7 +4,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 
 from tickertone.functions.signal import SignalFormula
-from tickertone.functions.times import DAY, MINUTE
+from tickertone.functions.times import DAY, HOUR, MINUTE, SECOND
 from tickertone.operators.lexicon import MAX_INLINE_TERMS
 from tickertone.operators.windows import LATENESS, Windows
 from tickertone.schemas import TABLES
@@ -22,6 +22,7 @@ class Settings:
         None, "folder for all that a job writes (default: a new one under spark.checkpoint.dir)"
     )
     history_dir: str | None = _setting(None, "where to write the signal history instead")
+    dashboard_dir: str | None = _setting(None, "where a stream keeps the dashboard's tables")
     checkpoint_dir: str | None = _setting(None, "where streams save their progress instead")
     quote_topic: str | None = _setting(None, "quote topic: a folder or kafka://host:port/name")
     news_topic: str | None = _setting(None, "news topic: a folder or kafka://host:port/name")
@@ -49,13 +50,17 @@ class Settings:
 
     live: bool = _setting(False, "keep a stream running instead of stopping after stored input")
     trigger: timedelta = _setting(MINUTE, "how often a live stream writes")
+    refresh: timedelta = _setting(5 * SECOND, "how often a live dashboard is refreshed")
+    batch_limit: int = _setting(
+        0, "most files or broker messages that a micro-batch takes from a topic; the rest wait"
+    )
     quiet: bool = _setting(False, "don't print streamed signals")
     article_memory: timedelta = _setting(DAY, "how long an unlisted article is remembered")
+    poll_delay: timedelta = _setting(HOUR, "how much longer it is kept for polls that land late")
 
     buffer_size: int = _setting(500, "signal messages that the dashboard shows")
     places: int = _setting(5, "tickers on each side of a ranking")
     loads: int = _setting(3, "loads in which stored polls are merged")
-    deliveries: int = _setting(6, "deliveries in which stored messages are replayed")
 
     def __post_init__(self):
         Windows(self.window, self.slide)
@@ -65,8 +70,10 @@ class Settings:
             raise ValueError(f"no such input tables: {', '.join(sorted(unknown))}")
         if sum(map(bool, (self.classifier, self.transformer, self.model))) > 1:
             raise ValueError("choose one of classifier, transformer and model")
-        if min(self.buffer_size, self.places, self.loads, self.deliveries) < 1:
-            raise ValueError("buffer_size, places, loads and deliveries must be at least 1")
+        if min(self.buffer_size, self.places, self.loads) < 1:
+            raise ValueError("buffer_size, places and loads must be at least 1")
+        if min(self.trigger, self.refresh, self.article_memory) <= timedelta(0):
+            raise ValueError("trigger, refresh and article_memory must be positive")
         if self.live and not self.output_dir:
             raise ValueError("a live job needs an output_dir, or it could never be resumed")
 

@@ -75,6 +75,19 @@ class Folder:
         while len(self._added) > keep:
             self._files.delete(self._at(self._added.pop(0)), True)
 
+    def discard_own_on_exit(self) -> None:
+        """Have the children that this very object added removed when the application ends."""
+        for name in self._added:
+            self._files.deleteOnExit(self._at(name))
+
+    def pin(self, setting: str, value: str) -> None:
+        """Note the `value` of a `setting` that the contents depend on, and refuse any other."""
+        marker, found = f"_{setting}-{value}", self.find_last(f"_{setting}-*")
+        if found not in (None, marker):
+            earlier = found.removeprefix(f"_{setting}-")
+            raise ValueError(f"{self.path} was written with {setting} {earlier}, not {value}")
+        self.create(marker)
+
     @contextmanager
     def _hidden_folder(self) -> Iterator[str]:
         """A new name that readers skip. Whatever is left under it afterwards is removed."""

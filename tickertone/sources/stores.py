@@ -44,7 +44,10 @@ class _Table:
 
 
 class AppendTable(_Table):
-    """Rows that arrive in named deliveries, each of which is stored exactly once."""
+    """Rows that arrive in named deliveries, each of which is stored exactly once.
+
+    With `date_col`, a date or the number of a shorter period, they are stored by its value.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, date_col: str | None = None
@@ -65,9 +68,9 @@ class AppendTable(_Table):
         self.folder.create()
         return stream_files(self.spark, self.folder.path, self.schema, partitioned=False)
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[date | int] | None = None) -> DataFrame:
         """All rows, or those of `dates`, without listing the folders of the others."""
-        names = [""] if dates is None else [f"{self.date_col}={day.isoformat()}" for day in dates]
+        names = [""] if dates is None else [f"{self.date_col}={day}" for day in dates]
         return self._read([self.folder.child(name) for name in names if self.folder.exists(name)])
 
 

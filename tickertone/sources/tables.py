@@ -12,6 +12,9 @@ ROW_GROUP_BYTES = 128 << 20
 # Less text than this is not worth a task of its own.
 MIN_TASK_BYTES = 256 << 10
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+_ANY_AGE = "1000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies: one Parquet file, or a folder of them."""
@@ -37,16 +40,16 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, partitioned: bool = True
+    spark: SparkSession, path: str, schema: StructType, partitioned: bool = True, **options
 ) -> DataFrame:
     """Parquet files as they land under `path`. Unless `partitioned`, folder names mean nothing.
 
-    A micro-batch takes all files that are there, so the order of stored files never makes a
-    record late. Files that expire before they are read are passed over.
+    Every file is read, however old its modification time. Unless the reader's `options` limit it,
+    a micro-batch takes all files that are there, so their order never makes a record late.
     """
     files_only = not partitioned or Folder(spark, path).is_file()
-    reader = spark.readStream.options(recursiveFileLookup=files_only, ignoreMissingFiles=True)
-    return reader.schema(schema).parquet(path).select(schema.names)
+    reader = spark.readStream.options(recursiveFileLookup=files_only, maxFileAge=_ANY_AGE)
+    return reader.options(**options).schema(schema).parquet(path).select(schema.names)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,29 +1,45 @@
 """Message topics, on a Kafka broker or in a folder. Jobs see the same columns from both."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickertone.functions.times import utc_date
 from tickertone.operators.keyed import look_up
 from tickertone.operators.messages import encode
-from tickertone.schemas import MESSAGE
+from tickertone.schemas import LONG, MESSAGE, TIME, record
 from tickertone.sources.folders import Folder
-from tickertone.sources.tables import stream_files
+from tickertone.sources.stores import distinct_dates
+from tickertone.sources.tables import empty_table, stream_files
 
 BROKER_SCHEME = "kafka://"
 
+# A broker topic may have up to this many partitions.
+MAX_PARTITIONS = 1 << 16
+
+# Beside each message, a folder topic keeps hashes of what the message is about and of its value.
+_PUBLISHED = record(MESSAGE, subject=LONG, digest=LONG)
+
 
 class Topic(Protocol):
     """A log of keyed messages."""
 
-    def read(self) -> DataFrame:
-        """All stored messages, in the `MESSAGE` schema."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All stored messages, or at least those stamped on `days`, in the `MESSAGE` schema."""
+
+    def subscribe(self, limit: int = 0) -> DataFrame:
+        """Messages as they arrive, in the `MESSAGE` schema.
+
+        With a `limit`, a micro-batch takes that many files or messages and leaves the rest to the
+        next ones.
+        """
 
-    def subscribe(self) -> DataFrame:
-        """Messages as they arrive, in the `MESSAGE` schema."""
+    def arrival(self) -> Column:
+        """A number that, with `seq` for ties, orders the messages of all partitions."""
 
     def publish(
         self,
@@ -31,10 +47,12 @@ class Topic(Protocol):
         schema: StructType,
         delivery: str | None = None,
         order: Sequence[str] = (),
+        identity: Sequence[str] = (),
     ) -> None:
         """Send each of `records` as a message of the fields of `schema`, sorted by `order`.
 
-        `delivery` names this set of messages, so that a retry can be recognized.
+        `delivery` names this set of messages, so that a retry can be recognized. A message
+        supersedes earlier ones with the same ticker, time and `identity` columns.
         """
 
 
@@ -54,7 +72,10 @@ def open_topic(spark: SparkSession, address: str, create: bool = False) -> Topic
 
 
 class FolderTopic:
-    """A topic kept as Parquet files, to which every message is published exactly once."""
+    """A topic kept as Parquet files, to which every message is published exactly once.
+
+    Each delivery is a folder, and within it the messages lie by the day that they are stamped with.
+    """
 
     # `monotonically_increasing_id` keeps the row number in this many low bits.
     _OFFSET_BITS = 33
@@ -63,13 +84,18 @@ class FolderTopic:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def read(self) -> DataFrame:
-        """All stored messages."""
-        return self._read(self.folder.path)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All stored messages, or those that `publish` stored for `days`."""
+        return self._read([self.folder.path] if days is None else self._day_folders(days), MESSAGE)
+
+    def subscribe(self, limit: int = 0) -> DataFrame:
+        """The stored messages, then those that arrive. Files that expire unread are passed over."""
+        options = {"ignoreMissingFiles": True} | ({"maxFilesPerTrigger": limit} if limit else {})
+        return stream_files(self.spark, self.folder.path, MESSAGE, partitioned=False, **options)
 
-    def subscribe(self) -> DataFrame:
-        """The stored messages, then those that arrive."""
-        return stream_files(self.spark, self.folder.path, MESSAGE, partitioned=False)
+    def arrival(self) -> Column:
+        """`seq`, which rises over the whole topic."""
+        return F.col("seq")
 
     def publish(
         self,
@@ -77,37 +103,62 @@ class FolderTopic:
         schema: StructType,
         delivery: str | None = None,
         order: Sequence[str] = (),
+        identity: Sequence[str] = (),
     ) -> None:
-        """Append `records`, with `seq` above all before them. Each file is one partition.
+        """Append `records`, with `seq` above all before them. Each task writes one partition.
 
-        A named `delivery` is skipped if it is there already. Without a name, the messages that
-        the topic holds already are skipped, so a rerun over grown input sends only what is new.
+        A named `delivery` is skipped if it is there already. Without a name, a message is skipped
+        if it equals the one that it would supersede, so a rerun sends only what is new or changed.
+        Only the days of `records` are read to find that out.
         """
         if delivery and self.folder.find_last(f"[0-9]*-{delivery}"):
             return
         newest = self.folder.find_last("[0-9]*")
         if newest and not delivery:
-            held = self.read().select("value").distinct()
-            records = look_up(encode(records, schema), held, ["value"], "left_anti")
-        messages = encode(records.orderBy(*order) if order else records, schema)
+            records = self._changed(_labelled(records, schema, identity)).select(records.columns)
+        messages = _labelled(records.orderBy(*order) if order else records, schema, identity)
         first_partition = self._last_partition(newest) + 1 if newest else 0
         seq = F.monotonically_increasing_id() + (first_partition << self._OFFSET_BITS)
-        numbered = messages.select(seq.alias("seq"), "key", "value").select(
-            "seq",
-            F.shiftright("seq", self._OFFSET_BITS).alias("partition_no"),
-            (F.col("seq") % (1 << self._OFFSET_BITS)).alias("record_offset"),
-            F.current_timestamp().alias("appended_at"),
-            "key",
-            "value",
+        numbered = messages.withColumn("seq", seq).withColumns(
+            {
+                "partition_no": F.shiftright("seq", self._OFFSET_BITS),
+                "record_offset": F.col("seq") % (1 << self._OFFSET_BITS),
+                "appended_at": F.current_timestamp(),
+            }
         )
-        self.folder.add(f"{first_partition:012d}-{delivery or 'load'}", numbered.write.parquet)
+        by_day = numbered.select(*_PUBLISHED.names, "day").write.partitionBy("day")
+        self.folder.add(f"{first_partition:012d}-{delivery or 'load'}", by_day.parquet)
 
-    def _last_partition(self, name: str) -> int:
-        last = self._read(self.folder.child(name)).agg(F.max("partition_no")).first()[0]
-        return int(name.partition("-")[0]) if last is None else last
+    def _changed(self, messages: DataFrame) -> DataFrame:
+        held = self._read(self._day_folders(distinct_dates(messages, "day")), _PUBLISHED)
+        current = held.groupBy("subject").agg(F.max_by("digest", "seq").alias("digest"))
+        return look_up(messages, current, ["subject", "digest"], "left_anti")
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(path)
+    def _last_partition(self, name: str) -> int:
+        """Spark names a file after the task that wrote it, so no message has to be read."""
+        files = self.folder.find(f"{name}/day=*/part-*")
+        tasks = [int(path.rpartition("/")[2].split("-")[1]) for path in files]
+        return int(name.partition("-")[0]) + max(tasks, default=0)
+
+    def _day_folders(self, days: Collection[date]) -> list[str]:
+        return self.folder.find(f"[0-9]*/day={{{','.join(map(str, days))}}}") if days else []
+
+    def _read(self, paths: list[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+
+def _labelled(records: DataFrame, schema: StructType, identity: Sequence[str]) -> DataFrame:
+    """`records` with their message, its two hashes, and the `day` of the schema's first time."""
+    time = next((F.col(f.name) for f in schema if f.dataType == TIME), F.lit(None).cast(TIME))
+    return encode(records, schema).withColumns(
+        {
+            "subject": F.xxhash64("ticker", time, *identity),
+            "digest": F.xxhash64("value"),
+            "day": F.coalesce(utc_date(time).cast("string"), F.lit("none")),
+        }
+    )
 
 
 class BrokerTopic:
@@ -127,38 +178,47 @@ class BrokerTopic:
             "kafka.linger.ms": "50",
         }
 
-    def read(self) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All messages that the broker still holds."""
         return as_messages(self.spark.read.format("kafka").options(**self.read_options).load())
 
-    def subscribe(self) -> DataFrame:
+    def subscribe(self, limit: int = 0) -> DataFrame:
         """Messages from now on, or from where the query's checkpoint left off."""
-        reader = self.spark.readStream.format("kafka").options(**self.read_options)
+        options = self.read_options | ({"maxOffsetsPerTrigger": limit} if limit else {})
+        reader = self.spark.readStream.format("kafka").options(**options)
         return as_messages(reader.option("startingOffsets", "latest").load())
 
+    def arrival(self) -> Column:
+        """The time of appending, since Kafka has no other order across partitions."""
+        return F.unix_micros("appended_at")
+
     def publish(
         self,
         records: DataFrame,
         schema: StructType,
         delivery: str | None = None,
         order: Sequence[str] = (),
+        identity: Sequence[str] = (),
     ) -> None:
-        """Send `records`, each task its own in `order`. A retried `delivery` is sent again."""
-        messages = encode(records.sortWithinPartitions(*order) if order else records, schema)
-        messages.select("key", "value").write.format("kafka").options(**self.write_options).save()
+        """Send `records`, each ticker's in `order`. A retried `delivery` is sent again."""
+        messages = outgoing(records, schema, order)
+        messages.write.format("kafka").options(**self.write_options).save()
+
+
+def outgoing(records: DataFrame, schema: StructType, order: Sequence[str]) -> DataFrame:
+    """The `key` and `value` of `records`. With an `order`, one task sends all of a ticker's."""
+    if order:
+        records = records.repartition("ticker").sortWithinPartitions(*order)
+    return encode(records, schema).select("key", "value")
 
 
 def as_messages(broker_records: DataFrame) -> DataFrame:
     """Kafka's columns in the `MESSAGE` schema.
 
-    Kafka has no order across partitions, so `seq` packs the append time in milliseconds above
-    the low bits of the partition and the offset.
+    `seq` holds the whole offset and the partition. So it is unique, and it orders the messages of a
+    partition, and with that of a ticker, exactly as the broker does.
     """
-    seq = (
-        F.shiftleft(F.unix_millis("timestamp"), 21)
-        + F.shiftleft(F.col("partition") % 512, 12)
-        + F.col("offset") % 4096
-    )
+    seq = F.col("offset") * MAX_PARTITIONS + F.col("partition")
     return broker_records.select(
         seq.alias("seq"),
         F.col("partition").cast("long").alias("partition_no"),

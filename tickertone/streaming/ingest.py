@@ -1,64 +1,34 @@
 """Continuous ingest: polls into messages, and messages into the archive."""
 
-from datetime import timedelta
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.times import DAY, HOUR, interval, shift, utc_date
-from tickertone.operators import articles
+from tickertone.functions.times import utc_date
 from tickertone.operators.message_checks import with_fault
 from tickertone.operators.messages import parse_messages
-from tickertone.operators.quotes import BAR_VALUES, POLL_KEY, complete_bars
-from tickertone.schemas import DATE, MESSAGE, QUOTE, TEXT, record
+from tickertone.operators.quotes import POLL_KEY, best_bar_per_poll, complete_bars
+from tickertone.schemas import ARRIVAL, DATE, MESSAGE, QUOTE, TEXT, TIME, record
 from tickertone.sources.stores import AppendTable
-from tickertone.streaming.runner import Sink, StreamRun, start_fan_out, start_with_memory
+from tickertone.streaming.ledger import Ledger
+from tickertone.streaming.runner import Sink, StreamRun, start_fan_out
 
-# A poll may land this long after newer ones and still be treated as if it had come in order.
-POLL_DELAY = HOUR
+_QUOTED_BAR = record(ARRIVAL, ticker=TEXT, polled_at=TIME, bar_ts=TIME)
 
 
-def improved_bars(bars: DataFrame, horizon: timedelta = DAY) -> DataFrame:
-    """For update mode: a poll's newest complete bar, again only when a better one arrives.
+def start_improved_bars(bars: DataFrame, sinks: Sequence[Sink], run: StreamRun) -> StreamingQuery:
+    """Send on each poll's newest complete bar, and a better one again, however late it comes."""
+    sent = Ledger(bars.sparkSession, f"{run.checkpoint}/sent", _QUOTED_BAR, "polled_at")
+    rank = F.struct("bar_ts", "seq")
 
-    A poll is forgotten, and further bars of it are refused, once polls `horizon` newer were seen.
-    """
-    # Among equal bars the one from the earliest micro-batch wins, which tells news from repeats.
-    seniority = -F.unix_micros(F.current_timestamp())
-    contender = F.struct("bar_ts", "seq", "seniority", *POLL_KEY, "session_date", *BAR_VALUES)
-    return (
-        complete_bars(bars)
-        .withColumn("seniority", seniority)
-        .withWatermark("polled_at", interval(horizon))
-        .groupBy(*POLL_KEY)
-        .agg(F.max(contender).alias("best"))
-        .where(F.col("best.seniority") == seniority)
-        .select("best.*")
-        .drop("seniority")
-    )
+    def improved(batch: DataFrame) -> DataFrame:
+        to_beat = sent.around(batch).groupBy(*POLL_KEY).agg(F.max(rank).alias("to_beat"))
+        best = best_bar_per_poll(batch).join(to_beat, list(POLL_KEY), "left")
+        return best.where(F.isnull("to_beat") | (rank > F.col("to_beat"))).select(batch.columns)
 
-
-def start_fresh_news(
-    polls: DataFrame, sinks: list[Sink], run: StreamRun, horizon: timedelta = DAY
-) -> StreamingQuery:
-    """Send on each article when it is first listed, and again after `horizon` unlisted."""
-    step = partial(_fresh_news, horizon)
-    return start_with_memory(articles.flatten_articles(polls), step, articles.SEEN, sinks, run)
-
-
-def _fresh_news(
-    horizon: timedelta, sightings: DataFrame, seen: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    spells = articles.sighting_spells(sightings, seen, horizon)
-    fresh = articles.as_news(spells.where(F.col("fresh").isNotNull()).select("fresh.*"))
-    remembered = spells.groupBy("article").agg(F.max("last_seen").alias("last_seen"))
-    newest = sightings.agg(F.unix_micros(F.max("polled_at"))).first()[0]
-    if newest is not None:
-        expiry = shift("last_seen", horizon + POLL_DELAY)
-        remembered = remembered.where(F.unix_micros(expiry) >= newest)
-    return fresh, remembered
+    return start_fan_out(complete_bars(bars), [*sinks, sent.append], run, prepare=improved)
 
 
 def quote_archive(spark: SparkSession, path: str) -> AppendTable:

@@ -4,24 +4,21 @@ An outer join of the two streams would hold every headline back until the waterm
 would pair it with all of its ticker's recent quotes instead of the latest.
 """
 
-from datetime import timedelta
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.functions.times import HOUR, micros
 from tickertone.operators.asof import PRICE_LIFETIME, attach_latest
 from tickertone.operators.keyed import last_per
 from tickertone.schemas import ARRIVAL, DOUBLE, EVENT, TEXT, TIME, record
 from tickertone.sources.stores import AppendTable
-from tickertone.streaming.runner import StreamRun, start_with_memory
+from tickertone.streaming.ledger import Ledger
+from tickertone.streaming.runner import StreamRun, start_fan_out
 
 _HEADLINE = record(ARRIVAL, EVENT, compound=DOUBLE)
 _PRICE = record(close=DOUBLE, momentum_pct=DOUBLE)
 _QUOTE = record(ARRIVAL, EVENT, _PRICE)
-_RECENT = record(_HEADLINE, _PRICE, feed=TEXT)
+_RECORD = record(_HEADLINE, _PRICE, feed=TEXT)
 
 
 def priced_news_table(spark: SparkSession, path: str) -> AppendTable:
@@ -36,31 +33,28 @@ def last_written(table: AppendTable) -> DataFrame:
 
 
 def start_priced_news(
-    quotes: DataFrame,
-    scored_news: DataFrame,
-    table: AppendTable,
-    run: StreamRun,
-    lateness: timedelta = HOUR,
+    quotes: DataFrame, scored_news: DataFrame, table: AppendTable, run: StreamRun
 ) -> StreamingQuery:
-    """Write each headline with its quote. One that is more than `lateness` late may go without."""
+    """Write each headline with its quote, however late either of them comes."""
     headlines = scored_news.select(*_HEADLINE.names, F.lit("news").alias("feed"))
     prices = quotes.select(*_QUOTE.names, F.lit("quotes").alias("feed"))
+    earlier = Ledger(quotes.sparkSession, f"{run.checkpoint}/records", _RECORD, "timestamp")
 
-    def write(rows: DataFrame, delivery: str) -> None:
-        table.append(rows.withColumn("written_at", F.current_timestamp()), delivery)
+    def write(arrived: DataFrame, delivery: str) -> None:
+        changed = _repriced(arrived, earlier.around(arrived, PRICE_LIFETIME))
+        table.append(changed.withColumn("written_at", F.current_timestamp()), delivery)
 
     records = headlines.unionByName(prices, allowMissingColumns=True)
-    return start_with_memory(records, partial(_price, lateness), _RECENT, [write], run)
+    return start_fan_out(records, [write, earlier.append], run)
 
 
-def _price(
-    lateness: timedelta, arrived: DataFrame, recent: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _repriced(arrived: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The headlines that have just `arrived`, and those `nearby` whose quote has."""
     arrived = arrived.withColumn("is_new", F.lit(True))
-    records = arrived.unionByName(recent, allowMissingColumns=True)
+    records = arrived.unionByName(nearby, allowMissingColumns=True)
     headlines = records.where(F.col("feed") == "news").select(*_HEADLINE.names, "is_new")
     quotes = records.where(F.col("feed") == "quotes").select(*_QUOTE.names, "is_new")
-    changed = (
+    return (
         attach_latest(headlines, quotes, "quote", PRICE_LIFETIME)
         .where(F.col("is_new") | F.col("quote.is_new"))
         .select(
@@ -69,10 +63,3 @@ def _price(
             *[f"quote.{name}" for name in _PRICE.names],
         )
     )
-
-    # A record is needed until the other feed has moved past everything that could match it.
-    instant = F.unix_micros("timestamp")
-    for feed, newest in records.groupBy("feed").agg(F.max(instant)).collect():
-        in_reach = instant >= newest - micros(lateness + PRICE_LIFETIME)
-        records = records.where((F.col("feed") == feed) | in_reach)
-    return changed, records

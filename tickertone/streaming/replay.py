@@ -1,41 +1,12 @@
-"""Replaying stored messages in several deliveries, to rehearse restarts and measure lateness."""
-
-from dataclasses import replace
-from datetime import timedelta
+"""Cutting stored messages in two at a time, to rehearse a restart."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.signal import SignalFormula
-from tickertone.functions.times import shift
-from tickertone.operators.history import SIGNAL_KEY
 from tickertone.operators.messages import parse_messages
 from tickertone.operators.ordered import middle_values
-from tickertone.operators.signals import with_signal
-from tickertone.operators.windows import Windows, both_feeds, window_totals
-from tickertone.schemas import SIGNAL, TIME, record
+from tickertone.schemas import TIME, record
 from tickertone.session import materialize
-from tickertone.sources.stores import AppendTable
-from tickertone.streaming.runner import Sink, StreamRun, start_fan_out
-
-_COUNTS = {"news_count": "dropped_news", "quote_count": "dropped_quotes"}
-
-
-def deliver_in_turn(
-    deliveries: list[DataFrame],
-    inbox: AppendTable,
-    stream: DataFrame,
-    sinks: list[Sink],
-    run: StreamRun,
-) -> None:
-    """Run `stream`, which reads `inbox`, letting it finish each delivery before the next."""
-    query = start_fan_out(stream, sinks, replace(run, trigger=timedelta(0)))
-    try:
-        for number, rows in enumerate(deliveries):
-            inbox.append(rows, f"replay-{number:06d}")
-            query.processAllAvailable()
-    finally:
-        query.stop()
 
 
 def median_time(records: DataFrame) -> Column:
@@ -50,35 +21,3 @@ def split_at(messages: DataFrame, time: Column) -> tuple[DataFrame, DataFrame]:
     stamped = parse_messages(messages, record(timestamp=TIME))
     early = F.coalesce(F.col("timestamp") < time, F.lit(False))
     return stamped.where(early), stamped.where(~early)
-
-
-def drop_report(
-    streamed_totals: DataFrame,
-    quotes: DataFrame,
-    news: DataFrame,
-    windows: Windows,
-    lateness: timedelta,
-    formula: SignalFormula,
-) -> DataFrame:
-    """The closed windows that gave a signal or lost records, with the records counted and dropped.
-
-    `streamed_totals` is what a stream made of `quotes` and `news`. `signal` is null where one
-    feed had no record in time.
-    """
-    sent = materialize(
-        both_feeds(
-            quotes.select("ticker", "timestamp", F.lit(1).alias("quote_count")),
-            news.select("ticker", "timestamp", F.lit(1).alias("news_count")),
-        )
-    )
-    newest = [F.max(F.when(F.col(count) > 0, F.col("timestamp"))) for count in _COUNTS]
-    reached = sent.agg(F.when(newest[0].isNotNull() & newest[1].isNotNull(), F.least(*newest)))
-    closed = window_totals(sent, windows).where(shift("window_end", lateness) <= reached.scalar())
-    return (
-        closed.withColumnsRenamed(_COUNTS)
-        .join(with_signal(streamed_totals, formula).drop("window_end"), SIGNAL_KEY, "left")
-        .fillna(0, [*_COUNTS, *_COUNTS.values()])
-        .withColumns({dropped: F.col(dropped) - F.col(kept) for kept, dropped in _COUNTS.items()})
-        .where(F.col("signal").isNotNull() | (F.greatest(*_COUNTS.values()) > 0))
-        .select(*SIGNAL.names, *_COUNTS, *_COUNTS.values())
-    )

@@ -1,11 +1,12 @@
 """Starting streaming queries so that a stop at any point loses and doubles nothing."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,10 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# To allow chains of stateful operators, Spark by default refuses late records one micro-batch after
+# their window has closed. No query here has such a chain, and a closed window must stay as it is.
+_PROMPT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 # Takes the rows of one micro-batch and the name of that delivery, which is the same on a retry.
 Sink = Callable[[DataFrame, str], None]
 
@@ -27,41 +32,58 @@ Step = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a query saves its progress, and how often it looks for input.
+    """Where a query saves its progress, how often it looks for input, and its own Spark settings.
 
     Without a `trigger` the query takes the input that is stored and then stops.
     """
 
     checkpoint: str
     trigger: timedelta | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
 
-def topic_sink(topic: Topic, schema: StructType, order: Sequence[str] = ()) -> Sink:
+def topic_sink(
+    topic: Topic, schema: StructType, order: Sequence[str] = (), identity: Sequence[str] = ()
+) -> Sink:
     """A sink that publishes the fields of `schema` as messages, sorted by `order`."""
-    return lambda rows, delivery: topic.publish(rows, schema, delivery, order)
+    return lambda rows, delivery: topic.publish(rows, schema, delivery, order, identity)
 
 
 def console_sink(rows: DataFrame, delivery: str) -> None:
-    """A sink that prints the first rows of each delivery, with no value cut short."""
-    print(f"Delivery {delivery}")
-    rows.show(truncate=False)
+    """A sink that prints every row with no value cut short, holding one partition at a time."""
+    print(f"Delivery {delivery}", " | ".join(rows.columns), sep="\n")
+    cells = [F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns]
+    for (line,) in rows.select(F.concat_ws(" | ", *cells)).toLocalIterator():
+        print(line)
 
 
 def start_fan_out(
-    stream: DataFrame, sinks: Sequence[Sink], run: StreamRun, mode: str = "append"
+    stream: DataFrame,
+    sinks: Sequence[Sink],
+    run: StreamRun,
+    mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Send `stream` to all `sinks`, reading its input and keeping its state only once."""
-    return _start(stream, lambda batch, batch_id: _deliver(batch, sinks, batch_id), run, mode)
+    """Send `stream` to all `sinks`, reading its input and keeping its state only once.
+
+    `prepare` is batch work that turns each micro-batch into what the sinks get.
+    """
+    return _start(stream, lambda batch, number: _deliver(prepare(batch), sinks, number), run, mode)
 
 
 def start_with_memory(
-    stream: DataFrame, step: Step, memory_schema: StructType, sinks: Sequence[Sink], run: StreamRun
+    stream: DataFrame,
+    step: Step,
+    memory_schema: StructType,
+    sinks: Sequence[Sink],
+    run: StreamRun,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Run `step` on each micro-batch, with a memory table that is saved beside the checkpoint.
 
-    Spark's custom state hands all of a key's rows to one task. A step is ordinary DataFrame code,
-    so it can combine rows before a shuffle and cut up hot keys. The memory is versioned by
-    micro-batch, so a retry sees what the first attempt saw.
+    A step is ordinary DataFrame code, so it can cut up hot keys. The memory is versioned by
+    micro-batch, so a retry sees what the first attempt saw. It is written whole each time, which
+    suits a few rows per ticker; more belongs in Spark's state store or in a `Ledger`.
     """
     memory = SnapshotTable(stream.sparkSession, f"{run.checkpoint}/memory", memory_schema)
 
@@ -71,15 +93,22 @@ def start_with_memory(
             _deliver(output, sinks, batch_id)
             memory.replace(remembered, batch_id)
 
-    return _start(stream, advance, run, "append")
+    return _start(stream, advance, run, mode)
 
 
-def finish(query: StreamingQuery) -> None:
-    """Wait for `query` to end and raise its failure, if any. An interrupt stops it cleanly."""
+def finish(query: StreamingQuery, feeders: Sequence[StreamingQuery] = ()) -> None:
+    """Wait for `query`, or one of the `feeders` that write its input, to end, and stop them all.
+
+    A failure of any of them is raised. An interrupt stops them cleanly.
+    """
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(1) and all(feeder.isActive for feeder in feeders):
+            pass
     finally:
-        query.stop()
+        for running in (query, *feeders):
+            running.stop()
+    for feeder in feeders:
+        feeder.awaitTermination()
 
 
 def _deliver(rows: DataFrame, sinks: Sequence[Sink], batch_id: int) -> None:
@@ -108,7 +137,7 @@ def _start(
     pace = {"processingTime": interval(run.trigger)} if live else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_adaptively).trigger(**pace)
     # A query copies the session's settings as it starts, so they can be put back at once.
-    with _configured(spark, _state_defaults(spark)):
+    with _configured(spark, {**_state_defaults(spark), **_PROMPT_LATENESS, **run.settings}):
         return writer.option("checkpointLocation", run.checkpoint).start()
 
 

@@ -1,13 +1,17 @@
-"""Consumers of the signal topic: each ticker's live card, and alerts when its label changes."""
+"""Consumers of the signal topic: the dashboard, each ticker's newest signal, and alerts."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickertone.operators import dashboard
 from tickertone.operators.history import newest_per_ticker
 from tickertone.operators.ordered import with_preceding
-from tickertone.schemas import ARRIVAL, TEXT, TIME, record
+from tickertone.schemas import ARRIVAL, SIGNAL, TEXT, TIME, record
 from tickertone.sources.stores import SnapshotTable
+from tickertone.sources.tables import empty_table
 from tickertone.streaming.runner import Sink, StreamRun, start_fan_out, start_with_memory
 
 ALERT = record(ARRIVAL, ticker=TEXT, window_start=TIME, previous_signal=TEXT, signal=TEXT)
@@ -15,6 +19,38 @@ ALERT = record(ARRIVAL, ticker=TEXT, window_start=TIME, previous_signal=TEXT, si
 _CARD = record(ARRIVAL, ticker=TEXT, window_start=TIME, signal=TEXT)
 
 
+class StoredDashboard:
+    """The dashboard's `buffer`, and its `views` by name, as snapshot tables under one folder."""
+
+    _VIEWS = (dashboard.cards, dashboard.trends, dashboard.feed)
+
+    def __init__(self, spark: SparkSession, path: str):
+        fields = record(ARRIVAL, SIGNAL, appended_at=TIME)
+        empty = empty_table(spark, fields)
+        self.buffer = SnapshotTable(spark, f"{path}/buffer", fields)
+        self.views = {
+            view.__name__: SnapshotTable(spark, f"{path}/{view.__name__}", view(empty).schema)
+            for view in self._VIEWS
+        }
+
+    def follow(
+        self, messages: DataFrame, size: int, arrival: Column, run: StreamRun
+    ) -> StreamingQuery:
+        """Keep the last `size` signals of `messages` in the buffer, and the views up to date.
+
+        A refresh reads the new messages and the buffer. Replayed messages change nothing.
+        """
+
+        def refresh(newest: DataFrame, delivery: str) -> None:
+            contenders = newest.unionByName(self.buffer.read())
+            self.buffer.replace(dashboard.last_arrived(contenders, size, arrival))
+            for view in self._VIEWS:
+                self.views[view.__name__].replace(view(self.buffer.read()))
+
+        tail = partial(dashboard.recent_signals, size=size, arrival=arrival)
+        return start_fan_out(messages, [refresh], run, prepare=tail)
+
+
 def start_latest_signals(
     signals: DataFrame, table: SnapshotTable, run: StreamRun
 ) -> StreamingQuery:

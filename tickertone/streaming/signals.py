@@ -4,7 +4,7 @@ Both feeds go through one windowed aggregate, so there is one state store and no
 That is also what allows revisions, which Spark cannot emit after joining two streams.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,13 +92,14 @@ def run_final_signals(
     windows: Windows = Windows(),
     lateness: timedelta = LATENESS,
     formula: SignalFormula = SignalFormula(),
+    wait: Callable[[StreamingQuery], None] = finish,
 ) -> None:
     """Send each window's signal to `sinks` once it is final, until the query ends or is stopped."""
     clocks = FeedClocks(quotes.sparkSession, run)
     totals = final_totals(quotes, scored_news, windows, lateness, clocks)
     query = start_fan_out(signal_rows(totals, formula), sinks, run)
     try:
-        finish(query)
+        wait(query)
     finally:
         clocks.save(query)
 
