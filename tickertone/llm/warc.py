@@ -1,19 +1,61 @@
-"""The fields of WARC records (ISO 28500) and of the HTTP responses in them, in Spark SQL."""
-
-from pyspark.sql import Column, DataFrame
+"""WARC records (ISO 28500), and the fields of the HTTP responses in them."""
+
+import gzip
+import io
+import re
+import zlib
+from collections.abc import Iterator
+from contextlib import suppress
+from itertools import islice, takewhile
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import computed_once
+from tickertone.llm.batches import limit_batches
 
 # Query parameters that only track a visitor, and never select the page.
 TRACKING_PARAMETERS = r"(?i)^(utm_[a-z]+|gclid|fbclid|msclkid)(=|$)"
 
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_MAGIC = b"\x1f\x8b"
+_RECORDS_PER_BATCH = 64
 
 # The escapes of characters that need none: letters, digits, "-", ".", "_" and "~".
 _NEEDLESS_ESCAPE = r"(?i)^(3[0-9]|[46][1-9a-f]|[57][0-9a]|2[de]|5f|7e)"
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each `record` of the WARC files at `path`, which may be compressed with gzip.
+
+    Records are cut by their stated length, so nothing in a payload can pass for one. Stray bytes
+    between them are skipped, and a file that breaks off gives the records before that. A task holds
+    one file as it is stored, and unpacks it record by record.
+    """
+
+    def cut(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (file for batch in files for file in batch["content"]):
+            records = _records(content.as_buffer())
+            while some := list(islice(records, _RECORDS_PER_BATCH)):
+                yield pa.record_batch({"record": some})
+
+    limit_batches(spark)
+    contents = spark.read.format("binaryFile").load(path).select("content")
+    return contents.mapInArrow(cut, "record binary")
+
+
+def _records(content: pa.Buffer) -> Iterator[bytes]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.GzipFile(fileobj=stream)
+    with suppress(EOFError, gzip.BadGzipFile, zlib.error):
+        for opening in filter(lambda line: line.startswith(b"WARC/"), stream):
+            head = b"".join([opening, *takewhile(bytes.strip, stream), b"\r\n"])
+            length = re.search(rb"(?im)^content-length:\s*(\d{1,9})\s*$", head)
+            yield head + stream.read(int(length[1]) if length else 0)
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """The fields of each uncompressed WARC record in the binary column `record`.
 
