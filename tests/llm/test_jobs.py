@@ -9,6 +9,7 @@ from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tickertone.llm import jobs, jobs_sql
+from tickertone.llm.__main__ import main
 from tickertone.session import materialize
 
 
@@ -32,6 +33,13 @@ def test_a_job_matches_its_sql(spark, data_root, job, statement):
     assert_same_rows(found, expected)
 
 
+def test_the_command_line_saves_a_result(spark, tmp_path):
+    documents(spark, [(1, "some text")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["tokenize", str(tmp_path), f"{tmp_path}/tokens"])
+    saved = spark.read.parquet(f"{tmp_path}/tokens")
+    assert rows_of(saved.select("doc_id", "round_trips")) == [(1, True)]
+
+
 def write_labels(spark, folder, rows):
     frame(spark, "doc_id long, quality int", rows).write.parquet(f"{folder}/labels.parquet")
 

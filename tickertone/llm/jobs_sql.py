@@ -29,7 +29,8 @@ UNIGRAM_SCORES = f"""
                xor(list_reduce(
                    flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0]
                             FOR digit IN string_split(doc_id::VARCHAR, '')]),
-                   (crc, byte) -> xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * {0xEDB88320}),
+                   lambda crc, byte: xor(xor(crc, byte) >> 1,
+                                         (xor(crc, byte) & 1) * {0xEDB88320}),
                    {0xFFFFFFFF}), {0xFFFFFFFF}) % 10 = 0 AS held_out
         FROM documents),
     tokens AS (
