@@ -86,13 +86,6 @@ def places(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
-def running_sum(values: np.ndarray) -> np.ndarray:
-    """The sum of the `values` before each position, up to the one past the end."""
-    sums = np.zeros(len(values) + 1, values.dtype)
-    np.cumsum(values, out=sums[1:])
-    return sums
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """A hash of each unsigned 64-bit value. Different values have different hashes."""
     values = values + np.uint64(GOLDEN)
@@ -107,6 +100,16 @@ def odd_factors(count: int, seed: int = 0) -> np.ndarray:
     return scramble(np.arange(count, dtype=np.uint64) + scramble(np.uint64([seed]))) | 1
 
 
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of the non-zero `values` in each span, the same wherever the span lies."""
+    powers = np.multiply.accumulate(np.broadcast_to(np.uint64(GOLDEN), len(values)))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(powers * values, out=sums[1:])
+    # Shifts each span's polynomial to the end of the values, and from there back to position 0.
+    to_origin = powers[::-1][starts] * np.uint64(pow(GOLDEN, -len(values), 1 << 64))
+    return (sums[ends] - sums[starts]) * to_origin
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of the texts start and end, and the bounds of each text's words."""
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
@@ -121,8 +124,4 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of `texts` in lower case, and the bounds of each text's words."""
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     starts, ends, word_bounds = word_spans(data, bounds)
-    powers = np.multiply.accumulate(np.full(len(data), GOLDEN, np.uint64))
-    sums = running_sum(powers * (data + np.uint8(1)))
-    # Shifts each word's polynomial to the end of the data, and from there back to position 0.
-    to_origin = powers[len(data) - 1 - starts] * np.uint64(pow(GOLDEN, -len(data), 1 << 64))
-    return scramble((sums[ends] - sums[starts]) * to_origin), word_bounds
+    return scramble(span_hashes(data + np.uint8(1), starts, ends)), word_bounds

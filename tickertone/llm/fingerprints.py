@@ -9,7 +9,7 @@ A fingerprint is hexadecimal: the name of the whole text, then a min-hash sketch
 phrases. All work is within the row, so nothing is shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, repeat
 from typing import NamedTuple
@@ -29,7 +29,7 @@ SKETCH_BITS = 6
 NAME_DIGITS, SLOT_DIGITS = 16, 4
 
 # Four tosses bring 64-bit names down to six colours, which leaves no phrase over 13 symbols.
-_TOSSES, _LONGEST_PHRASE = 4, 13
+_TOSSES = 4
 
 
 class Level(NamedTuple):
@@ -89,11 +89,11 @@ def _is_top(level: Level) -> bool:
     return np.diff(level.bounds).max(initial=0) <= 1
 
 
-def _regroup(level: Level, cuts: np.ndarray, codes: np.ndarray) -> Level:
-    """The groups between `cuts`, named by their `codes`. A group of one keeps its name."""
-    firsts = cuts[:-1]
-    names = np.where(np.diff(cuts) == 1, level.names[firsts], batches.scramble(codes))
-    return Level(names, level.starts[firsts], np.searchsorted(cuts, level.bounds))
+def _regroup(level: Level, cuts: np.ndarray, code: Callable[..., np.ndarray]) -> Level:
+    """The groups between `cuts`, named by `code(starts, ends)`. A group of one keeps its name."""
+    names, longer = level.names[cuts[:-1]], np.flatnonzero(np.diff(cuts) > 1)
+    names[longer] = batches.scramble(code(cuts[longer], cuts[1:][longer]))
+    return Level(names, level.starts[cuts[:-1]], np.searchsorted(cuts, level.bounds))
 
 
 def _collapse_runs(level: Level) -> Level:
@@ -101,9 +101,11 @@ def _collapse_runs(level: Level) -> Level:
     opens = np.ones(len(level.names) + 1, bool)
     opens[1:-1] = level.names[1:] != level.names[:-1]
     opens[level.bounds] = True
-    cuts = np.flatnonzero(opens)
-    lengths = np.diff(cuts).view(np.uint64)
-    return _regroup(level, cuts, level.names[cuts[:-1]] + lengths * np.uint64(batches.GOLDEN))
+
+    def code(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return level.names[starts] + (ends - starts).view(np.uint64) * np.uint64(batches.GOLDEN)
+
+    return _regroup(level, np.flatnonzero(opens), code)
 
 
 def _toss(colours: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -125,14 +127,12 @@ def _name_phrases(level: Level) -> Level:
     opens[1:-2] = (colours[1:-1] > colours[:-2]) & (colours[1:-1] > colours[2:])
     opens[firsts + 1] = opens[lasts] = False
     opens[level.bounds] = True
-    cuts = np.flatnonzero(opens)
-    weighted = level.names * batches.odd_factors(_LONGEST_PHRASE)[batches.places(cuts)]
-    return _regroup(level, cuts, np.diff(batches.running_sum(weighted)[cuts]))
+    return _regroup(level, np.flatnonzero(opens), partial(batches.span_hashes, level.names))
 
 
 def _fingerprints(texts: pa.Array, min_level: int) -> pa.Array:
     unfilled = np.iinfo(np.uint64).max
-    least = np.full(len(texts) << SKETCH_BITS, unfilled)
+    least = np.full(len(texts) << SKETCH_BITS, unfilled, np.uint64)
     for level in islice(parse(*batches.utf8_bytes(texts)), min_level, None):
         slots = (level.names >> (64 - SKETCH_BITS)).view(np.int64)
         np.minimum.at(least, (batches.owners(level.bounds) << SKETCH_BITS) + slots, level.names)
