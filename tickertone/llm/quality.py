@@ -115,7 +115,8 @@ class CoTraining:
         Where labels are too few for both parts to have both, all of them serve for either.
         """
         held_out = F.pmod(F.xxhash64("doc_id"), F.lit(self.calibration_folds)) == 0
-        parts = labelled.groupBy("label", held_out.alias("held_out")).count().collect()
+        ids = labelled.select("doc_id", "label", held_out.alias("held_out")).distinct()
+        parts = ids.groupBy("label", "held_out").count().collect()
         if len({part["label"] for part in parts}) < 2:
             return labelled, None
         training = calibration = labelled
