@@ -11,6 +11,7 @@ from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_table
 from tickertone.schemas import TABLES
 from tickertone.session import build_session
+from tickertone.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +66,23 @@ def empty_dir(tmp_path) -> Path:
     for name in TABLES:
         write_table(folder, name, [])
     return folder
+
+
+@pytest.fixture
+def losses(spark, monkeypatch):
+    """Makes Spark forget what its executor holds before each folder that a job writes."""
+    environment, losses = spark._jvm.org.apache.spark.SparkEnv.get(), []
+
+    def after_a_loss(method):
+        def wrapper(*args):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in spark._jsc.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(cached, True)
+            losses.append(method.__name__)
+            return method(*args)
+
+        return wrapper
+
+    for name in ("claim", "add", "add_to_partitions"):
+        monkeypatch.setattr(Folder, name, after_a_loss(getattr(Folder, name)))
+    return losses
