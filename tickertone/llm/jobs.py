@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.columns import computed_once
 from tickertone.llm import pieces, search
 from tickertone.llm.curriculum import Curriculum, rotating_schedules
 from tickertone.llm.line_dedup import LineDedup
@@ -70,11 +71,12 @@ def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
-def with_tokens(docs: DataFrame, vocabulary: pieces.Vocabulary) -> DataFrame:
+def with_tokens(docs: DataFrame, vocabulary: pieces.Vocabulary, *keep: str) -> DataFrame:
     """Each `doc_id` with its `token_ids`, `n_tokens`, and whether they decode to its text."""
-    encoded = docs.select("doc_id", "text", pieces.encode("text", vocabulary).alias("token_ids"))
-    return encoded.select(
+    encoded = computed_once(token_ids=pieces.encode("text", vocabulary))
+    return docs.select("doc_id", *keep, "text", encoded).select(
         "doc_id",
+        *keep,
         "token_ids",
         F.zeroifnull(F.array_size("token_ids")).alias("n_tokens"),
         pieces.decode("token_ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trips"),

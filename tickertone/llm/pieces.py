@@ -113,12 +113,13 @@ def best_paths(
     position, the one with the longest last edge wins.
     """
     place = batches.places(bounds)
+    place = place.astype(np.min_scalar_type(place.max(initial=0)))
     steps = place[ends - 1]
     # Position 0 is the end of no edge, so it serves as the start of every lattice.
     origins = np.where(place[starts] == 0, 0, starts)
     best = np.full(bounds[-1] + 1, -np.inf)
     best[0] = 0.0
-    in_order, step_bounds = np.argsort(steps), batches.bounds_of(np.bincount(steps))
+    in_order, step_bounds = np.argsort(steps, kind="stable"), batches.bounds_of(np.bincount(steps))
     for step in map(slice, step_bounds, step_bounds[1:]):
         edges = in_order[step]
         np.maximum.at(best, ends[edges], best[origins[edges]] + scores[edges])
