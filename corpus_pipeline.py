@@ -4,7 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 but the last return the columns that they were given.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm import jobs
@@ -50,8 +51,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into SentencePiece ids, checked by decoding them again."""
-    return jobs.with_tokens(docs, jobs.standard_vocabulary())
+    """Turn each row into SentencePiece ids, checked by decoding them again.
+
+    `training_order` rises, with gaps, along the order in which the rows were written.
+    """
+    placed = docs.select("doc_id", "text", _written_order(docs).alias("training_order"))
+    return jobs.with_tokens(placed, jobs.standard_vocabulary(), "training_order")
 
 
 STAGES = [
@@ -74,3 +79,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_only(docs: DataFrame, *names: str) -> DataFrame:
     """The columns that an operator needs, and all of them packed where it cannot replace any."""
     return packed(docs, **{name: F.col(name) for name in names})
+
+
+def _written_order(docs: DataFrame) -> Column:
+    """Spark reads files by size, so the order of stored rows has to come from where they lie."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract(stored["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.zeroifnull(part), 33) + stored["row_index"]
