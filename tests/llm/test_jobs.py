@@ -44,7 +44,8 @@ def write_labels(spark, folder, rows):
     frame(spark, "doc_id long, quality int", rows).write.parquet(f"{folder}/labels.parquet")
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path, configure, losses):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     texts = {number: prose(number, 100) for number in range(60)}
     junk = {number: " | ".join(prose(number, 100).upper().split()) for number in range(60, 80)}
     planted = {80: texts[0], 81: f"{texts[1]}\n{prose(81, 100)}", 82: f"{texts[2]} too", 83: None}
@@ -74,7 +75,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     holds("near_dedup", (texts | planted).items())
     assert rows_of(results["mix"].groupBy("source").count()) == [("a", 44), ("b", 18)]
 
-    tokens = results["tokenize"].toArrow()
+    tokens = results["tokenize"].orderBy("training_order").toArrow()
+    mixed = corpus_pipeline.mix_sources(spark, results["near_dedup"], tmp_path)
+    unsaved = corpus_pipeline.tokenize(spark, mixed, tmp_path).toArrow().sort_by("training_order")
+    assert tokens["doc_id"] == unsaved["doc_id"] == mixed.toArrow()["doc_id"]
     decoded = jobs.standard_vocabulary().decode(tokens["token_ids"].combine_chunks())
     holds("mix", pa.table([tokens["doc_id"], decoded], ["doc_id", "text"]))
 
