@@ -1,5 +1,6 @@
 """Order MinHash, banded alignment, and the classes that they find, against comparing all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -90,6 +91,15 @@ def test_classes_match_aligning_all_pairs(spark, method):
     assert by_id(found, "class_id") == classes_from_all_pairs(texts)
 
 
+def test_trial_passes_lose_no_link_among_variants_without_their_original(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_PARTNERS_BY_PASS", (2, math.inf))
+    dice, original = random.Random(7), prose(7, 80)
+    texts = [edited(original, 3, dice) for _ in range(50)]
+    expected = classes_from_all_pairs(texts)
+    assert 5 < len(set(expected.values())) < 45
+    assert by_id(near_duplicate_classes(numbered(spark, texts)), "class_id") == expected
+
+
 def test_a_large_group_takes_about_one_alignment_for_each_text(spark, monkeypatch):
     dice, aligned, verify = random.Random(2), [], near_dedup._verify
 

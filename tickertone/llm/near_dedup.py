@@ -7,11 +7,15 @@ part of the corpus, so its members are not paired with each other:
 2. Each member of a bucket is aligned with the bucket's most typical text only.
 3. That can miss a link in a bucket of three or more. Such a link matters only between different
    classes, and needs one of the rarest k-mers of both texts (the prefix filter of Chaudhuri, Ganti
-   and Kaushik, 2006). Exactly those pairs are aligned as well, so no bucket is ever capped.
+   and Kaushik, 2006). All those pairs are aligned as well, so no bucket is ever capped.
 
-Only texts that share a bucket with another are read a second time or shuffled.
+If step 3 has many pairs, trial passes over a few of them first merge most classes. Many remain only
+where many texts each keep most of one template and yet don't link. Only texts that share a bucket
+with another are read a second time or shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,9 @@ from tickertone.session import materialize
 # Up to so many document keys, of about 100 bytes each, are broadcast to save shuffling the texts.
 MAX_BROADCAST_KEYS = 500_000
 
+# About how many partners a text meets under one k-mer in each pass. The last pass leaves none out.
+_PARTNERS_BY_PASS = (32, 1024, math.inf)
+
 
 def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """For each row of `docs`: `doc_id`, `class_id` (the least id in its class) and `class_size`.
@@ -85,9 +92,15 @@ def _classified_texts(docs: DataFrame, sketched: DataFrame, method: OrderMinHash
     prefixes = _rarest_kmers(candidates.where("crowded"), method)
 
     classes = connected_components(_verify(_star_pairs(members, prefixes), candidates, method))
-    remaining = materialize(_pairs_across_classes(_with_class(prefixes, classes)))
-    if not remaining.isEmpty():
-        classes = connected_components(classes.union(_verify(remaining, candidates, method)))
+    for partners in _PARTNERS_BY_PASS:
+        holders = _contested(_with_class(prefixes, classes))
+        pairs = holders.where("seeks").agg(F.zeroifnull(F.sum("holders"))).first()[0]
+        are_few = pairs <= prefixes.count()
+        if pairs:
+            remaining = _pairs_across_classes(holders, math.inf if are_few else partners)
+            classes = connected_components(classes.union(_verify(remaining, candidates, method)))
+        if are_few:
+            break
     return _with_class(texts.drop("buckets"), classes)
 
 
@@ -128,36 +141,57 @@ def _rarest_kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _star_pairs(members: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Each `node` that can have a link in a bucket, and the most typical `partner` there."""
+    """Each `node` that can have a link in a bucket, and the most typical `partner` there.
+
+    The prefix filter finds whatever links a crowded text has left, so it tries only its best
+    partner.
+    """
     typical = prefixes.groupBy("node").agg(F.max("typicality").alias("typicality"))
-    hopeful = materialize(
-        members.join(typical, "node", "left").where(~F.col("crowded") | ~F.isnull("typicality"))
+    is_filtered = F.col("typicality").isNotNull()
+    members = members.join(typical, "node", "left")
+    hopeful = materialize(members.where(~F.col("crowded") | is_filtered))
+    centres = hopeful.groupBy("bucket").agg(F.max(F.struct("typicality", "node")).alias("centre"))
+    return (
+        look_up(hopeful, centres, ["bucket"])
+        .where(F.col("node") != F.col("centre.node"))
+        .groupBy("node", F.when(~is_filtered, F.col("centre.node")))
+        .agg(F.max("centre")["node"].alias("partner"))
+        .select("node", "partner")
     )
-    centre = F.max(F.struct("typicality", "node"))["node"]
-    paired = look_up(hopeful, hopeful.groupBy("bucket").agg(centre.alias("partner")), ["bucket"])
-    return paired.select("node", "partner").where(F.col("node") != F.col("partner")).distinct()
 
 
-def _pairs_across_classes(prefixes: DataFrame) -> DataFrame:
-    """Each `node` and `partner` in different classes that their rarest k-mers leave a chance.
+def _contested(prefixes: DataFrame) -> DataFrame:
+    """The `prefixes` whose k-mer several classes have, with its number of `holders`.
 
-    Under each k-mer only the texts outside its largest class look for partners, so the members of
-    a large class never meet each other.
+    Only a text outside the k-mer's largest class `seeks` partners, so the members of a large class
+    never meet each other.
     """
     contested = (
         prefixes.groupBy("kmer", "class")
         .count()
         .groupBy("kmer")
-        .agg(F.max_by("class", "count").alias("largest"), F.count("*").alias("classes"))
+        .agg(
+            F.max_by("class", "count").alias("largest"),
+            F.sum("count").alias("holders"),
+            F.count("*").alias("classes"),
+        )
         .where(F.col("classes") > 1)
     )
-    holders = materialize(look_up(prefixes, contested, ["kmer"], "inner"))
+    holders = look_up(prefixes, contested, ["kmer"], "inner")
+    return materialize(holders.withColumn("seeks", F.col("class") != F.col("largest")))
+
+
+def _pairs_across_classes(holders: DataFrame, partners: float) -> DataFrame:
+    """Each `node` and `partner` in different classes that their rarest k-mers leave a chance."""
     one, other = F.col("one"), F.col("other")
-    seekers = holders.where(F.col("class") != F.col("largest"))
+    text = F.struct("node", "class", "seeks", "available", "needed")
+    draw = F.xxhash64("node") / 2.0**64 + 0.5
+    met = holders.where(draw * F.col("holders") <= partners).select("kmer", text.alias("other"))
     return (
-        seekers.select("kmer", F.struct("*").alias("one"))
-        .join(holders.select("kmer", F.struct("*").alias("other")), "kmer")
-        .where((other["class"] == other["largest"]) | (one["class"] < other["class"]))
+        holders.where("seeks")
+        .select("kmer", text.alias("one"))
+        .join(met, "kmer")
+        .where(~other["seeks"] | (one["class"] < other["class"]))
         .where((one["available"] >= other["needed"]) & (other["available"] >= one["needed"]))
         .select(one["node"].alias("node"), other["node"].alias("partner"))
         .distinct()
