@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.quality_views import WIDTHS, as_matrix, views
-from tickertone.llm.rows import packed, unpacked
+from tickertone.llm.rows import bounded_sample, packed, unpacked
 from tickertone.operators.keyed import look_up
 from tickertone.session import materialize
 
@@ -115,18 +115,14 @@ class CoTraining:
         Where labels are too few for both parts to have both, all of them serve for either.
         """
         held_out = F.pmod(F.xxhash64("doc_id"), F.lit(self.calibration_folds)) == 0
-        ids = labelled.select("doc_id", "label", held_out.alias("held_out")).distinct()
-        parts = ids.groupBy("label", "held_out").count().collect()
-        if len({part["label"] for part in parts}) < 2:
+        parts = labelled.select("label", held_out).distinct().collect()
+        if len({label for label, _ in parts}) < 2:
             return labelled, None
         training = calibration = labelled
         if len(parts) == 4:
             training, calibration = labelled.where(~held_out), labelled.where(held_out)
-            parts = [part for part in parts if part["held_out"]]
-        stride = math.ceil(sum(part["count"] for part in parts) / self.max_calibration_rows)
-        drawn = calibration.where(F.pmod(F.hash("doc_id"), F.lit(stride)) == 0)
-        sample = drawn.orderBy(F.hash("doc_id")).limit(self.max_calibration_rows).toArrow()
-        return training, sample.combine_chunks().to_batches()[0]
+        sample = bounded_sample(calibration, F.hash("doc_id"), self.max_calibration_rows)
+        return training, sample.toArrow().combine_chunks().to_batches()[0]
 
     def _exchange(self, weights: dict[str, np.ndarray]) -> Callable:
         """The labelling in which each view is taught what the other is confident about."""

@@ -34,5 +34,14 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(_named(kept | results))
 
 
+def bounded_sample(rows: DataFrame, draw: Column, limit: int) -> DataFrame:
+    """At most `limit` of `rows`, chosen by the hash `draw`, so that reruns choose the same.
+
+    The rows are thinned out first, or every task would send `limit` of them to one place.
+    """
+    stride = rows.agg(F.approx_count_distinct(draw)).first()[0] // (2 * limit) + 1
+    return rows.where(F.pmod(draw, F.lit(stride)) == 0).orderBy(draw).limit(limit)
+
+
 def _named(columns: dict[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]

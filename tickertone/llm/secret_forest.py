@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import computed_once
-from tickertone.llm.rows import packed, unpacked
+from tickertone.llm.rows import bounded_sample, packed, unpacked
 from tickertone.llm.secret_candidates import find_candidates
 from tickertone.session import materialize
 
@@ -113,7 +113,8 @@ class ForestTraining:
         label = F.col("is_secret").cast("boolean").alias("is_secret")
         labelled = findings.select("candidate", *_FIELDS, label).dropna(subset="is_secret")
         draw = F.xxhash64(F.lit(self.seed), *labelled.columns)
-        sample = materialize(labelled.distinct().orderBy(draw).limit(self.max_findings))
+        distinct = materialize(labelled.distinct())
+        sample = materialize(bounded_sample(distinct, draw, self.max_findings))
         share = sample.agg(F.avg(F.col("is_secret").cast("double"))).first()[0]
         if share in (None, 0.0, 1.0):
             return SecretForest(SecretFeatures((), {}), ("0D" if share == 0.0 else "1D",))
