@@ -1,5 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
+Every operator takes a text whole, however long; a task then needs up to a hundred bytes of memory
+for each byte of its longest text. An empty table gives an empty result.
+
 Nothing else in the library depends on this package. Its functions travel with the tasks that use
 them, so executors need NumPy and PyArrow but no copy of the library.
 """

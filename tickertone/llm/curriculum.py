@@ -45,7 +45,7 @@ class Curriculum:
         `target` of its source, the `positions` at which it is read, and the size `taken` in all.
         Documents are whole, so a source misses its target by half a document at most. A null or
         negative size counts as 0, and such a document is never read. Repeated rows are separate
-        documents.
+        documents. An empty table gives no rows.
         """
         planned = self._plan(docs, size)
         figures = {name: F.col(name) for name in ("size", "source_size", "target")}

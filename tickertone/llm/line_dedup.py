@@ -47,7 +47,8 @@ class LineDedup:
         """Each row of `docs` with its common blocks cut from `text`, and `removed_lines`.
 
         A null or empty text stays as it is, and one that loses every line becomes empty. Other
-        columns are kept, except one that is also called `removed_lines`.
+        columns are kept, except one that is also called `removed_lines`. Texts may have any number
+        of lines, and an empty table gives no rows.
         """
         numbers = F.sequence("start", F.col("start") + F.col("lines") - 1)
         cuts = self._blocks(docs).groupBy("document").agg(

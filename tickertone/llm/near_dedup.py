@@ -37,7 +37,8 @@ def near_duplicate_classes(docs: DataFrame, method: OrderMinHash = OrderMinHash(
 
     Null counts as the empty text, so all texts without words form one class. Repeated rows each get
     a row and count toward the size. `class_id` is null only if all ids in the class are. Columns
-    other than `doc_id` and `text` are ignored.
+    other than `doc_id` and `text` are ignored. Texts are compared whole, and an empty table gives
+    no rows.
     """
     sketched = _sketch(docs, method)
     texts = _classified_texts(docs, sketched, method)

@@ -45,7 +45,8 @@ class QualityModel:
         """`docs` with `content_score`, `page_score`, their blend `quality_score`, and `keep`.
 
         Scores are probabilities of good quality, and a document is kept from `threshold` upward. A
-        null text or one without words scores 0. The results replace columns of the same name.
+        null text or one without words scores 0. The results replace columns of the same name. Each
+        row is scored by itself, from its whole text, whatever its id.
         """
         weights, blend = self.weights, self.blend
 

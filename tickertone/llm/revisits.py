@@ -59,7 +59,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - "no_original": there is no earlier full response, or the revisit lacks its address or date.
 
     A repeated revisit gives a row each time, and a repeated response changes nothing. Other records
-    and columns are ignored.
+    and columns are ignored. A table without revisits gives no rows.
     """
     kind, status = F.col("type"), F.col("status")
     is_full = (kind == "response") & (status == 200) & ~F.col("truncated").eqNullSafe(True)

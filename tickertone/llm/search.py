@@ -54,7 +54,8 @@ def top_k(
 
     A row takes no part if its id or vector is null, if a component is null or not finite, or if it
     is so large that a score could overflow. Shorter vectors are padded with zeros. Of rows that
-    share an id, the one with the greatest vector counts.
+    share an id, the one with the greatest vector counts. If either table is empty, so is the
+    result.
     """
     if k < 1 or metric not in Metric.__args__:
         raise ValueError(f"k must be positive, and the metric one of {Metric.__args__}")

@@ -32,8 +32,8 @@ def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     `path` names the column that says where a text comes from. `start` counts characters from 0, and
     `before` and `after` are the text on either side, with a space for any NUL. Null and empty texts
-    have no candidates. Rows that are equal in id, path and text are reported once. Only the
-    candidates are shuffled, to add up their offsets.
+    have no candidates. Rows that are equal in id, path and text are reported once. Other columns
+    are ignored. Only the candidates are shuffled, to add up their offsets.
     """
     unmarked = F.replace("text", F.lit(_MARK), F.lit(" "))
     marked = F.regexp_replace(unmarked, _CANDIDATE, f"{_MARK}$0{_MARK}")
