@@ -1,7 +1,8 @@
 """From raw documents to token ids in training order.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. Extra columns pass through under any name,
+texts are taken whole, and an empty table gives no rows.
 """
 
 from pyspark.errors import AnalysisException
@@ -20,7 +21,7 @@ from tickertone.session import materialize
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained from the table `labels`, rejects.
 
-    It rejects every text that is null or has no words.
+    It rejects every text that is null or has no words. Repeated rows fare alike.
     """
     model = CoTraining().fit(docs, jobs.read_table(spark, sf_dir, "labels"))
     return unpacked(model.score(_with_only(docs, "text", "lang", "source")).where("keep"))
@@ -29,7 +30,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the blocks of lines that an earlier document has, and drop a document left wordless.
 
-    `n_chars` follows the shortened text.
+    `n_chars` follows the shortened text. Rows with a null id or text stay as they are, and repeated
+    rows fare alike.
     """
     emptied = F.col("row").withField("text", F.lit(""))
     shortened = LineDedup().apply(_with_only(docs, "doc_id", "text").withColumn("row", emptied))
@@ -39,12 +41,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of copies and near copies."""
+    """Keep the document with the least id of each class of copies and near copies.
+
+    Null ids come last. Repeated rows are copies, and so are all texts without words.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the curriculum reads it."""
+    """Put the documents in training order, each as often as the curriculum reads it.
+
+    Null is a source like any other, repeated rows are separate documents, and texts without words
+    are never read.
+    """
     rows = packed(docs, source=F.col("source"), identity=F.xxhash64("doc_id", "text"))
     schedules = rotating_schedules(docs, jobs.SCHEDULE_ROTATION)
     return unpacked(Curriculum(schedules, identity=["identity"]).mix(rows, word_count("row.text")))
@@ -53,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into SentencePiece ids, checked by decoding them again.
 
-    `training_order` rises, with gaps, along the order in which the rows were written.
+    `training_order` rises, with gaps, along the order in which the rows were written. A null text
+    has null ids, and an empty one none.
     """
     placed = docs.select("doc_id", "text", _written_order(docs).alias("training_order"))
     return jobs.with_tokens(placed, jobs.standard_vocabulary(), "training_order")
