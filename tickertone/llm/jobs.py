@@ -92,13 +92,15 @@ def score_language(spark: SparkSession, data_dir: str, folds: int = 10) -> DataF
     """Each document's log10 probability by partial matching, beside that by single words.
 
     Both models learn from all documents but those `held_out`: one in `folds`, by the id's CRC-32.
+    Both read A to Z in lower case.
     """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), held_out.alias("held_out"), "text"
     )
     training, keys = docs.where(~F.col("held_out")), ["doc_id", "text_hash", "held_out"]
-    by_words, by_bytes = (model.fit(training).score(docs) for model in (UnigramModel, PpmModel))
+    by_words = UnigramModel.fit(training).score(docs)
+    by_bytes = PpmModel.fit(training, fold_case=True).score(docs)
     return look_up(by_words, by_bytes.dropDuplicates(keys), keys).drop("text_hash")
 
 

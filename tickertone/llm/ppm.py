@@ -10,10 +10,10 @@ context, and a mask the same symbol's edge in the parent context.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,17 +35,20 @@ class PpmModel:
     """`counts` has the `count` of each `term`, an edge from a context of `order` bytes.
 
     It is an ordinary table: store it, and make the model from it again, to score other corpora.
+    With `fold_case`, the model reads A to Z as a to z.
     """
 
     counts: DataFrame
     order: int = ORDER
+    fold_case: bool = False
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = ORDER) -> "PpmModel":
+    def fit(cls, docs: DataFrame, order: int = ORDER, fold_case: bool = False) -> "PpmModel":
         """Count every byte of every `text`. Null is empty, and a repeated row counts each time."""
         if not 0 <= order <= MAX_ORDER:
             raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-        return cls(materialize(terms.count_terms(docs, _splitter(order))), order)
+        counts = terms.count_terms(docs, _splitter(order, fold_case))
+        return cls(materialize(counts), order, fold_case)
 
     def score(self, docs: DataFrame, common_terms: int = terms.COMMON_TERMS) -> DataFrame:
         """Each row with `score`, its text's log10 probability, and `bits_per_byte` for `text`.
@@ -58,7 +61,7 @@ class PpmModel:
         frequent = terms.most_common(self.counts, common_terms)
         common = self.counts.select("term", seen).join(frequent, "term", "left_semi")
         sums = terms.sum_over_terms(
-            without_text(docs), _splitter(self.order), common, self._with_scores
+            without_text(docs), _splitter(self.order, self.fold_case), common, self._with_scores
         )
         bits = -F.col("score") / F.log10(F.lit(2.0)) / F.col("n_terms")
         return unpacked(sums, score=F.col("score"), bits_per_byte=bits)
@@ -72,7 +75,7 @@ class PpmModel:
         orders = range(self.order + 1)
         suffixes = F.posexplode(F.array(*map(_suffix, orders))).alias("order", "term")
         trie = materialize(
-            self.counts.unionByName(edges.select("term", F.lit(0).alias("count")))
+            self.counts.unionByName(edges.select("term", F.lit(0).alias("count")).distinct())
             .select(suffixes, "count")
             .groupBy("order", "term")
             .agg(F.sum("count").alias("count"))
@@ -117,18 +120,21 @@ def _predict(edges: DataFrame) -> DataFrame:
     return edges.select("term", _edge(count, mass, probability).alias("edge"))
 
 
-def _splitter(order: int) -> terms.Splitter:
-    return terms.Splitter(partial(_edges_of, order=order), "long")
+def _splitter(order: int, fold_case: bool) -> terms.Splitter:
+    def split(texts: pa.Array) -> pa.ListArray:
+        return _edges_of(pc.ascii_lower(texts) if fold_case else texts, order)
+
+    return terms.Splitter(split, "long", batches.BATCH_BYTES // 4)
 
 
 def _edges_of(texts: pa.Array, order: int) -> pa.ListArray:
     """Each byte and the end of each text, with the `order` bytes before it."""
     boundary = bytes([BOUNDARY])
     raw = texts.cast(pa.large_binary()).to_pylist()
-    padded = b"".join(boundary * order + text + boundary for text in raw) + bytes(8)
-    windows = np.ndarray(len(padded) - 8, ">u8", padded, strides=1) >> 8 * (7 - order)
     bounds = batches.bounds_of(np.int64([len(text) + 1 for text in raw]))
-    # The last `order` windows of a text reach into the next one.
-    ends = bounds[1:] + order * np.arange(len(raw))
-    edges = np.delete(windows, np.add.outer(ends, np.arange(order)).ravel())
+    edges = np.empty(bounds[-1], np.uint64)
+    for start, text in zip(bounds.tolist(), raw, strict=False):
+        padded, size = boundary * order + text + boundary + bytes(7), len(text) + 1
+        edges[start : start + size] = np.ndarray(size, ">u8", padded, strides=1)
+    edges >>= 8 * (7 - order)
     return batches.as_lists(edges.view(np.int64), bounds)

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -28,15 +29,38 @@ COMMON_TERM_BYTES = 64
 # A task passes its counts on once it holds this many distinct terms.
 _HELD_TERMS = 1 << 19
 
-_CHUNK_BYTES = 1 << 20
-
 
 @dataclass(frozen=True)
 class Splitter:
-    """`split` gives the terms of each text as a list. They have the SQL type `term_type`."""
+    """`split` gives one or more terms for each text, and is fed `chunk_bytes` of text at a time.
+
+    `term_type` is "long" or "string".
+    """
 
     split: Callable[[pa.Array], pa.ListArray]
     term_type: str
+    chunk_bytes: int
+
+    def chunks(self, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """`rows`, which have a `text`, in parts of the right size."""
+        for batch in rows:
+            yield from (batch[part] for part in batches.chunks(batch["text"], self.chunk_bytes))
+
+    def counted(self, texts: pa.Array) -> pa.RecordBatch:
+        """Each distinct `term` of `texts` with its `count`. Numbers sort faster than they hash."""
+        terms = self.split(texts).flatten()
+        if self.term_type == "long":
+            columns = np.unique(terms.to_numpy(), return_counts=True)
+        else:
+            columns = pc.value_counts(terms).flatten()
+        return pa.record_batch(list(columns), ["term", "count"])
+
+    def finder(self, known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+        """A function from terms to their positions in `known`, or -1."""
+        if self.term_type == "long":
+            index = pd.Index(known.to_numpy())
+            return lambda terms: index.get_indexer(terms.to_numpy())
+        return lambda terms: pc.index_in(terms, known).fill_null(-1).to_numpy()
 
 
 def count_terms(docs: DataFrame, splitter: Splitter) -> DataFrame:
@@ -49,9 +73,8 @@ def count_terms(docs: DataFrame, splitter: Splitter) -> DataFrame:
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in _chunks(rows):
-            counts = pc.value_counts(splitter.split(chunk["text"]).flatten())
-            held.append(pa.record_batch(counts.flatten(), ["term", "count"]))
+        for chunk in splitter.chunks(rows):
+            held.append(splitter.counted(chunk["text"]))
             if sum(map(len, held)) > 2 * _HELD_TERMS:
                 held = added_up(held)
                 if sum(map(len, held)) > _HELD_TERMS:
@@ -95,19 +118,19 @@ def sum_over_terms(
     shared = spark.sparkContext.broadcast(common.toArrow())
 
     def settle_common(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value["term"].combine_chunks()
+        find = splitter.finder(shared.value["term"].combine_chunks())
         values = {name: np.append(shared.value[name], 0.0) for name in names}
-        for chunk in _chunks(stream):
+        for chunk in splitter.chunks(stream):
             terms = splitter.split(chunk["text"])
             flat, bounds = terms.flatten(), batches.bounds_of(terms.value_lengths().to_numpy())
-            found = pc.index_in(flat, known).fill_null(len(known)).to_numpy()
-            texts, others = batches.owners(bounds), np.flatnonzero(found == len(known))
+            found = find(flat)
+            others = np.flatnonzero(found < 0)
             settled = {
                 "row": chunk["row"],
                 "n_terms": np.diff(bounds),
                 "others": batches.as_lists(flat.take(others), np.searchsorted(others, bounds)),
             }
-            sums = {name: np.bincount(texts, values[name][found], len(chunk)) for name in names}
+            sums = {name: np.add.reduceat(values[name][found], bounds[:-1]) for name in names}
             yield pa.record_batch(settled | sums)
 
     batches.limit_batches(spark)
@@ -122,8 +145,3 @@ def sum_over_terms(
     )
     totals = [(F.col(n) + F.coalesce(F.col("rest")[n], F.lit(0.0))).alias(n) for n in names]
     return settled.join(rest, "number", "left").select("row", "n_terms", *totals)
-
-
-def _chunks(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
-        yield from (batch[part] for part in batches.chunks(batch["text"], _CHUNK_BYTES))

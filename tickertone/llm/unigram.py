@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm import terms
+from tickertone.llm import batches, terms
 from tickertone.llm.rows import unpacked, without_text
 from tickertone.operators.keyed import look_up
 from tickertone.session import materialize
@@ -62,4 +62,4 @@ def _tokens_of(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
 
 
-_TOKENS = terms.Splitter(_tokens_of, "string")
+_TOKENS = terms.Splitter(_tokens_of, "string", batches.BATCH_BYTES)
