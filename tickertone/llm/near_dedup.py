@@ -25,7 +25,7 @@ from tickertone.operators.graph import connected_components
 from tickertone.operators.keyed import look_up
 from tickertone.session import materialize
 
-# Up to so many document keys, of about 100 bytes each, are broadcast to save shuffling the texts.
+# Up to so many document keys, of about 200 bytes each, are broadcast to save shuffling the texts.
 MAX_BROADCAST_KEYS = 500_000
 
 # About how many partners a text meets under one k-mer in each pass. The last pass leaves none out.
