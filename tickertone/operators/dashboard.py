@@ -15,18 +15,19 @@ _TAIL_FACTOR = 4
 _POINT = ["ticker", "point_no", "seq", "window_start", "avg_sentiment", "avg_momentum_pct"]
 
 
-def recent_signals(messages: DataFrame, size: int, arrival: Column) -> DataFrame:
+def recent_signals(messages: DataFrame, size: int, arrival: Column | None = None) -> DataFrame:
     """The buffer: the `size` readable signals of the greatest `arrival`, with `appended_at`.
 
-    Revisions and resent copies are included. Parsing is the costly part, so all messages are
-    decoded only if their tail cannot fill the buffer.
+    By default `seq` is the arrival. Revisions and resent copies are included. Parsing is the costly
+    part, so all messages are decoded only if their tail cannot fill the buffer.
     """
-    last = messages.orderBy(arrival.desc()).select(arrival).limit(size * _TAIL_FACTOR).collect()
-    signals = decode_signals(messages, keep=["appended_at"])
-    if len(last) == size * _TAIL_FACTOR:
-        tail = signals.where(arrival >= last[-1][0])
-        if tail.select("seq").distinct().count() >= size:
-            signals = tail
+    arrival = F.col("seq") if arrival is None else arrival
+    tail_size, signals = size * _TAIL_FACTOR, decode_signals(messages, keep=["appended_at"])
+    last = messages.orderBy(arrival.desc()).select(arrival, "seq").limit(tail_size).collect()
+    if len(set(last)) == tail_size:
+        tail = signals.where(arrival >= last[-1][0] + 1)
+        if tail.count() >= size:
+            return tail.orderBy(arrival.desc(), F.desc("seq")).limit(size)
     return last_arrived(signals, size, arrival)
 
 
