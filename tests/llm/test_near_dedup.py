@@ -115,7 +115,10 @@ def test_a_large_group_takes_about_one_alignment_for_each_text(spark, monkeypatc
     assert sum(aligned) < 3 * len(texts)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("broadcast_keys", [0, 100], ids=["shuffled", "broadcast"])
+def test_odd_rows(spark, configure, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_KEYS", broadcast_keys)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     long = prose(4, 50_000)
     rows = [(1, None), (2, ""), (3, " "), (4, "Hi there"), (4, "Hi there"), (None, "hi  there")]
     rows += [(None, "alone"), (5, "hi"), (6, long), (7, edited(long, 200, random.Random(5)))]
