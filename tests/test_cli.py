@@ -13,7 +13,7 @@ from tickertone.plans import history, streams
 from tickertone.plans.scoring_sql import with_compound
 from tickertone.plans.signals_sql import signals_of
 from tickertone.plans.workspace import Workspace
-from tickertone.session import materialize, shared_folder, temporary_stages
+from tickertone.session import materialize, materialize_step, shared_folder, temporary_stages
 from tickertone.settings import Settings
 
 
@@ -72,8 +72,9 @@ def test_the_broker_job_needs_a_broker(spark):
         streams.live_broker_signals(spark, "unused")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///shared"}
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=named)) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -87,3 +88,17 @@ def test_only_the_stages_made_inside_a_block_are_removed(spark):
         assert file.exists()
     assert not file.parent.exists()
     assert outside.count() == 3
+
+
+def test_a_step_keeps_only_its_result_and_that_as_long_as_any_stage(spark):
+    files = []
+
+    def noted(copy):
+        files.append(Path(urlparse(copy.inputFiles()[0]).path))
+        return copy
+
+    with temporary_stages():
+        result = noted(materialize_step(lambda: noted(materialize(spark.range(3))).where("id > 0")))
+        assert [file.exists() for file in files] == [False, True]
+        assert result.count() == 2
+    assert not files[1].exists()

@@ -1,7 +1,7 @@
 """The Spark session, and working space that outlives any one executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -32,8 +32,8 @@ def build_session(app_name: str, overrides: dict[str, str] | None = None) -> Spa
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of Spark runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of Spark runs in one process. A `local-cluster` has executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,3 +88,13 @@ def temporary_stages() -> Iterator[None]:
         _stages.reset(outer)
         for folder in stages:
             folder.discard_own(keep=0)
+
+
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `step`, and remove the copies that it made on the way."""
+    with temporary_stages():
+        result = materialize(step())
+        _stages.get().remove(_copies[result])
+    if (outer := _stages.get()) is not None:
+        outer.append(_copies[result])
+    return result
