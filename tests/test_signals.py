@@ -92,6 +92,8 @@ def test_figures_round_like_printf(spark):
     values = [n / 1000 for n in range(-3005, 3005, 5)]
     values += [dice.uniform(-1e9, 1e9) for _ in range(500)]
     values += [0.0, -0.0, -1e-300, 0.0049999, 0.05, 0.0005, 1e15]
+    values += [2.0**45, 2.0**46 - 2**-7, 2.0**46 + 3 / 32, 1e15 + 0.125, 2.0**63, -1e23, 1.7e308]
+    values += [dice.uniform(-1, 1) * 2.0**bits for bits in [*range(35, 70)] * 20 + [200, 1023]]
     expected = [(n, f"{value:+.2f}%") for n, value in enumerate(values)]
     values += [None, math.nan, -math.inf]
     expected += [(n, None) for n in range(len(expected), len(values))]

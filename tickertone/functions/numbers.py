@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Differences below this are floating-point noise.
 EPSILON = 1e-9
 
+# From here on, the shortest digits that identify a double may differ from its true two decimals.
+_COARSE = 2.0**45
+
 
 def is_number(value: Column | str) -> Column:
     """True unless `value` is null or NaN."""
@@ -35,5 +38,22 @@ def two_decimals(value: Column | str, prefix: str = "", suffix: str = "", sign:
 
     The exact binary value is rounded, with halves going to the even digit.
     """
-    digits = F.call_function("format_number", value, F.lit(f"{sign}0.00;-0.00"))
+    size = F.abs(value)
+    usual = F.call_function("format_number", value, F.lit(f"{sign}0.00;-0.00"))
+    opening = F.when(F.signum(value) < 0, "-").otherwise(sign)
+    decimals = F.right(F.format_number(size % 1, 2), F.lit(3))
+    digits = F.when(size < _COARSE, usual).otherwise(F.concat(opening, _whole(size), decimals))
     return F.when(is_finite(value), F.concat(F.lit(prefix), digits, F.lit(suffix)))
+
+
+def _whole(size: Column) -> Column:
+    """Every digit of the whole part of `size`: halved until it fits a long, then doubled back."""
+    halvings = F.greatest(F.log2(size).cast("int") - 61, F.lit(0))
+    start = F.split((size / F.pow(2.0, halvings)).cast("long").cast("string"), "")
+
+    def doubled(digits: Column, _: Column) -> Column:
+        own, following = F.array_prepend(digits, 0), F.array_append(digits, 0)
+        return F.zip_with(own, following, lambda a, b: a * 2 % 10 + (b >= 5).cast("int"))
+
+    digits = F.aggregate(F.array_repeat(F.lit(0), halvings), start.cast("array<int>"), doubled)
+    return F.ltrim(F.array_join(digits.cast("array<string>"), ""), F.lit("0"))
