@@ -78,6 +78,14 @@ def test_sources_take_their_turn_by_code_point_with_null_last(spark):
     assert dict(rows_of(assigned)) == {"": 5, "B": 2, "b": 1, "～": 5, "😀": 2, None: 1}
 
 
+def test_turns_run_on_across_ranges_of_sources(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"site {number}" for number in range(5000)), None]
+    docs = documents(spark, [(0, "", "", name) for name in names * 2])
+    assigned = rotating_schedules(docs, [[5], [2], [1]]).select("source", F.get("weights", 0))
+    assert_same_rows(assigned, [(name, (5.0, 2.0, 1.0)[n % 3]) for n, name in enumerate(names)])
+
+
 def test_odd_rows(spark):
     rows = [
         (1, "one\ttwo", "en", None),

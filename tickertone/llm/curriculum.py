@@ -119,10 +119,20 @@ class Curriculum:
 
 
 def rotating_schedules(docs: DataFrame, rotation: Sequence[Sequence[float]]) -> DataFrame:
-    """The sources of `docs` by code point, null last, with the schedules of `rotation` in turn."""
+    """The sources of `docs` by code point, null last, with the schedules of `rotation` in turn.
+
+    There may be any number of sources: ranges of them are numbered apart, and only the sizes of
+    the ranges meet.
+    """
     choices = F.array(*[F.lit([float(weight) for weight in weights]) for weights in rotation])
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weights", choices[turn % len(rotation)])
+    in_order = F.asc_nulls_last("source")
+    ranges = docs.select("source").distinct().repartitionByRange(in_order)
+    sources = materialize(ranges.withColumn("range", F.spark_partition_id()))
+    before = F.zeroifnull(F.sum("count").over(earlier_rows([], ["range"])))
+    openings = sources.groupBy("range").count().select("range", before.alias("opening"))
+    turn = F.col("opening") + F.row_number().over(Window.partitionBy("range").orderBy(in_order)) - 1
+    weights = choices[(turn % len(rotation)).cast("int")]
+    return sources.join(openings, "range").select("source", weights.alias("weights"))
 
 
 def _knots(weights: Column) -> Column:
