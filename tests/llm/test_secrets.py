@@ -5,13 +5,15 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import records_of, rows_of
 from tests.llm.corpora import documents, numbered, prose, with_clashing_columns
 from tickertone.llm.secret_candidates import find_candidates
-from tickertone.llm.secret_forest import ForestTraining, SecretFeatures
+from tickertone.llm.secret_forest import ForestTraining, SecretFeatures, trees_as_sql
 
 KINDS = 7
 
@@ -70,6 +72,18 @@ def test_held_out_secrets_are_found_and_look_alikes_removed(spark, forest):
     assert all(len(finding["preview"]) <= 4 for finding in findings)
 
 
+def test_trees_vote_in_sql_as_they_do_in_spark_ml(spark):
+    dice = random.Random(0)
+    points = [[dice.random() for _ in range(4)] for _ in range(300)]
+    rows = [(point, float(point[0] + point[1] > 2 * dice.random())) for point in points]
+    examples = frame(spark, "features array<double>, label double", rows)
+    examples = examples.withColumn("vector", array_to_vector("features"))
+    fitted = RandomForestClassifier(featuresCol="vector", numTrees=5, seed=0).fit(examples)
+    votes = sum(map(F.expr, trees_as_sql(spark, fitted))) / 5
+    gap = F.max(F.abs(votes - vector_to_array("probability")[1]))
+    assert fitted.transform(examples).agg(gap).first()[0] < 1e-12
+
+
 def test_a_scan_is_spark_sql_alone(spark, forest):
     findings = forest.scan(documents(spark, [example(0)]))
     plan = findings._jdf.queryExecution().executedPlan().toString()

@@ -10,15 +10,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.columns import computed_once
 from tickertone.llm.rows import bounded_sample, packed, unpacked
 from tickertone.llm.secret_candidates import find_candidates
-from tickertone.session import materialize
+from tickertone.session import materialize, working_folder
 
 NEIGHBOURS = 3
 
@@ -130,8 +130,7 @@ class ForestTraining:
                 F.col("is_secret").cast("double").alias("label"),
             )
         )
-        roots = [tree._call_java("rootNode") for tree in forest.trees]
-        return SecretForest(features, tuple(map(_as_sql, roots)))
+        return SecretForest(features, trees_as_sql(findings.sparkSession, forest))
 
     def _frequent_words(self, sample: DataFrame) -> list[str]:
         around = F.lower(F.concat_ws(" ", *_FIELDS))
@@ -159,6 +158,31 @@ class ForestTraining:
         return {(field, side): words for field, side, words in cues.collect()}
 
 
+def trees_as_sql(spark: SparkSession, forest: RandomForestClassificationModel) -> tuple[str, ...]:
+    """Each tree as an expression over the array `features`, with the share of label 1 in each leaf.
+
+    Spark ML gives out its nodes as a table when it saves a model. Their number depends only on the
+    number and the depth of the trees.
+    """
+    folder = working_folder(spark)
+    try:
+        forest.save(path := folder.claim("forest"))
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
+    finally:
+        folder.discard_own(keep=0)
+    nodes = {(tree, node["id"]): node for tree, node in saved}
+
+    def branch(tree: int, number: int) -> str:
+        node = nodes[tree, number]
+        if node["leftChild"] < 0:
+            return f"{node['impurityStats'][1] / (sum(node['impurityStats']) or 1)!r}D"
+        feature, (threshold,), _ = node["split"]
+        below, above = branch(tree, node["leftChild"]), branch(tree, node["rightChild"])
+        return f"IF(features[{feature}] <= {threshold!r}D, {below}, {above})"
+
+    return tuple(branch(tree, 0) for tree in range(forest.getNumTrees))
+
+
 def _words_of(field: str) -> Column:
     """All words of the path, or those of the text before or after that are nearest."""
     words = F.regexp_extract_all(F.lower(F.coalesce(field, F.lit(""))), F.lit(_WORD % 2), 0)
@@ -176,12 +200,3 @@ def _any_word(words: Iterable[str]) -> str:
         return f"(?:{'|'.join(options)}){'?' if '' in endings else ''}" if options else ""
 
     return branches(sorted({word.lower() for word in words if word.isalpha()}))
-
-
-def _as_sql(node) -> str:
-    """A fitted tree from `node` down, with the share of secrets in each leaf."""
-    if node.numDescendants() == 0:
-        return f"{node.impurityStats().prob(1.0)!r}D"
-    split = node.split()
-    below, above = _as_sql(node.leftChild()), _as_sql(node.rightChild())
-    return f"IF(features[{split.featureIndex()}] <= {split.threshold()!r}D, {below}, {above})"
