@@ -5,6 +5,8 @@ but the last return the columns that they were given. Extra columns pass through
 texts are taken whole, and an empty table gives no rows.
 """
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tickertone.llm.line_dedup import LineDedup
 from tickertone.llm.near_dedup import drop_near_duplicates
 from tickertone.llm.quality import CoTraining
 from tickertone.llm.rows import WORD, packed, unpacked, word_count
-from tickertone.session import materialize
+from tickertone.session import materialize_step, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,10 +81,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, passing each result on as Parquet."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    """Apply the stages to the table `documents`, passing each result on as Parquet.
+
+    Once a stage is written, its working tables and the result before it are removed, so the shared
+    folder never holds more than two versions of the corpus.
+    """
+    docs, superseded = jobs.read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_step(partial(stage, spark, docs, sf_dir))
+        release(*superseded)
+        superseded = [docs]
     return docs
 
 

@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tickertone.llm import jobs, jobs_sql
 from tickertone.llm.__main__ import main
-from tickertone.session import materialize
+from tickertone.session import materialize, working_folder
 
 
 @pytest.mark.parametrize(
@@ -83,7 +83,9 @@ def test_each_stage_takes_effect_although_executors_are_lost(spark, tmp_path, co
     holds("mix", pa.table([tokens["doc_id"], decoded], ["doc_id", "text"]))
 
 
-def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
+def test_the_pipeline_takes_an_empty_corpus_and_leaves_only_its_result(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     write_labels(spark, tmp_path, [])
+    before = set(working_folder(spark).find("*"))
     assert corpus_pipeline.run(spark, tmp_path).isEmpty()
+    assert len(set(working_folder(spark).find("*")) - before) == 1
