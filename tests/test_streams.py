@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,7 +29,7 @@ from tickertone.settings import Settings
 from tickertone.sources.stores import AppendTable, SnapshotTable, read_stored
 from tickertone.sources.topics import FolderTopic
 from tickertone.streaming.runner import ROCKSDB_STATE, StreamRun, console_sink, start_fan_out
-from tickertone.streaming.signals import final_totals
+from tickertone.streaming.signals import FeedClocks, final_totals
 
 
 @pytest.fixture
@@ -98,6 +99,28 @@ def test_windows_close_when_both_feeds_pass_and_then_stay_as_they_are(
     assert closes() == final
 
 
+def test_a_killed_job_remembers_how_far_the_leading_feed_was(
+    spark, empty_dir, settings, send, monkeypatch
+):
+    save, saved = FeedClocks.save, Event()
+
+    def only_while_running(clocks, query):
+        if query.isActive:
+            save(clocks, query)
+            saved.set()
+
+    monkeypatch.setattr(FeedClocks, "save", only_while_running)
+    send("quote", quote("A", "10:02:30"), quote("Y", "10:30"))
+    send("news", news("A", "10:00:30"))
+    with running_live(spark, streams.stream_market_signals, empty_dir, settings) as (catch_up, _):
+        assert saved.wait(120)
+        catch_up()
+
+    send("news", news("Z", "10:30"))
+    history = streams.stream_market_signals(spark, empty_dir, settings)
+    assert rows_of(history.select("window_end")) == [(at(f"10:0{n}"),) for n in (3, 4, 5)]
+
+
 def test_a_crash_between_two_sinks_loses_and_doubles_nothing(
     spark, awkward_dir, settings, monkeypatch, capfd
 ):

@@ -1,7 +1,7 @@
 """What the settings mean for one run of a job: its inputs, its outputs and its scorer."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
@@ -177,9 +177,9 @@ class Workspace:
             self._feeders.append(start(scoring))
         return table.subscribe()
 
-    def finish(self, query: StreamingQuery) -> None:
+    def finish(self, query: StreamingQuery, on_progress: Callable[[], None] | None = None) -> None:
         """Wait for `query` to end, and stop any query that `news_stream` started to feed it."""
-        finish(query, self._feeders)
+        finish(query, on_progress, self._feeders)
 
     def output(self, name: str) -> str:
         """Where this run writes `name`."""

@@ -96,14 +96,22 @@ def start_with_memory(
     return _start(stream, advance, run, mode)
 
 
-def finish(query: StreamingQuery, feeders: Sequence[StreamingQuery] = ()) -> None:
+def finish(
+    query: StreamingQuery,
+    on_progress: Callable[[], None] | None = None,
+    feeders: Sequence[StreamingQuery] = (),
+) -> None:
     """Wait for `query`, or one of the `feeders` that write its input, to end, and stop them all.
 
-    A failure of any of them is raised. An interrupt stops them cleanly.
+    Until then, `on_progress` is called within a second of each new progress report. A failure of
+    any query is raised. An interrupt stops them cleanly.
     """
+    reported = None
     try:
         while not query.awaitTermination(1) and all(feeder.isActive for feeder in feeders):
-            pass
+            if on_progress and (report := query.lastProgress) and report.timestamp != reported:
+                reported = report.timestamp
+                on_progress()
     finally:
         for running in (query, *feeders):
             running.stop()

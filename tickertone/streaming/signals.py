@@ -6,6 +6,7 @@ That is also what allows revisions, which Spark cannot emit after joining two st
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tickertone.operators.windows import (
     window_totals,
 )
 from tickertone.schemas import DATE, SIGNAL, TEXT, TIME, record
-from tickertone.sources.stores import AppendTable
+from tickertone.sources.stores import AppendTable, SnapshotTable
 from tickertone.streaming.runner import Sink, StreamRun, finish, start_fan_out
 
 
@@ -40,13 +41,20 @@ class FeedClocks:
 
     Spark saves only the least of a query's watermarks. After a restart, a feed that was ahead
     would hold windows open until it sent another record. So each run begins with a tick per feed,
-    a record without measures at the newest time that the feed had reached.
+    a record without measures at the newest time that the feed had reached. These times are saved
+    while the query runs, so they also outlast a process that is killed.
     """
 
     def __init__(self, spark: SparkSession, run: StreamRun):
         schema = record(feed=TEXT, timestamp=TIME)
-        self._table = AppendTable(spark, f"{run.checkpoint}/feed_clocks", schema)
-        self._ticks = self._table.subscribe()
+        ticks = AppendTable(spark, f"{run.checkpoint}/feed_clocks", schema)
+        self._table = SnapshotTable(spark, f"{run.checkpoint}/feed_times", schema)
+        self._saved: dict[str, int] = {}
+        if self._table.exists():
+            reached = self._table.read()
+            ticks.append(reached, uuid4().hex)
+            self._saved = dict(reached.select("feed", F.unix_micros("timestamp")).collect())
+        self._ticks = ticks.subscribe()
 
     def follow(self, feed: str, measures: DataFrame) -> DataFrame:
         """The `measures` of `feed` with its saved tick, observed for their newest time."""
@@ -55,8 +63,8 @@ class FeedClocks:
         return measures.unionByName(ticks, allowMissingColumns=True).observe(feed, newest)
 
     def save(self, query: StreamingQuery) -> None:
-        """Store the times that the stopped `query` reached, as the ticks of its next run."""
-        reached = {}
+        """Store the times that `query` has reached, if they are new, for its next run."""
+        reached = dict(self._saved)
         for progress in query.recentProgress:
             for feed, (newest,) in progress.observedMetrics.items():
                 if newest is not None:
@@ -64,9 +72,10 @@ class FeedClocks:
         ticks = [
             F.struct(F.lit(feed), F.timestamp_micros(F.lit(at))) for feed, at in reached.items()
         ]
-        if ticks:
+        if reached != self._saved:
             rows = constant_rows(self._table.spark, F.inline(F.array(*ticks)))
-            self._table.append(rows.toDF("feed", "timestamp"), query.runId)
+            self._table.replace(rows.toDF("feed", "timestamp"))
+            self._saved = reached
 
 
 def final_totals(
@@ -92,14 +101,14 @@ def run_final_signals(
     windows: Windows = Windows(),
     lateness: timedelta = LATENESS,
     formula: SignalFormula = SignalFormula(),
-    wait: Callable[[StreamingQuery], None] = finish,
+    wait: Callable[[StreamingQuery, Callable[[], None]], None] = finish,
 ) -> None:
     """Send each window's signal to `sinks` once it is final, until the query ends or is stopped."""
     clocks = FeedClocks(quotes.sparkSession, run)
     totals = final_totals(quotes, scored_news, windows, lateness, clocks)
     query = start_fan_out(signal_rows(totals, formula), sinks, run)
     try:
-        wait(query)
+        wait(query, lambda: clocks.save(query))
     finally:
         clocks.save(query)
 
