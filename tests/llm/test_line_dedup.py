@@ -1,7 +1,7 @@
 """Patience diff, and cutting the blocks that it aligns."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, groupby, pairwise
 
 import pytest
 from hypothesis import given
@@ -13,12 +13,27 @@ from tickertone.llm.line_dedup import LineDedup
 from tickertone.llm.patience import align, align_with_moves
 
 A, B, C, D, E = (prose(seed, 12) for seed in range(5))
+MENU = ["Home", "Contact us", "About us", "Our products", "Careers", "Help"]
 
 
 def lines(*parts):
     return "\n".join(parts)
 
 
+def aligned_with_any(page, earlier_pages):
+    """The numbers of the lines in a block of the alignment with any of `earlier_pages`."""
+    for earlier in earlier_pages:
+        matches = enumerate(align_with_moves(page, earlier))
+        for _, run in groupby(matches, key=lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
+            numbers = [i for _, (i, _) in run]
+            if sum(len(page[i]) for i in numbers) >= 30:
+                yield from numbers
+
+
+def without(page, numbers):
+    return lines(*[line for number, line in enumerate(page) if number not in numbers])
+
+
 def test_unique_lines_anchor_the_alignment_even_against_a_longer_match():
     assert align("...x", "x...") == [(3, 0)]
     assert align("a.b.c", "c.a.b.") == [(0, 2), (1, 3), (2, 4), (3, 5)]
@@ -57,6 +72,30 @@ def test_a_block_of_short_lines_is_whole_across_sections(spark):
     assert rows_of(LineDedup().blocks(docs).drop("chars")) == [(1, 1, 19_900, 0, 100)]
 
 
+@pytest.mark.parametrize("method", [LineDedup(), LineDedup(section_lines=2)])
+def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark, method):
+    pages = [[line] for line in MENU] + [MENU[:4], [A, *MENU], [B, C, *MENU, D]]
+    pages += [[E], [E, "Help"], [E, "Help"]]
+    expected = {n: without(p, set(aligned_with_any(p, pages[:n]))) for n, p in enumerate(pages)}
+    assert (expected[8], expected[11]) == (lines(B, C, D), "")
+    assert by_id(method.apply(numbered(spark, [lines(*p) for p in pages])), "text") == expected
+
+
+@pytest.mark.parametrize("method", [LineDedup(), LineDedup(rare_count=2, section_lines=3)])
+def test_exactly_the_blocks_of_earlier_documents_go(spark, method):
+    dice = random.Random(1)
+    pages = [dice.choices([*MENU, "", "", A], k=dice.randint(1, 25)) for _ in range(150)]
+    seen, expected = set(), {}
+    for number, page in enumerate(pages):
+        spans = combinations(range(len(page) + 1), 2)
+        blocks = {(i, j): tuple(page[i:j]) for i, j in spans if len("".join(page[i:j])) >= 30}
+        cut = {line for span, block in blocks.items() if block in seen for line in range(*span)}
+        assert cut.issuperset(aligned_with_any(page, pages[:number]))
+        expected[number] = without(page, cut)
+        seen.update(blocks.values())
+    assert by_id(method.apply(numbered(spark, [lines(*p) for p in pages])), "text") == expected
+
+
 def test_many_copies_are_each_aligned_with_the_first_only(spark):
     docs = numbered(spark, [lines(A, B)] * 2000)
     assert rows_of(LineDedup().blocks(docs).groupBy("source_id", "lines").count()) == [(0, 2, 1999)]

@@ -1,16 +1,18 @@
 """Removing blocks of lines that an earlier document already has, by pairwise alignment.
 
-Documents are paired through the hashes of lines that they share, each pair is aligned by patience
-diff, and the common blocks go from the later document. A line leads only to the first document that
-holds it, so there are never more pairs than lines, however often a passage is copied. Long
-documents are aligned in sections, which bounds the work for a pair. Texts are shuffled once, at the
-very end.
+Documents are paired through the hashes of passages that they share, each pair is aligned by
+patience diff, and the common blocks go from the later document. The passages of a line are the line
+itself and the shortest runs of lines from it and up to it that fill a block. Such runs cover every
+block, so it is enough that each leads to the first document that holds it, however often it is
+copied. Long documents are aligned in sections, which bounds the work for a pair. Texts are shuffled
+once, at the very end.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from tickertone.operators.ordered import rows_so_far
 from tickertone.session import materialize
 
 _RUN_FIELDS = "offset", "source_offset", "lines", "chars"
+_PASSAGES = "array<struct<hash: long, start: int, lines: int, fills_block: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -75,13 +78,13 @@ class LineDedup:
         return self._blocks(docs).select(ids[0], "start", "lines", "chars", ids[1], "source_start")
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
-        sections = materialize(self._sections(docs))
-        pairs = self._overlapping(sections)
+        batches.limit_batches(docs.sparkSession)
+        hashed = materialize(_hashed_lines(docs))
+        sections, pairs = self._sections(hashed), self._overlapping(self._repeats(hashed))
         for side in ("later", "earlier"):
             content = F.struct("document", "start", "hashes", "sizes").alias(f"{side}_section")
             pairs = look_up(pairs, sections.select(F.col("section").alias(side), content), [side])
 
-        batches.limit_batches(docs.sparkSession)
         later, earlier = F.col("later_section"), F.col("earlier_section")
         fields = ", ".join(f"{name}: int" for name in _RUN_FIELDS)
         common_runs = F.arrow_udf(_common_runs, f"array<struct<{fields}>>")
@@ -90,54 +93,117 @@ class LineDedup:
             earlier["document"].alias("source"),
             later["start"].alias("start"),
             earlier["start"].alias("source_start"),
-            F.inline(common_runs(later["hashes"], later["sizes"], earlier["hashes"])),
+            F.inline(common_runs(later["hashes"], later["sizes"], earlier["hashes"], "shifts")),
         )
         return _join_runs(runs).where(F.col("chars") >= self.min_block_chars)
 
-    def _sections(self, docs: DataFrame) -> DataFrame:
-        """Each numbered `section` of each document, with the hashes and sizes of its lines."""
-        split = docs.dropna(subset=["doc_id", "text"]).select(
-            _document().alias("document"), computed_once(lines=_lines(F.col("text")))
-        )
-        starts = F.sequence(F.lit(1), F.size("lines"), F.lit(self.section_lines))
-        parts = F.transform(starts, lambda start: F.slice("lines", start, self.section_lines))
-        trimmed = F.transform("part", lambda line: F.btrim(line, F.lit(" \t\r")))
-        return (
-            split.select("document", F.posexplode(parts).alias("number", "part"))
-            .select("document", "number", computed_once(lines=trimmed))
-            .select(
-                F.monotonically_increasing_id().alias("section"),
-                "document",
-                (F.col("number") * self.section_lines).alias("start"),
-                F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-                F.transform("lines", F.length).alias("sizes"),
-            )
-        )
+    def _sections(self, hashed: DataFrame) -> DataFrame:
+        """Each `section` of each document, with the hashes and sizes of its lines."""
 
-    def _overlapping(self, sections: DataFrame) -> DataFrame:
-        """The pairs of a `later` and an `earlier` section that are worth aligning."""
-        place = F.struct("document.*", "start", "section").alias("place")
-        each_line = F.inline(F.arrays_zip("hashes", "sizes")).alias("hash", "size")
-        lines = sections.select(place, each_line).where(F.col("size") > 0)
+        def part(start: Column) -> Column:
+            cut = [F.slice(n, start + 1, self.section_lines).alias(n) for n in ("hashes", "sizes")]
+            return F.struct(start.alias("start"), *cut)
+
+        starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(self.section_lines))
+        parts = hashed.select("row_id", "document", F.inline(F.transform(starts, part)))
+        return parts.withColumn("section", self._section("row_id", F.col("start")))
+
+    def _section(self, row_id: str, line: Column) -> Column:
+        start = line - line % self.section_lines
+        return F.struct(F.col(row_id).alias("row_id"), start.alias("start"))
+
+    def _repeats(self, hashed: DataFrame) -> DataFrame:
+        """The passages of a `later` row that an `earlier` one has first, `shift` lines on."""
+        min_chars = self.min_block_chars
+
+        @F.arrow_udf(_PASSAGES)
+        def passages_of(hashes: pa.Array, sizes: pa.Array) -> pa.Array:
+            return _passages(hashes, sizes, min_chars)
+
+        place = F.struct("document.*", "start", "row_id").alias("place")
+        passages = hashed.select("row_id", "document", F.inline(passages_of("hashes", "sizes")))
+        passages = passages.select(place, "hash", "lines", "fills_block")
+        is_rare = F.count("*") <= self.rare_count
         shared = materialize(
-            lines.groupBy("hash")
+            passages.groupBy("hash")
             .agg(
                 F.min("place").alias("first"),
                 F.max("place.doc_id").alias("last_id"),
-                F.count("*").alias("count"),
+                (F.bool_or("fills_block") | is_rare).alias("pairs"),
             )
-            .where(F.col("last_id") > F.col("first.doc_id"))
+            .where(F.col("pairs") & (F.col("last_id") > F.col("first.doc_id")))
+            .select("hash", "first")
         )
-        is_rare = F.min("count") <= self.rare_count
         return (
-            look_up(lines, shared, ["hash"], "inner")
+            look_up(passages, shared, ["hash"], "inner")
             .where(F.col("place.doc_id") > F.col("first.doc_id"))
-            .groupBy(F.col("place.section").alias("later"), F.col("first.section").alias("earlier"))
-            .agg((is_rare | (F.sum("size") >= self.min_block_chars)).alias("overlaps"))
-            .where("overlaps")
+            .select(
+                F.col("place.row_id").alias("later"),
+                F.col("first.row_id").alias("earlier"),
+                (F.col("first.start") - F.col("place.start")).alias("shift"),
+                "place.start",
+                (F.col("place.start") + F.col("lines")).alias("end"),
+            )
+        )
+
+    def _overlapping(self, repeats: DataFrame) -> DataFrame:
+        """The `later` and `earlier` sections that `repeats` run through, with their `shifts`."""
+        in_order = Window.partitionBy("later", "earlier", "shift").orderBy("start", "end")
+        reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        line, source_line = F.col("line"), F.col("line") + F.col("shift")
+        shift = source_line % self.section_lines - line % self.section_lines
+        return (
+            # Passages overlap, by any length among blank lines, so each lists only its new lines.
+            repeats.withColumn("start", F.greatest("start", reached))
+            .where(F.col("start") < F.col("end"))
+            .withColumn("line", F.explode(F.sequence("start", F.col("end") - 1)))
+            .groupBy(
+                self._section("later", line).alias("later"),
+                self._section("earlier", source_line).alias("earlier"),
+            )
+            .agg(F.collect_set(shift).alias("shifts"))
         )
 
 
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each `document` under a `row_id` of its own, with the hashes and sizes of its lines."""
+    trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r")))
+    return (
+        docs.dropna(subset=["doc_id", "text"])
+        .select(_document().alias("document"), computed_once(lines=trimmed))
+        .select(
+            F.monotonically_increasing_id().alias("row_id"),
+            "document",
+            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform("lines", F.length).alias("sizes"),
+        )
+    )
+
+
+def _passages(hashes: pa.ListArray, sizes: pa.ListArray, min_chars: int) -> pa.ListArray:
+    """Each text's short lines, and its shortest runs of `min_chars` from and up to each line."""
+    bounds = batches.bounds_of(sizes.value_lengths().to_numpy())
+    chars = batches.bounds_of(sizes.flatten().to_numpy())
+    line, text = np.arange(bounds[-1]), batches.owners(bounds)
+    ahead = np.maximum(np.searchsorted(chars, chars[:-1] + min_chars), line + 1)
+    back = np.minimum(np.searchsorted(chars, chars[1:] - min_chars, "right") - 1, line)
+    is_short = (np.diff(chars) > 0) & (ahead > line + 1)
+    opens_run = ahead <= bounds[text + 1]
+    closes_other_run = (back >= bounds[text]) & (ahead[back] != line + 1)
+    wanted = np.column_stack([is_short, opens_run, closes_other_run])
+    starts = np.column_stack([line, line, back])[wanted]
+    ends = np.column_stack([line + 1, ahead, line + 1])[wanted]
+    values = hashes.flatten().to_numpy().view(np.uint64)
+    fields = {
+        "hash": batches.span_hashes(values, starts, ends).view(np.int64),
+        "start": (starts - bounds[text[starts]]).astype(np.int32),
+        "lines": (ends - starts).astype(np.int32),
+        "fills_block": chars[ends] - chars[starts] >= min_chars,
+    }
+    passages = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return batches.as_lists(passages, batches.bounds_of(wanted.sum(axis=1))[bounds])
+
+
 def _document() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
@@ -164,8 +230,8 @@ def _join_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def _common_runs(later: pa.Array, sizes: pa.Array, earlier: pa.Array) -> pa.Array:
-    runs = map(_runs_of_pair, _each(later), _each(sizes), _each(earlier))
+def _common_runs(later: pa.Array, sizes: pa.Array, earlier: pa.Array, shifts: pa.Array) -> pa.Array:
+    runs = map(_runs_of_pair, _each(later), _each(sizes), _each(earlier), _each(shifts))
     return pa.array(list(runs), pa.list_(pa.struct(dict.fromkeys(_RUN_FIELDS, pa.int32()))))
 
 
@@ -174,9 +240,19 @@ def _each(lists: pa.ListArray) -> Iterator[list[int]]:
     return (values[part].tolist() for part in map(slice, offsets, offsets[1:]))
 
 
-def _runs_of_pair(later: list[int], sizes: list[int], earlier: list[int]) -> list[tuple]:
-    """The stretches of aligned lines that are consecutive in both sections."""
-    runs, matches = [], enumerate(align_with_moves(later, earlier))
+def _runs_of_pair(
+    later: list[int], sizes: list[int], earlier: list[int], shifts: list[int]
+) -> list[tuple]:
+    """The stretches of aligned lines that are consecutive in both sections.
+
+    Patience diff can scatter a passage whose lines also stand elsewhere in a section, so equal
+    lines are aligned at the `shifts` of the shared passages as well.
+    """
+    aligned = set(align_with_moves(later, earlier))
+    for shift in shifts:
+        facing = range(max(0, -shift), min(len(later), len(earlier) - shift))
+        aligned.update((i, i + shift) for i in facing if later[i] == earlier[i + shift])
+    runs, matches = [], enumerate(sorted(aligned, key=lambda m: (m[1] - m[0], m[0])))
     for _, numbered in groupby(matches, key=lambda m: (m[1][0] - m[0], m[1][1] - m[0])):
         (i, j), *others = (match for _, match in numbered)
         runs.append((i, j, len(others) + 1, sum(sizes[i : i + len(others) + 1])))
