@@ -96,6 +96,14 @@ def test_exactly_the_blocks_of_earlier_documents_go(spark, method):
     assert by_id(method.apply(numbered(spark, [lines(*p) for p in pages])), "text") == expected
 
 
+@pytest.mark.parametrize("copies", [100, 101])
+def test_a_block_of_short_lines_goes_however_popular_it_is(spark, copies):
+    # The shop's footer is made up for the test.
+    footer = lines("Acme Outlet", *MENU)
+    texts = by_id(LineDedup().apply(numbered(spark, MENU + [footer] * copies)), "text")
+    assert texts == dict(enumerate([*MENU, footer] + [""] * (copies - 1)))
+
+
 def test_many_copies_are_each_aligned_with_the_first_only(spark):
     docs = numbered(spark, [lines(A, B)] * 2000)
     assert rows_of(LineDedup().blocks(docs).groupBy("source_id", "lines").count()) == [(0, 2, 1999)]

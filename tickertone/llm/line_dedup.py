@@ -34,9 +34,9 @@ class LineDedup:
     """Earlier means a smaller `doc_id`. Lines are compared without the blanks around them.
 
     An aligned block counts from `min_block_chars` characters, so short lines that are equal by
-    chance stay. Two documents are aligned if they share a rare line, one that the corpus holds at
-    most `rare_count` times. So that no passage escapes by being popular, they are also aligned if
-    the common lines that one has first would fill a block.
+    chance stay. Every block that an earlier document has is cut, however many copies there are.
+    A shorter line also pairs documents if the corpus holds it at most `rare_count` times, which can
+    add sources to `blocks` but never changes what is cut.
 
     A row with a null `doc_id` has no place in the order: it is neither changed nor compared with.
     Rows with the same `doc_id` are not compared with each other, so repeated rows fare alike.
