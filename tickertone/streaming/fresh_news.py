Build fewer pandas objects per article in stream_dedup_news

Symptom: stream_dedup_news spends about 70% of its CPU in Python, nearly all of it in the stage that keeps each article's state.
Evidence: That stage makes 26,073 calls for 38,608 rows. A profile puts the time in building pandas objects around a row or two, not in comparing poll times.
Fix: Read each article's rows as a plain array and return them under column labels that are built once. Results and checkpoints are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 675 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2253 -> 1744 s, shuffle 0.58 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 763 -> 639 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -72,13 +72,16 @@ def _condensed(sightings: DataFrame) -> DataFrame:
 def _fresh(sightings: DataFrame, horizon: timedelta, expiry: timedelta) -> DataFrame:
     """The condensed `sightings` that lie more than `horizon` from each spell of their article."""
     gap, order = micros(horizon), articles.SIGHTING_ORDER
+    # Most articles bring a row or two. Having pandas look up a column, infer a type or build labels
+    # for each would cost far more than judging those rows, so they go in and out as plain arrays.
+    labels = pd.Index(["json"])
 
     def remember(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
         spells, fresh = state.get[0] if state.exists else [], []
-        arrived = {text: json.loads(text) for part in parts for text in part["json"]}
+        arrived = {text: json.loads(text) for part in parts for _, text in part.to_numpy().tolist()}
         for text in sorted(arrived, key=lambda text: [arrived[text][name] for name in order]):
             start, end = arrived[text]["polled_at"], arrived[text]["last_seen"]
             near = [spell for spell in spells if spell[0] - gap <= end and start <= spell[1] + gap]
@@ -89,7 +92,7 @@ def _fresh(sightings: DataFrame, horizon: timedelta, expiry: timedelta) -> DataF
         state.update((spells,))
         state.setTimeoutDuration(max(expiry // timedelta(milliseconds=1), 1))
         if fresh:
-            yield pd.DataFrame({"json": fresh})
+            yield pd.DataFrame(np.array(fresh, dtype=object), columns=labels, dtype=object)
 
     # Each column costs a conversion for each article, so a sighting travels as one text.
     kept = (
