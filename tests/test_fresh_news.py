@@ -4,6 +4,7 @@ All polls, the corrupted ones too, are made up for the tests.
 """
 
 import json
+import re
 from unittest.mock import Mock, patch
 
 import pandas as pd
@@ -77,3 +78,11 @@ def test_column_labels_are_not_built_again_for_each_article(deliver):
     one, other = first_seen("a"), first_seen("b")
     assert list(one["json"]) == list(other["json"]) == [text]
     assert one.columns.is_(other.columns)
+
+
+def test_a_sighting_carries_only_what_is_judged_or_published(deliver):
+    _, query = deliver((1, "A", at("10:00"), '[{"id": "a"}]'))
+    after_condensing, _ = query._jsq.explainInternal(False).split("MapInArrow")
+    carried = set(re.findall(r"StructField\((\w+)", after_condensing))
+    judged = {"polled_at", "seq", "pos", "last_seen"}
+    assert carried - {"spells"} == judged | {"ticker", "headline", "summary", "publisher", "link"}

Drop unused key columns before the shuffle in stream_dedup_news

Symptom: Each sighting that reaches the state is written as JSON, shuffled and parsed with fields that nothing reads.
Evidence: The plan shows the article id, the period and a second copy of the article hash in that text. Spark cannot prune columns inside JSON or through a Python step.
Fix: Drop each of them once it has served, so the text holds only what is compared or published. Results and checkpoints are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 675 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2253 -> 1744 s, shuffle 0.58 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 763 -> 639 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -45,7 +45,8 @@ def start_fresh_news(
             "polled_at": F.unix_micros("polled_at"),
         }
     )
-    fresh = _fresh(_condensed(sightings), horizon, horizon + poll_delay)
+    condensed = _condensed(sightings.drop("article_id")).drop("period")
+    fresh = _fresh(condensed, horizon, horizon + poll_delay)
     news = articles.as_news(fresh.withColumn("polled_at", F.timestamp_micros("polled_at")))
     return start_fan_out(news, sinks, replace(run, settings=_ONLY_WITH_INPUT))
 
@@ -95,8 +96,9 @@ def _fresh(sightings: DataFrame, horizon: timedelta, expiry: timedelta) -> DataF
             yield pd.DataFrame(np.array(fresh, dtype=object), columns=labels, dtype=object)
 
     # Each column costs a conversion for each article, so a sighting travels as one text.
+    fields = sightings.drop("article").schema
     kept = (
-        sightings.select("article", F.to_json(F.struct("*")).alias("json"))
+        sightings.select("article", F.to_json(F.struct(*fields.names)).alias("json"))
         .groupBy("article")
         .applyInPandasWithState(
             remember,
@@ -106,4 +108,4 @@ def _fresh(sightings: DataFrame, horizon: timedelta, expiry: timedelta) -> DataF
             GroupStateTimeout.ProcessingTimeTimeout,
         )
     )
-    return kept.select(F.inline(F.array(F.from_json("json", sightings.schema))))
+    return kept.select(F.inline(F.array(F.from_json("json", fields))))
